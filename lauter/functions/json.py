@@ -101,14 +101,17 @@ def _tag_strings(text: Column | str) -> Column:
 
 def _parse(text: Column | str, record_type: DataType) -> Column:
     # The parser only reaches the closing null if the text is one value with nothing after it.
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
+    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    # Spark reads on after some errors, and then admits them in this extra field only.
+    schema = StructType().add("values", ArrayType(ArrayType(record_type))).add("damage", "string")
+    options = {**_STRICT, "columnNameOfCorruptRecord": "damage"}
 
     def unwrap(parsed: Column) -> Column:
-        records = F.get(parsed, 0)
-        whole = (F.array_size(parsed) == 2) & F.get(parsed, 1).isNull()
-        return F.when(whole & F.forall(records, F.isnotnull), records)
+        values = parsed["values"]
+        whole = parsed["damage"].isNull() & (F.array_size(values) == 2) & F.get(values, 1).isNull()
+        return F.when(whole & F.forall(F.get(values, 0), F.isnotnull), F.get(values, 0))
 
-    return let(F.from_json(wrapped, ArrayType(ArrayType(record_type)), _STRICT), unwrap)
+    return let(F.from_json(wrapped, schema, options), unwrap)
 
 
 def _text_struct(names: Iterable[str]) -> StructType:

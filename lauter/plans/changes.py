@@ -41,17 +41,25 @@ def latest_changes(
 
 
 def upsert_silver(
-    updates: DataFrame, silver_path: str, spec: TableSpec = LISTINGS, key: str = LISTING_ID
+    updates: DataFrame,
+    silver_path: str,
+    batch_id: str | None = None,
+    spec: TableSpec = LISTINGS,
+    key: str = LISTING_ID,
 ) -> Table:
     """Merge changes into stored Silver: each winner replaces or deletes all rows of its id.
 
     Partitions that neither lose nor gain a row keep their files. The job can safely be repeated.
+    With a `batch_id`, that holds even after later batches, since Silver ignores ids it has seen.
     """
     silver = silver_table(updates.sparkSession, silver_path, spec)
+    silver.recover()
+    if batch_id is not None and silver.has_applied(batch_id):
+        return silver
     with Scratch(updates.sparkSession, "upsert") as scratch:
         changes = scratch.keep(latest_changes(updates, spec, key))
         rows = changes.where(~F.col("is_deleted")).drop(*_CHANGE_COLUMNS)
-        silver.merge(changes.select(key), rows)
+        silver.merge(changes.select(key), rows, batch_id)
     return silver
 
 
@@ -104,4 +112,4 @@ def apply_changes(
     silver = silver_table(updates.sparkSession, silver_path, spec)
     silver.recover()
     update_gold(updates, silver.read(), gold_path, batch_id, spec, key)
-    upsert_silver(updates, silver_path, spec, key)
+    upsert_silver(updates, silver_path, batch_id, spec, key)

@@ -35,14 +35,17 @@ def tidy_counts(silver: DataFrame) -> DataFrame:
 def location_rollup(silver: DataFrame) -> DataFrame:
     """Subtotals for world, country, state and city, by type and over all types (a null type)."""
     places = [list(LOCATION[:depth]) for depth in range(len(_GEO_LEVELS))]
-    sets = [*places, *([*place, "brewery_type"] for place in places)]
+    sets = [*places[1:], *([*place, "brewery_type"] for place in places)]
     depth = len(LOCATION) - sum(F.grouping(name) for name in LOCATION)
     subtotals = (
         count_by(silver, _KEYS, _TOTAL)
         .groupingSets(sets, *_KEYS)
         .agg(F.lit(list(_GEO_LEVELS))[depth].alias("geo_level"), F.sum(_TOTAL).alias(_TOTAL))
+        .select("geo_level", *_KEYS, _TOTAL)
     )
-    return subtotals.select("geo_level", *_KEYS, _TOTAL)
+    # Counted apart, which reads no column, so that even an empty table has its grand total.
+    grand_total = silver.agg(F.lit(_GEO_LEVELS[0]).alias("geo_level"), F.count("*").alias(_TOTAL))
+    return subtotals.unionByName(grand_total, allowMissingColumns=True)
 
 
 def type_mix(silver: DataFrame) -> DataFrame:

@@ -63,6 +63,10 @@ class Table:
         folder = F.nullif(F.col(self.partition_column).cast("string"), F.lit(""))
         return [row[0] for row in rows.select(folder).distinct().collect()]
 
+    def declare(self, schema: StructType) -> None:
+        """Record the schema, so that '007' stays text and a table without rows has columns."""
+        self._set_marker(_SCHEMA_FILE, schema.json())
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, so that partitions without new rows disappear."""
         self._write(rows, "static")
@@ -93,13 +97,16 @@ class Table:
         remembered together with the rewrite; see `has_applied`.
         """
         values = [_folder_value(value) for value in values]
+        if not values:
+            self._remember(change_id)
+            return
         with Scratch(self.spark, "rewrite") as scratch:
             pending = {"staged": scratch.new_path(), "values": values, "change_id": change_id}
             rows.write.parquet(pending["staged"])
             self._set_marker(_PENDING_FILE, json.dumps(pending))
             self._apply(pending, rows.schema)
 
-    def merge(self, keys: DataFrame, rows: DataFrame) -> None:
+    def merge(self, keys: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
         """Remove the stored rows that match one of `keys`, and add `rows`.
 
         Only partitions that lose or gain a row are rewritten. If `keys` includes the partition
@@ -109,6 +116,7 @@ class Table:
         self.recover()
         if not self.exists():
             self.overwrite(rows)
+            self._remember(change_id)
             return
         if self.partition_column in keys.columns:
             losing = keys
@@ -116,9 +124,8 @@ class Table:
             losing = join_lookup(self.read(), keys, keys.columns, "left_semi")
         touched = losing.select(self.partition_column).union(rows.select(self.partition_column))
         values = self.partition_values(touched)
-        if values:
-            kept = join_lookup(self.read_partitions(values), keys, keys.columns, "left_anti")
-            self.rewrite_partitions(kept.unionByName(rows), values)
+        kept = join_lookup(self.read_partitions(values), keys, keys.columns, "left_anti")
+        self.rewrite_partitions(kept.unionByName(rows), values, change_id)
 
     def recover(self) -> None:
         """Finish a rewrite that stopped halfway, if there is one."""
@@ -128,16 +135,19 @@ class Table:
             self._apply(change, self.spark.read.parquet(change["staged"]).schema)
 
     def has_applied(self, change_id: str) -> bool:
-        """Whether a rewrite with this id has ended since the table was last overwritten."""
+        """Whether a change with this id was made since the table was last overwritten."""
         return bool(self._marker(_applied_file(change_id)))
 
     def _apply(self, pending: dict, schema: StructType) -> None:
         staged = self.spark.read.schema(schema).parquet(pending["staged"])
         self.replace_partitions(staged, pending["values"])
-        if pending["change_id"] is not None:
-            self._set_marker(_applied_file(pending["change_id"]), "applied")
+        self._remember(pending["change_id"])
         self._set_marker(_PENDING_FILE, "")
 
+    def _remember(self, change_id: str | None) -> None:
+        if change_id is not None:
+            self._set_marker(_applied_file(change_id), "applied")
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = self._arrange(rows).write.mode("overwrite")
         if self.partition_column:
@@ -145,12 +155,13 @@ class Table:
         if self.max_file_rows:
             writer = writer.option("maxRecordsPerFile", self.max_file_rows)
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
-        self._set_marker(_SCHEMA_FILE, rows.schema.json())
+        self.declare(rows.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give each folder few files without sending a dominant value to a single task.
 
-        A range sort cuts a large folder at key boundaries; rebalancing cuts it by size.
+        A range sort cuts a large folder at key boundaries. Rebalancing cuts it by size, along with
+        any small folder that happens to share its shuffle partition.
         """
         folders = [self.partition_column] if self.partition_column else []
         if self.layout:
@@ -173,7 +184,7 @@ class Table:
             )
 
     def _scan(self) -> DataFrame:
-        """Read with the written schema, so '007' stays text and an empty table has columns."""
+        """Read with the declared schema, or else with that of the files and text for the folders."""
         reader = self.spark.read.option("partitionOverwriteMode", "static")
         written = self._marker(_SCHEMA_FILE)
         if written:

@@ -49,8 +49,10 @@ def append_to_silver(
     # The state store compares bytes, so -0.0 and the several encodings of NaN are unified first.
     doubles = [name for name, kind in raw.dtypes if kind == "double"]
     raw = raw.withColumns({name: F.nanvl(raw[name] + 0.0, F.lit(float("nan"))) for name in doubles})
-    silver = to_silver(raw, spec).writeStream.format("parquet")
-    return silver.partitionBy(spec.partition_column).option("path", silver_path)
+    rows = to_silver(raw, spec)
+    silver_table(bronze.sparkSession, silver_path, spec).declare(rows.schema)
+    writer = rows.writeStream.format("parquet").option("path", silver_path)
+    return writer.partitionBy(spec.partition_column)
 
 
 def maintain_gold(
