@@ -9,7 +9,6 @@ from lauter.functions.geo import is_usable
 from lauter.functions.text import fold
 from lauter.models.holdout import is_held_out
 from lauter.operators.counting import count_by, heaviest
-from lauter.operators.joins import join_lookup
 from lauter.operators.voting import elect_labels, learn_votes
 from lauter.presets import LISTING_ID
 from lauter.workspace import Scratch
@@ -57,20 +56,21 @@ def _predict(silver: DataFrame, label: Column, features: Column) -> DataFrame:
     """Train on the labelled ids that are not held out, and predict a label for every id.
 
     An id is one example, whatever its number of rows. It has its smallest label, and the features
-    of the row that has most. An id without any known feature gets the commonest label.
+    of the row that has most. An id without any telling feature gets the commonest label.
     """
     rows = silver.where(F.col(LISTING_ID) != "").select(
         F.col(LISTING_ID).alias("item"), label.alias("label"), features.alias("features")
     )
     richest = F.max(F.struct(F.size("features"), "features"))["features"]
-    items = Scratch(silver.sparkSession, "examples").keep(
+    scratch = Scratch(silver.sparkSession, "labels")
+    items = scratch.keep(
         rows.groupBy("item")
         .agg(F.min(F.nullif(F.col("label"), F.lit(""))).alias("label"), richest.alias("features"))
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("item"))
     )
     training = items.where(F.col("label").isNotNull() & ~F.col("held_out"))
     commonest = count_by(training, ["label"], "ids").agg(heaviest("label", "ids")).scalar()
-    predictions = elect_labels(items, learn_votes(training))
-    return join_lookup(items, predictions, ["item"], "left").select(
+    predictions = elect_labels(items, scratch.keep(learn_votes(training)))
+    return items.join(predictions, "item", "left").select(
         "item", "label", "held_out", F.coalesce("prediction", commonest)
     )

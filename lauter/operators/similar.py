@@ -10,14 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
 
 
-def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 64) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 128) -> DataFrame:
     """All pairs of different texts of one scope that are at most `max_edits` apart.
 
     `texts` has distinct rows of `scope` and `text`; the result has `scope`, `text_a`, `text_b` and
@@ -25,7 +25,7 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
     comparisons. That affects the speed only.
     """
     scratch = Scratch(texts.sparkSession, "similar")
-    members = scratch.keep(_by_length(texts, max_edits))
+    members = _by_length(scratch.keep(texts.withColumn("bigrams", _bigram_bits())), max_edits)
     settled = []
     while True:
         crowded = scratch.keep(_crowded_blocks(members, max_edits, comparisons_per_text))
@@ -37,6 +37,16 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
     return _compare(reduce(DataFrame.union, settled, members), max_edits)
 
 
+def _bigram_bits() -> Column:
+    """The pairs of adjacent characters in `text`, hashed into the bits of one number."""
+
+    def add(bits: Column, start: Column) -> Column:
+        bit_no = F.hash(F.substr("text", start, F.lit(2))).bitwiseAND(63)
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length("text") + 1), F.lit(0).cast("bigint"), add)
+
+
 def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
     """The first blocks: all texts of one `width` as anchors, and those a bit shorter as probes.
 
@@ -47,7 +57,7 @@ def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
         F.struct(F.lit(is_anchor).alias("is_anchor"), (F.length("text") + shortfall).alias("width"))
         for is_anchor, shortfall in roles
     )
-    members = texts.select("scope", "text", F.col("text").alias("rest"), F.inline(F.array(*entries)))
+    members = texts.select("*", F.col("text").alias("rest"), F.inline(F.array(*entries)))
     # Blocks whose hashes collide merely act as one larger block.
     return members.withColumn("block", F.xxhash64("scope", "width"))
 
@@ -88,6 +98,7 @@ def _by_segment(members: DataFrame, max_edits: int) -> DataFrame:
         .select(
             "scope",
             "text",
+            "bigrams",
             F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
             "is_anchor",
             (width - (end - start)).alias("width"),
@@ -97,15 +108,19 @@ def _by_segment(members: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _compare(members: DataFrame, max_edits: int) -> DataFrame:
-    entries = members.select("block", "scope", "text", "is_anchor")
-    anchors = entries.where("is_anchor").drop("is_anchor").withColumnRenamed("text", "text_a")
-    probes = entries.where("NOT is_anchor").drop("is_anchor").withColumnRenamed("text", "text_b")
+    def role(is_anchor: bool, suffix: str) -> DataFrame:
+        own = (F.col(name).alias(f"{name}_{suffix}") for name in ("text", "bigrams"))
+        return members.where(F.col("is_anchor") == is_anchor).select("block", "scope", *own)
+
+    # An edit removes two bigrams at most and adds two at most, which rules out most pairs cheaply.
+    plausible = F.bit_count(F.col("bigrams_a").bitwiseXOR(F.col("bigrams_b"))) <= 4 * max_edits
     # Texts of equal length meet in both roles; one of the two meetings is enough.
     once = (F.col("text_b") < F.col("text_a")) | (F.length("text_b") < F.length("text_a"))
     edits = F.levenshtein("text_a", "text_b", max_edits)
     return (
-        anchors.join(probes, ["block", "scope"])
-        .where(once & (edits > 0))
+        role(True, "a")
+        .join(role(False, "b"), ["block", "scope"])
+        .where(plausible & once & (edits > 0))
         .select("scope", "text_a", "text_b", edits.alias("edits"))
         .distinct()
     )

@@ -36,8 +36,8 @@ def bronze_from_arrays(
         staging = scratch.new_path()
         records, unreadable = scan_json_arrays(spark, landing_path, staging, spec.raw_types)
         report.overwrite(unreadable)
-        if failures := report.read().count():
-            message = f"{failures} Landing files are unreadable; see {report.path}"
+        if not report.read().isEmpty():
+            message = f"some Landing files are unreadable; see {report.path}"
             if strict:
                 raise UnreadableFiles(message)
             log.warning(message)

@@ -58,31 +58,29 @@ def check_records(files: DataFrame, schema: StructType) -> DataFrame:
     does not fit is null and named in `bad_fields`. `text` holds what has to be quarantined.
     """
     parsed = files.withColumn("_records", json.tagged_fields("content", schema.names))
+    texts = json.object_texts("content").alias("raw")
     records = parsed.select(
         "file_id",
         F.when(F.col("_records").isNull(), F.col("content")).alias("_broken"),
-        F.posexplode_outer(
-            F.arrays_zip(F.col("_records").alias("tagged"), json.object_texts("content").alias("raw"))
-        ).alias("_index", "_record"),
-    ).where(F.col("_index").isNotNull() | F.col("_broken").isNotNull())
+        F.arrays_zip(F.col("_records").alias("tagged"), texts).alias("_records"),
+    ).select("file_id", "_broken", F.posexplode_outer("_records").alias("_index", "_record"))
 
-    values, misfits = [], {}
+    values, misfits = {}, {}
     for declared in schema:
         tagged = F.col("_record.tagged")[declared.name]
-        string = json.string_of(tagged)
-        value, given = string, tagged.isNotNull()
+        value, given = json.string_of(tagged), tagged.isNotNull()
         if _is_number(declared):
-            value = json.spelled_number(F.coalesce(string, tagged))
-            given &= ~string.eqNullSafe("")
-        values.append(value.alias(declared.name))
-        misfits[declared.name] = given & value.isNull()
-    bad_fields = names_where(misfits)
-    return records.select(
-        "file_id",
-        (F.col("_index") + 1).alias("record_no"),
-        *values,
-        bad_fields.alias("bad_fields"),
-        F.coalesce("_broken", F.when(bad_fields != "", F.col("_record.raw"))).alias("text"),
+            value = json.spelled_number(F.coalesce(value, tagged))
+            given &= ~json.is_empty_string(tagged)
+        values[declared.name] = value
+        misfits[declared.name] = given & field(declared.name).isNull()
+    rejected_text = F.when(F.col("bad_fields") != "", F.col("_record.raw"))
+    return (
+        records.where(F.col("_index").isNotNull() | F.col("_broken").isNotNull())
+        .withColumns({**values, "record_no": F.col("_index") + 1})
+        .withColumn("bad_fields", names_where(misfits))
+        .withColumn("text", F.coalesce("_broken", rejected_text))
+        .select("file_id", "record_no", *map(field, values), "bad_fields", "text")
     )
 
 

@@ -1,7 +1,8 @@
 """Landing: the raw JSON snapshot of each feed.
 
-A feed has one folder of JSON Lines. Each line holds a `record` as received, with its `run_date`,
-`page` and `record_no`.
+Landing is JSON Lines. Each line holds one `record` as it was received, with its `feed_id`,
+`run_date`, `page` and `record_no`. Feeds are spread over a fixed number of bucket folders, since a
+folder for each of a million small feeds would cost far more than their data.
 """
 
 from __future__ import annotations
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.errors import FailedFeeds
-from lauter.sources import pages
+from lauter.operators.joins import join_lookup
+from lauter.sources import filesystem, pages
 from lauter.sources.json_files import read_json_lines
 from lauter.sources.tables import Table
 from lauter.workspace import new_folder
@@ -20,33 +22,43 @@ from lauter.workspace import new_folder
 log = logging.getLogger(__name__)
 
 RECORD_KEY = "record"
-_LINE_SCHEMA = f"run_date date, page int, record_no int, {RECORD_KEY} string, feed_id bigint"
+_ORIGIN = ("feed_id", "run_date", "page", "record_no")
+_LINE_SCHEMA = f"feed_id bigint, run_date date, page int, record_no int, {RECORD_KEY} string"
+_BUCKET = "feed_bucket"
 
 
 def land_feeds(
-    responses: DataFrame, landing_path: str, *, report_path: str | None = None, strict: bool = False
+    responses: DataFrame,
+    landing_path: str,
+    *,
+    report_path: str | None = None,
+    strict: bool = False,
+    buckets: int = 16,
 ) -> DataFrame:
     """Replace each feed's snapshot by its latest complete crawl in the log `responses`.
 
     All pages are checked before anything is written. A feed without a complete crawl keeps the
-    files that it had. With `strict`, a feed whose latest crawl failed stops the job instead.
+    snapshot that it had, byte for byte. With `strict`, a feed whose latest crawl failed stops the
+    job instead.
+
+    `buckets` is fixed when Landing is first written. It does not limit parallelism, but a bucket is
+    the unit of rewriting: choose more if a run usually lands only a few of many feeds.
 
     Returns the `feed_report`, which is also stored under `report_path`.
     """
     spark = responses.sparkSession
     stored_report = Table(spark, report_path or new_folder(spark, "feed-report"))
-    outcomes = pages.crawl_outcomes(pages.check_responses(responses))
-    stored_report.overwrite(feed_report(outcomes))
+    stored_report.overwrite(feed_report(pages.crawl_outcomes(pages.check_responses(responses))))
     report = stored_report.read()
-    if failures := report.where(F.col("outcome") != "complete").count():
-        message = f"the latest crawl of {failures} feeds failed; see {stored_report.path}"
+    if not report.where(F.col("outcome") != "complete").isEmpty():
+        message = f"the latest crawl of some feeds failed; see {stored_report.path}"
         if strict:
             raise FailedFeeds(message)
         log.warning(message)
 
-    landed = report.where(F.col("landed").isNotNull()).select("feed_id", "landed.*")
-    bodies = pages.crawl_pages(responses, landed).hint("rebalance", "feed_id")
-    _write_snapshots(pages.flatten_pages(bodies), landing_path)
+    crawls = report.where(F.col("landed").isNotNull()).select("feed_id", "landed.*")
+    records = pages.flatten_pages(pages.crawl_pages(responses, crawls))
+    _replace_snapshots(crawls.select("feed_id"), records, landing_path, buckets)
     return report
 
 
@@ -66,17 +78,25 @@ def feed_report(outcomes: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     """Every landed record as JSON text, with the feed, day, page and place that it came from."""
-    lines = read_json_lines(spark, landing_path, _LINE_SCHEMA)
-    return lines.select("feed_id", "run_date", "page", "record_no", RECORD_KEY)
-
-
-def _write_snapshots(records: DataFrame, landing_path: str) -> None:
-    origin = F.substring_index(F.to_json(F.struct("run_date", "page", "record_no")), "}", 1)
-    line = F.concat(origin, F.lit(f',"{RECORD_KEY}":'), "record", F.lit("}"))
-    (
-        records.select("feed_id", line.alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("feed_id")
-        .text(landing_path)
-    )
+    return read_json_lines(spark, landing_path, _LINE_SCHEMA).select(*_ORIGIN, RECORD_KEY)
+
+
+def _replace_snapshots(feeds: DataFrame, records: DataFrame, path: str, buckets: int) -> None:
+    spark, marker = feeds.sparkSession, f"{path}/_buckets"
+    if not filesystem.read_marker(spark, marker):
+        filesystem.write_marker(spark, marker, str(buckets))
+    bucket = F.pmod("feed_id", int(filesystem.read_marker(spark, marker))).alias(_BUCKET)
+
+    opening = F.substring_index(F.to_json(F.struct(*_ORIGIN)), "}", 1)
+    line = F.concat(opening, F.lit(f',"{RECORD_KEY}":'), "record", F.lit("}"))
+    lines = records.select(line.alias("value"), bucket)
+    landing = Table(spark, path, _BUCKET, file_format="text")
+    landing.recover()
+    if not landing.exists():
+        landing.overwrite_partitions(lines)
+        return
+    touched = landing.partition_values(feeds.select(bucket))
+    feed_of_line = F.regexp_extract("value", r'\A\{"feed_id":(-?\d+)', 1).cast("bigint")
+    stored = landing.read_partitions(touched).withColumn("feed_id", feed_of_line)
+    others = join_lookup(stored, feeds, ["feed_id"], "left_anti").drop("feed_id")
+    landing.rewrite_partitions(others.unionByName(lines), touched)

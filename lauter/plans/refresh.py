@@ -70,6 +70,9 @@ class Lake:
             receipt = self._receipt(layer)
             if receipt.get("built_from") != upstream:
                 log.info("building %s", self.path(layer))
+                if layer == "landing" and receipt:
+                    # Landing is changed in place. The others lose their receipt by the overwrite.
+                    filesystem.write_marker(self.spark, self._receipt_path(layer), "")
                 jobs[layer]()
                 receipt = {"built_from": upstream, "version": uuid.uuid4().hex}
                 filesystem.write_marker(self.spark, self._receipt_path(layer), json.dumps(receipt))
@@ -81,7 +84,6 @@ class Lake:
         return json.loads(filesystem.read_marker(self.spark, self._receipt_path(layer)) or "{}")
 
     def _receipt_path(self, layer: str) -> str:
-        # Inside the layer's folder, where the next overwrite removes it before writing any row.
         return f"{self.path(layer)}/_receipt.json"
 
 

@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from lauter.functions.text import fold, phone_key, site_key
 from lauter.operators.components import connected_components
+from lauter.operators.counting import count_by
 from lauter.operators.joins import join_lookup
 from lauter.operators.similar import similar_texts
 from lauter.presets import LISTING_ID, LOCATION
 from lauter.workspace import Scratch
 
+_IDS_PER_TILE = 500
+
 
 def similar_names(silver: DataFrame, max_edits: int = 2) -> DataFrame:
     """Pairs of ids in one city whose names are at most `max_edits` apart, ignoring case.
@@ -24,20 +27,36 @@ def similar_names(silver: DataFrame, max_edits: int = 2) -> DataFrame:
         F.to_json(F.array(*LOCATION)).alias("scope"),
         fold("name").alias("text"),
     )
-    holders = Scratch(silver.sparkSession, "names").keep(named.where(F.col("text") != "").distinct())
-    names = holders.groupBy("scope", "text").count()
-    shared = names.where(F.col("count") > 1).select("scope", "text", "text", F.lit(0))
-    pairs = similar_texts(names.drop("count"), max_edits).union(shared)
-    for side in ("a", "b"):
-        side_holders = holders.toDF(f"id_{side}", "scope", f"text_{side}")
-        pairs = pairs.join(side_holders, ["scope", f"text_{side}"])
+    scratch = Scratch(silver.sparkSession, "names")
+    holders = scratch.keep(named.where(F.col("text") != "").distinct())
+    names = count_by(holders, ["scope", "text"], "ids")
+    shared = scratch.keep(names.where(F.col("ids") > 1))
+    equal = shared.select("scope", "text", "text", F.lit(0))
+    matches = similar_texts(names.drop("ids"), max_edits).union(equal)
     return (
-        pairs.where(F.col("id_a") != F.col("id_b"))
+        _expand_to_ids(matches, holders, shared)
+        .where(F.col("id_a") != F.col("id_b"))
         .groupBy(F.least("id_a", "id_b").alias("id_a"), F.greatest("id_a", "id_b").alias("id_b"))
         .agg(F.min("edits").alias("edits"))
     )
 
 
+def _expand_to_ids(matches: DataFrame, holders: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add `id_a` and `id_b` to each match of two names, for all ids that hold those names.
+
+    The holders of a widely `shared` name are cut into tiles, so that many tasks form its pairs.
+    """
+    name_b = ["scope", "text_b"]
+    sizes = shared.toDF(*name_b, "ids")
+    tiles = F.coalesce(F.ceil(F.col("ids") / _IDS_PER_TILE), F.lit(1))
+    first = matches.join(holders.toDF("id_a", "scope", "text_a"), ["scope", "text_a"])
+    first = join_lookup(first, sizes, name_b, "left")
+    second = join_lookup(holders.toDF("id_b", *name_b), sizes, name_b, "left")
+    every_tile = first.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
+    own_tile = second.withColumn("tile", F.pmod(F.xxhash64("id_b"), tiles))
+    return every_tile.drop("ids").join(own_tile.drop("ids"), [*name_b, "tile"])
+
+
 def linked_groups(silver: DataFrame) -> DataFrame:
     """Group ids that share a phone number or a website, directly or through other ids.
 

@@ -86,7 +86,10 @@ def id_conflicts(
         partly_null = F.count(field(name)).between(1, F.count("*") - 1)
         return partly_null | (F.min(field(name)) != F.max(field(name)))
 
-    versions = count_by(bronze.where(field(key) != ""), fields, "copies")
+    # Most ids have a single row. Counting the ids alone keeps those out of the wide aggregations.
+    identified = bronze.where(field(key) != "")
+    repeated = count_by(identified, [key], "rows").where(F.col("rows") > 1)
+    versions = count_by(join_lookup(identified, repeated, [key], "left_semi"), fields, "copies")
     differing = names_where({name: differs(name) for name in fields if name != key})
     return (
         versions.groupBy(key)

@@ -6,16 +6,21 @@ gives its first record only.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from lauter.functions.json import count_objects
+from lauter.session import using_settings
 from lauter.sources import filesystem
 
+# Spark reckons 4 MB for opening a file, which would make a task of every 32 small files.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace `path` by UTF-8 JSON Lines. Null fields are kept, so that no column goes missing."""
@@ -33,21 +38,22 @@ def infer_json_lines(
     """Read JSON Lines with a schema inferred from all of them; None if there are no files.
 
     `types` overrides the inferred type of the fields that it names. `within` names the key that
-    holds the record, if lines wrap their records.
+    holds the record, if lines wrap their records. Of a repeated key, the last value counts. Keys
+    that differ only in case cannot all be column names, so all but one get trailing underscores.
     """
     if not filesystem.holds_data(spark, path):
         return None
-    inferred = spark.read.json(path, mode="FAILFAST", recursiveFileLookup=True).schema
-    if within:
-        inferred = inferred[within].dataType if within in inferred.names else StructType()
-    fields = {found.name: found.dataType for found in inferred}
-    fields.update({name: DataType.fromDDL(kind) for name, kind in types.items() if name in fields})
-    schema = StructType([StructField(name, kind) for name, kind in fields.items()])
-    if within:
-        schema = StructType([StructField(within, schema)])
-    # Inference overlooks '', so a field of any type may hold one. This mode reads it as null.
-    records = spark.read.json(path, schema=schema, mode="PERMISSIVE", recursiveFileLookup=True)
-    return records.select(f"{within}.*") if within else records
+    try:
+        inferred = spark.read.json(path, mode="FAILFAST", recursiveFileLookup=True).schema
+    except AnalysisException as error:
+        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
+            raise
+        lines = _read_clashing_keys(spark, path, types, within)
+    else:
+        # Inference overlooks '', so a field of any type may hold one. This mode reads it as null.
+        schema = _override(inferred, types, within)
+        lines = spark.read.json(path, schema=schema, mode="PERMISSIVE", recursiveFileLookup=True)
+    return lines.select(f"{within}.*") if within else lines
 
 
 def scan_json_arrays(
@@ -62,21 +68,68 @@ def scan_json_arrays(
     and conversion run on few splittable files, with every value spelled as it was.
     """
     files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    checked = files.select("value", F.input_file_name().alias("path")).withColumn(
-        "records", count_objects("value")
-    )
+    checked = files.withColumns({"path": F.input_file_name(), "records": count_objects("value")})
     # Line breaks cannot occur inside a JSON string, so dropping them changes no value.
     one_line = F.when(F.col("records") > 0, F.regexp_replace("value", r"[\r\n][\r\n \t]*", ""))
     readable_path = F.when(F.col("records").isNotNull(), F.col("path"))
     outputs = F.create_map(F.lit("records"), one_line, F.lit("readable"), readable_path)
     staged = checked.select(F.explode(outputs).alias("part", "value")).dropna()
-    staged.write.partitionBy("part").text(staging)
+    with using_settings(spark, _PACK_SMALL_FILES):
+        staged.write.partitionBy("part").text(staging)
 
     # A scan skips zero-length files, so the unreadable ones are found by way of Spark's listing.
-    listed = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
-    readable = spark.read.schema("value string, part string").text(staging)
-    readable = readable.where(F.col("part") == "readable").select(F.col("value").alias("path"))
-    records = infer_json_lines(spark, f"{staging}/part=records", types)
-    if not filesystem.holds_data(spark, staging):
-        return records, listed
-    return records, listed.join(readable, "path", "left_anti")
+    listing = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
+    unreadable = spark.createDataFrame(listing)
+    if filesystem.holds_data(spark, staging):
+        readable = spark.read.text(f"{staging}/part=readable").toDF("path")
+        unreadable = unreadable.join(readable, "path", "left_anti")
+    return infer_json_lines(spark, f"{staging}/part=records", types), unreadable
+
+
+def _override(schema: StructType, types: Mapping[str, str], within: str | None) -> StructType:
+    kinds = {found.name: found.dataType for found in schema}
+    if within:
+        return _struct({within: _override(kinds.get(within, StructType()), types, None)})
+    return _struct(kinds | {name: DataType.fromDDL(types[name]) for name in kinds if name in types})
+
+
+def _read_clashing_keys(
+    spark: SparkSession, path: str, types: Mapping[str, str], within: str | None
+) -> DataFrame:
+    """The slower way, for keys that Spark's file reader rejects as duplicate column names."""
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    inferred = spark.read.json(lines.rdd.map(lambda line: line.value), mode="FAILFAST").schema
+    schema = ArrayType(_override(_without_repeats(inferred), types, within))
+    return lines.select(F.inline(F.from_json("value", schema).cast(_case_proof(schema, types))))
+
+
+def _without_repeats(kind: DataType) -> DataType:
+    """Merge fields of one name; if their types differ, text holds them all."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without_repeats(kind.elementType))
+    if not isinstance(kind, StructType):
+        return kind
+    kinds = {}
+    for found in kind:
+        inner = _without_repeats(found.dataType)
+        kinds[found.name] = inner if kinds.get(found.name, inner) == inner else StringType()
+    return _struct(kinds)
+
+
+def _case_proof(kind: DataType, preferred: Collection[str]) -> DataType:
+    """Make names differ by more than case. A preferred name stays, or else the lower-case one."""
+    if isinstance(kind, ArrayType):
+        return ArrayType(_case_proof(kind.elementType, preferred))
+    if not isinstance(kind, StructType):
+        return kind
+    names, taken = {}, set()
+    for key in sorted(kind.names, key=lambda key: (key in preferred, len(key), key), reverse=True):
+        names[key] = key
+        while names[key].lower() in taken:
+            names[key] += "_"
+        taken.add(names[key].lower())
+    return _struct({names[found.name]: _case_proof(found.dataType, preferred) for found in kind})
+
+
+def _struct(kinds: Mapping[str, DataType]) -> StructType:
+    return StructType([StructField(name, kind) for name, kind in kinds.items()])

@@ -1,4 +1,4 @@
-"""Parquet tables addressed by path, optionally with one folder per value of a column.
+"""Tables of files addressed by path, optionally with one folder per value of a column.
 
 Old data is only ever replaced by Spark's own overwrite modes. A table has one writer at a time.
 """
@@ -36,6 +36,7 @@ class Table:
         sort_keys: If given, the files of each folder hold their rows in this order.
         max_file_rows: Most rows in one data file, or 0 for no limit.
         layout: Spreads rows over the writing tasks, instead of the default arrangement.
+        file_format: The name of one of Spark's file sources.
     """
 
     spark: SparkSession
@@ -44,6 +45,7 @@ class Table:
     sort_keys: Sequence[str] = ()
     max_file_rows: int = 0
     layout: Layout | None = None
+    file_format: str = "parquet"
 
     def exists(self) -> bool:
         return bool(self._marker(_SCHEMA_FILE)) or filesystem.holds_data(self.spark, self.path)
@@ -115,7 +117,7 @@ class Table:
         """
         self.recover()
         if not self.exists():
-            self.overwrite(rows)
+            self.overwrite_partitions(rows)
             self._remember(change_id)
             return
         if self.partition_column in keys.columns:
@@ -149,12 +151,12 @@ class Table:
             self._set_marker(_applied_file(change_id), "applied")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        writer = self._arrange(rows).write.mode("overwrite")
+        writer = self._arrange(rows).write.format(self.file_format).mode("overwrite")
         if self.partition_column:
             writer = writer.partitionBy(self.partition_column)
         if self.max_file_rows:
             writer = writer.option("maxRecordsPerFile", self.max_file_rows)
-        writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path)
+        writer.option("partitionOverwriteMode", overwrite_mode).save(self.path)
         self.declare(rows.schema)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
@@ -185,16 +187,16 @@ class Table:
 
     def _scan(self) -> DataFrame:
         """Read with the declared schema, or else with that of the files and text for the folders."""
-        reader = self.spark.read.option("partitionOverwriteMode", "static")
+        reader = self.spark.read.format(self.file_format).option("partitionOverwriteMode", "static")
         written = self._marker(_SCHEMA_FILE)
         if written:
-            return reader.schema(StructType.fromJson(json.loads(written))).parquet(self.path)
-        guessed = reader.parquet(self.path)
+            return reader.schema(StructType.fromJson(json.loads(written))).load(self.path)
+        guessed = reader.load(self.path)
         if dict(guessed.dtypes).get(self.partition_column, "string") in ("string", "date"):
             return guessed
         fields = guessed.drop(self.partition_column).schema.fields
         schema = StructType([*fields, StructField(self.partition_column, StringType())])
-        return reader.schema(schema).parquet(self.path)
+        return reader.schema(schema).load(self.path)
 
     def _is_among(self, values: Iterable) -> Column:
         folder = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(""))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lauter.operators.cleaning import select_rename, to_silver
+from lauter.functions.text import field
+from lauter.operators.cleaning import add_partition_column, clean_values, select_rename
 from lauter.operators.counting import to_gold
 from lauter.plans.changes import latest_changes
 from lauter.plans.declared import coerce_records, unreadable_files
@@ -39,18 +40,21 @@ def append_to_bronze(
 
 
 def append_to_silver(
-    bronze: DataFrame, silver_path: str, spec: TableSpec = LISTINGS
+    bronze: DataFrame, silver_path: str, spec: TableSpec = LISTINGS, files_per_folder: int = 32
 ) -> DataStreamWriter:
     """Append each raw row to Silver the first time that it is seen, cleaned as in the batch job.
 
-    Spark's state store remembers the rows, and its file sink commits each batch exactly once.
+    Spark's state store remembers a digest of each row, and its file sink commits each batch exactly
+    once. A batch adds at most `files_per_folder` files to a partition.
     """
-    raw = select_rename(bronze, {name: name for name in spec.raw_fields})
-    # The state store compares bytes, so -0.0 and the several encodings of NaN are unified first.
-    doubles = [name for name, kind in raw.dtypes if kind == "double"]
-    raw = raw.withColumns({name: F.nanvl(raw[name] + 0.0, F.lit(float("nan"))) for name in doubles})
-    rows = to_silver(raw, spec)
-    silver_table(bronze.sparkSession, silver_path, spec).declare(rows.schema)
+    spark = bronze.sparkSession
+    mapped = select_rename(bronze, spec.columns)
+    unseen = mapped.withColumn("_digest", _row_digest(mapped)).dropDuplicates(["_digest"])
+    rows = add_partition_column(clean_values(unseen, spec), spec)
+    if int(spark.conf.get("spark.sql.shuffle.partitions")) > files_per_folder:
+        rows = rows.repartition(spec.partition_column, F.pmod(F.hash("_digest"), files_per_folder))
+    rows = rows.drop("_digest")
+    silver_table(spark, silver_path, spec).declare(rows.schema)
     writer = rows.writeStream.format("parquet").option("path", silver_path)
     return writer.partitionBy(spec.partition_column)
 
@@ -83,3 +87,13 @@ def maintain_current_rows(
         current.merge(winners.select(key), winners.where(~F.col("is_deleted")).drop("is_deleted"))
 
     return for_each_update(latest_changes(updates, spec, key), apply)
+
+
+def _row_digest(rows: DataFrame) -> Column:
+    """32 bytes that stand for a whole row. Adding 0 makes -0.0 equal 0.0, as in a batch job."""
+    values = (
+        (field(name) + 0 if kind in ("float", "double") else field(name)).alias(str(index))
+        for index, (name, kind) in enumerate(rows.dtypes)
+    )
+    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "y-M-d H:m:s.SSSSSS")
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), {**exact_times, "timeZone": "UTC"}), 256))

@@ -1,10 +1,10 @@
 import os
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from pathlib import Path
 
 import pytest
 
-from lauter.session import build_session
+from lauter.session import build_session, using_settings
 from lauter.sources.tables import Table
 from tests import odd_tables
 
@@ -22,19 +22,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """Change settings of the session for one test."""
-    earlier = {}
-
-    def change(settings):
-        for name, value in settings.items():
-            earlier.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in earlier.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(using_settings(spark, settings))
 
 
 @pytest.fixture

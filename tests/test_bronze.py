@@ -53,6 +53,12 @@ def test_values_keep_their_spelling(load, bronze):
     assert set(rows_of(conform(bronze.read()), "longitude")) == {(1.5,), (None,)}
 
 
+def test_repeated_keys_and_keys_that_differ_in_case(load, bronze):
+    load(one='[{"id": "a", "id": "b", "ID": 1, "n": 1, "n": "x", "o": {"k": 1, "K": 2}}, {"Id": 3}]')
+    found = rows_of(bronze.read(), "id", "Id_", "ID__", "n", "o.k", "o.K_")
+    assert set(found) == {("b", None, 1, "x", 1, 2), (None, 3, None, None, None, None)}
+
+
 def test_unreadable_files_are_reported_and_give_neither_rows_nor_columns(load, bronze):
     broken = {"cut": '[{"id": "x", "stray": 1}, {"id', "zero": "", "mixed": [{"id": "y"}, "text"]}
     assert load(good=[{"id": "a"}], empty=[], **broken) == set(broken)

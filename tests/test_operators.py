@@ -14,7 +14,8 @@ from lauter.operators.nearest import nearest_other_site
 from lauter.operators.ordering import lower_medians, sort_rows
 from lauter.operators.similar import similar_texts
 from lauter.queries.places import nearest_brewery
-from tests.helpers import frame, rows_of, run_sql
+from lauter.reports.matching import similar_names
+from tests.helpers import frame, listing, rows_of, run_sql, silver_frame
 
 
 @pytest.fixture
@@ -81,6 +82,13 @@ def test_similar_texts_finds_every_pair(spark, max_edits, comparisons):
     assert found == [entry for entry in distances if entry[2] <= max_edits]
 
 
+def test_every_pair_of_a_widely_shared_name_is_formed_once(spark):
+    names = ["Mill Ales"] * 600 + ["Mill Ale"] * 3 + ["Other"]
+    rows = [listing(f"id{n}", name=name, city="Lornby") for n, name in enumerate(names)]
+    pairs = similar_names(silver_frame(spark, rows * 2))
+    assert dict(pairs.groupBy("edits").count().collect()) == {0: math.comb(600, 2) + 3, 1: 1800}
+
+
 def assert_nearest(result, sites):
     sites = sorted(set(sites))
     ids = np.array([site[0] for site in sites])

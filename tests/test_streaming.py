@@ -1,6 +1,7 @@
 """The streaming jobs over shuffled batches, with a restart that repeats the last batch."""
 
 import random
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,7 +14,15 @@ from lauter.queries.layers import GOLD_COUNTS_SQL, SILVER_ROWS_SQL
 from lauter.sources.pages import CRAWL, RESPONSE_SCHEMA
 from lauter.streaming import feeds, layers
 from lauter.streaming.running import drain, parquet_stream
-from tests.helpers import arrow_table, assert_matches_sql, change, page_of, response, rows_of
+from tests.helpers import (
+    arrow_table,
+    assert_matches_sql,
+    change,
+    data_files,
+    page_of,
+    response,
+    rows_of,
+)
 
 
 class Inbox:
@@ -70,6 +79,12 @@ def test_silver_drops_repeats_across_batches(spark, inbox, out, odd_dir):
     assert_matches_sql(silver_table(spark, out).read(), odd_dir, SILVER_ROWS_SQL)
 
 
+def test_a_silver_batch_adds_few_files_to_a_folder(inbox, out):
+    bronze = inbox(presets.RAW_LISTING_SCHEMA, partial(layers.append_to_silver, files_per_folder=2))
+    bronze.deliver([{"id": str(number), "country": "x"} for number in range(100)])
+    assert 1 <= len(data_files(out)) <= 2
+
+
 def test_gold_counts_each_row_once(spark, inbox, out, odd_dir):
     silver = inbox(presets.SILVER_LISTING_SCHEMA, layers.maintain_gold)
     silver.deliver_shuffled(odd_dir, "silver_listings")
