@@ -12,6 +12,7 @@ from lauter.functions.text import fold, phone_key, site_key
 from lauter.models.holdout import is_held_out
 from lauter.operators.joins import join_lookup
 from lauter.presets import LISTING_ID
+from lauter.reports.matching import group_ids, similar_names
 from lauter.reports.quality import best_row_per_id
 from lauter.workspace import Scratch
 
@@ -21,7 +22,7 @@ _NEARNESS_SCALES_KM = (0.05, 1.0, 25.0)
 
 
 def score_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
-    """Per pair of `id_a` and `id_b`: `scorable`, `held_out`, and the `score` of being one brewery.
+    """Add to pairs of `id_a` and `id_b`: `scorable`, `held_out`, and a `score` for being the same.
 
     A logistic regression learns from the pairs that have an `is_same` label and are not held out.
     Every feature is symmetric, so the order of the two ids does not matter. A pair with an id that
@@ -29,14 +30,14 @@ def score_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     """
     mentioned = pairs.select(F.explode(F.array("id_a", "id_b")).alias(LISTING_ID)).distinct()
     profiles = _profiles(join_lookup(silver, mentioned, [LISTING_ID], "left_semi"))
+    joined = pairs
     for side in ("a", "b"):
-        pairs = join_lookup(pairs, profiles.toDF(f"id_{side}", side), [f"id_{side}"], "left")
+        joined = join_lookup(joined, profiles.toDF(f"id_{side}", side), [f"id_{side}"], "left")
     scorable = F.col("a").isNotNull() & F.col("b").isNotNull()
     set_aside = is_held_out(F.least("id_a", "id_b"), F.greatest("id_a", "id_b"))
     described = Scratch(silver.sparkSession, "pairs").keep(
-        pairs.select(
-            "pair_id",
-            "is_same",
+        joined.select(
+            *pairs.columns,
             scorable.alias("scorable"),
             (scorable & F.col("is_same").isNotNull() & set_aside).alias("held_out"),
             _pair_features(F.col("a"), F.col("b")).alias("features"),
@@ -44,14 +45,33 @@ def score_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     )
     training = described.where("scorable AND is_same IS NOT NULL AND NOT held_out")
     score = F.when(F.col("scorable"), _learn_score(training)).alias("score")
-    return described.select("pair_id", "is_same", "scorable", "held_out", score)
+    return described.select(*pairs.columns, "scorable", "held_out", score)
+
+
+def resolve_duplicates(pairs: DataFrame, silver: DataFrame, min_score: float = 0.5) -> DataFrame:
+    """Per id, the `group_id` and `group_size` of all listings that are taken for the same brewery.
+
+    Suspects are the given pairs and all pairs with nearly the same name in one city. Where people
+    have labelled a pair, their majority decides; elsewhere the model's score does.
+    """
+    suspects = pairs.select("id_a", "id_b", "is_same").unionByName(
+        similar_names(silver).drop("edits"), allowMissingColumns=True
+    )
+    first, second = F.least("id_a", "id_b"), F.greatest("id_a", "id_b")
+    by_people = F.avg(F.col("is_same").cast("double")) > 0.5
+    links = (
+        score_pairs(Scratch(silver.sparkSession, "suspects").keep(suspects), silver)
+        .where(F.col("scorable") & (first != ""))
+        .groupBy(first.alias("source"), second.alias("target"))
+        .agg(F.coalesce(by_people, F.max("score") >= min_score).alias("same"))
+    )
+    return group_ids(silver, links.where("same"))
 
 
 def _learn_score(training: DataFrame) -> Column:
     """The fitted model as an expression of `features`; a constant unless both labels occur."""
-    examples = training.select(
-        array_to_vector("features").alias("features"), F.col("is_same").cast("double").alias("label")
-    )
+    label = F.col("is_same").cast("double").alias("label")
+    examples = training.select(array_to_vector("features").alias("features"), label)
     positive_share = examples.agg(F.avg("label")).first()[0]
     if positive_share in (None, 0.0, 1.0):
         return F.lit(positive_share).cast("double")

@@ -30,7 +30,7 @@ _BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges of `source` and `target`: each `node`, and one node standing for its `component`."""
+    """For edges of `source` and `target`: each `node`, with the node naming its `component`."""
     scratch = Scratch(edges.sparkSession, "components")
     passes = []
     while not passes or not edges.isEmpty():

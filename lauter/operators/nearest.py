@@ -32,7 +32,7 @@ _TIE = 1e-13
 def nearest_other_site(
     sites: DataFrame, id_column: str, max_km: float, cell_capacity: int = 128
 ) -> DataFrame:
-    """Per distinct id, `longitude` and `latitude`: the `nearest_id` of another id, and its distance.
+    """Per distinct id, `longitude` and `latitude`: the nearest site that has another id.
 
     `nearest_id` and `distance_km` are null if nothing lies within `max_km`. `cell_capacity` is the
     size above which a cell is cut; it affects the speed only.
@@ -123,10 +123,8 @@ def _summarise(members: DataFrame) -> DataFrame:
 
 def _visit(visitors: DataFrame, cells: DataFrame) -> DataFrame:
     """Take sites into the finer cells of their parents; keep what helped or is still undecided."""
-    gaps = (
-        F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0))
-        for axis in _AXES
-    )
+    bounds = ((F.col(f"low_{axis}"), F.col(axis), F.col(f"high_{axis}")) for axis in _AXES)
+    gaps = (F.greatest(low - own, own - high, F.lit(0)) for low, own, high in bounds)
     promising = F.col("gap") < F.col("best.chord") - _TIE
     holds_another_id = (F.col("first.id") != F.col("id")) | (F.col("last.id") != F.col("id"))
     here = F.least("best", _finding(F.col("first")), _finding(F.col("last")))

@@ -38,9 +38,9 @@ def compact(table: Table, max_file_rows: int) -> None:
         sizes = staged.groupBy(folder).agg(F.count("*").alias("row_count"))
         shards = sizes.select(folder, F.ceil(files_needed / _FILES_PER_SHARD).alias("_shards"))
         # A row's place in its file spreads equal rows too, and is the same when a task is retried.
-        placed = staged.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        spread = join_lookup(placed, shards, [folder]).repartition(folder, F.pmod("_place", "_shards"))
-        return spread.drop("_place", "_shards")
+        place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+        placed = join_lookup(staged.withColumn("_place", place), shards, [folder])
+        return placed.repartition(folder, F.pmod("_place", "_shards")).drop("_place", "_shards")
 
     untidy = (F.col("file_count") > 2 * files_needed) | (F.col("largest_file_rows") > max_file_rows)
     values = table.partition_values(file_statistics(table).where(untidy))

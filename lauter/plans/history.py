@@ -69,6 +69,12 @@ def merge_snapshot(
     return history
 
 
+def as_of(history: DataFrame, day: dt.date) -> DataFrame:
+    """The versions that were valid on `day`. Folders of versions that had ended are not read."""
+    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > day)
+    return history.where(still_valid & (F.col("valid_from") <= day))
+
+
 def backfill_gold(
     snapshots: DataFrame,
     path: str,

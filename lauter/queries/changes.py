@@ -15,6 +15,7 @@ from lauter.plans.silver import publish_silver, reload_partitions
 from lauter.presets import LISTINGS
 from lauter.queries import sql
 from lauter.queries.inputs import read_input, store_silver_listings
+from lauter.reports.updates import update_lateness
 from lauter.workspace import checkpoint, new_folder
 
 _MERGED_SILVER = f"""
@@ -41,20 +42,40 @@ UPDATED_COUNTS_SQL = f"""
 
 
 def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Gold and apply the listing changes to it; return each group's count before and after."""
+    """Store Gold and apply the listing changes; return each group's count before and after."""
     silver = read_input(spark, data_dir, "silver_listings")
     gold = gold_table(spark, new_folder(spark, "gold"))
     gold.overwrite(to_gold(silver, LISTINGS))
     keys, total = list(LISTINGS.group_keys), LISTINGS.count_name
     before = checkpoint(gold.read().select(*keys, F.col(total).alias("previous_total")))
-    update_gold(read_input(spark, data_dir, "listing_updates"), silver, gold.path, "listing_updates")
+    updates = read_input(spark, data_dir, "listing_updates")
+    update_gold(updates, silver, gold.path, batch_id="listing_updates")
     return before.join(gold.read().select(*keys, total), keys, "full").fillna(0)
 
 
+UPDATE_LATENESS_SQL = """
+    SELECT CAST(make_timestamp(epoch_us(logged_at)) AS DATE) AS logged_date,
+           count(DISTINCT update_id) AS changes, count(*) - changes AS extra_deliveries,
+           count(DISTINCT update_id) FILTER (delay IS NULL) AS undated,
+           count(DISTINCT update_id) FILTER (delay > 300) AS over_5_minutes,
+           count(DISTINCT update_id) FILTER (delay > 3600) AS over_an_hour,
+           count(DISTINCT update_id) FILTER (delay > 86400) AS over_a_day,
+           max(delay) AS max_delay_seconds
+    FROM (SELECT *, (epoch_us(logged_at) - epoch_us(changed_at)) / 1e6 AS delay
+          FROM listing_updates)
+    GROUP BY 1"""
+
+
+def update_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late, and how often twice, the listing changes of each day arrived."""
+    return update_lateness(read_input(spark, data_dir, "listing_updates"))
+
+
+_DATED_SILVER = sql.silver_of("listing_snapshots", "snapshot_date,")
 OVERWRITE_COUNTS_SQL = f"""
     WITH {sql.CALENDAR}
     SELECT country, count(next_date) AS rows_before, count(*) - count(next_date) AS rows_after
-    FROM ({sql.silver_of("listing_snapshots", "snapshot_date,")}) JOIN calendar USING (snapshot_date)
+    FROM ({_DATED_SILVER}) JOIN calendar USING (snapshot_date)
     WHERE day_no >= (SELECT max(day_no) - 1 FROM calendar) GROUP BY country"""
 
 
@@ -73,7 +94,7 @@ RELOADED_COUNTRIES = ("Teshmark", "North Quillary", "")
 RELOADED_SILVER_SQL = f"""
     WITH {sql.CALENDAR}
     SELECT {sql.SILVER_COLUMNS}, {sql.COUNTRY_VALUE}, snapshot_date
-    FROM ({sql.silver_of("listing_snapshots", "snapshot_date,")}) JOIN calendar USING (snapshot_date)
+    FROM ({_DATED_SILVER}) JOIN calendar USING (snapshot_date)
     WHERE CASE WHEN country IN {RELOADED_COUNTRIES} THEN next_date ELSE previous_date END IS NULL"""
 
 

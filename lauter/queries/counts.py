@@ -61,7 +61,8 @@ def gold_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_CITIES_SQL = f"""
     SELECT country, CAST(row_number() OVER (
-               PARTITION BY country ORDER BY sum(n) DESC, state_province, city) AS INT) AS city_rank,
+               PARTITION BY country ORDER BY sum(n) DESC, state_province, city
+           ) AS INT) AS city_rank,
            state_province, city, CAST(sum(n) AS BIGINT) AS total_breweries,
            first(brewery_type ORDER BY n DESC, brewery_type) AS top_type
     FROM (SELECT {sql.GOLD_KEYS}, count(*) AS n FROM silver_listings WHERE city <> '' GROUP BY ALL)

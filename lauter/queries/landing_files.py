@@ -41,7 +41,8 @@ _FIELD_VALUES = f"""
     field_values AS (
         SELECT file_id, written_at, field_name, json_type(record -> field_name) AS kind,
                record ->> field_name AS text
-        FROM (SELECT *, unnest(list_distinct(json_keys(record))) AS field_name FROM file_records))"""
+        FROM (SELECT *, unnest(list_distinct(json_keys(record))) AS field_name
+              FROM file_records))"""
 
 INFERRED_SCHEMA_SQL = f"""
     WITH {_FIELD_VALUES},

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.models.duplicates import score_pairs
+from lauter.models.duplicates import resolve_duplicates, score_pairs
 from lauter.models.labels import predict_countries, predict_types
 from lauter.models.regions import learn_regions
 from lauter.queries.inputs import read_input
@@ -28,4 +28,10 @@ def missing_country_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_match_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each suspected pair of listings, the chance that both are one brewery."""
     pairs = read_input(spark, data_dir, "reviewed_pairs")
-    return score_pairs(pairs, read_input(spark, data_dir, "silver_listings"))
+    return score_pairs(pairs, read_input(spark, data_dir, "silver_listings")).drop("id_a", "id_b")
+
+
+def resolved_breweries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each listing, the one id under which its brewery should be counted."""
+    pairs = read_input(spark, data_dir, "reviewed_pairs")
+    return resolve_duplicates(pairs, read_input(spark, data_dir, "silver_listings"))

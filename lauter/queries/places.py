@@ -37,7 +37,8 @@ REPAIRED_COORDINATES_SQL = f"""
                             > sin(100 / 6371 / 2) ** 2 THEN 'moved'
                        ELSE 'kept' END AS repair
         FROM silver_listings LEFT JOIN centres USING (country, state_province, city))
-    SELECT id_brewery, country, state_province, city, if(repair = 'kept', longitude, x) AS longitude,
+    SELECT id_brewery, country, state_province, city,
+           if(repair = 'kept', longitude, x) AS longitude,
            if(repair = 'kept', latitude, y) AS latitude, repair
     FROM judged"""
 

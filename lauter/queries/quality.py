@@ -11,7 +11,7 @@ from lauter.plans.silver import build_silver
 from lauter.presets import COORDINATES, LISTING_FIELDS, LISTING_ID, LISTINGS
 from lauter.queries import sql
 from lauter.queries.inputs import input_path, read_input
-from lauter.reports.quality import best_row_per_id, column_profile, country_spellings, id_conflicts
+from lauter.reports import quality
 from lauter.workspace import new_folder
 
 
@@ -32,7 +32,7 @@ COLUMN_PROFILE_SQL = " UNION ALL ".join(map(_profile_sql, LISTING_FIELDS))
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, blanks and distinct values of each mapped column, before Silver's fills hide them."""
-    return column_profile(read_input(spark, data_dir, "bronze_listings"))
+    return quality.column_profile(read_input(spark, data_dir, "bronze_listings"))
 
 
 ROW_ACCOUNTS_SQL = f"""
@@ -91,7 +91,26 @@ COUNTRY_SPELLINGS_SQL = rf"""
 
 def country_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each raw spelling of a country lands, and which partitions still split one country."""
-    return country_spellings(read_input(spark, data_dir, "bronze_listings"))
+    return quality.country_spellings(read_input(spark, data_dir, "bronze_listings"))
+
+
+CITY_SPELLINGS_SQL = """
+    WITH spellings AS (
+        SELECT country, state_province, city, count(*) AS silver_rows,
+               trim(state_province, ' ') AS s, trim(city, ' ') AS c
+        FROM silver_listings GROUP BY 1, 2, 3),
+    weighed AS (SELECT *, sum(silver_rows) OVER (PARTITION BY country, s, c) AS n FROM spellings)
+    SELECT country, state_province, city, silver_rows,
+           first_value(s) OVER alike AS suggested_state, first_value(c) OVER alike AS suggested_city
+    FROM weighed
+    WINDOW alike AS (PARTITION BY country, lower(nfc_normalize(s)), lower(nfc_normalize(c))
+                     ORDER BY n DESC, s, c)
+    QUALIFY suggested_state <> state_province OR suggested_city <> city"""
+
+
+def city_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of state and city that split one place in Gold, with the usual form of each."""
+    return quality.city_spellings(read_input(spark, data_dir, "silver_listings"))
 
 
 _DIFFERING_FIELDS = ", ".join(
@@ -105,7 +124,7 @@ ID_CONFLICTS_SQL = f"""
 
 def id_conflict_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids that survive the removal of repeated rows more than once, and what differs."""
-    return id_conflicts(read_input(spark, data_dir, "bronze_listings"))
+    return quality.id_conflicts(read_input(spark, data_dir, "bronze_listings"))
 
 
 _FILLED_FIELDS = " + ".join(
@@ -122,4 +141,4 @@ BEST_ROWS_SQL = f"""
 def silver_one_row_per_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most complete row of each listing."""
     silver = read_input(spark, data_dir, "silver_listings")
-    return best_row_per_id(silver.where(F.col(LISTING_ID) != ""))
+    return quality.best_row_per_id(silver.where(F.col(LISTING_ID) != ""))

@@ -23,9 +23,10 @@ _DAILY_VERSIONS = f"""
             FROM listing_snapshots WHERE id <> ''
         ) JOIN calendar USING (snapshot_date))"""
 
-_VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {name})) AS {name}" for name in LISTING_FIELDS[1:])
+_DETAILS = LISTING_FIELDS[1:]
+_VALUE_SETS = ", ".join(f"list_sort(list(DISTINCT {name})) AS {name}" for name in _DETAILS)
 _CHANGED_FIELDS = ", ".join(
-    f"CASE WHEN now.{name} <> old.{name} THEN '{name}' END" for name in LISTING_FIELDS[1:]
+    f"CASE WHEN now.{name} <> old.{name} THEN '{name}' END" for name in _DETAILS
 )
 DAILY_CHANGES_SQL = f"""
     WITH {_DAILY_VERSIONS},

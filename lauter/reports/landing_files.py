@@ -16,7 +16,8 @@ from lauter.presets import LISTING_FIELDS
 from lauter.workspace import checkpoint
 
 # One bit per narrowest type of a value, and the values that each column type can hold.
-_BITS = {"boolean": 1, "array": 2, "object": 4, "bigint": 8, "decimal": 16, "double": 32, "text": 64}
+_VALUE_TYPES = ("boolean", "array", "object", "bigint", "decimal", "double", "text")
+_BITS = {name: 1 << index for index, name in enumerate(_VALUE_TYPES)}
 _COLUMN_TYPES = {
     "boolean": ("boolean",),
     "array": ("array",),

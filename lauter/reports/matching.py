@@ -60,14 +60,14 @@ def _expand_to_ids(matches: DataFrame, holders: DataFrame, shared: DataFrame) ->
 def linked_groups(silver: DataFrame) -> DataFrame:
     """Group ids that share a phone number or a website, directly or through other ids.
 
-    A group is named after its smallest id. Ids that share a contact are each linked to the
-    smallest of them, so links grow with the rows and not with their square.
+    Ids that share a contact are each linked to the smallest of them, so links grow with the rows
+    and not with their square.
     """
-    listings = silver.where(F.col(LISTING_ID) != "").withColumnRenamed(LISTING_ID, "node")
+    listings = silver.where(F.col(LISTING_ID) != "")
     # A site key has a dot and a phone key has none, so the two kinds cannot be confused.
     keys = F.array_compact(F.array(phone_key("phone"), site_key("website_url")))
     contacts = Scratch(silver.sparkSession, "contacts").keep(
-        listings.select("node", F.explode(keys).alias("contact"))
+        listings.select(F.col(LISTING_ID).alias("node"), F.explode(keys).alias("contact"))
     )
     hubs = (
         contacts.groupBy("contact")
@@ -75,13 +75,19 @@ def linked_groups(silver: DataFrame) -> DataFrame:
         .where(F.col("target") != F.col("last"))
     )
     links = join_lookup(contacts, hubs, ["contact"]).select(F.col("node").alias("source"), "target")
+    return group_ids(silver, links)
+
+
+def group_ids(silver: DataFrame, links: DataFrame) -> DataFrame:
+    """Per id: the smallest id that `links` connect it with, as `group_id`, and the `group_size`."""
     members = connected_components(links)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
     )
     grouped = join_lookup(members, groups, ["component"])
     return (
-        listings.select("node")
+        silver.select(F.col(LISTING_ID).alias("node"))
+        .where(F.col("node") != "")
         .distinct()
         .join(grouped, "node", "left")
         .select(

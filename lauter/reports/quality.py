@@ -14,7 +14,7 @@ from lauter.functions.text import field, is_blank, letters_and_digits, names_whe
 from lauter.operators.cleaning import clean_values
 from lauter.operators.counting import count_by, heaviest
 from lauter.operators.joins import join_lookup
-from lauter.presets import LISTING_FIELDS, LISTING_ID, LISTINGS
+from lauter.presets import LISTING_FIELDS, LISTING_ID, LISTINGS, LOCATION
 from lauter.spec import TableSpec
 
 
@@ -65,15 +65,34 @@ def country_spellings(bronze: DataFrame) -> DataFrame:
     """
     raw = count_by(bronze, ["country"], "bronze_rows").withColumnRenamed("country", "raw_country")
     cleaned = raw.withColumn("country", tidy(F.coalesce("raw_country", F.lit(""))))
-    spellings = cleaned.withColumn("likeness", letters_and_digits("country"))
-    suggestions = (
-        spellings.groupBy("likeness", "country")
-        .agg(F.sum("bronze_rows").alias("rows"))
-        .groupBy("likeness")
-        .agg(heaviest("country", "rows").alias("suggested_country"))
+    spellings = cleaned.withColumns(
+        {"spelling": F.col("country"), "likeness": letters_and_digits("country")}
     )
-    return join_lookup(spellings, suggestions, ["likeness"]).select(
-        "raw_country", "country", "bronze_rows", "suggested_country"
+    return _with_commonest_spelling(spellings, "bronze_rows").select(
+        "raw_country", "country", "bronze_rows", F.col("commonest").alias("suggested_country")
+    )
+
+
+def city_spellings(silver: DataFrame) -> DataFrame:
+    """The spellings of state and city that split one place in Gold, each with its usual form.
+
+    Within a country, names are taken for the same if they differ only in case, in outer spaces or
+    in how their accents are encoded.
+    """
+    names = [F.trim(name).alias(name) for name in ("state_province", "city")]
+    likeness = F.struct("country", *(F.collate(name, "UNICODE_CI") for name in names))
+    spellings = count_by(silver, LOCATION, "silver_rows").withColumns(
+        {"spelling": F.struct(*names), "likeness": likeness}
+    )
+    return (
+        _with_commonest_spelling(spellings, "silver_rows")
+        .where(F.col("commonest") != F.struct("state_province", "city"))
+        .select(
+            *LOCATION,
+            "silver_rows",
+            F.col("commonest.state_province").alias("suggested_state"),
+            F.col("commonest.city").alias("suggested_city"),
+        )
     )
 
 
@@ -151,5 +170,16 @@ def row_accounts(
     )
 
 
+def _with_commonest_spelling(spellings: DataFrame, weight: str) -> DataFrame:
+    """Add the `commonest` of all values of `spelling` that share a row's `likeness`."""
+    commonest = (
+        spellings.groupBy("likeness", "spelling")
+        .agg(F.sum(weight).alias(weight))
+        .groupBy("likeness")
+        .agg(heaviest("spelling", weight).alias("commonest"))
+    )
+    return join_lookup(spellings, commonest, ["likeness"])
+
+
 def _is_numeric(rows: DataFrame, name: str) -> bool:
     return isinstance(rows.schema[name].dataType, NumericType)

@@ -33,8 +33,10 @@ def daily_changes(
     )
     fields = [name for name in spec.silver_columns if name != key]
     change = [DAY, key, "previous_date"]
+    # Rows multiply after this join, so the versions of one id are first spread out again.
     values = (
         join_lookup(versions, change_days, [key])
+        .hint("rebalance")
         .select("*", F.inline("days"))
         .withColumn("now", F.array_contains("seen", F.col(DAY)))
         .withColumn("before", F.array_contains("seen_before", F.col(DAY)))

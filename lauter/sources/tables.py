@@ -186,7 +186,7 @@ class Table:
             )
 
     def _scan(self) -> DataFrame:
-        """Read with the declared schema, or else with that of the files and text for the folders."""
+        """Read with the declared schema, or else that of the files, with text for folders."""
         reader = self.spark.read.format(self.file_format).option("partitionOverwriteMode", "static")
         written = self._marker(_SCHEMA_FILE)
         if written:

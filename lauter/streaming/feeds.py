@@ -59,6 +59,5 @@ def maintain_fetch_health(
     """Keep a table of request figures per window, counting each request once however late."""
     health = health_table(responses.sparkSession, path)
     windows = fetch_health(responses, window).withColumn("window_date", utc_date("window_start"))
-    return for_each_update(
-        windows, lambda changed: health.merge(changed.select("window_date", "window_start"), changed)
-    )
+    key = ["window_date", "window_start"]
+    return for_each_update(windows, lambda changed: health.merge(changed.select(key), changed))

@@ -10,14 +10,24 @@ from pyspark.sql.types import StructType
 
 from lauter import presets
 from lauter.sources.pages import RESPONSE_SCHEMA
-from tests.helpers import NOON, SNAPSHOT_SCHEMA, arrow_table, change, crawl, day, listing, response
+from tests.helpers import (
+    NOON,
+    PAIR_SCHEMA,
+    SNAPSHOT_SCHEMA,
+    arrow_table,
+    change,
+    crawl,
+    day,
+    listing,
+    response,
+)
 
 _CHOICES = {
     "id": ["a", "a", "b", "c", "d", "A", "é", "", " ", None],
-    "name": ["Alder Ales", "alder ale ", "Älder Ales", 'say "hi"\\\n🍺', "🍺", "ab", "", " ", None],
+    "name": ["Alder Ales", "alder ale ", "Älder Ales", '"x"\\\n', "🍺", "ab", "", " ", None],
     "brewery_type": ["micro", " MICRO", "closed", "Planning", "", "  ", None],
     "address_1": ["1 Mill Road", "", None],
-    "city": ["Lornby", "Lornby", "lornby ", "Ærø", "", None],
+    "city": ["Lornby", "Lornby", "lornby ", "Öre", "o\u0308re", "", None],
     "state_province": ["North", "North", "", None],
     "postal_code": ["00123", "00123-4567", None],
     "country": [" teshMARK ", "Teshmark", "\tteshmark", "007", "halvor/TENNET", "50%", " ", None],
@@ -54,7 +64,7 @@ def write(folder, empty=False):
         "silver_listings": (_silver(chance), presets.SILVER_LISTING_SCHEMA),
         "listing_snapshots": (_snapshots(chance), SNAPSHOT_SCHEMA),
         "listing_updates": (_updates(chance), presets.LISTING_UPDATE_SCHEMA),
-        "reviewed_pairs": (_pairs(chance), "pair_id long, id_a string, id_b string, is_same boolean"),
+        "reviewed_pairs": (_pairs(chance), PAIR_SCHEMA),
         "events": (_events(chance), "event_id long, user_id long, event_type string, value double"),
     }
     for name, (rows, schema) in tables.items():

@@ -54,7 +54,8 @@ def test_values_keep_their_spelling(load, bronze):
 
 
 def test_repeated_keys_and_keys_that_differ_in_case(load, bronze):
-    load(one='[{"id": "a", "id": "b", "ID": 1, "n": 1, "n": "x", "o": {"k": 1, "K": 2}}, {"Id": 3}]')
+    clashing = '[{"id": "a", "id": "b", "ID": 1, "n": 1, "n": "x", "o": {"k": 1, "K": 2}}]'
+    load(one=clashing, two=[{"Id": 3}])
     found = rows_of(bronze.read(), "id", "Id_", "ID__", "n", "o.k", "o.K_")
     assert set(found) == {("b", None, 1, "x", 1, 2), (None, 3, None, None, None, None)}
 
@@ -92,7 +93,8 @@ def test_a_refused_load_leaves_the_earlier_table(load, bronze, error, arguments)
 
 def test_the_declared_load_quarantines_with_the_original_text(spark, tmp_path):
     misfit = {"id": "b", "phone": 5550100, "latitude": "1,5", "extra": None}
-    contents = [json.dumps([{"id": "a", "latitude": "1.5", "longitude": ""}, misfit]), "[{", "", "[]"]
+    fitting = {"id": "a", "latitude": "1.5", "longitude": ""}
+    contents = [json.dumps([fitting, misfit]), "[{", "", "[]"]
     files = [{"file_id": number, "content": text} for number, text in enumerate(contents)]
     paths = str(tmp_path / "bronze"), str(tmp_path / "quarantine")
     loaded = load_declared(frame(spark, files, LANDING_FILE_SCHEMA), *paths)

@@ -12,8 +12,8 @@ MERGED = {("mover", "New"): 1, ("stays", "Shared"): 1, ("", "Quiet"): 1, ("added
 
 @pytest.fixture
 def silver(spark, tmp_path):
-    homes = [("mover", "lone"), ("gone", "shared"), ("gone", None), ("stays", "shared"), ("", "quiet")]
-    raw = raw_frame(spark, *({"id": id, "country": country} for id, country in homes))
+    ids = {"lone": ["mover"], "shared": ["gone", "stays"], None: ["gone"], "quiet": [""]}
+    raw = raw_frame(spark, *({"id": id, "country": name} for name in ids for id in ids[name]))
     return publish_silver(raw, str(tmp_path / "silver"))
 
 

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.versions import DAY, snapshot_days
-from lauter.plans.history import backfill_gold, build_history, merge_snapshot
+from lauter.plans.history import as_of, backfill_gold, build_history, merge_snapshot
 from lauter.queries.inputs import read_input
 from lauter.reports.snapshots import daily_changes
 from tests.helpers import SNAPSHOT_SCHEMA, data_files, day, frame, raw_frame, rows_of
@@ -21,10 +21,18 @@ def test_merging_day_by_day_equals_building_at_once(spark, odd_dir, tmp_path):
     snapshots = read_input(spark, odd_dir, "listing_snapshots")
     days = snapshot_days(snapshots)
     for today in [*days, days[-1]]:
-        merged = merge_snapshot(snapshots.where(F.col(DAY) == today), today, str(tmp_path / "daily"))
+        snapshot = snapshots.where(F.col(DAY) == today)
+        merged = merge_snapshot(snapshot, today, str(tmp_path / "daily"))
     assert rows_of(merged.read()) == rows_of(build_history(snapshots, str(tmp_path / "all")).read())
 
 
+def test_the_history_gives_back_any_day(spark, tmp_path):
+    a, b = {"id": "a"}, {"id": "b"}
+    history = build_history(snapshots_of(spark, {2: [a], 4: [b], 5: [a, b]}), str(tmp_path)).read()
+    listed = [sorted(row[0] for row in as_of(history, day(n)).collect()) for n in range(1, 7)]
+    assert listed == [[], ["a"], ["a"], ["b"], ["a", "b"], ["a", "b"]]
+
+
 def test_a_corrected_snapshot_replaces_a_faulty_one(spark, tmp_path):
     earlier = snapshots_of(spark, {1: [{"id": "a"}, {"id": "old"}], 2: [{"id": "a"}]})
     build_history(earlier, str(tmp_path))

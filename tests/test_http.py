@@ -21,7 +21,8 @@ HASTY = CrawlSettings(pause_seconds=0, retry_seconds=0, attempts=1)
 
 
 def feeds(spark, *lengths, query="page={page}&size={per_page}"):
-    rows = [{"feed_id": n, "url_template": f"https://feed.invalid/?pages={n}&{query}"} for n in lengths]
+    address = f"https://feed.invalid/?{query}&pages="
+    rows = [{"feed_id": length, "url_template": f"{address}{length}"} for length in lengths]
     return frame(spark, rows, "feed_id bigint, url_template string")
 
 

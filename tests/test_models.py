@@ -5,15 +5,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.models.duplicates import score_pairs
+from lauter.models.duplicates import resolve_duplicates, score_pairs
 from lauter.models.holdout import is_held_out
 from lauter.models.labels import predict_countries, predict_types
 from lauter.models.regions import learn_regions
 from lauter.queries import models
 from lauter.queries.inputs import read_input
-from tests.helpers import frame, listing, rows_of, silver_frame
-
-PAIR_SCHEMA = "pair_id bigint, id_a string, id_b string, is_same boolean"
+from tests.helpers import PAIR_SCHEMA, frame, listing, rows_of, silver_frame
 
 
 @pytest.fixture(scope="module")
@@ -100,6 +98,22 @@ def test_odd_listings_get_valid_scores(spark, odd_dir):
     assert {row.scorable for row in scored} == {True, False}
 
 
+def test_resolving_follows_people_first_and_the_model_second(spark):
+    rows, pairs = [], []
+    for n in range(30):
+        home = {"city": f"Town {n}", "address_1": f"{n} Mill Road", "phone": f"555010{n:02}"}
+        rival = {**home, "address_1": f"9{n} Quay Lane", "phone": f"555020{n:02}"}
+        rows += [listing(f"a{n}", name="Alder Ales", **home)]
+        rows += [listing(f"b{n}", name="Alder Ale", **home)]
+        rows += [listing(f"c{n}", name="Elder Ales", **rival)]
+        if n < 20:
+            pairs += [{"id_a": f"a{n}", "id_b": f"b{n}", "is_same": n != 0}]
+            pairs += [{"id_a": f"c{n}", "id_b": f"a{n}", "is_same": False}]
+    groups = resolve_duplicates(frame(spark, pairs, PAIR_SCHEMA), silver_frame(spark, rows))
+    merged = {row.id_brewery: row.group_id for row in groups.collect() if row.group_size > 1}
+    assert merged == {f"{letter}{n}": f"a{n}" for n in range(1, 30) for letter in "ab"}
+
+
 def unexplained_share(regions):
     """Checks that the regions are a k-means solution, and returns its share of the variance."""
     table = np.array(regions.collect())

@@ -37,8 +37,8 @@ def test_medians_of_groups_that_span_tasks(spark, many_tasks):
         for key, size in sizes.items()
         for _ in range(size)
     ]
-    medians = lower_medians(frame(spark, rows, "key string, x double, y double"), ["key"], ["x", "y"])
-    assert set(rows_of(medians)) == {
+    table = frame(spark, rows, "key string, x double, y double")
+    assert set(rows_of(lower_medians(table, ["key"], ["x", "y"]))) == {
         (key, size, *(statistics.median_low(r[c] for r in rows if r["key"] == key) for c in "xy"))
         for key, size in sizes.items()
     }

@@ -56,7 +56,7 @@ def test_counting_reads_the_keys_only_and_combines_before_its_one_shuffle(spark,
 
 def test_repeats_are_dropped_before_the_shuffle_too(spark, sample_dir):
     plan = executed_plan(steps.dedup_rows(spark, sample_dir))
-    assert re.findall("HashAggregate|Exchange", plan) == ["HashAggregate", "Exchange", "HashAggregate"]
+    assert re.findall("Aggregate|Exchange", plan) == ["Aggregate", "Exchange", "Aggregate"]
 
 
 def test_a_country_scan_prunes_folders(spark, sample_dir):

@@ -56,10 +56,12 @@ STATEMENTS = {
     quality.layer_reconciliation: quality.ROW_ACCOUNTS_SQL,
     quality.silver_quality_gate: quality.GATED_ROWS_SQL,
     quality.country_spelling_report: quality.COUNTRY_SPELLINGS_SQL,
+    quality.city_spelling_report: quality.CITY_SPELLINGS_SQL,
     quality.id_conflict_report: quality.ID_CONFLICTS_SQL,
     quality.silver_one_row_per_id: quality.BEST_ROWS_SQL,
     changes.silver_upsert: changes.MERGED_SILVER_SQL,
     changes.gold_incremental_update: changes.UPDATED_COUNTS_SQL,
+    changes.update_lateness_report: changes.UPDATE_LATENESS_SQL,
     changes.silver_snapshot_overwrite: changes.OVERWRITE_COUNTS_SQL,
     changes.silver_country_reload: changes.RELOADED_SILVER_SQL,
     snapshots.snapshot_diff: snapshots.DAILY_CHANGES_SQL,
@@ -96,6 +98,7 @@ OPEN_RESULTS = [
     models.brewery_type_model,
     models.missing_country_model,
     models.duplicate_match_model,
+    models.resolved_breweries,
 ]
 
 

@@ -14,7 +14,8 @@ def table(spark, tmp_path):
 
 
 def items(spark, **places):
-    return frame(spark, ({"id": k, "place": v} for k, v in places.items()), "id string, place string")
+    rows = [{"id": id, "place": place} for id, place in places.items()]
+    return frame(spark, rows, "id string, place string")
 
 
 def test_awkward_partition_values_survive(spark, table):
@@ -86,7 +87,8 @@ def fragment(spark, table):
     """A dominant partition of identical rows and two small ones, in many files; and a tidy one."""
     place = F.when(F.col("id") < 2000, "big").when(F.col("id") < 2101, "mid")
     rows = spark.range(2130).select(F.lit("same").alias("id"), place.alias("place"))
-    rows.repartition(45).union(items(spark, a="tidy")).write.partitionBy("place").parquet(table.path)
+    rows = rows.repartition(45).union(items(spark, a="tidy"))
+    rows.write.partitionBy("place").parquet(table.path)
     return rows_of(table.read())
 
 
