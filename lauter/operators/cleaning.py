@@ -23,6 +23,18 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def drop_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one row per value of `key`. On a stream, that holds across all batches.
+
+    Spark shuffles every copy of a streamed row to the one task that keeps its key. So most copies
+    are dropped beforehand, within each Arrow batch of keys.
+    """
+    if rows.isStreaming:
+        is_first = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
+        rows = rows.where(is_first(field(key)))
+    return rows.dropDuplicates([key])
+
+
 def fill_text(rows: DataFrame, replacement: str = "") -> DataFrame:
     """Replace null in every top-level text column."""
     return rows.fillna(replacement)

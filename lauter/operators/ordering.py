@@ -16,8 +16,11 @@ _ROW_COUNTER_BITS = 33
 
 
 def sort_rows(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Ascending, with nulls first and text in code point order."""
-    return rows.orderBy(*keys)
+    """Ascending, with nulls first and text in code point order.
+
+    Ties are ordered by the partition that they come from, so a hot key is sorted by many tasks.
+    """
+    return rows.orderBy(*keys, F.spark_partition_id())
 
 
 def preview(rows: DataFrame, size: int = 20) -> DataFrame:
@@ -58,14 +61,10 @@ def lower_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     spreads a large group over many tasks, and its median is picked by row number. The columns must
     be of one type and free of nulls.
     """
-    values = rows.select(
-        *keys,
-        F.posexplode(F.array(*columns)).alias("_column", "_value"),
-        F.spark_partition_id().alias("_origin"),
-    ).withColumn("_hash", F.xxhash64(*keys, "_column"))
-    # The hash spares most text comparisons; the origin lets copies of one value be split as well.
-    order = ["_hash", *keys, "_column", "_value", "_origin"]
-    numbered = with_row_numbers(values, order, "_place")
+    values = rows.select(*keys, F.posexplode(F.array(*columns)).alias("_column", "_value"))
+    # Sorting by a hash first spares most comparisons of text.
+    hashed = values.withColumn("_hash", F.xxhash64(*keys, "_column"))
+    numbered = with_row_numbers(hashed, ["_hash", *keys, "_column", "_value"], "_place")
     size = F.count("*")
     middles = numbered.groupBy(*keys, "_column").agg(
         (F.min("_place") + F.shiftright(size - 1, 1)).alias("_place"), size.alias("group_rows")

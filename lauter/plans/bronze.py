@@ -54,6 +54,7 @@ def bronze_from_lines(
     within: str | None = None,
 ) -> None:
     """Replace Bronze by the records of a JSON Lines folder, found under the key `within` if any."""
+    Table(spark, landing_path).require_finished()
     records = infer_json_lines(spark, landing_path, spec.raw_types, within)
     _replace_bronze(records, landing_path, Table(spark, bronze_path), spec)
 

@@ -25,7 +25,7 @@ def file_statistics(table: Table) -> DataFrame:
 
 
 def compact(table: Table, max_file_rows: int) -> None:
-    """Rewrite the partitions that have oversized files, or over twice as many files as they need.
+    """Rewrite the partitions that have oversized files, or more files than a rewrite would leave.
 
     Each partition is cut into shards by its size, so a dominant one is written by many tasks and a
     small one by a single task. No row changes, and a stop midway loses none.
@@ -33,17 +33,19 @@ def compact(table: Table, max_file_rows: int) -> None:
     table.recover()
     folder = table.partition_column
     files_needed = F.ceil(F.col("row_count") / max_file_rows)
+    shard_count = F.ceil(files_needed / _FILES_PER_SHARD)
 
     def by_shard(staged: DataFrame) -> DataFrame:
         sizes = staged.groupBy(folder).agg(F.count("*").alias("row_count"))
-        shards = sizes.select(folder, F.ceil(files_needed / _FILES_PER_SHARD).alias("_shards"))
+        shards = sizes.select(folder, shard_count.alias("_shards"))
         # A row's place in its file spreads equal rows too, and is the same when a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = join_lookup(staged.withColumn("_place", place), shards, [folder])
         return placed.repartition(folder, F.pmod("_place", "_shards")).drop("_place", "_shards")
 
-    untidy = (F.col("file_count") > 2 * files_needed) | (F.col("largest_file_rows") > max_file_rows)
-    values = table.partition_values(file_statistics(table).where(untidy))
+    too_many = F.col("file_count") >= files_needed + shard_count
+    too_large = F.col("largest_file_rows") > max_file_rows
+    values = table.partition_values(file_statistics(table).where(too_many | too_large))
     if values:
         sharded = replace(table, max_file_rows=max_file_rows, layout=by_shard)
         sharded.rewrite_partitions(table.read_partitions(values), values)

@@ -78,6 +78,7 @@ def feed_report(outcomes: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     """Every landed record as JSON text, with the feed, day, page and place that it came from."""
+    Table(spark, landing_path).require_finished()
     return read_json_lines(spark, landing_path, _LINE_SCHEMA).select(*_ORIGIN, RECORD_KEY)
 
 

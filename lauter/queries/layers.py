@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from lauter.presets import EVENTS, LISTING_FIELDS, LISTINGS
 from lauter.queries import sql
 from lauter.queries.inputs import input_path, read_documents, read_input, store_silver_listings
 from lauter.sources.json_files import read_json_lines, write_json_lines
+from lauter.sources.object_store import ObjectStore
+from lauter.sources.tables import Table
 from lauter.workspace import new_folder
 
 BREWERIES_BY_LOCATION_SQL = sql.gold_of(f"({sql.silver_of('bronze_listings')})")
@@ -89,6 +93,21 @@ def events_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("gold")
 
 
+def object_store_layers(
+    spark: SparkSession, data_dir: str, store: ObjectStore | None = None
+) -> DataFrame:
+    """Write Bronze, Silver and Gold to an S3-compatible store, and return Gold as read from there.
+
+    Without a `store`, the session's shared folder is used, on whichever file system that is.
+    """
+    if store:
+        store.attach(spark)
+    root = store.uri(f"lauter-{uuid.uuid4().hex}") if store else new_folder(spark, "store")
+    Table(spark, f"{root}/bronze").overwrite(read_input(spark, data_dir, "bronze_listings"))
+    build_silver(spark, f"{root}/bronze", f"{root}/silver")
+    return build_gold(spark, f"{root}/silver", f"{root}/gold").read()
+
+
 BRONZE_ROWS_SQL = "SELECT * FROM bronze_listings"
 
 

@@ -14,7 +14,7 @@ from lauter.queries.inputs import input_path, read_documents, read_input, store_
 from lauter.sources import pages
 from lauter.sources.json_files import read_json_lines, write_json_lines
 from lauter.sources.tables import Table
-from lauter.workspace import new_folder
+from lauter.workspace import Scratch, new_folder
 
 
 def _raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ CRAWLED_RECORDS_SQL = f"""
 def page_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and name of every record that any crawl read before it stopped, repeats included."""
     responses = read_documents(spark, data_dir, "api_pages")
-    crawls = pages.crawl_outcomes(pages.check_responses(responses))
+    crawls = Scratch(spark, "crawls").keep(pages.crawl_outcomes(pages.check_responses(responses)))
     records = pages.flatten_pages(pages.crawl_pages(responses, crawls))
     fields = F.json_tuple("record", "id", "name").alias("id", "name")
     return records.select(*pages.CRAWL, "page", "record_no", fields)
@@ -69,6 +69,9 @@ def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return Table(spark, input_path(data_dir, "bronze_listings")).read().select(*LISTING_FIELDS)
 
 
+PARTITIONED_COUNTS_SQL = sql.gold_of("silver_listings")
+
+
 def partitioned_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold counts, written with one folder per country and read back."""
     gold = gold_table(spark, new_folder(spark, "partitioned"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lauter.functions.json import string_of, tagged_fields
+from lauter.operators.cleaning import drop_repeated_keys
 from lauter.sources.pages import CRAWL, check_responses, crawl_outcomes, latest_per_page
 
 
@@ -60,7 +61,7 @@ def fetch_health(responses: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Requests, failures, throttling and response time per window. Also works on a stream."""
     requests = responses.select("request_id", "requested_at", "status", "elapsed_ms")
     windows = (
-        requests.dropDuplicates(["request_id"])
+        drop_repeated_keys(requests, "request_id")
         .groupBy(F.window("requested_at", window))
         .agg(
             F.count("*").alias("requests"),

@@ -15,6 +15,8 @@ _DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
@@ -23,7 +25,16 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Without `master`, `spark-submit` decides where it runs."""
     builder = SparkSession.builder.appName("lauter").config(map={**_DEFAULTS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if spark.sparkContext.master.startswith("local"):
+        # One machine is best served by a task per core, even for tables of a few megabytes.
+        local_defaults = {
+            "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism,
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        }
+        for name, value in local_defaults.items():
+            spark.conf.set(name, spark.conf.get(name, None) or value)
+    return spark
 
 
 @contextmanager

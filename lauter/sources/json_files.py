@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from lauter.functions.json import count_objects
+from lauter.functions.json import EXACT_TIMES, count_objects
 from lauter.session import using_settings
 from lauter.sources import filesystem
 
@@ -24,7 +24,8 @@ _PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace `path` by UTF-8 JSON Lines. Null fields are kept, so that no column goes missing."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False, encoding="UTF-8")
+    writer = rows.write.options(**EXACT_TIMES)
+    writer.json(path, mode="overwrite", ignoreNullFields=False, encoding="UTF-8")
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

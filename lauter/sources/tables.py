@@ -50,10 +50,13 @@ class Table:
     def exists(self) -> bool:
         return bool(self._marker(_SCHEMA_FILE)) or filesystem.holds_data(self.spark, self.path)
 
-    def read(self) -> DataFrame:
-        """Scan the table, unless a write to it has begun and not ended."""
+    def require_finished(self) -> None:
+        """Raise if a write to the table has begun and not ended."""
         if self._marker(_PENDING_FILE) or filesystem.exists(self.spark, f"{self.path}/_temporary"):
             raise UnfinishedTable(f"{self.path} is partly written; run its job again")
+
+    def read(self) -> DataFrame:
+        self.require_finished()
         return self._scan()
 
     def read_partitions(self, values: Iterable) -> DataFrame:

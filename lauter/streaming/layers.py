@@ -7,8 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from lauter.functions.json import EXACT_TIMES
 from lauter.functions.text import field
-from lauter.operators.cleaning import add_partition_column, clean_values, select_rename
+from lauter.operators.cleaning import (
+    add_partition_column,
+    clean_values,
+    drop_repeated_keys,
+    select_rename,
+)
 from lauter.operators.counting import to_gold
 from lauter.plans.changes import latest_changes
 from lauter.plans.declared import coerce_records, unreadable_files
@@ -49,7 +55,7 @@ def append_to_silver(
     """
     spark = bronze.sparkSession
     mapped = select_rename(bronze, spec.columns)
-    unseen = mapped.withColumn("_digest", _row_digest(mapped)).dropDuplicates(["_digest"])
+    unseen = drop_repeated_keys(mapped.withColumn("_digest", _row_digest(mapped)), "_digest")
     rows = add_partition_column(clean_values(unseen, spec), spec)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > files_per_folder:
         rows = rows.repartition(spec.partition_column, F.pmod(F.hash("_digest"), files_per_folder))
@@ -95,5 +101,4 @@ def _row_digest(rows: DataFrame) -> Column:
         (field(name) + 0 if kind in ("float", "double") else field(name)).alias(str(index))
         for index, (name, kind) in enumerate(rows.dtypes)
     )
-    exact_times = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], "y-M-d H:m:s.SSSSSS")
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), {**exact_times, "timeZone": "UTC"}), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_TIMES), 256))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from lauter.functions import json as strict
 from lauter.reports.landing_files import inferred_schema
-from tests.helpers import frame, rows_of
+from lauter.sources.json_files import read_json_lines, write_json_lines
+from tests.helpers import NOON, frame, rows_of
 
 SEEDS = [
     '[{"a": 1, "b": "x"}, {"a": null, "b": [1, {"c": "]"}]}, {}]',
@@ -82,6 +83,14 @@ def test_only_json_notation_spells_a_number(spark):
     assert found == numbers | dict.fromkeys(others)
 
 
+def test_written_timestamps_keep_their_microseconds(spark, tmp_path):
+    moment = NOON.replace(microsecond=123_456)
+    row = {"zoned": moment, "local": moment.replace(tzinfo=None)}
+    times = frame(spark, [row, {}], "zoned timestamp, local timestamp_ntz")
+    write_json_lines(times, str(tmp_path))
+    assert rows_of(read_json_lines(spark, str(tmp_path), times.schema)) == rows_of(times)
+
+
 def test_keys_compare_exactly_and_a_repeated_key_counts_once(spark):
     content = '[{"a": "x", "A": true, "a": 1, "q\\"": null}, {"a": 2}]'
     schema = inferred_schema(frame(spark, [{"content": content}], "content string"))

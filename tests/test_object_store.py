@@ -2,7 +2,9 @@
 
 import pytest
 
+from lauter.queries.layers import BREWERIES_BY_LOCATION_SQL, object_store_layers
 from lauter.sources.object_store import ObjectStore
+from tests.helpers import assert_matches_sql
 
 STORE = ObjectStore("lake", "store.invalid:9000", "made-up-id", "made-up-key", True, use_tls=False)
 
@@ -34,8 +36,13 @@ def test_keys_come_in_pairs_and_stay_out_of_logs():
         ObjectStore("lake", access_key="made-up-id")
 
 
-def test_attached_settings_reach_hadoop(spark):
+def test_layers_go_to_the_bucket_and_its_settings_to_hadoop(spark, odd_dir, tmp_path, monkeypatch):
+    # A mounted folder stands in for the service. It too resolves only by the session's settings.
     session = spark.newSession()
-    STORE.attach(session)
+    session.conf.set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    monkeypatch.setattr(ObjectStore, "uri", lambda _, prefix: f"viewfs://lake/data/{prefix}")
+    gold = object_store_layers(session, odd_dir, STORE)
+    assert_matches_sql(gold, odd_dir, BREWERIES_BY_LOCATION_SQL)
+    assert {layer.name for layer in tmp_path.glob("*/*")} == {"bronze", "silver", "gold"}
     settings = session._jsparkSession.sessionState().newHadoopConf()
     assert {name: settings.get(name) for name in STORE.hadoop_options()} == STORE.hadoop_options()

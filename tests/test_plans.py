@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import join_lookup
+from lauter.operators.ordering import sort_rows
 from lauter.queries import counts, estimates, feeds, landing_files, layers, steps
 from lauter.queries.inputs import read_input
 from lauter.reports.landing_files import validate_files
@@ -37,6 +38,12 @@ def test_a_hot_key_is_split_even_between_aggregations_on_it(spark, configure, ho
     assert "skew=true" in executed_plan(regrouped)
 
 
+def test_a_hot_key_is_sorted_by_several_tasks(spark, configure):
+    configure(AS_IF_LARGE)
+    ordered = sort_rows(a_third_on_one_key(spark), ["key"]).select("*", F.spark_partition_id())
+    assert len({row[-1] for row in ordered.collect() if row.key == 0}) >= 4
+
+
 def test_a_dominant_partition_is_written_by_several_tasks(spark, configure, tmp_path):
     configure(AS_IF_LARGE)
     rows = a_third_on_one_key(spark).toDF("key", "value").where("key < 3")

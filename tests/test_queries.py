@@ -27,6 +27,7 @@ STATEMENTS = {
     layers.gold_layer: layers.GOLD_COUNTS_SQL,
     layers.full_refresh: layers.GOLD_FROM_PAGES_SQL,
     layers.events_feed_refresh: layers.EVENT_COUNTS_SQL,
+    layers.object_store_layers: layers.BREWERIES_BY_LOCATION_SQL,
     layers.json_snapshot_export: layers.BRONZE_ROWS_SQL,
     layers.silver_country_scan: layers.CHOSEN_COUNTRY_ROWS_SQL,
     layers.gold_sorted_export: layers.NUMBERED_COUNTS_SQL,
@@ -34,7 +35,7 @@ STATEMENTS = {
     steps.json_sink: steps.SILVER_LISTINGS_SQL,
     steps.parquet_sink: steps.RAW_LISTINGS_SQL,
     steps.parquet_scan: steps.RAW_LISTINGS_SQL,
-    steps.partitioned_sink: layers.GOLD_COUNTS_SQL,
+    steps.partitioned_sink: steps.PARTITIONED_COUNTS_SQL,
     steps.partitioned_scan: steps.PARTITIONED_SILVER_SQL,
     steps.select_rename: steps.RENAMED_LISTINGS_SQL,
     steps.fill_strings: steps.FILLED_TEXT_SQL,
@@ -82,8 +83,8 @@ STATEMENTS = {
     streams.stream_crawl_completion: streams.COMPLETE_CRAWLS_SQL,
     streams.stream_fetch_health: streams.FETCH_HEALTH_SQL,
     streams.stream_landing_to_bronze: streams.FILE_RECORDS_SQL,
-    streams.stream_silver_layer: layers.SILVER_ROWS_SQL,
-    streams.stream_gold_counts: layers.GOLD_COUNTS_SQL,
+    streams.stream_silver_layer: streams.SILVER_ROWS_SQL,
+    streams.stream_gold_counts: streams.GOLD_COUNTS_SQL,
     streams.stream_current_listings: streams.CURRENT_LISTINGS_SQL,
 }
 REFRESHES = [layers.full_refresh, layers.events_feed_refresh]

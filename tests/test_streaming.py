@@ -10,7 +10,6 @@ from lauter import presets
 from lauter.plans.gold import gold_table
 from lauter.plans.silver import silver_table
 from lauter.queries import streams
-from lauter.queries.layers import GOLD_COUNTS_SQL, SILVER_ROWS_SQL
 from lauter.sources.pages import CRAWL, RESPONSE_SCHEMA
 from lauter.streaming import feeds, layers
 from lauter.streaming.running import drain, parquet_stream
@@ -76,7 +75,7 @@ def test_bronze_gets_each_file_once(spark, inbox, out, odd_dir):
 def test_silver_drops_repeats_across_batches(spark, inbox, out, odd_dir):
     bronze = inbox(presets.RAW_LISTING_SCHEMA, layers.append_to_silver)
     bronze.deliver_shuffled(odd_dir, "bronze_listings")
-    assert_matches_sql(silver_table(spark, out).read(), odd_dir, SILVER_ROWS_SQL)
+    assert_matches_sql(silver_table(spark, out).read(), odd_dir, streams.SILVER_ROWS_SQL)
 
 
 def test_a_silver_batch_adds_few_files_to_a_folder(inbox, out):
@@ -88,7 +87,7 @@ def test_a_silver_batch_adds_few_files_to_a_folder(inbox, out):
 def test_gold_counts_each_row_once(spark, inbox, out, odd_dir):
     silver = inbox(presets.SILVER_LISTING_SCHEMA, layers.maintain_gold)
     silver.deliver_shuffled(odd_dir, "silver_listings")
-    assert_matches_sql(gold_table(spark, out).read(), odd_dir, GOLD_COUNTS_SQL)
+    assert_matches_sql(gold_table(spark, out).read(), odd_dir, streams.GOLD_COUNTS_SQL)
 
 
 def test_current_rows_do_not_depend_on_arrival(spark, inbox, out, odd_dir):
