@@ -30,7 +30,7 @@ _TIE = 1e-13
 
 
 def nearest_other_site(
-    sites: DataFrame, id_column: str, max_km: float, cell_capacity: int = 128
+    sites: DataFrame, id_column: str, max_km: float, cell_capacity: int = 512
 ) -> DataFrame:
     """Per distinct id, `longitude` and `latitude`: the nearest site that has another id.
 

@@ -17,7 +17,7 @@ from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
 
 
-def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 128) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int = 384) -> DataFrame:
     """All pairs of different texts of one scope that are at most `max_edits` apart.
 
     `texts` has distinct rows of `scope` and `text`; the result has `scope`, `text_a`, `text_b` and

@@ -68,10 +68,11 @@ def scan_json_arrays(
     Each file is opened once. The good ones are copied to `staging` as one line each, so inference
     and conversion run on few splittable files, with every value spelled as it was.
     """
-    files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    checked = files.withColumns({"path": F.input_file_name(), "records": count_objects("value")})
+    files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+    text = F.col("content").cast("string")
+    checked = files.withColumns({"path": F.input_file_name(), "records": count_objects(text)})
     # Line breaks cannot occur inside a JSON string, so dropping them changes no value.
-    one_line = F.when(F.col("records") > 0, F.regexp_replace("value", r"[\r\n][\r\n \t]*", ""))
+    one_line = F.when(F.col("records") > 0, F.replace(F.replace(text, F.lit("\n")), F.lit("\r")))
     readable_path = F.when(F.col("records").isNotNull(), F.col("path"))
     outputs = F.create_map(F.lit("records"), one_line, F.lit("readable"), readable_path)
     staged = checked.select(F.explode(outputs).alias("part", "value")).dropna()

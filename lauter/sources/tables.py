@@ -106,8 +106,7 @@ class Table:
             self._remember(change_id)
             return
         with Scratch(self.spark, "rewrite") as scratch:
-            pending = {"staged": scratch.new_path(), "values": values, "change_id": change_id}
-            rows.write.parquet(pending["staged"])
+            pending = {"staged": scratch.store(rows), "values": values, "change_id": change_id}
             self._set_marker(_PENDING_FILE, json.dumps(pending))
             self._apply(pending, rows.schema)
 

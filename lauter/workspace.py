@@ -54,15 +54,19 @@ class Scratch:
         self._paths_given += 1
         return f"{self._folder}/step-{self._paths_given}"
 
+    def store(self, rows: DataFrame) -> str:
+        """Write `rows` as Parquet and return the path. Dictionaries would not repay their cost."""
+        path = self.new_path()
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        return path
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """Store `rows` and return a scan of them.
 
         Unlike a checkpoint, the scan prunes columns and has a true size, so that Spark chooses the
         next join's strategy from facts rather than from estimates.
         """
-        path = self.new_path()
-        rows.write.parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(rows.schema).parquet(self.store(rows))
 
     def __enter__(self) -> Scratch:
         return self
