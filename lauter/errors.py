@@ -27,3 +27,7 @@ class UnfinishedTable(LauterError):
 
 class LayerMismatch(LauterError):
     """Gold's counts do not add up to Silver's rows."""
+
+
+class SnapshotCutShort(LauterError):
+    """A new snapshot has lost most of some country's listings."""

@@ -31,7 +31,7 @@ def drop_repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """
     if rows.isStreaming:
         is_first = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
-        rows = rows.where(is_first(field(key)))
+        rows = rows.withColumn("_first", is_first(field(key))).where("_first").drop("_first")
     return rows.dropDuplicates([key])
 
 

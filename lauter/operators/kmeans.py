@@ -17,8 +17,9 @@ from lauter.functions.geo import squared_length
 
 # Coordinates are summed as whole multiples of this, so the order of rows cannot change a sum.
 _RESOLUTION = 1e-6
-# Starting centres are chosen on a grid of this many steps per unit: 41**3 cells at most in 3-D.
-_GRID_STEPS = 20
+# Starting centres are chosen on the first of these grids, in steps per unit, with enough cells.
+_GRID_STEPS = [20 * 4**level for level in range(8)]
+_CELLS_PER_CLUSTER = 10
 _STARTS = 8
 _GRID_ITERATIONS = 20
 
@@ -36,8 +37,7 @@ def k_means(
     Stops when every centre is within `tolerance` of the mean of its points. There are fewer than
     `k` clusters only if there are fewer distinct points. `points` is read once per iteration.
     """
-    cell = F.array(*(F.floor(F.col(axis) * _GRID_STEPS) for axis in axes))
-    _, weights, cells = _group_means(points, axes, cell)
+    weights, cells = _grid_summary(points, axes, k * _CELLS_PER_CLUSTER)
     if not len(cells):
         return _assign(points, axes, np.zeros((1, len(axes))))
     centres = _starting_centres(cells, weights, min(k, len(cells)), np.random.default_rng(seed))
@@ -80,6 +80,18 @@ def _group_means(
     return [group[0] for group in groups], totals[:, 0], totals[:, 1:] / totals[:, :1] * _RESOLUTION
 
 
+def _grid_summary(
+    points: DataFrame, axes: Sequence[str], wanted: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sizes and mean points of grid cells: in 3-D, at most 41**3 or 64 times `wanted`."""
+    for steps in _GRID_STEPS:
+        cell = F.array(*(F.floor(F.col(axis) * steps) for axis in axes))
+        _, sizes, means = _group_means(points, axes, cell)
+        if len(sizes) >= min(wanted, sizes.sum()):
+            break
+    return sizes, means
+
+
 def _worst_served(
     assigned: DataFrame, axes: Sequence[str], clusters: list[int]
 ) -> list[float] | None:

@@ -25,6 +25,8 @@ _AXES = ("x", "y", "z")
 _SITE = ("id", "longitude", "latitude")
 _CUTS_PER_AXIS = 8
 _CURVE_NEIGHBOURS = (-2, -1, 1, 2)
+# Neighbours on the curve are looked up within stretches of 2**12 consecutive sites.
+_STRETCH_BITS = 12
 # Chords on the unit sphere that differ by less than this, under a micrometre, count as equal.
 _TIE = 1e-13
 
@@ -76,10 +78,11 @@ def _with_first_guess(sites: DataFrame, reach: float) -> DataFrame:
     """Add each site's unit vector and, as `best`, the nearest of its neighbours on the curve."""
     longitude, latitude = F.col("longitude"), F.col("latitude")
     order = ["curve", "longitude", "latitude", "id"]
+    stretch = F.shiftright(F.monotonically_increasing_id(), _STRETCH_BITS)
     stretches = (
         sites.withColumn("curve", z_order(longitude, latitude))
-        .repartitionByRange(*order)
-        .withColumns({"stretch": F.spark_partition_id(), **unit_vector(longitude, latitude)})
+        .orderBy(*order)
+        .withColumns({"stretch": stretch, **unit_vector(longitude, latitude)})
     )
     along = Window.partitionBy("stretch").orderBy(*order)
     names = {step: f"neighbour_{index}" for index, step in enumerate(_CURVE_NEIGHBOURS)}

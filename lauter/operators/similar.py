@@ -25,26 +25,27 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
     comparisons. That affects the speed only.
     """
     scratch = Scratch(texts.sparkSession, "similar")
-    members = _by_length(scratch.keep(texts.withColumn("bigrams", _bigram_bits())), max_edits)
+    signed = scratch.keep(texts.withColumn("bigrams", _bigram_bits("text")))
+    members = _by_length(signed, max_edits)
     settled = []
     while True:
         crowded = scratch.keep(_crowded_blocks(members, max_edits, comparisons_per_text))
         if crowded.isEmpty():
             break
         settled.append(join_lookup(members, crowded, ["block"], "left_anti"))
-        in_crowd = join_lookup(members, crowded, ["block"], "left_semi")
-        members = scratch.keep(_by_segment(in_crowd, max_edits))
+        ends = scratch.keep(_common_ends(join_lookup(members, crowded, ["block"], "left_semi")))
+        members = scratch.keep(_by_segment(_trim(members, ends), max_edits))
     return _compare(reduce(DataFrame.union, settled, members), max_edits)
 
 
-def _bigram_bits() -> Column:
-    """The pairs of adjacent characters in `text`, hashed into the bits of one number."""
+def _bigram_bits(text: str) -> Column:
+    """The pairs of adjacent characters in a column, hashed into the bits of one number."""
 
     def add(bits: Column, start: Column) -> Column:
-        bit_no = F.hash(F.substr("text", start, F.lit(2))).bitwiseAND(63)
+        bit_no = F.hash(F.substr(text, start, F.lit(2))).bitwiseAND(63)
         return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_no))
 
-    return F.aggregate(F.sequence(F.lit(1), F.length("text") + 1), F.lit(0).cast("bigint"), add)
+    return F.aggregate(F.sequence(F.lit(1), F.length(text) + 1), F.lit(0).cast("bigint"), add)
 
 
 def _by_length(texts: DataFrame, max_edits: int) -> DataFrame:
@@ -73,6 +74,34 @@ def _crowded_blocks(members: DataFrame, max_edits: int, comparisons_per_text: in
     return sizes.where(comparisons > F.col("size") * comparisons_per_text).select("block")
 
 
+def _common_ends(members: DataFrame) -> DataFrame:
+    """Per block, the lengths of the `head` and of the `tail` that all of its rests share."""
+
+    def common_start(text: Column) -> Column:
+        # Whatever the smallest and the largest text begin with, all texts between them do too.
+        low, high = F.split(F.min(text), ""), F.split(F.max(text), "")
+        agreeing = F.array_append(F.zip_with(low, high, lambda a, b: a.eqNullSafe(b)), False)
+        return F.least(F.array_position(agreeing, False).cast("int") - 1, F.min(F.length(text)))
+
+    return members.groupBy("block").agg(
+        common_start(F.col("rest")).alias("head"),
+        common_start(F.reverse("rest")).alias("tail"),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+
+
+def _trim(members: DataFrame, ends: DataFrame) -> DataFrame:
+    """The members of the blocks in `ends`, without those ends, which could not tell them apart."""
+    rest, head = F.col("rest"), F.col("head")
+    cut = F.least(head + F.col("tail"), "shortest")
+    trimmed = join_lookup(members, ends, ["block"]).withColumns(
+        {"rest": F.substr(rest, head + 1, F.length(rest) - cut), "width": F.col("width") - cut}
+    )
+    # The bits of shared parts would only hide differences.
+    bigrams = F.when(rest == F.col("text"), F.col("bigrams")).otherwise(_bigram_bits("rest"))
+    return trimmed.withColumn("bigrams", bigrams)
+
+
 def _by_segment(members: DataFrame, max_edits: int) -> DataFrame:
     """Move each member to one finer block per segment that it may share with a match.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lauter.errors import NoRecords, UnreadableFiles
 from lauter.presets import LISTINGS
+from lauter.sources.filesystem import require_apart
 from lauter.sources.json_files import infer_json_lines, scan_json_arrays
 from lauter.sources.tables import Table
 from lauter.spec import TableSpec
@@ -31,6 +32,7 @@ def bronze_from_arrays(
     Returns the `path` of each unreadable file; that list is also stored under `report_path`. With
     `strict`, such a file stops the job before Bronze is touched. So does a Landing without records.
     """
+    require_apart(spark, landing_path, bronze_path)
     report = Table(spark, report_path or new_folder(spark, "unreadable-files"))
     with Scratch(spark, "bronze") as scratch:
         staging = scratch.new_path()
@@ -54,19 +56,26 @@ def bronze_from_lines(
     within: str | None = None,
 ) -> None:
     """Replace Bronze by the records of a JSON Lines folder, found under the key `within` if any."""
+    require_apart(spark, landing_path, bronze_path)
     Table(spark, landing_path).require_finished()
     records = infer_json_lines(spark, landing_path, spec.raw_types, within)
     _replace_bronze(records, landing_path, Table(spark, bronze_path), spec)
 
 
+def with_mapped_fields(records: DataFrame, spec: TableSpec) -> DataFrame:
+    """Add a null column for each mapped field that no record has, as some feeds omit nulls."""
+    absent = (name for name in spec.raw_fields if name not in records.columns)
+    return records.withColumns(
+        {name: F.lit(None).cast(spec.raw_types.get(name, "string")) for name in absent}
+    )
+
+
 def _replace_bronze(
     records: DataFrame | None, landing_path: str, bronze: Table, spec: TableSpec
 ) -> None:
     if records is None or (not records.columns and records.isEmpty()):
         raise NoRecords(f"{landing_path} holds no record; {bronze.path} is unchanged")
-    # Some feeds leave null fields out, so a mapped field that no record has is a null column.
     absent = [name for name in spec.raw_fields if name not in records.columns]
     if absent:
         log.warning("no record in %s has the fields %s", landing_path, ", ".join(absent))
-    nulls = {name: F.lit(None).cast(spec.raw_types.get(name, "string")) for name in absent}
-    bronze.overwrite(records.withColumns(nulls))
+    bronze.overwrite(with_mapped_fields(records, spec))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.joins import join_lookup
+from lauter.session import packing_small_files
 from lauter.sources.tables import Table
 
 # A task fills up to this many files, and only its last one can be short.
@@ -37,7 +38,8 @@ def compact(table: Table, max_file_rows: int) -> None:
 
     def by_shard(staged: DataFrame) -> DataFrame:
         sizes = staged.groupBy(folder).agg(F.count("*").alias("row_count"))
-        shards = sizes.select(folder, shard_count.alias("_shards"))
+        # One row per folder, so less than the listing of the table that Spark holds anyway.
+        shards = F.broadcast(sizes.select(folder, shard_count.alias("_shards")))
         # A row's place in its file spreads equal rows too, and is the same when a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
         placed = join_lookup(staged.withColumn("_place", place), shards, [folder])
@@ -45,7 +47,7 @@ def compact(table: Table, max_file_rows: int) -> None:
 
     too_many = F.col("file_count") >= files_needed + shard_count
     too_large = F.col("largest_file_rows") > max_file_rows
-    values = table.partition_values(file_statistics(table).where(too_many | too_large))
-    if values:
-        sharded = replace(table, max_file_rows=max_file_rows, layout=by_shard)
+    sharded = replace(table, max_file_rows=max_file_rows, layout=by_shard)
+    with packing_small_files(table.spark):
+        values = table.partition_values(file_statistics(table).where(too_many | too_large))
         sharded.rewrite_partitions(table.read_partitions(values), values)

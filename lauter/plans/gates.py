@@ -7,14 +7,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.errors import LayerMismatch
+from lauter.errors import LayerMismatch, SnapshotCutShort
 from lauter.functions.geo import is_possible
 from lauter.functions.text import is_blank, names_where
 from lauter.operators.cleaning import add_partition_column
+from lauter.operators.versions import DAY
 from lauter.plans.gold import gold_table
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTING_ID, LISTINGS
 from lauter.reports.quality import row_accounts
+from lauter.reports.snapshots import country_volumes
 from lauter.sources.tables import Table
 from lauter.spec import TableSpec
 from lauter.workspace import checkpoint
@@ -44,6 +46,27 @@ def gate_listings(silver: DataFrame, passed_path: str, quarantine_path: str) ->
     return gated
 
 
+def require_volume(
+    spark: SparkSession,
+    bronze_path: str,
+    silver_path: str,
+    min_listings: int = 5,
+    min_share: float = 0.5,
+) -> None:
+    """Fail if new Bronze looks cut short beside the Silver table that it is about to replace."""
+    silver = silver_table(spark, silver_path)
+    if not silver.exists():
+        return
+    today = F.current_date().alias(DAY)
+    arrived = Table(spark, bronze_path).read().select(today, "country", "id")
+    stored = silver.read().select(today - 1, "country", LISTING_ID)
+    short = country_volumes(arrived.union(stored), min_listings, min_share).where("alert").first()
+    if short:
+        raise SnapshotCutShort(
+            f"{short.country!r} has {short.listings} listings, down from {short.previous_listings}"
+        )
+
+
 def reconcile_layers(
     spark: SparkSession,
     bronze_path: str,

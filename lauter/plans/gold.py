@@ -8,6 +8,7 @@ from lauter.operators.counting import count_by, to_gold
 from lauter.operators.ordering import with_row_numbers
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTINGS
+from lauter.sources.filesystem import require_apart
 from lauter.sources.tables import Table
 from lauter.spec import TableSpec
 
@@ -20,6 +21,7 @@ def build_gold(
     spark: SparkSession, silver_path: str, gold_path: str, spec: TableSpec = LISTINGS
 ) -> Table:
     """Replace Gold by the counts of the stored Silver table, of which it reads only the keys."""
+    require_apart(spark, silver_path, gold_path)
     gold = gold_table(spark, gold_path, spec)
     gold.overwrite(to_gold(silver_table(spark, silver_path, spec).read(), spec))
     return gold

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.operators.cleaning import to_silver
 from lauter.presets import LISTINGS
+from lauter.sources.filesystem import require_apart
 from lauter.sources.tables import Table
 from lauter.spec import TableSpec
 
@@ -20,6 +21,7 @@ def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, spec: TableSpec = LISTINGS
 ) -> Table:
     """Replace Silver by the cleaned Bronze table. Fails first if a mapped column is missing."""
+    require_apart(spark, bronze_path, silver_path)
     return publish_silver(Table(spark, bronze_path).read(), silver_path, spec)
 
 

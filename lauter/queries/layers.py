@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.errors import NoRecords
 from lauter.operators.cleaning import to_silver
 from lauter.operators.counting import to_gold
 from lauter.operators.ordering import preview, sort_rows
+from lauter.plans.bronze import with_mapped_fields
 from lauter.plans.gold import build_gold, export_numbered_counts
 from lauter.plans.landing import land_feeds, read_landing
-from lauter.plans.refresh import Lake, LoggedPages, Records
+from lauter.plans.refresh import Lake, LoggedPages, Records, Source
 from lauter.plans.silver import build_silver
 from lauter.presets import EVENTS, LISTING_FIELDS, LISTINGS
 from lauter.queries import sql
@@ -22,6 +25,8 @@ from lauter.sources.object_store import ObjectStore
 from lauter.sources.tables import Table
 from lauter.workspace import new_folder
 
+log = logging.getLogger(__name__)
+
 BREWERIES_BY_LOCATION_SQL = sql.gold_of(f"({sql.silver_of('bronze_listings')})")
 
 
@@ -75,7 +80,17 @@ GOLD_FROM_PAGES_SQL = f"""
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all four layers, from the feeds' pages to the Gold counts."""
     lake = Lake(spark, new_folder(spark, "refresh"))
-    lake.refresh(LoggedPages(read_documents(spark, data_dir, "api_pages")))
+    return refreshed_gold(lake, LoggedPages(read_documents(spark, data_dir, "api_pages")))
+
+
+def refreshed_gold(lake: Lake, source: Source, run_id: str | None = None) -> DataFrame:
+    """Refresh a new lake and read its Gold table. A feed without records has no counts."""
+    try:
+        lake.refresh(source, run_id)
+    except NoRecords as reason:
+        log.warning("%s", reason)
+        no_records = with_mapped_fields(lake.spark.range(0).drop("id"), lake.spec)
+        return to_gold(to_silver(no_records, lake.spec), lake.spec)
     return lake.read("gold")
 
 
@@ -89,8 +104,7 @@ EVENT_COUNTS_SQL = f"""
 def events_feed_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the same four layers for a feed of events. Only the table specification differs."""
     lake = Lake(spark, new_folder(spark, "events"), EVENTS)
-    lake.refresh(Records(read_input(spark, data_dir, "events")))
-    return lake.read("gold")
+    return refreshed_gold(lake, Records(read_input(spark, data_dir, "events")))
 
 
 def object_store_layers(

@@ -1,9 +1,9 @@
-"""A Spark session for the command line, tests and notebooks. Jobs run on any session."""
+"""Starting a Spark session and adjusting its settings. The jobs also run on any other session."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -51,3 +51,8 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block whose scans fill tasks by bytes. Spark would make a task of every 32 small files."""
+    return using_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})

@@ -30,6 +30,19 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def address(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    store, location = resolve(spark, path)
+    return store.makeQualified(location).toUri().toASCIIString()
+
+
+def require_apart(spark: SparkSession, source: str, target: str) -> None:
+    """Raise if one path lies within the other. Overwriting a job's own input would destroy it."""
+    shorter, longer = sorted(address(spark, path).rstrip("/") + "/" for path in (source, target))
+    if longer.startswith(shorter):
+        raise ValueError(f"cannot write {target} while reading {source}")
+
+
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file, or '' if there is no such file."""
     store, location = resolve(spark, path)

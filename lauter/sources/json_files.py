@@ -15,12 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from lauter.functions.json import EXACT_TIMES, count_objects
-from lauter.session import using_settings
+from lauter.session import packing_small_files
 from lauter.sources import filesystem
 
-# Spark reckons 4 MB for opening a file, which would make a task of every 32 small files.
-_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
-
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace `path` by UTF-8 JSON Lines. Null fields are kept, so that no column goes missing."""
@@ -76,7 +73,7 @@ def scan_json_arrays(
     readable_path = F.when(F.col("records").isNotNull(), F.col("path"))
     outputs = F.create_map(F.lit("records"), one_line, F.lit("readable"), readable_path)
     staged = checked.select(F.explode(outputs).alias("part", "value")).dropna()
-    with using_settings(spark, _PACK_SMALL_FILES):
+    with packing_small_files(spark):
         staged.write.partitionBy("part").text(staging)
 
     # A scan skips zero-length files, so the unreadable ones are found by way of Spark's listing.

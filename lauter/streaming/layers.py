@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from lauter.functions.json import EXACT_TIMES
-from lauter.functions.text import field
+from lauter.functions.digest import row_digest
 from lauter.operators.cleaning import (
     add_partition_column,
     clean_values,
@@ -55,7 +54,7 @@ def append_to_silver(
     """
     spark = bronze.sparkSession
     mapped = select_rename(bronze, spec.columns)
-    unseen = drop_repeated_keys(mapped.withColumn("_digest", _row_digest(mapped)), "_digest")
+    unseen = drop_repeated_keys(mapped.withColumn("_digest", row_digest(mapped.schema)), "_digest")
     rows = add_partition_column(clean_values(unseen, spec), spec)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > files_per_folder:
         rows = rows.repartition(spec.partition_column, F.pmod(F.hash("_digest"), files_per_folder))
@@ -93,12 +92,3 @@ def maintain_current_rows(
         current.merge(winners.select(key), winners.where(~F.col("is_deleted")).drop("is_deleted"))
 
     return for_each_update(latest_changes(updates, spec, key), apply)
-
-
-def _row_digest(rows: DataFrame) -> Column:
-    """32 bytes that stand for a whole row. Adding 0 makes -0.0 equal 0.0, as in a batch job."""
-    values = (
-        (field(name) + 0 if kind in ("float", "double") else field(name)).alias(str(index))
-        for index, (name, kind) in enumerate(rows.dtypes)
-    )
-    return F.unhex(F.sha2(F.to_json(F.struct(*values), EXACT_TIMES), 256))

@@ -75,6 +75,7 @@ def test_similar_texts_finds_every_pair(spark, max_edits, comparisons):
             rest = text[place + chance.randint(0, 1) :]
             text = text[:place] + chance.choice(["", "a", "b", "é", "🍺"]) + rest
         texts.add(text)
+    texts |= {f"the old mill brewery no. {chance.randrange(10**4)} ltd" for _ in range(40)}
     rows = [{"scope": "here", "text": text} for text in texts] + [{"scope": "there", "text": "ab"}]
     pairs = similar_texts(frame(spark, rows, "scope string, text string"), max_edits, comparisons)
     distances = ((*pair, edit_distance(*pair)) for pair in combinations(sorted(texts), 2))

@@ -1,8 +1,9 @@
 """Each query whose result SQL can state, against that SQL on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from lauter.errors import NoRecords
 from lauter.queries import (
     changes,
     counts,
@@ -87,7 +88,6 @@ STATEMENTS = {
     streams.stream_gold_counts: streams.GOLD_COUNTS_SQL,
     streams.stream_current_listings: streams.CURRENT_LISTINGS_SQL,
 }
-REFRESHES = [layers.full_refresh, layers.events_feed_refresh]
 OPEN_RESULTS = [
     layers.bronze_preview,
     places.nearest_brewery,
@@ -103,28 +103,32 @@ OPEN_RESULTS = [
 ]
 
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_sample_tables(spark, sample_dir, query):
-    assert_matches_sql(query(spark, sample_dir), sample_dir, STATEMENTS[query])
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """The selected cases, run several at a time, since one alone leaves most cores idle."""
+    far_from_utc = spark.newSession()
+    far_from_utc.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
 
+    def compare(session, query, data_dir):
+        assert_matches_sql(query(session, data_dir), data_dir, STATEMENTS[query])
 
-@pytest.mark.parametrize("query", STATEMENTS)
-def test_odd_tables_in_another_time_zone(spark, configure, odd_dir, query):
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert_matches_sql(query(spark, odd_dir), odd_dir, STATEMENTS[query])
+    pool, running = ThreadPoolExecutor(5), {}
+    for test in request.session.items:
+        if test.function is test_against_sql:
+            query, tables = test.callspec.params["query"], test.callspec.params["tables"]
+            session = far_from_utc if tables == "odd_dir" else spark
+            data_dir = request.getfixturevalue(tables)
+            running[query, tables] = pool.submit(compare, session, query, data_dir)
+    yield running
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("query", [query for query in STATEMENTS if query not in REFRESHES])
-def test_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), empty_dir, STATEMENTS[query])
+@pytest.mark.parametrize("query", STATEMENTS)
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
+def test_against_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 @pytest.mark.parametrize("query", OPEN_RESULTS)
 def test_empty_tables_give_no_estimates(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
-
-
-@pytest.mark.parametrize("query", REFRESHES)
-def test_a_refresh_without_records_fails(spark, empty_dir, query):
-    with pytest.raises(NoRecords):
-        query(spark, empty_dir)

@@ -2,8 +2,9 @@ from dataclasses import replace
 
 import pytest
 
-from lauter.errors import NoRecords, SpecError, UnfinishedTable
+from lauter.errors import NoRecords, SnapshotCutShort, SpecError, UnfinishedTable
 from lauter.plans import refresh
+from lauter.plans.gates import require_volume
 from lauter.plans.refresh import LAYERS, DeliveredFiles, Lake, LoggedPages, Records
 from lauter.plans.silver import publish_silver
 from lauter.presets import EVENTS
@@ -71,6 +72,29 @@ def test_a_failed_layer_stops_the_run(spark, lake, tmp_path):
     assert not any((tmp_path / layer).exists() for layer in LAYERS[1:])
 
 
+def test_an_empty_feed_leaves_landing_alone(spark, lake):
+    lake.refresh(Records(raw_frame(spark, {"id": "a"})), until="landing")
+    earlier = data_files(lake.path("landing"))
+    with pytest.raises(NoRecords):
+        lake.refresh(Records(raw_frame(spark)))
+    assert data_files(lake.path("landing")) == earlier
+
+
+def test_a_cut_short_snapshot_is_stopped_between_bronze_and_silver(spark, lake):
+    def guarded_refresh(ids):
+        source = Records(raw_frame(spark, *({"id": id, "country": " x"} for id in ids)))
+        lake.refresh(source, run_id=ids, until="bronze")
+        require_volume(spark, lake.path("bronze"), lake.path("silver"))
+        lake.refresh(source, run_id=ids)
+
+    guarded_refresh("abcdef")
+    with pytest.raises(SnapshotCutShort, match="'X' has 2 listings, down from 6"):
+        guarded_refresh("ab")
+    assert counts(lake) == {"X": 6}
+    guarded_refresh("abc")
+    assert counts(lake) == {"X": 3}
+
+
 def test_a_specification_for_other_records_is_rejected_before_writing(spark, lake, tmp_path):
     events = frame(spark, [{"event_id": 1}], "event_id bigint, user_id bigint, value double")
     with pytest.raises(SpecError, match="event_type"):

@@ -42,6 +42,14 @@ def test_a_missing_mapped_column_fails_before_writing(spark, paths):
     assert data_files(silver) == earlier
 
 
+@pytest.mark.parametrize("target", ["{root}/bronze/", "file://{root}/bronze", "{root}"])
+def test_a_job_refuses_to_overwrite_its_own_input(spark, tmp_path, target):
+    raw_frame(spark, {"id": "a"}).write.parquet(f"{tmp_path}/bronze")
+    with pytest.raises(ValueError, match="while reading"):
+        build_silver(spark, f"{tmp_path}/bronze", target.format(root=tmp_path))
+    assert spark.read.parquet(f"{tmp_path}/bronze").count() == 1
+
+
 def test_gold_files_are_sorted_and_keep_the_country(spark, configure, paths):
     _, silver, gold = paths
     silver_table(spark, silver).overwrite(add_partition_column(varied_listings(spark), LISTINGS))
