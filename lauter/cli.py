@@ -129,5 +129,5 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, query in sorted(find_queries().items()):
-        print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
+    found = sorted(find_queries().items())
+    print("".join(f"{name}: {query.__doc__.splitlines()[0]}\n" for name, query in found), end="")

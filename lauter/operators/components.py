@@ -1,4 +1,4 @@
-"""Connected components of a large undirected graph, by repeated contraction.
+"""Connected components of a large undirected graph, by merging nodes again and again.
 
 In each pass Spark partitions the edges by node, and every task merges what is connected within a
 bounded chunk of its edges under one leader. Leaders that share a node are the next, smaller graph.

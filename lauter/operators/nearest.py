@@ -92,9 +92,9 @@ def _with_first_guess(sites: DataFrame, reach: float) -> DataFrame:
     nothing = F.struct(F.lit(reach).alias("chord"), F.when(F.lit(False), F.col("id")).alias("id"))
     best = F.least(nothing, *(_finding(F.col(name)) for name in names.values()))
     # Of the ids on one spot, two are enough for everyone else to find: one of them is another id.
-    is_target = F.coalesce(_chord_to(F.col(names[-2])) > 0, F.lit(True)) | (
-        F.col(names[-2])["id"] == F.col(names[-1])["id"]
-    )
+    earlier, previous = F.col(names[-2]), F.col(names[-1])
+    is_third = (_chord_to(earlier) == 0) & (earlier["id"] != previous["id"])
+    is_target = ~is_third.eqNullSafe(True)
     return flanked.select(*_SITE, *_AXES, best.alias("best"), is_target.alias("is_target"))
 
 

@@ -37,11 +37,11 @@ def gate_listings(silver: DataFrame, passed_path: str, quarantine_path: str) ->
         "no_location": is_blank("country") | is_blank("state_province") | is_blank("city"),
         "bad_position": ~is_possible(F.col("longitude"), F.col("latitude")),
     }
-    judged = silver.select(*LISTINGS.silver_columns, names_where(failures).alias("reasons"))
+    checked = silver.select(*LISTINGS.silver_columns, names_where(failures).alias("reasons"))
     spark = silver.sparkSession
     gated = GatedRows(silver_table(spark, passed_path), Table(spark, quarantine_path))
-    gated.quarantine.overwrite(judged.where(F.col("reasons") != ""))
-    passing = judged.where(F.col("reasons") == "").drop("reasons")
+    gated.quarantine.overwrite(checked.where(F.col("reasons") != ""))
+    passing = checked.where(F.col("reasons") == "").drop("reasons")
     gated.passed.overwrite(add_partition_column(passing, LISTINGS))
     return gated
 

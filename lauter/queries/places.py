@@ -30,7 +30,7 @@ REPAIRED_COORDINATES_SQL = f"""
                list_sort(list(latitude))[(count(*) + 1) // 2] AS y
         FROM silver_listings WHERE city <> '' AND {sql.USABLE_POSITION}
         GROUP BY 1, 2, 3 HAVING count(*) >= 3),
-    judged AS (
+    marked AS (
         SELECT *, CASE WHEN NOT {sql.USABLE_POSITION} THEN if(x IS NULL, 'unknown', 'filled')
                        WHEN sin(radians(y - latitude) / 2) ** 2 + cos(radians(y))
                             * cos(radians(latitude)) * sin(radians(x - longitude) / 2) ** 2
@@ -40,7 +40,7 @@ REPAIRED_COORDINATES_SQL = f"""
     SELECT id_brewery, country, state_province, city,
            if(repair = 'kept', longitude, x) AS longitude,
            if(repair = 'kept', latitude, y) AS latitude, repair
-    FROM judged"""
+    FROM marked"""
 
 
 def coordinate_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ USABLE_POSITION = """
 
 
 def title_cased(text: str) -> str:
+    """DuckDB has no title case, so this is wrong for the few letters that have one, such as ǆ."""
     words = f"string_split({text}, ' ')"
     return f"array_to_string(list_transform({words}, lambda w: upper(w[1:1]) || lower(w)[2:]), ' ')"
 

@@ -46,6 +46,7 @@ def heavy_locations(bronze: DataFrame, share: float = 0.005, error: float = 0.00
     counters, most = F.lit(math.ceil(4 / error)), F.lit(math.ceil(1 / (share - 2 * error)))
     places = clean_values(bronze.select(*LOCATION), LISTINGS)
     sketch = F.call_function("approx_top_k_accumulate", F.to_json(F.array(*LOCATION)), counters)
+    # Grouping by a constant, unlike a plain aggregate, makes no sketch of an empty table.
     merged = (
         places.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))

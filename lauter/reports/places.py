@@ -58,10 +58,10 @@ def repair_coordinates(silver: DataFrame, max_km: float = 100.0, min_rows: int =
         .when(centre.isNotNull(), "filled")
         .otherwise("unknown")
     )
-    judged = join_lookup(silver, centres, LOCATION, "left").withColumn("repair", repair)
+    marked = join_lookup(silver, centres, LOCATION, "left").withColumn("repair", repair)
     kept = F.col("repair") == "kept"
     repaired = {axis: F.when(kept, F.col(axis)).otherwise(centre[axis]) for axis in COORDINATES}
-    return judged.withColumns(repaired).drop("centre")
+    return marked.withColumns(repaired).drop("centre")
 
 
 def nearest_neighbours(silver: DataFrame, max_km: float = 25.0) -> DataFrame:

@@ -20,7 +20,7 @@ def daily_changes(
     """Per day, the ids that were 'added', 'removed' or 'changed', and the fields that changed.
 
     An id may have several rows on one day, so sets of cleaned rows are compared. They are never
-    gathered: each distinct value is judged in a group of its own, and only for ids that changed.
+    gathered: each distinct value is checked in a group of its own, and only for ids that changed.
     """
     calendar = calendar_of(snapshots)
     comparable_days = calendar.where(F.col("previous_date").isNotNull())

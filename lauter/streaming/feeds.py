@@ -29,13 +29,13 @@ def maintain_complete_crawls(
     """Keep a table of the crawls that are complete and ready to land.
 
     Each body is parsed once, and its narrow verdict appended to `verdicts_path`, where copies from
-    a repeated batch do no harm. The crawls that a batch touches are then judged afresh from their
+    a repeated batch do no harm. The crawls that a batch touches are then walked afresh from their
     day's verdicts, so a late response can complete, change or withdraw a row.
     """
     spark = responses.sparkSession
     crawls = complete_crawls_table(spark, crawls_path)
 
-    def judge(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, _batch_id: int) -> None:
         with Scratch(spark, "crawls") as scratch:
             arrived = scratch.keep(check_responses(batch))
             by_day = arrived.hint("rebalance", "run_date").write.partitionBy("run_date")
@@ -43,14 +43,14 @@ def maintain_complete_crawls(
             touched = arrived.select(*CRAWL).distinct()
             verdicts = spark.read.schema(arrived.schema).parquet(verdicts_path)
             same_days = verdicts.where(F.col("run_date").isin(crawls.partition_values(arrived)))
-            outcomes = crawl_outcomes(join_lookup(same_days, touched, CRAWL, "left_semi"))
-            judged = scratch.keep(outcomes)
-            complete = judged.where(F.col("outcome") == "complete").select(
+            same_crawls = join_lookup(same_days, touched, CRAWL, "left_semi")
+            outcomes = scratch.keep(crawl_outcomes(same_crawls))
+            complete = outcomes.where(F.col("outcome") == "complete").select(
                 *CRAWL, (F.col("stop_page") - 1).alias("page_count"), "records", "completed_at"
             )
-            crawls.merge(judged.select(*CRAWL), complete)
+            crawls.merge(outcomes.select(*CRAWL), complete)
 
-    return responses.writeStream.foreachBatch(judge)
+    return responses.writeStream.foreachBatch(update)
 
 
 def maintain_fetch_health(

@@ -1,12 +1,13 @@
 """Loading Landing files. The broken files are made up."""
 
 import json
+import random
 from decimal import Decimal
 
 import pytest
 
 from lauter.errors import NoRecords, UnreadableFiles
-from lauter.plans.bronze import bronze_from_arrays
+from lauter.plans.bronze import bronze_from_arrays, bronze_from_lines
 from lauter.plans.declared import conform, load_declared
 from lauter.presets import LANDING_FILE_SCHEMA
 from lauter.sources.tables import Table
@@ -60,6 +61,33 @@ def test_repeated_keys_and_keys_that_differ_in_case(load, bronze):
     assert set(found) == {("b", None, 1, "x", 1, 2), (None, 3, None, None, None, None)}
 
 
+@pytest.mark.parametrize("layout", ["arrays", "wrapped lines"])
+def test_blanks_inside_nested_fields_spoil_no_other_field(spark, tmp_path, load, bronze, layout):
+    chance = random.Random(6)
+    shapes = [1, [1], [[1.5]], {"id": 1, "name": [True]}, [{"id": 1, "deep": {"name": [2]}}], []]
+
+    def vary(shape):
+        if chance.random() < 0.2:
+            return chance.choice(["", None])
+        if isinstance(shape, list):
+            return [vary(inner) for inner in shape * 3]
+        return {k: vary(v) for k, v in shape.items()} if isinstance(shape, dict) else shape
+
+    records = [
+        {**{f"x{n}": vary(shape) for n, shape in enumerate(shapes)}, "id": f"{id}", "name": "n"}
+        for id in range(200)
+    ]
+    if layout == "arrays":
+        load(one=records[:100], two=records[100:])
+    else:
+        lines = tmp_path / "lines.json"
+        lines.write_text("\n".join(json.dumps({"record": record}) for record in records))
+        bronze_from_lines(spark, str(lines), bronze.path, within="record")
+    expected = {(record["id"], "n", record["x0"] or None): 1 for record in records}
+    assert rows_of(bronze.read(), "id", "name", "x0") == expected
+    assert dict(bronze.read().dtypes)["x2"] == "array<array<double>>"
+
+
 def test_unreadable_files_are_reported_and_give_neither_rows_nor_columns(load, bronze):
     broken = {"cut": '[{"id": "x", "stray": 1}, {"id', "zero": "", "mixed": [{"id": "y"}, "text"]}
     assert load(good=[{"id": "a"}], empty=[], **broken) == set(broken)

@@ -41,6 +41,24 @@ def test_countries_are_predicted_well(spark, sample_dir):
     assert mean(known == predicted for known, predicted in results) >= 0.93
 
 
+def test_clear_patterns_are_learned_in_spite_of_odd_rows(spark):
+    homes = [("Mill Kitchen", "brewpub", "007", 179.5), ("Tiny Cask", " NANO", "楠岚洲", -179.5)]
+    rows = []
+    for number in range(200):
+        words, kind, country, longitude = homes[number % 2]
+        place = {"longitude": longitude, "latitude": 5.5} if number % 3 else {"city": f"{words}ton"}
+        labels = {"brewery_type": kind, "country": country} if number >= 2 else {}
+        rows.append(listing(f"id{number}", name=f"{number} {words}", **place, **labels))
+    rows += [listing("id7", name="🍺\n", longitude=float("nan"), latitude=999.0)] * 100
+    rows += [listing("", name="Mill Kitchen", brewery_type="wrong", country="wrong")] * 100
+    listings = silver_frame(spark, rows)
+    expected = {predict_types: ["brewpub", "nano"], predict_countries: ["007", "楠岚洲"]}
+    for predict, labels in expected.items():
+        predictions = predict(listings)
+        assert all(known == predicted for known, predicted in held_out_results(predictions))
+        assert sorted(row[3] for row in predictions.collect() if row[1] is None) == labels
+
+
 @pytest.mark.parametrize(
     "predict, label", [(predict_types, "brewery_type"), (predict_countries, "country")]
 )
