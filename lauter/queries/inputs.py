@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from lauter.operators.cleaning import add_partition_column
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTINGS
+from lauter.sources import filesystem
 from lauter.sources.tables import Table
 from lauter.streaming.running import parquet_stream
 
@@ -34,6 +35,8 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, schema: StructType | str
 ) -> DataFrame:
+    if not filesystem.exists(spark, input_path(data_dir, name)):
+        raise FileNotFoundError(input_path(data_dir, name))
     # A stream needs a folder or a pattern. As a pattern, the name matches a file or a folder.
     return parquet_stream(spark, input_path(data_dir, f"{{{name}}}"), schema)
 

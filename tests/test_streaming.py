@@ -132,3 +132,8 @@ def test_a_deletion_outlasts_a_stop_and_an_older_change(spark, inbox, out, stop_
         updates.deliver([change(4, "a", 9, is_deleted=True)])
     updates.deliver([change(5, "a", 5)])
     assert rows_of(silver_table(spark, out).read(), "id_brewery") == {("b",): 1, ("c",): 1}
+
+
+def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="bronze_listings"):
+        streams.stream_silver_layer(spark, str(tmp_path))
