@@ -56,9 +56,13 @@ def read_marker(spark: SparkSession, path: str) -> str:
 
 
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
+    write_bytes(spark, path, text.encode("utf-8"))
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     store, location = resolve(spark, path)
     stream = store.create(location, True)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
     finally:
         stream.close()

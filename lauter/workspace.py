@@ -5,14 +5,25 @@ Nothing here lives on an executor's own disk, so losing an executor loses no fin
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
+from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.errors import LauterError
+from lauter.session import using_settings
 from lauter.sources import filesystem
 
+# A written table never needs its shuffle files again. Spark would keep them until a later GC.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+_shipped_to: weakref.WeakSet[SparkContext] = weakref.WeakSet()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may fall back on a temporary one."""
@@ -32,6 +43,21 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/lauter-{label}-{uuid.uuid4().hex}"
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors import this package, whether or not it is installed there."""
+    if spark.sparkContext in _shipped_to:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    if package.is_dir():
+        with zipfile.ZipFile(archive, "w") as modules:
+            for module in package.rglob("*.py"):
+                modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        path = f"{new_folder(spark, 'package')}.zip"
+        filesystem.write_bytes(spark, path, archive.getvalue())
+        spark.sparkContext.addPyFile(path)
+    _shipped_to.add(spark.sparkContext)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, keeping their partitions and order, and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -45,8 +71,9 @@ class Scratch:
     result leaves the folder in place, since the result still reads from it.
     """
 
-    def __init__(self, spark: SparkSession, label: str) -> None:
+    def __init__(self, spark: SparkSession, label: str, compression: str = "snappy") -> None:
         self._spark = spark
+        self._compression = compression
         self._folder = new_folder(spark, label)
         self._paths_given = 0
 
@@ -57,7 +84,9 @@ class Scratch:
     def store(self, rows: DataFrame) -> str:
         """Write `rows` as Parquet and return the path. Dictionaries would not repay their cost."""
         path = self.new_path()
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        writer = rows.write.option("parquet.enable.dictionary", False)
+        with using_settings(self._spark, _RELEASE_SHUFFLES):
+            writer.parquet(path, compression=self._compression)
         return path
 
     def keep(self, rows: DataFrame) -> DataFrame:
