@@ -1,9 +1,12 @@
 """Quality rules, and a likelihood ratio that tells text like a trusted sample from the rest.
 
-Words and word pairs are hashed into a fixed number of buckets (Xie et al., 2023). One multinomial
-over the buckets is fitted to trusted documents and one to the whole corpus. A document's score is
-its log-likelihood ratio under the two, divided by its number of n-grams. Ordinary text scores about
-0; text made of n-grams that the trusted documents avoid scores far below.
+N-grams are hashed into a fixed number of buckets (Xie et al., 2023). One multinomial over the
+buckets is fitted to trusted documents and one to the whole corpus. A document's score is its
+log-likelihood ratio under the two, divided by its number of n-grams. Ordinary text scores about 0;
+text made of n-grams that the trusted documents avoid scores far below.
+
+The n-grams are runs of three bytes. Runs of words are so sparse that a good text which the corpus
+holds a hundred times would look like junk.
 
 Fitting and judging are one scan each. Only bucket counts are shuffled, never text.
 """
@@ -23,11 +26,15 @@ from pyspark.sql import functions as F
 from lauter.llm import parcels
 from lauter.llm.arrays import is_repeated, row_sums, slices
 from lauter.llm.corpus import identified, sample_ids, texts, whole_text
-from lauter.llm.hashing import BASE, OTHER_BASE, bucket_of, hash_runs, hash_spans, mix
+from lauter.llm.hashing import OTHER_BASE, hash_runs, hash_spans
 from lauter.llm.words import Words
 
 _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
+_LINE_BREAK = ord("\n")
+
+# 2**32 divided by the golden ratio, the usual multiplier for hashing small integers.
+_SPREAD = 0x9E3779B1
 
 _VERDICT_SCHEMA = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -42,7 +49,7 @@ class QualityRules:
     log_ratios: Broadcast
     min_words: int = 50
     max_repeat_percent: int = 50
-    min_log_ratio: float = -0.25
+    min_log_ratio: float = -0.4
 
     @classmethod
     def fit(
@@ -50,7 +57,7 @@ class QualityRules:
         documents: DataFrame,
         trusted: DataFrame,
         max_trusted: int = 200_000,
-        buckets: int = 1 << 20,
+        buckets: int = 1 << 18,
         **limits: float,
     ) -> QualityRules:
         """Count the n-grams of all documents, and of at most `max_trusted` of the `trusted` ids.
@@ -95,9 +102,8 @@ class QualityRules:
 
     def _judge(self, words: Words) -> pa.StructArray:
         ratios = self.log_ratios.value
-        singles, pairs = _ngram_buckets(words, len(ratios))
-        total = row_sums(ratios.take(singles) + ratios.take(pairs), words.bounds)
-        log_ratio = total / np.maximum(2 * words.counts, 1)
+        total = row_sums(ratios.take(_ngram_buckets(words, len(ratios))), words.text_bounds)
+        log_ratio = np.where(words.counts > 0, total / np.diff(words.text_bounds), 0)
         repeats = _count_repeated_words(words)
         failed = words.counts < self.min_words
         failed |= 100 * repeats > self.max_repeat_percent * words.counts
@@ -116,11 +122,12 @@ class QualityRules:
         return pa.record_batch(verdicts).to_struct_array()
 
 
-def _ngram_buckets(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each word its own bucket, and that of its pair with the word or text start before it."""
-    before = np.roll(words.hashes, 1)
-    before[words.bounds[:-1][words.counts > 0]] = 1
-    return bucket_of(words.hashes, buckets), bucket_of(mix(before * BASE + words.hashes), buckets)
+def _ngram_buckets(words: Words, buckets: int) -> np.ndarray:
+    """The bucket of the n-gram that ends at each byte. Line breaks stand in before a text."""
+    padded = np.concatenate([np.full(2, _LINE_BREAK, np.uint32), words.data])
+    first, second, third = padded[:-2] << 16, padded[1:-1] << 8, padded[2:]
+    first[words.text_bounds[:-1]] = _LINE_BREAK << 16
+    return (((first | second | third) * _SPREAD).astype(np.int64) * buckets) >> 32
 
 
 def _count_ngrams(
@@ -129,10 +136,10 @@ def _count_ngrams(
     raw, target = counts = np.zeros((2, buckets), np.int64)
     for batch in slices(batches):
         words = Words(batch["text"])
-        trusted = np.repeat(np.asarray(batch["trusted"].is_valid()), words.counts)
-        for found in _ngram_buckets(words, buckets):
-            np.add.at(raw, found, 1)
-            np.add.at(target, found[trusted], 1)
+        found = _ngram_buckets(words, buckets)
+        trusted = np.repeat(np.asarray(batch["trusted"].is_valid()), np.diff(words.text_bounds))
+        raw += np.bincount(found, minlength=buckets)
+        target += np.bincount(found[trusted], minlength=buckets)
     if raw.any():
         yield parcels.address(np.arange(buckets) * shards // buckets, counts)
 
@@ -150,7 +157,7 @@ def _count_bytes(words: Words, marked: np.ndarray) -> np.ndarray:
 
 
 def _count_repeated_lines(words: Words) -> np.ndarray:
-    bounds = np.concatenate([[0], np.flatnonzero(words.data == ord("\n")) + 1])
+    bounds = np.concatenate([[0], np.flatnonzero(words.data == _LINE_BREAK) + 1])
     worded = np.flatnonzero(np.diff(np.searchsorted(words.starts, bounds)))
     owners = np.searchsorted(words.text_bounds, bounds[worded], "right") - 1
     keys = hash_spans(words.data, bounds[worded], bounds[worded + 1]) + owners * OTHER_BASE
