@@ -135,7 +135,7 @@ def _letters(column: pa.Array, groups: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
     The alphabet is sorted code points. Place 0 is for no character and place 1 for any non-letter.
     """
-    strings = [f" {raw.decode(errors='replace')} " for raw in column.cast(pa.binary()).to_pylist()]
+    strings = [f" {raw.decode(errors='replace')}  " for raw in column.cast(pa.binary()).to_pylist()]
     points = np.frombuffer("".join(strings).encode("utf-32-le"), np.int32)
     present = np.flatnonzero(np.bincount(points))
     folded = [ord(char.lower()[0] if char.isalpha() else " ") for char in map(chr, present)]

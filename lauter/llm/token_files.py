@@ -129,17 +129,17 @@ def _count_ids(encoded: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarr
 
 
 def _plan_shards(encoded: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """The last `doc_id` of each range of documents, and the number of tokens before each range."""
+    """The `doc_id`s after which a new shard begins, and the number of tokens before each shard."""
     shares = F.from_json(F.lit(str([(n + 1) / shards for n in range(shards)])), "array<double>")
     quantiles = encoded.agg(F.percentile_approx("doc_id", shares, 100 * shards)).first()[0]
-    cuts = np.unique(np.array(quantiles or [0], np.int64))
+    cuts = np.unique(np.array(quantiles or [], np.int64)[:-1])
 
     @F.arrow_udf("long")
     def shard_of(doc_ids: pa.Array) -> pa.Array:
         return pa.array(np.searchsorted(cuts, doc_ids.to_numpy()))
 
     sizes = encoded.select(shard_of("doc_id").alias("place"), F.col("n_tokens").alias("n"))
-    return cuts, bounds_of(_totals(sizes, len(cuts)))[:-1]
+    return cuts, bounds_of(_totals(sizes, len(cuts) + 1))[:-1]
 
 
 def _totals(rows: DataFrame, places: int) -> np.ndarray:
@@ -183,12 +183,12 @@ def _write_shard(
     for number, parts in groupby(_number_files(batches, file_tokens), lambda part: part[0]):
         rows = pa.concat_batches([batch for _, batch in parts])
         shard, counts = rows["shard"][0].as_py(), rows["n_tokens"].to_numpy()
-        data, data_bounds = flat_bytes(rows["data"])
+        (control, _), (data, data_bounds) = flat_bytes(rows["control"]), flat_bytes(rows["data"])
         header = np.array([starts[shard] + written, len(rows), len(table)], "<i8")
         index = np.column_stack([rows["doc_id"].to_numpy(), counts, np.diff(data_bounds)])
         name, draft = f"tokens-{shard:08d}-{number:06d}.bin", f"{path}/.{uuid.uuid4().hex}"
         with store.open_output_stream(draft) as file:
-            for part in (_MAGIC, header, index.ravel(), table, flat_bytes(rows["control"])[0], data):
+            for part in (_MAGIC, header, index.ravel(), table, control, data):
                 file.write(part)
         store.move(draft, f"{path}/{name}")
         written += counts.sum()

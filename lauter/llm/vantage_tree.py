@@ -14,6 +14,9 @@ import numpy as np
 # Rounding errors of a cosine, and of a distance that is derived from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-5
 
+# As shares of a query's reach: its own leaf, then the leaves close by, then all the others.
+_RINGS = (0, 0.25, np.inf)
+
 
 @dataclass(frozen=True)
 class _Fork:
@@ -69,28 +72,29 @@ class Search:
         self.ids = np.zeros((len(ids), k), np.int64)
         self.scores, self._cosines = np.full((2, len(ids), k), -np.inf)
         self.compared = 0
-        # Its own leaf first gives each query a bound with which to prune the others.
-        for own_leaf in (True, False):
-            self._walk(tree.root, np.arange(len(ids)), np.full(len(ids), -np.inf), own_leaf)
+        # Each walk scans a wider ring of leaves, with the bounds that the nearer ones have given.
+        everyone, outer = np.arange(len(ids)), np.full(len(ids), -np.inf)
+        for share in _RINGS:
+            inner, outer = outer, share * np.minimum(self._reach(everyone), 2)
+            self._walk(tree.root, everyone, np.full(len(ids), -1.0), (inner, outer))
+
+    def _reach(self, queries: np.ndarray) -> np.ndarray:
+        return (_distance(self._cosines[queries, -1]) + _DISTANCE_SLACK) / self._relaxation
 
     def _walk(
-        self, node: _Fork | np.ndarray, queries: np.ndarray, gaps: np.ndarray, own_leaf: bool
+        self, node: _Fork | np.ndarray, queries: np.ndarray, gaps: np.ndarray, ring: tuple
     ) -> None:
         """`gaps` bound the distance to any point below `node`; on a query's own path, negative."""
-        if own_leaf:
-            going = gaps < 0
-        else:
-            reach = _distance(self._cosines[queries, -1]) + _DISTANCE_SLACK
-            going = (gaps * self._relaxation <= reach) & ((gaps >= 0) | isinstance(node, _Fork))
-        queries, gaps = queries[going], gaps[going]
-        if not len(queries):
-            return
+        inner, outer = (edge[queries] for edge in ring)
+        going = (gaps < outer) & (gaps <= self._reach(queries))
         if not isinstance(node, _Fork):
-            return self._scan(node, queries)
-        beyond = _distance(self._points[queries] @ node.vantage) - node.radius
-        for child, away in ((node.inside, beyond >= 0), (node.outside, beyond < 0)):
-            crossed = np.where(away, np.maximum(gaps, abs(beyond)), gaps)
-            self._walk(child, queries, crossed, own_leaf)
+            self._scan(node, queries[going & (gaps >= inner)])
+        elif going.any():
+            queries, gaps = queries[going], gaps[going]
+            beyond = _distance(self._points[queries] @ node.vantage) - node.radius
+            for child, away in ((node.inside, beyond >= 0), (node.outside, beyond < 0)):
+                crossed = np.where(away, np.maximum(gaps, abs(beyond)), gaps)
+                self._walk(child, queries, crossed, ring)
 
     def _scan(self, rows: np.ndarray, queries: np.ndarray) -> None:
         """Find contenders by one matrix product, then rank them by their exact inner products."""
