@@ -70,7 +70,8 @@ def learn_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
     tally = corpus.map_blocks(partial(_tally_deleted, corpus.train_tokens), "cell long, n long")
     tally = tally.groupBy("cell").agg(F.sum("n").alias("n"))
     buckets = tally.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
-    for bucket, mixture in buckets.applyInArrow(fit, "bucket long, mixture array<double>").collect():
+    fitted = buckets.applyInArrow(fit, "bucket long, mixture array<double>")
+    for bucket, mixture in fitted.collect():
         weights[bucket, : len(mixture)] = mixture
     return weights
 

@@ -125,7 +125,7 @@ def _columns(size: int) -> list[str]:
 
 
 def _count_levels(corpus: DataFrame, order: int, scratch: Scratch) -> list[DataFrame]:
-    """By size, the distinct n-grams. `n` counts occurrences of the longest, else left neighbours."""
+    """The distinct n-grams by size. Below the longest, `n` counts their left neighbours."""
 
     def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -148,7 +148,7 @@ def _count_levels(corpus: DataFrame, order: int, scratch: Scratch) -> list[DataF
 def _estimate(
     counts: DataFrame, size: int, shorter: DataFrame | None, uniform: float, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """Each context's `backoff` share; each n-gram's `probability` and its `gain` over backing off."""
+    """Contexts with their `backoff` share, and n-grams with `probability` and `gain` over that."""
     counts = counts.withColumns({"context": F.col(f"context_{size}"), "cut": _discount(counts)})
     contexts = counts.groupBy("context").agg(
         F.sum("n").alias("total"), (F.sum("cut") / F.sum("n")).alias("backoff")

@@ -76,8 +76,9 @@ class MinHash:
         signatures: np.ndarray,
         prefixes: list[list[int]],
         may_meet: np.ndarray,
+        groups: np.ndarray,
     ) -> np.ndarray:
-        """For each document, the number of the first one that a chain of near copies leads to.
+        """The documents' `groups`, after those with near copies have merged under the least id.
 
         Documents are posted under the entries of their `prefixes`. Each merges its own posting
         lists and skips its other, longer ones, whose collisions it reads from the signatures. It
@@ -85,7 +86,7 @@ class MinHash:
         comparisons. `may_meet[i, j]` says whether to compare two documents at all.
         """
         postings: dict[int, int] = {}
-        groups, needed = np.arange(len(sets)), self.min_collisions
+        groups, needed = groups.copy(), self.min_collisions
         for number, prefix in enumerate(prefixes):
             merged = 0
             for entry in prefix:
@@ -93,7 +94,7 @@ class MinHash:
                 merged |= posted
                 postings[entry] = posted | 1 << number
             met = _set_bits(merged)
-            met = met[may_meet[number, met]]
+            met = met[may_meet[number, met] & (groups[met] != groups[number])]
             collisions = np.count_nonzero(signatures[met] == signatures[number], axis=1)
             waiting = met[np.argsort(-collisions)[: np.count_nonzero(collisions >= needed)]]
             # The likeliest come first and in small batches, as one link may settle all the rest.

@@ -5,7 +5,7 @@
    T of K coordinates must meet in one of their K - T + 1 shortest posting lists, their prefix. The
    longer lists, where boilerplate gathers, are skipped, as are documents with too few collisions.
 3. Lists with the same first document form a neighbourhood, which a task merges: it counts
-   collisions, confirms pairs on their full sets, and returns one link per document, never all pairs.
+   collisions, confirms pairs on their full sets, and returns at most one link per document.
 4. A neighbourhood too large for one task is linked block by block. If its documents then still
    lie in several components, those outside the largest are compared with all blocks. So no pair is
    left out, and yet a huge group of copies takes work in proportion to its size.
@@ -60,7 +60,7 @@ def near_duplicate_groups(
         same_set = scratch.keep(copies.where(~is_first).select("doc_id", "first"))
 
         prefixes = _prefixes(copies.where(is_first), minhash, scratch)
-        members = scratch.keep(_with_sets(corpus.join(prefixes, "doc_id"), minhash))
+        members = scratch.keep(_with_sets(corpus.join(prefixes, "doc_id").distinct(), minhash))
         members = members.withColumns(
             {
                 "leader": F.explode("leaders"),
@@ -69,7 +69,8 @@ def near_duplicate_groups(
         )
         near = scratch.keep(_link(_own_blocks(members, block_size), minhash))
         components = scratch.keep(_least_linked(near.union(same_set)))
-        missed = scratch.keep(_link(_block_pairs(members, components, block_size, scratch), minhash))
+        unsettled = _block_pairs(members, components, block_size, scratch)
+        missed = scratch.keep(_link(unsettled, minhash))
         if not missed.isEmpty():
             components = _least_linked(components.union(missed))
 
@@ -209,10 +210,10 @@ def _link(dealt: DataFrame, minhash: MinHash) -> DataFrame:
             np.split(shingles.view(np.int64), bounds[1:-1] // 8),
             flat_bytes(rows["signature"])[0].view(np.int64).reshape(len(rows), -1),
             rows["prefix"].to_pylist(),
-            (blocks == rows["other_block"].to_numpy()[:, None]) & (components != components[:, None]),
+            blocks == rows["other_block"].to_numpy()[:, None],
+            components,
         )
-        moved = components[groups] != components
-        return pa.table({"source": components[moved], "target": components[groups][moved]})
+        return pa.table({"source": components, "target": groups}).filter(groups != components)
 
     pair = F.sort_array(F.array("block", "other_block")).alias("pair")
     needed = ("doc_id", "component", "block", "other_block", "prefix", "shingles", "signature")

@@ -49,7 +49,8 @@ def nearest_neighbours(
     blocks = math.ceil(queries.count() / shard_rows) or 1
 
     def dealt(rows: DataFrame, tile: Column, copies: int) -> DataFrame:
-        copied = _usable(rows).withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+        numbers = F.sequence(F.lit(0), F.lit(copies - 1))
+        copied = _usable(rows).withColumn("copy", F.explode(numbers))
         tiled = copied.select(tile.cast("int").alias("tile"), "vec_id", "embedding")
         return tiled.repartitionById(shards * blocks, "tile")
 

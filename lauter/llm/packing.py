@@ -48,10 +48,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 1 << 15) -
     """
     spark = pieces.sparkSession
     ship_package(spark)
-    given = F.struct(*pieces.drop("sequence_id", "offset").columns).alias("given")
-    stored = Scratch(spark, "pieces").keep(
-        pieces.select(given, F.monotonically_increasing_id().alias("row"))
-    )
+    given = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("given"))
+    stored = Scratch(spark, "pieces").keep(given.withColumn("row", F.monotonically_increasing_id()))
     shards = math.ceil(stored.count() / shard_pieces) or 1
     lengths = stored.select("row", "given.doc_id", "given.piece", "given.length").withColumn(
         "shard", F.pmod(F.xxhash64("doc_id", "piece"), shards).cast("int")

@@ -7,6 +7,7 @@ given, or from the one that the environment variable TOKENIZER_DIR names.
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,9 @@ from lauter.workspace import new_folder
 SEQUENCE_TOKENS = 2048
 
 
-def stored_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def stored_tokens(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as token files, and give each document's place and checksum from them."""
     tokenizer = Tokenizer.from_file(_model_file(tokenizer_dir, "word_bpe_49k.json"), end_id=2)
     folder = new_folder(spark, "token-files")
@@ -69,6 +72,30 @@ def sentence_pieces(
     return encode_pieces(_documents(spark, data_dir), model)
 
 
+_WORD = r"[^\x20\x09-\x0D]+"
+REMOVED_REPEATS_SQL = f"""
+    WITH split AS (
+        SELECT doc_id, regexp_extract_all(coalesce(text, ''), '{_WORD}') AS words FROM documents),
+    places AS (
+        SELECT doc_id, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split),
+    windows AS (
+        SELECT *, string_agg(word, ' ') OVER ahead AS passage, count(*) OVER ahead AS size
+        FROM places
+        WINDOW ahead AS (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)),
+    judged AS (
+        SELECT *, size = 20 AND row_number() OVER (PARTITION BY passage ORDER BY doc_id, place) > 1
+                  AS repeats
+        FROM windows),
+    kept AS (
+        SELECT * FROM judged
+        QUALIFY NOT bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING))
+    SELECT doc_id, n_words, n_words - count(word) AS n_removed,
+           sha256(coalesce(string_agg(word, ' ' ORDER BY place), '')) AS kept_sha256
+    FROM (SELECT doc_id, len(words) AS n_words FROM split) LEFT JOIN kept USING (doc_id)
+    GROUP BY doc_id, n_words"""
+
+
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses as repeats of 20 or more, and a digest of the rest."""
     # Matching only the white space that is not a lone space spares most replacements.
@@ -78,11 +105,37 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_plan(_documents(spark, data_dir), tokenizer_dir)
 
 
+_LOWERED = f"translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+DUPLICATE_GROUPS_SQL = f"""
+    WITH RECURSIVE
+    split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '{_WORD}') AS words FROM documents),
+    shingles AS (
+        SELECT DISTINCT doc_id, unnest(list_transform(
+            range(greatest(len(words) - 4, 1)),
+            lambda n: array_to_string(words[n + 1:n + 5], ' '))) AS shingle
+        FROM split WHERE len(words) > 0),
+    sizes AS (
+        SELECT doc_id, count(shingle) AS n_shingles
+        FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+    sized AS (SELECT * FROM shingles JOIN sizes USING (doc_id)),
+    links AS (
+        SELECT a.doc_id AS reached, b.doc_id AS onward FROM sized a JOIN sized b USING (shingle)
+        GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+        HAVING 100 * count(*) >= 75 * (a.n_shingles + b.n_shingles - count(*))),
+    paths AS (
+        SELECT doc_id, doc_id AS reached FROM documents
+        UNION SELECT doc_id, onward FROM paths JOIN links USING (reached))
+    SELECT doc_id, n_shingles, min(reached) AS component_id, doc_id = component_id AS kept
+    FROM paths JOIN sizes USING (doc_id) GROUP BY doc_id, n_shingles"""
+
+
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, and whether it is the one to keep."""
     return near_duplicate_groups(_documents(spark, data_dir))
