@@ -6,6 +6,7 @@ anything after the closing bracket. The functions here give null for all such te
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -20,10 +21,15 @@ EXACT_TIMES = {
 }
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_INTEGER = r"(?:[0-9]++|-[1-9][0-9]*+)(?![.eE])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _EMPTY_DOCUMENT = r"\A[ \t\r\n]*(\[[ \t\r\n]*\]|\{[ \t\r\n]*\}|null)[ \t\r\n]*\z"
 _SURROGATE_PAIR = r"\\uD[89AB]..\\uD[C-F].."
 
+# Marks what this module adds to a text before parsing it. No text can imitate what it cannot know.
+_MARK = f"x{secrets.token_hex(8)}z"
+
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)`, with `value` computed once however often `use` refers to it."""
@@ -36,8 +42,16 @@ def count_objects(text: Column | str) -> Column:
 
 
 def object_fields(text: Column | str, names: Iterable[str]) -> Column:
-    """One struct of the named fields per object: strings as they are, the rest as JSON text."""
-    return _parse(text, _text_struct(names))
+    """One struct of the named fields per object: strings as they are, the rest as JSON text.
+
+    Numbers stay as they were spelled.
+    """
+    names = list(names)
+
+    def unmark(record: Column) -> Column:
+        return F.struct(*(_unquote_numbers(record[name]).alias(name) for name in names))
+
+    return F.transform(_parse(_quote_numbers(text), _text_struct(names)), unmark)
 
 
 def object_keys(text: Column | str) -> Column:
@@ -47,7 +61,13 @@ def object_keys(text: Column | str) -> Column:
 
 def object_texts(text: Column | str) -> Column:
     """One line of JSON per element, for a text that is already known to be an array of objects."""
-    return F.transform(F.from_json(text, "array<string>", _STRICT), _unescape_surrogates)
+    lines = F.from_json(_quote_numbers(text), "array<string>", _STRICT)
+    return F.transform(F.transform(lines, _unquote_numbers), _unescape_surrogates)
+
+
+def is_well_formed(text: Column | str) -> Column:
+    """Whether the text is one JSON value of any kind."""
+    return F.coalesce(_parse_value(text, StringType(), lambda value: F.lit(True)), F.lit(False))
 
 
 def is_empty_document(text: Column | str) -> Column:
@@ -57,7 +77,16 @@ def is_empty_document(text: Column | str) -> Column:
 
 def spelled_number(text: Column) -> Column:
     """The number that the text spells in JSON's notation, or null."""
-    return F.when(text.rlike(_NUMBER), text.cast("double"))
+    return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.cast("double"))
+
+
+def comparable_text(value: Column) -> Column:
+    """A variant as text: strings as they are, and numbers in one spelling for each value."""
+    text = value.cast("string")
+    number = spelled_number(text)
+    whole = F.when(number == F.rint(number), text.try_cast("decimal(38,0)").cast("string"))
+    is_number = number.isNotNull() & (F.schema_of_variant(value) != "STRING")
+    return F.when(is_number, F.coalesce(whole, number.cast("string"))).otherwise(text)
 
 
 def tagged_fields(text: Column | str, names: Iterable[str]) -> Column:
@@ -101,22 +130,43 @@ def _tag_strings(text: Column | str) -> Column:
     """Put a space after every quote.
 
     Between tokens a space means nothing, so the text stays exactly as valid as it was. But every
-    string in it now starts with a space, which no other JSON value does.
+    string in it now starts with a space, which no other JSON value does. Quotes that are written as
+    Unicode escapes get their space too, so that `string_of` may take one from after every quote.
     """
-    return F.replace(text, F.lit('"'), F.lit('" '))
+    unambiguous = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    plain = F.replace(unambiguous, F.lit(r"\u0022"), F.lit(r"\""))
+    return F.replace(plain, F.lit('"'), F.lit('" '))
+
+
+def _quote_numbers(text: Column | str) -> Column:
+    """Turn the numbers that Spark would respell, all but plain integers, into marked strings."""
+    pattern = rf'\G((?:[^"0-9-]++|{_STRING}|{_INTEGER})*+)({_NUMBER})(?=\s*[,\]}}])'
+    return F.regexp_replace(text, pattern, f'$1"{_MARK}$2{_MARK}"')
+
+
+def _unquote_numbers(text: Column) -> Column:
+    return F.when(text.contains(_MARK), F.regexp_replace(text, f'"?{_MARK}"?', "")).otherwise(text)
 
 
 def _parse(text: Column | str, record_type: DataType) -> Column:
-    # The parser only reaches the closing null if the text is one value with nothing after it.
-    wrapped = F.concat(F.lit('{"values":['), text, F.lit(",null]}"))
+    return _parse_value(
+        text, ArrayType(record_type), lambda found: F.when(F.forall(found, F.isnotnull), found)
+    )
+
+
+def _parse_value(text: Column | str, kind: DataType, use: Callable[[Column], Column]) -> Column:
+    """`use` of the parsed value, or null unless the text is exactly one value of that kind."""
+    # The wrapper keeps its shape only if the text is one value with nothing after it.
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":{{"values":['), text, F.lit(f'],"{_MARK}":null}}}}'))
     # Spark reads on after some errors, and then admits them in this extra field only.
-    schema = StructType().add("values", ArrayType(ArrayType(record_type))).add("damage", "string")
+    schema = StructType().add(_MARK, MapType(StringType(), ArrayType(kind))).add("damage", "string")
     options = {**_STRICT, "columnNameOfCorruptRecord": "damage"}
 
     def unwrap(parsed: Column) -> Column:
-        values = parsed["values"]
-        whole = parsed["damage"].isNull() & (F.array_size(values) == 2) & F.get(values, 1).isNull()
-        return F.when(whole & F.forall(F.get(values, 0), F.isnotnull), F.get(values, 0))
+        values = parsed[_MARK]["values"]
+        closed = F.map_keys(parsed[_MARK]) == F.lit(["values", _MARK])
+        whole = parsed["damage"].isNull() & closed & (F.array_size(values) == 1)
+        return F.when(whole, use(F.get(values, 0)))
 
     return let(F.from_json(wrapped, schema, options), unwrap)
 

@@ -14,9 +14,12 @@ SEEDS = [
     '[{"a": 1, "b": "x"}, {"a": null, "b": [1, {"c": "]"}]}, {}]',
     '[\n  {"a": "12", "b": "say \\"hi\\" \\\\", "\\"": true},\n  {"a": 1.5e3, "b": ""}\n]\n',
     '[{"a": " x", "b": "é🍺\\ud83c\\udf7a \\\\uD83C", "c": {"d": -0.25}}]',
+    '[{"a": "The \\u0022Old\\u0022 Mill", "\\u0022 k": "\\\\u0022 \\\\\\u0022 ", "b": [1.50, -0]}]',
     "[]",
 ]
 SPECIAL = ['[{"a": NaN}]', "[{'a': 1}]", "[{},]", "[{}][{}]", "[{}],[{}]", "[{}],[{}]]", "\ufeff[]"]
+SPECIAL += ['[{"a":1}],null]} junk', '[{}]],"x":[[{}]', "[{}]]}} junk"]
+SPECIAL += ["[{1.5: 2}]", '[{"a": 01.5}]']
 
 
 def damaged_texts(size):
@@ -58,6 +61,37 @@ def test_exactly_the_arrays_of_objects_are_accepted(spark):
         assert set(found) == {None if objects is None else len(objects)}, text
 
 
+def test_keys_and_strings_equal_those_of_pythons_parser(spark):
+    texts = {text for text in [*SEEDS, *damaged_texts(20_000)] if objects_in(text)}
+
+    def contents(record):
+        return F.transform(
+            F.map_entries(record),
+            lambda entry: F.array(strict.string_of(entry["key"]), strict.string_of(entry["value"])),
+        )
+
+    def string(value):
+        # Half a surrogate pair has no form in UTF-8.
+        return value.encode(errors="replace").decode() if type(value) is str else None
+
+    parsed = evaluate(spark, texts, F.transform(strict.tagged_maps("text"), contents))
+    for text, found in parsed.items():
+        expected = [{k: string(v) for k, v in each.items()} for each in objects_in(text)]
+        assert list(map(dict, found)) == expected, text
+
+
+def test_any_single_value_is_well_formed(spark):
+    def parses(text):
+        try:
+            json.loads(text, parse_constant=int)
+        except ValueError:
+            return False
+        return True
+
+    texts = {*SPECIAL, "", " ", "0", '"x"', "null", "true", "1 2", "nul", *damaged_texts(5000)}
+    assert evaluate(spark, texts, strict.is_well_formed("text")) == {t: parses(t) for t in texts}
+
+
 def test_object_texts_keep_their_values_on_one_unescaped_line(spark):
     for text, lines in evaluate(spark, SEEDS, strict.object_texts("text")).items():
         assert [json.loads(line) for line in lines] == json.loads(text)
