@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lauter.functions.json import string_of, tagged_fields
+from lauter.functions.json import is_well_formed, string_of, tagged_fields
 from lauter.operators.cleaning import drop_repeated_keys
+from lauter.operators.joins import join_lookup
 from lauter.sources.pages import CRAWL, check_responses, crawl_outcomes, latest_per_page
+from lauter.workspace import Scratch
+
+_PAGE = ["feed_id", "run_date", "page"]
+
+# The requests for one page are looked through in blocks of at most 2**20.
+_BLOCK_BITS = 20
 
 
 def daily_runs(responses: DataFrame, max_attempts: int = 6) -> DataFrame:
@@ -35,6 +42,39 @@ def daily_runs(responses: DataFrame, max_attempts: int = 6) -> DataFrame:
     )
 
 
+def failed_requests(responses: DataFrame) -> DataFrame:
+    """Each request that brought neither records nor the feed's end, with its `cause`.
+
+    The cause is 'no_response', 'bad_status', 'not_json' or 'not_records', and `error_text` is the
+    body as it came. `recovered_at` is when a later request of that day first got the page.
+    """
+    verdicts = Scratch(responses.sparkSession, "verdicts").keep(
+        check_responses(responses).select(*_PAGE, "request_id", "requested_at", "stop").distinct()
+    )
+    blocked = verdicts.withColumn("block", F.shiftright("request_id", _BLOCK_BITS))
+    good_at = F.min(F.when(F.coalesce("stop", F.lit("end")) == "end", F.col("requested_at")))
+
+    def later(order: str, *group: str) -> WindowSpec:
+        backwards = Window.partitionBy(*group).orderBy(F.desc(order))
+        return backwards.rowsBetween(Window.unboundedPreceding, -1)
+
+    blocks = blocked.groupBy(*_PAGE, "block").agg(good_at.alias("beyond"))
+    blocks = blocks.withColumn("beyond", F.min("beyond").over(later("block", *_PAGE)))
+    failed = blocked.withColumn("within", good_at.over(later("request_id", *_PAGE, "block")))
+    failed = join_lookup(failed.where(F.col("stop") != "end"), blocks, [*_PAGE, "block"])
+    recoveries = failed.select("request_id", F.least("within", "beyond").alias("recovered_at"))
+    cause = (
+        F.when(F.col("status").isNull(), "no_response")
+        .when(F.col("status") != 200, "bad_status")
+        .when(is_well_formed("body"), "not_records")
+        .otherwise("not_json")
+    )
+    failures = join_lookup(responses, recoveries, ["request_id"]).distinct()
+    return failures.withColumns({"cause": cause, "error_text": F.col("body")}).select(
+        "request_id", *CRAWL, "page", "status", "cause", "error_text", "recovered_at"
+    )
+
+
 def page_shifts(responses: DataFrame, id_field: str = "id") -> DataFrame:
     """Ids that one crawl received on several pages: the feed moved while it was being read."""
     ids = F.transform(tagged_fields("body", [id_field]), lambda record: string_of(record[id_field]))

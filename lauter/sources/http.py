@@ -2,7 +2,7 @@
 
 Nobody knows a feed's length in advance, so pages are fetched in waves. Each wave is stored before
 it is looked at: a lost executor repeats at most its share of one wave, and no later step can cause
-a page to be requested again.
+a page to be requested again. All feeds of one host go to the same task, which keeps its pace.
 """
 
 from __future__ import annotations
@@ -10,15 +10,17 @@ from __future__ import annotations
 import datetime as dt
 import re
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
 import zlib
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_COMPLETED, ThreadPoolExecutor, wait
 from dataclasses import dataclass, field
 from http.client import HTTPException
-from itertools import count
+from itertools import count, islice
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -37,23 +39,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Fetch = Callable[[str, Mapping[str, str], float], tuple[int | None, str | None]]
 
 _OPENS_WITH_A_RECORD = re.compile(r"\s*\[\s*\{")
+_HOST = r"\A\w+://(?:[^/?#@]*@)?([^/?#]*)"
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> tuple[int | None, str | None]:
-    """The status and body of one GET, or two Nones if no usable answer came."""
+    """The status and body of one GET, also of a refusal.
+
+    Where there is no answer, or none that can be decoded, the reason stands in for the body.
+    """
     request = urllib.request.Request(url, headers=dict(headers))
     try:
-        with urllib.request.urlopen(request, timeout=timeout) as response:
-            body = response.read()
-            if response.headers.get("Content-Encoding") in ("gzip", "deflate"):
-                body = zlib.decompress(body, wbits=zlib.MAX_WBITS | 32)
-            # A file: URL, such as a mirror of a feed, has no status.
-            return response.status or 200, body.decode("utf-8-sig")
-    except urllib.error.HTTPError as refusal:
-        refusal.close()
-        return refusal.code, None
-    except (OSError, HTTPException, UnicodeDecodeError, zlib.error):
-        return None, None
+        try:
+            response = urllib.request.urlopen(request, timeout=timeout)
+        except urllib.error.HTTPError as refusal:
+            response = refusal
+        with response:
+            content = response.read()
+    except (OSError, HTTPException) as failure:
+        return None, f"{type(failure).__name__}: {failure}"
+    # A file: URL, such as a mirror of a feed, has no status.
+    status = response.status or 200
+    try:
+        content = _decompress(content, response.headers.get("Content-Encoding", "").lower())
+        return status, content.decode("utf-8-sig", "strict" if status == 200 else "replace")
+    except (OSError, UnicodeDecodeError, zlib.error) as failure:
+        return status, f"the body cannot be decoded: {failure}"
 
 
 @dataclass(frozen=True)
@@ -63,13 +73,15 @@ class CrawlSettings:
     Attributes:
         headers: Sent with every request.
         page_size: Records asked for per page.
-        pause_seconds: Time between two requests to one feed.
+        pause_seconds: Time between two requests to one host, or to one feed that has no host.
         timeout_seconds: Time to wait for an answer.
         attempts: Crawls of one feed before it counts as failed. Each starts at page 1.
         retry_seconds: Time between two attempts.
-        lanes: Tasks that share one feed by taking turns at its pages. More lanes hide the latency
-            of a long feed; they do not raise its request rate above one per `pause_seconds`.
-        pages_per_lane: Pages that a lane fetches in one wave.
+        lanes: Readers that share one feed by taking turns at its pages. More lanes hide the latency
+            of a long feed; they do not raise the request rate.
+        pages_per_lane: Pages that a lane fetches in a feed's first wave. Waves then double.
+        max_pages_per_lane: The size at which they stop doubling.
+        tasks_per_host: Tasks that divide a host's rate among them, for rates beyond one task.
         threads: Lanes that one task serves at a time, since they mostly wait.
         max_pages: A feed that goes on beyond this page is taken to be endless and fails the job.
         fetch: Makes one request; replace it for signed requests or another client.
@@ -83,6 +95,8 @@ class CrawlSettings:
     retry_seconds: float = 60.0
     lanes: int = 1
     pages_per_lane: int = 50
+    max_pages_per_lane: int = 6400
+    tasks_per_host: int = 1
     threads: int = 32
     max_pages: int = 10_000_000
     fetch: Fetch = http_get
@@ -100,36 +114,46 @@ def crawl_feeds(
     settings = settings or CrawlSettings()
     spark = feeds.sparkSession
     schema = StructType.fromDDL(f"{pages.RESPONSE_SCHEMA}, first_page int")
-    start = {"attempt": F.lit(1), "first_page": F.lit(1)}
+    start = {"attempt": F.lit(1), "first_page": F.lit(1), "not_before": F.lit(0.0)}
     pending = feeds.select("feed_id", "url_template").withColumns(start)
     waves = []
     while not waves or not pending.isEmpty():
         waves.append(f"{log_path}/wave-{len(waves) + 1}")
         _fetch_wave(pending, run_date, settings, schema).write.parquet(waves[-1], mode="overwrite")
         fetched = spark.read.schema(schema).parquet(waves[-1])
-        pending = checkpoint(_unfinished(pending, fetched, settings.attempts))
-        reach = len(waves) * settings.lanes * settings.pages_per_lane
+        pending = checkpoint(_unfinished(pending, fetched, settings))
+        reach = len(waves) * settings.lanes * _wave_pages(settings.max_pages, settings)
         endless = pending.where(F.col("first_page") > settings.max_pages + 1)
         if reach > settings.max_pages and not endless.isEmpty():
             raise FailedFeeds(f"a feed has not ended after {settings.max_pages} pages")
     return spark.read.schema(pages.RESPONSE_SCHEMA).parquet(*waves)
 
 
-def _unfinished(pending: DataFrame, fetched: DataFrame, attempts: int) -> DataFrame:
+def _decompress(content: bytes, encoding: str) -> bytes:
+    if encoding in ("gzip", "deflate"):
+        return zlib.decompress(content, wbits=zlib.MAX_WBITS | 32)
+    if codec := {"br": "brotli", "zstd": "zstd"}.get(encoding):
+        return pa.CompressedInputStream(pa.BufferReader(content), codec).read()
+    return content
+
+
+def _unfinished(pending: DataFrame, fetched: DataFrame, settings: CrawlSettings) -> DataFrame:
     """The feeds that go on in the next wave, or start over because this one failed."""
     within_wave = fetched.withColumn("page", F.col("page") - F.col("first_page") + 1)
     outcomes = pages.crawl_outcomes(pages.check_responses(within_wave))
     goes_on = F.col("outcome") == "missing_page"
-    retries = F.col("outcome").isin("bad_status", "bad_body") & (F.col("attempt") < attempts)
+    failed = F.col("outcome").isin("bad_status", "bad_body")
+    retry_time = F.col("completed_at").cast("double") + settings.retry_seconds
     next_page = F.col("first_page") + F.col("stop_page") - 1
     return (
         pending.join(outcomes, ["feed_id", "attempt"])
-        .where(goes_on | retries)
+        .where(goes_on | (failed & (F.col("attempt") < settings.attempts)))
         .select(
             "feed_id",
             "url_template",
             F.when(goes_on, F.col("attempt")).otherwise(F.col("attempt") + 1).alias("attempt"),
             F.when(goes_on, next_page).otherwise(1).alias("first_page"),
+            F.when(goes_on, 0.0).otherwise(retry_time).alias("not_before"),
         )
     )
 
@@ -144,33 +168,70 @@ def _fetch_wave(
 
     def fetch_lanes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         request_ids = count(first_id + TaskContext.get().partitionId(), tasks)
-        with ThreadPoolExecutor(settings.threads) as pool:
-            for batch in batches:
-                for walked in pool.map(lambda lane: _walk_lane(lane, settings), batch.to_pylist()):
-                    rows = [{**response, "request_id": next(request_ids)} for response in walked]
-                    yield pa.RecordBatch.from_pylist(rows, arrow_schema)
-
+        paces = defaultdict(lambda: _Pace(settings.pause_seconds * settings.tasks_per_host))
+        lanes = (lane for batch in batches for lane in batch.to_pylist())
+        walks = (_walk_lane(lane, paces[lane["gate"]], settings) for lane in lanes)
+        for responses in _side_by_side(walks, settings.threads):
+            rows = [{**response, "request_id": next(request_ids)} for response in responses]
+            yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+    host = F.nullif(F.lower(F.regexp_extract("url_template", _HOST, 1)), F.lit(""))
+    share = F.pmod(F.col("feed_id") + F.col("lane"), settings.tasks_per_host)
     lane = F.explode(F.sequence(F.lit(0), F.lit(settings.lanes - 1))).alias("lane")
-    lanes = pending.select("*", lane, F.lit(run_date).alias("run_date"))
-    return lanes.repartition(tasks, "feed_id", "lane").mapInArrow(fetch_lanes, schema)
+    lanes = pending.select("*", lane, F.lit(run_date).alias("run_date")).withColumn(
+        "gate", F.concat_ws(" ", F.coalesce(host, F.col("feed_id").cast("string")), share)
+    )
+    # Hosts take turns within a task, so that one with many feeds does not hold all its threads.
+    turn = F.row_number().over(Window.partitionBy("gate").orderBy("not_before", "feed_id", "lane"))
+    ordered = lanes.repartition(tasks, "gate").withColumn("turn", turn).sortWithinPartitions("turn")
+    return ordered.mapInArrow(fetch_lanes, schema)
+
+
+class _Pace:
+    """Lets threads pass one at a time, `interval` apart. The first waits too, for the last wave."""
+
+    def __init__(self, interval: float) -> None:
+        self._interval, self._lock, self._passed = interval, threading.Lock(), time.time()
+
+    def await_turn(self) -> dt.datetime:
+        with self._lock:
+            _sleep_until(self._passed + self._interval)
+            self._passed = time.time()
+            return dt.datetime.fromtimestamp(self._passed, dt.timezone.utc)
+
+
+def _sleep_until(moment: float) -> None:
+    time.sleep(max(moment - time.time(), 0))
+
+
+def _side_by_side(walks: Iterator[Iterator[dict]], threads: int) -> Iterator[list[dict]]:
+    """Advance so many walks at a time, and hand on their responses as they come."""
+    with ThreadPoolExecutor(threads) as pool:
+        running = {pool.submit(next, walk, None): walk for walk in islice(walks, threads)}
+        while running:
+            steps = wait(running, return_when=FIRST_COMPLETED).done
+            for step in steps:
+                walk = running.pop(step)
+                if walk := walk if step.result() else next(walks, None):
+                    running[pool.submit(next, walk, None)] = walk
+            yield [step.result() for step in steps if step.result()]
+
+
+def _wave_pages(first_page: int, settings: CrawlSettings) -> int:
+    so_far = (first_page - 1) // settings.lanes
+    return max(min(so_far, settings.max_pages_per_lane), settings.pages_per_lane)
 
 
-def _walk_lane(lane: dict, settings: CrawlSettings) -> list[dict]:
+def _walk_lane(lane: dict, pace: _Pace, settings: CrawlSettings) -> Iterator[dict]:
     """Fetch one lane's pages of a wave, up to the first that cannot hold records."""
-    if lane["first_page"] > 1:
-        time.sleep(settings.pause_seconds)
-    elif lane["attempt"] > 1:
-        time.sleep(settings.retry_seconds)
-    responses = []
-    for turn in range(settings.pages_per_lane):
-        time.sleep(settings.pause_seconds * (settings.lanes if turn else lane["lane"]))
+    _sleep_until(lane["not_before"])
+    for turn in range(_wave_pages(lane["first_page"], settings)):
         page, size = lane["first_page"] + lane["lane"] + turn * settings.lanes, settings.page_size
         url = lane["url_template"].format(page, size, page=page, per_page=size)
-        requested_at, started = dt.datetime.now(dt.timezone.utc), time.monotonic()
+        requested_at, started = pace.await_turn(), time.monotonic()
         status, body = settings.fetch(url, settings.headers, settings.timeout_seconds)
         elapsed_ms = int((time.monotonic() - started) * 1000)
         answer = {"status": status, "elapsed_ms": elapsed_ms, "body": body}
-        responses.append({**lane, "page": page, "requested_at": requested_at, **answer})
+        yield {**lane, "page": page, "requested_at": requested_at, **answer}
         if status != 200 or not _OPENS_WITH_A_RECORD.match(body or ""):
-            break
-    return responses
+            return

@@ -9,10 +9,12 @@ import urllib.response
 from dataclasses import replace
 from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 
 from lauter.errors import FailedFeeds
 from lauter.plans.landing import land_feeds, read_landing
+from lauter.reports.feeds import failed_requests
 from lauter.sources.http import CrawlSettings, crawl_feeds, http_get
 from lauter.sources.pages import check_responses, crawl_outcomes
 from tests.helpers import day, frame, rows_of
@@ -34,7 +36,7 @@ def service(failing_page=None, fail_once_marker=None):
         if asked["page"] == failing_page and not (fail_once_marker and fail_once_marker.exists()):
             if fail_once_marker:
                 fail_once_marker.touch()
-            return 500, None
+            return 500, "out of order"
         if asked["page"] > asked["pages"]:
             return (200, "[]") if asked["page"] == asked["pages"] + 1 else (404, None)
         return 200, json.dumps([{"page": asked["page"], "size": asked["size"], **headers}])
@@ -73,6 +75,34 @@ def test_a_failed_crawl_starts_over_until_attempts_run_out(spark, tmp_path, heal
     log = crawl_feeds(feeds(spark, 3), str(tmp_path / "log"), day(1), settings)
     outcomes = crawl_outcomes(check_responses(log)).select("attempt", "outcome")
     assert dict(outcomes.collect()) == {1: "bad_status", 2: last_outcome}
+    first = failed_requests(log).orderBy("request_id").first()
+    assert (first.error_text, first.recovered_at is not None) == ("out of order", heals)
+
+
+def test_feeds_on_one_host_share_its_rate_and_other_hosts_do_not_wait(spark, tmp_path):
+    hosts = {n: "busy" if n < 20 else f"quiet-{n}" for n in range(40)}
+    query = "page={page}&size=1&pages=0"
+    rows = [{"feed_id": n, "url_template": f"https://{hosts[n]}.invalid/?{query}"} for n in hosts]
+    table = frame(spark, rows, "feed_id bigint, url_template string")
+    settings = replace(HASTY, fetch=service(), pause_seconds=0.1, threads=4)
+    log = crawl_feeds(table, str(tmp_path), day(1), settings).collect()
+    busy = sorted(row.requested_at.timestamp() for row in log if row.feed_id < 20)
+    quiet = sorted(row.requested_at.timestamp() for row in log if row.feed_id >= 20)
+    assert len(busy) == len(quiet) == 20
+    assert min(b - a for a, b in pairwise(busy)) >= 0.0999 > min(b - a for a, b in pairwise(quiet))
+
+
+def test_many_failed_feeds_wait_out_one_delay_together(spark, tmp_path):
+    settings = replace(HASTY, fetch=service(failing_page=1), attempts=2, retry_seconds=3, threads=2)
+    log = crawl_feeds(feeds(spark, *range(1000)), str(tmp_path), day(1), settings).collect()
+    times = {(row.feed_id, row.attempt): row.requested_at.timestamp() for row in log}
+    waits = [times[feed, 2] - times[feed, 1] for feed in range(1000)]
+    assert 2.999 <= min(waits) and max(waits) < 30
+
+
+def test_waves_grow_with_the_feed(spark, tmp_path):
+    log = crawl_feeds(feeds(spark, 790), str(tmp_path), day(1), replace(HASTY, fetch=service()))
+    assert (log.count(), len(list(tmp_path.glob("wave-*")))) == (791, 5)
 
 
 def test_an_endless_feed_fails_instead_of_being_cut_short(spark, tmp_path):
@@ -90,9 +120,12 @@ def answer(body, **headers):
     [
         (answer("[é]".encode()), (200, "[é]")),
         (answer(gzip.compress(b"[]"), **{"Content-Encoding": "gzip"}), (200, "[]")),
-        (answer(b"\xff"), (None, None)),
-        (urllib.error.HTTPError("https://feed.invalid", 429, "", {}, io.BytesIO()), (429, None)),
-        (TimeoutError(), (None, None)),
+        (answer(pa.compress(b"[]", "brotli"), **{"Content-Encoding": "br"}), (200, "[]")),
+        (answer(pa.compress(b"[]", "zstd"), **{"Content-Encoding": "zstd"}), (200, "[]")),
+        (answer(b"\xff"), (200, "the body cannot be decoded")),
+        (urllib.error.HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), (429, "slow down")),
+        (TimeoutError("timed out"), (None, "TimeoutError")),
+        (urllib.error.URLError("unknown host"), (None, "URLError")),
     ],
 )
 def test_one_request(monkeypatch, outcome, expected):
@@ -103,4 +136,5 @@ def test_one_request(monkeypatch, outcome, expected):
         return outcome
 
     monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-    assert http_get("https://feed.invalid", {"X-Token": "made-up"}, 5) == expected
+    status, body = http_get("https://feed.invalid", {"X-Token": "made-up"}, 5)
+    assert (status, body.split(":")[0]) == expected
