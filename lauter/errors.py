@@ -21,6 +21,14 @@ class FailedFeeds(LauterError):
     """The latest crawl of some feeds failed, and the caller allows no stale snapshot."""
 
 
+class NothingLanded(FailedFeeds, NoRecords):
+    """No feed could be read to its end, so the run has nothing new to build on."""
+
+
+class NotConverged(LauterError):
+    """An iterative job has used up its iterations without reaching its tolerance."""
+
+
 class UnfinishedTable(LauterError):
     """A table is being written, or its writer stopped halfway."""
 

@@ -28,7 +28,7 @@ def score_pairs(pairs: DataFrame, silver: DataFrame) -> DataFrame:
     Every feature is symmetric, so the order of the two ids does not matter. A pair with an id that
     is no longer listed gets no score.
     """
-    mentioned = pairs.select(F.explode(F.array("id_a", "id_b")).alias(LISTING_ID)).distinct()
+    mentioned = _ids_in(pairs, "id_a", "id_b")
     profiles = _profiles(join_lookup(silver, mentioned, [LISTING_ID], "left_semi"))
     joined = pairs
     for side in ("a", "b"):
@@ -52,20 +52,47 @@ def resolve_duplicates(pairs: DataFrame, silver: DataFrame, min_score: float = 0
     """Per id, the `group_id` and `group_size` of all listings that are taken for the same brewery.
 
     Suspects are the given pairs and all pairs with nearly the same name in one city. Where people
-    have labelled a pair, their majority decides; elsewhere the model's score does.
+    have labelled a pair, their majority decides; elsewhere the model's score does. Of ids that the
+    model cannot tell apart, two stand in for all, so n copies of a listing cost one scored pair.
     """
+    scratch = Scratch(silver.sparkSession, "suspects")
+    twins = scratch.keep(_twins(silver, pairs))
+    stand_ins = join_lookup(silver, twins.select(LISTING_ID), [LISTING_ID], "left_anti")
     suspects = pairs.select("id_a", "id_b", "is_same").unionByName(
-        similar_names(silver).drop("edits"), allowMissingColumns=True
+        similar_names(stand_ins).drop("edits"), allowMissingColumns=True
     )
     first, second = F.least("id_a", "id_b"), F.greatest("id_a", "id_b")
     by_people = F.avg(F.col("is_same").cast("double")) > 0.5
-    links = (
-        score_pairs(Scratch(silver.sparkSession, "suspects").keep(suspects), silver)
+    verdicts = (
+        score_pairs(scratch.keep(suspects), silver)
         .where(F.col("scorable") & (first != ""))
         .groupBy(first.alias("source"), second.alias("target"))
         .agg(F.coalesce(by_people, F.max("score") >= min_score).alias("same"))
     )
-    return group_ids(silver, links.where("same"))
+    links = scratch.keep(verdicts.where("same").drop("same"))
+    # Whatever a stand-in is linked with, its twins would have been linked with too.
+    linked = _ids_in(links, "source", "target").toDF("stand_in")
+    return group_ids(silver, links.union(join_lookup(twins, linked, ["stand_in"], "left_semi")))
+
+
+def _ids_in(pairs: DataFrame, *sides: str) -> DataFrame:
+    return pairs.select(F.explode(F.array(*sides)).alias(LISTING_ID)).distinct()
+
+
+def _twins(silver: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Among unreviewed ids with equal names, places and profile, all but two with a `stand_in`."""
+    listings = silver.where(F.col(LISTING_ID) != "")
+    listings = join_lookup(listings, _ids_in(pairs, "id_a", "id_b"), [LISTING_ID], "left_anti")
+    names = listings.select(LISTING_ID, F.xxhash64(*LOCATION, fold("name")).alias("name"))
+    names = names.distinct().groupBy(LISTING_ID).agg(F.bit_xor("name").alias("names"))
+    described = _profiles(listings).toDF(LISTING_ID, "profile").join(names, LISTING_ID)
+    likeness = F.sha2(F.to_json(F.struct("profile", "names")), 256).alias("likeness")
+    alike = described.select(LISTING_ID, likeness)
+    ends = alike.groupBy("likeness").agg(
+        F.min(LISTING_ID).alias("stand_in"), F.max(LISTING_ID).alias("last")
+    )
+    is_further = ~F.col(LISTING_ID).isin(F.col("stand_in"), F.col("last"))
+    return join_lookup(alike, ends, ["likeness"]).where(is_further).select(LISTING_ID, "stand_in")
 
 
 def _learn_score(training: DataFrame) -> Column:

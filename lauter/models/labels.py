@@ -55,22 +55,22 @@ def _feature(kind: str, *values: Column) -> Column:
 def _predict(silver: DataFrame, label: Column, features: Column) -> DataFrame:
     """Train on the labelled ids that are not held out, and predict a label for every id.
 
-    An id is one example, whatever its number of rows. It has its smallest label, and the features
-    of the row that has most. An id without any telling feature gets the commonest label.
+    An id is one example, whatever its number of rows. It has its smallest label, and the distinct
+    features of all its rows. An id without any telling feature gets the commonest label.
     """
     rows = silver.where(F.col(LISTING_ID) != "").select(
         F.col(LISTING_ID).alias("item"), label.alias("label"), features.alias("features")
     )
-    richest = F.max(F.struct(F.size("features"), "features"))["features"]
     scratch = Scratch(silver.sparkSession, "labels")
     items = scratch.keep(
         rows.groupBy("item")
-        .agg(F.min(F.nullif(F.col("label"), F.lit(""))).alias("label"), richest.alias("features"))
+        .agg(F.min(F.nullif(F.col("label"), F.lit(""))).alias("label"))
         .withColumn("held_out", F.col("label").isNotNull() & is_held_out("item"))
     )
+    traits = scratch.keep(rows.select("item", F.explode("features").alias("feature")).distinct())
     training = items.where(F.col("label").isNotNull() & ~F.col("held_out"))
     commonest = count_by(training, ["label"], "ids").agg(heaviest("label", "ids")).scalar()
-    predictions = elect_labels(items, scratch.keep(learn_votes(training)))
+    predictions = elect_labels(traits, scratch.keep(learn_votes(training, traits)))
     return items.join(predictions, "item", "left").select(
         "item", "label", "held_out", F.coalesce("prediction", commonest)
     )

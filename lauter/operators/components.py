@@ -31,7 +31,11 @@ _BATCHES_PER_CHUNK = 100
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges of `source` and `target`: each `node`, with the node naming its `component`."""
-    scratch = Scratch(edges.sparkSession, "components")
+    with Scratch(edges.sparkSession, "component-passes") as scratch:
+        return Scratch(edges.sparkSession, "components").keep(_merge_in_passes(edges, scratch))
+
+
+def _merge_in_passes(edges: DataFrame, scratch: Scratch) -> DataFrame:
     passes = []
     while not passes or not edges.isEmpty():
         seed = len(passes)
@@ -46,11 +50,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = scratch.keep(links.where(F.col("source") != F.col("target")).distinct())
 
     components = passes.pop()
-    for earlier in reversed(passes):
-        merged = join_lookup(earlier, components.toDF("component", "root"), ["component"], "left")
-        components = scratch.keep(
-            merged.select("node", F.coalesce("root", "component").alias("component"))
-        )
+    while passes:
+        roots = scratch.keep(components.toDF("component", "root"))
+        merged = join_lookup(passes.pop(), roots, ["component"], "left")
+        components = merged.select("node", F.coalesce("root", "component").alias("component"))
     return components
 
 

@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lauter.errors import NotConverged
 from lauter.functions.geo import squared_length
 
 # Coordinates are summed as whole multiples of this, so the order of rows cannot change a sum.
@@ -29,13 +30,14 @@ def k_means(
     axes: Sequence[str],
     k: int,
     tolerance: float = 0.002,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
     seed: int = 0,
 ) -> DataFrame:
     """Add each point's `cluster`, from 0, and that cluster's `centre` as an array.
 
-    Stops when every centre is within `tolerance` of the mean of its points. There are fewer than
-    `k` clusters only if there are fewer distinct points. `points` is read once per iteration.
+    Stops when every centre is within `tolerance` of the mean of its points, and raises if that
+    takes more than `max_iterations`. There are fewer than `k` clusters only if there are fewer
+    distinct points. `points` is read once per iteration.
     """
     weights, cells = _grid_summary(points, axes, k * _CELLS_PER_CLUSTER)
     if not len(cells):
@@ -51,8 +53,8 @@ def k_means(
         elif len(used) < len(centres) or np.linalg.norm(means - centres, axis=1).max() > tolerance:
             centres = means
         else:
-            break
-    return _assign(points, axes, centres)
+            return assigned
+    raise NotConverged(f"k-means has not settled after {max_iterations} iterations")
 
 
 def _assign(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> DataFrame:

@@ -5,8 +5,7 @@ many as there are towns or words: nothing is hashed to a fixed width, collected
 
 A feature votes for a label with p * ln(1 + p / prior), where p is the label's smoothed share among
 the examples that have the feature. Features that say nothing new thus weigh little, and unlike in
-naive Bayes, a few stray examples of a very rare label cannot outvote the many. A feature has no
-vote for a label whose share is below a fifth, so it has four votes at most.
+naive Bayes, a few stray examples of a very rare label cannot outvote the many.
 """
 
 from __future__ import annotations
@@ -17,33 +16,28 @@ from pyspark.sql import functions as F
 from lauter.operators.counting import count_by, heaviest
 from lauter.operators.joins import join_lookup
 
-_MIN_SHARE = 0.2
 
+def learn_votes(examples: DataFrame, traits: DataFrame) -> DataFrame:
+    """The `vote` of each feature and label.
 
-def learn_votes(examples: DataFrame) -> DataFrame:
-    """From rows of a `label` and an array of `features`, the `vote` of each feature and label."""
+    `examples` has the `label` of each `item`, and `traits` distinct rows of `item` and `feature`.
+    """
     total = examples.agg(F.count("*")).scalar()
     labels = count_by(examples, ["label"], "with_label")
-    pairs = count_by(
-        examples.select("label", F.explode("features").alias("feature")),
-        ["feature", "label"],
-        "with_both",
-    )
+    pairs = count_by(join_lookup(traits, examples, ["item"]), ["feature", "label"], "with_both")
     features = pairs.groupBy("feature").agg(F.sum("with_both").alias("with_feature"))
     share = F.col("with_both") / (F.col("with_feature") + 1)
     vote = share * F.log1p(share * total / F.col("with_label"))
-    voting = join_lookup(pairs, features, ["feature"]).where(share >= _MIN_SHARE)
+    voting = join_lookup(pairs, features, ["feature"])
     return join_lookup(voting, labels, ["label"]).select("feature", "label", vote.alias("vote"))
 
 
-def elect_labels(items: DataFrame, votes: DataFrame) -> DataFrame:
+def elect_labels(traits: DataFrame, votes: DataFrame) -> DataFrame:
     """The `prediction` for each `item` that has a feature with a vote."""
-    ballots = items.select("item", F.explode("features").alias("feature"))
     # Whole numbers add up alike in any order, so a near tie falls the same way on every run.
     tally = F.sum((F.col("vote") * 1e9).cast("bigint")).alias("tally")
     return (
-        join_lookup(ballots, votes, ["feature"])
-        .repartition("item")
+        join_lookup(traits, votes, ["feature"])
         .groupBy("item", "label")
         .agg(tally)
         .groupBy("item")

@@ -5,10 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.errors import NotConverged
+from lauter.models import duplicates
 from lauter.models.duplicates import resolve_duplicates, score_pairs
 from lauter.models.holdout import is_held_out
 from lauter.models.labels import predict_countries, predict_types
 from lauter.models.regions import learn_regions
+from lauter.operators.kmeans import k_means
+from lauter.operators.voting import learn_votes
 from lauter.queries import models
 from lauter.queries.inputs import read_input
 from tests.helpers import PAIR_SCHEMA, frame, listing, rows_of, silver_frame
@@ -80,6 +84,23 @@ def test_an_id_without_evidence_gets_the_commonest_label_if_there_is_one(spark):
     assert rows_of(alone) == {("blank", None, False, None): 1}
 
 
+def test_every_row_of_an_id_and_every_small_share_has_a_say(spark):
+    rows = [listing(f"a{n}", country="A", city="ashby") for n in range(30)]
+    rows += [listing(f"b{n}", country="B", city="brill") for n in range(10)]
+    rows += [listing("split", city="brill"), listing("split", city="new", state_province="new")]
+    assert ("split", None, False, "B") in rows_of(predict_countries(silver_frame(spark, rows)))
+
+    examples = spark.range(100).selectExpr("id AS item", "if(id = 0, 'rare', 'usual') AS label")
+    votes = learn_votes(examples, spark.range(100).selectExpr("id AS item", "1 AS feature"))
+    assert rows_of(votes.where("vote > 0"), "label") == {("rare",): 1, ("usual",): 1}
+
+
+def test_k_means_never_returns_unsettled_centres(spark):
+    points = spark.range(2000).selectExpr("pow(id / 2000, 3) AS x")
+    with pytest.raises(NotConverged):
+        k_means(points, ["x"], 3, tolerance=1e-5, max_iterations=1)
+
+
 def test_duplicates_are_recognised_in_held_out_pairs(spark, sample_dir):
     scored = models.duplicate_match_model(spark, sample_dir).collect()
     held_out = [row for row in scored if row.held_out]
@@ -116,7 +137,7 @@ def test_odd_listings_get_valid_scores(spark, odd_dir):
     assert {row.scorable for row in scored} == {True, False}
 
 
-def test_resolving_follows_people_first_and_the_model_second(spark):
+def test_resolving_follows_people_first_and_the_model_second(spark, monkeypatch):
     rows, pairs = [], []
     for n in range(30):
         home = {"city": f"Town {n}", "address_1": f"{n} Mill Road", "phone": f"555010{n:02}"}
@@ -127,9 +148,18 @@ def test_resolving_follows_people_first_and_the_model_second(spark):
         if n < 20:
             pairs += [{"id_a": f"a{n}", "id_b": f"b{n}", "is_same": n != 0}]
             pairs += [{"id_a": f"c{n}", "id_b": f"a{n}", "is_same": False}]
+    copies = [{**rows[-3], "id_brewery": f"copy{n}"} for n in range(5000)]
+
+    def score_few(suspects, listings):
+        assert suspects.count() < 200
+        return score_pairs(suspects, listings)
+
+    monkeypatch.setattr(duplicates, "score_pairs", score_few)
+    rows += copies
     groups = resolve_duplicates(frame(spark, pairs, PAIR_SCHEMA), silver_frame(spark, rows))
     merged = {row.id_brewery: row.group_id for row in groups.collect() if row.group_size > 1}
-    assert merged == {f"{letter}{n}": f"a{n}" for n in range(1, 30) for letter in "ab"}
+    expected = {f"{letter}{n}": f"a{n}" for n in range(1, 30) for letter in "ab"}
+    assert merged == expected | {copy["id_brewery"]: "a29" for copy in copies}
 
 
 def unexplained_share(regions):
