@@ -70,6 +70,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--run-id", help="repeat an id to resume that run where it stopped")
     refresh.add_argument("--until", choices=LAYERS, default="gold", help="the last layer to build")
     refresh.add_argument("--strict", action="store_true", help="fail on any bad feed or file")
+    refresh.add_argument("--no-refetch", action="store_true", help="resume without failed feeds")
+    refresh.add_argument("--show-bronze", action="store_true", help="print 20 rows of Bronze")
     refresh.add_argument("--s3-endpoint", help="address of an S3-compatible store")
     refresh.add_argument("--s3-path-style", action="store_true", help="put the bucket in the path")
     refresh.add_argument("--s3-no-tls", action="store_true", help="connect without TLS")
@@ -95,12 +97,14 @@ def _refresh(options: argparse.Namespace) -> None:
     spec = TableSpec.from_json(options.spec.read_text("utf-8")) if options.spec else LISTINGS
     spark = build_session()
     address = urlsplit(options.root)
-    if address.scheme == "s3a" and options.s3_endpoint:
+    configured = options.s3_endpoint or options.s3_path_style or options.s3_no_tls
+    if address.scheme == "s3a" and configured:
         # Keys never go on a command line; Hadoop takes them from the environment.
         style = {"path_style": options.s3_path_style, "use_tls": not options.s3_no_tls}
         ObjectStore(address.netloc, options.s3_endpoint, **style).attach(spark)
     lake = Lake(spark, options.root, spec)
-    built = lake.refresh(_source(spark, options), options.run_id, options.until)
+    choices = {"refetch": not options.no_refetch, "show_bronze": options.show_bronze}
+    built = lake.refresh(_source(spark, options), options.run_id, options.until, **choices)
     log.info("built: %s", ", ".join(built) or "nothing, as this run had finished")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,3 +12,9 @@ _SECONDS_PER_DAY = 86_400
 
 def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
+
+
+def is_on_utc_date(moment: str, day: dt.date) -> Column:
+    """As a range of times, which a scan can use to skip data."""
+    start = dt.datetime.combine(day, dt.time(), dt.timezone.utc)
+    return (F.col(moment) >= start) & (F.col(moment) < start + dt.timedelta(days=1))

@@ -18,6 +18,16 @@ def select_rename(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*(field(source).alias(target) for source, target in columns.items()))
 
 
+def add_absent(raw: DataFrame, fields: Iterable[str], spec: TableSpec) -> DataFrame:
+    """Add a null column for each of these raw fields that is absent, as some feeds omit nulls."""
+
+    def nothing(name: str) -> Column:
+        usual = "double" if spec.columns[name] in spec.number_fills else "string"
+        return F.lit(None).cast(spec.raw_types.get(name, usual))
+
+    return raw.withColumns({name: nothing(name) for name in fields if name not in raw.columns})
+
+
 def drop_repeats(rows: DataFrame) -> DataFrame:
     """Keep one of each set of equal rows. Each task drops its own copies before the shuffle."""
     return rows.distinct()

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.cleaning import clean_values, select_rename
@@ -17,13 +17,20 @@ from lauter.spec import TableSpec
 DAY = "snapshot_date"
 
 
+def distinct_days(rows: DataFrame, day: Column | str) -> list[dt.date]:
+    return sorted(row[0] for row in rows.select(day).distinct().collect())
+
+
 def snapshot_days(snapshots: DataFrame) -> list[dt.date]:
     """The calendar, in order."""
-    return sorted(row[DAY] for row in snapshots.select(DAY).distinct().collect())
+    return distinct_days(snapshots, DAY)
 
 
 def calendar_of(snapshots: DataFrame) -> DataFrame:
-    """Each calendar day with its `previous_date` and `next_date`, marked for broadcast."""
+    """Each calendar day with its `previous_date` and `next_date`, marked for broadcast.
+
+    A century of daily snapshots makes it about a megabyte.
+    """
     days = snapshots.select(DAY).distinct().agg(F.sort_array(F.collect_list(DAY)).alias("days"))
     calendar = days.select("days", F.posexplode("days").alias("index", DAY)).select(
         DAY,

@@ -1,16 +1,15 @@
-"""Bronze: Landing's records as Parquet, with every field and nothing cleaned."""
+"""Bronze: Landing's records as Parquet, with every field that they have and nothing cleaned."""
 
 from __future__ import annotations
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lauter.errors import NoRecords, UnreadableFiles
 from lauter.presets import LISTINGS
 from lauter.sources.filesystem import require_apart
-from lauter.sources.json_files import infer_json_lines, scan_json_arrays
+from lauter.sources.json_files import Wanted, infer_json_lines, scan_json_arrays
 from lauter.sources.tables import Table
 from lauter.spec import TableSpec
 from lauter.workspace import Scratch, new_folder
@@ -36,14 +35,14 @@ def bronze_from_arrays(
     report = Table(spark, report_path or new_folder(spark, "unreadable-files"))
     with Scratch(spark, "bronze") as scratch:
         staging = scratch.new_path()
-        records, unreadable = scan_json_arrays(spark, landing_path, staging, spec.raw_types)
+        records, unreadable = scan_json_arrays(spark, landing_path, staging, _wanted(spec))
         report.overwrite(unreadable)
         if not report.read().isEmpty():
             message = f"some Landing files are unreadable; see {report.path}"
             if strict:
                 raise UnreadableFiles(message)
             log.warning(message)
-        _replace_bronze(records, landing_path, Table(spark, bronze_path), spec)
+        _replace_bronze(records, landing_path, Table(spark, bronze_path))
     return report.read()
 
 
@@ -55,27 +54,23 @@ def bronze_from_lines(
     *,
     within: str | None = None,
 ) -> None:
-    """Replace Bronze by the records of a JSON Lines folder, found under the key `within` if any."""
+    """Replace Bronze by the records of a JSON Lines folder, found under the key `within` if any.
+
+    Where a mapped field mixes numbers with text, each number is spelled by its value. Which records
+    are equal thus does not depend on what other records hold.
+    """
     require_apart(spark, landing_path, bronze_path)
     Table(spark, landing_path).require_finished()
-    records = infer_json_lines(spark, landing_path, spec.raw_types, within)
-    _replace_bronze(records, landing_path, Table(spark, bronze_path), spec)
+    records = infer_json_lines(spark, landing_path, _wanted(spec), within, numbers_by_value=True)
+    _replace_bronze(records, landing_path, Table(spark, bronze_path))
 
 
-def with_mapped_fields(records: DataFrame, spec: TableSpec) -> DataFrame:
-    """Add a null column for each mapped field that no record has, as some feeds omit nulls."""
-    absent = (name for name in spec.raw_fields if name not in records.columns)
-    return records.withColumns(
-        {name: F.lit(None).cast(spec.raw_types.get(name, "string")) for name in absent}
-    )
+def _wanted(spec: TableSpec) -> Wanted:
+    return {name: spec.raw_types.get(name) for name in spec.raw_fields}
 
 
-def _replace_bronze(
-    records: DataFrame | None, landing_path: str, bronze: Table, spec: TableSpec
-) -> None:
+def _replace_bronze(records: DataFrame | None, landing_path: str, bronze: Table) -> None:
     if records is None or (not records.columns and records.isEmpty()):
         raise NoRecords(f"{landing_path} holds no record; {bronze.path} is unchanged")
-    absent = [name for name in spec.raw_fields if name not in records.columns]
-    if absent:
-        log.warning("no record in %s has the fields %s", landing_path, ", ".join(absent))
-    bronze.overwrite(with_mapped_fields(records, spec))
+    # Parquet cannot store rows without any column, which is what a feed of `{}` gives.
+    bronze.overwrite(records if records.columns else records.selectExpr("true AS _no_fields"))

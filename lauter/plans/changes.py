@@ -1,12 +1,13 @@
 """Applying single changes to stored Silver and Gold, instead of rebuilding them.
 
 A change holds the raw fields of the whole new record, with an `update_id`, a `changed_at` time and
-an `is_deleted` flag. Changes may come twice, late and out of order.
+an `is_deleted` flag. Changes may come twice, late and out of order, also across batches. Silver
+keeps the version of every change that it has taken, deletions included, until it is overwritten.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.cleaning import add_partition_column, clean_values, select_rename
@@ -24,22 +25,22 @@ _CHANGE_COLUMNS = ("update_id", "changed_at", "is_deleted")
 def latest_changes(
     updates: DataFrame, spec: TableSpec = LISTINGS, key: str = LISTING_ID
 ) -> DataFrame:
-    """The winning change of each id, cleaned like a Silver row. Also works on a stream.
+    """The winning change of each id, cleaned like a Silver row.
 
     The latest `changed_at` wins, null being earliest, and then the highest `update_id`. Changes
     without an id are ignored.
     """
     changes = select_rename(updates, {**spec.columns, **{name: name for name in _CHANGE_COLUMNS}})
-    content = F.struct(*(name for name in changes.columns if name != key))
-    winners = (
-        changes.where(F.col(key).cast("string") != "")
-        .groupBy(key)
-        .agg(F.max_by(content, F.struct("changed_at", "update_id")).alias("winner"))
-        .select(key, "winner.*")
-    )
+    winners = latest_per_id(changes.where(F.col(key).cast("string") != ""), key)
     return add_partition_column(clean_values(winners, spec), spec)
 
 
+def latest_per_id(changes: DataFrame, key: str = LISTING_ID) -> DataFrame:
+    content = F.struct(*(name for name in changes.columns if name != key))
+    winners = changes.groupBy(key).agg(F.max_by(content, _version()).alias("winner"))
+    return winners.select(key, "winner.*")
+
+
 def upsert_silver(
     updates: DataFrame,
     silver_path: str,
@@ -49,15 +50,16 @@ def upsert_silver(
 ) -> Table:
     """Merge changes into stored Silver: each winner replaces or deletes all rows of its id.
 
-    Partitions that neither lose nor gain a row keep their files. The job can safely be repeated.
-    With a `batch_id`, that holds even after later batches, since Silver ignores ids it has seen.
+    Partitions, or buckets if Silver has them, keep their files unless they lose or gain a row.
+    Batches may be repeated and come in any order. One whose `batch_id` Silver has seen is skipped.
     """
     silver = silver_table(updates.sparkSession, silver_path, spec)
     silver.recover()
     if batch_id is not None and silver.has_applied(batch_id):
         return silver
     with Scratch(updates.sparkSession, "upsert") as scratch:
-        changes = scratch.keep(latest_changes(updates, spec, key))
+        changes = scratch.keep(_not_outdated(latest_changes(updates, spec, key), silver, key))
+        _versions(silver).append(changes.select(key, "changed_at", "update_id"))
         rows = changes.where(~F.col("is_deleted")).drop(*_CHANGE_COLUMNS)
         silver.merge(changes.select(key), rows, batch_id)
     return silver
@@ -65,7 +67,7 @@ def upsert_silver(
 
 def update_gold(
     updates: DataFrame,
-    silver: DataFrame,
+    silver_path: str,
     gold_path: str,
     batch_id: str,
     spec: TableSpec = LISTINGS,
@@ -73,13 +75,15 @@ def update_gold(
 ) -> Table:
     """Add the net effect of a batch of changes to the stored Gold counts.
 
-    `silver` holds the rows that Gold has counted so far, so this runs before `upsert_silver`. Gold
+    Silver must hold the rows that Gold has counted, so this runs before `upsert_silver`. Gold
     remembers each `batch_id` and ignores a batch that it has seen. Groups that reach 0 are dropped.
     """
     gold = gold_table(updates.sparkSession, gold_path, spec)
     gold.recover()
     if gold.has_applied(batch_id):
         return gold
+    silver = silver_table(updates.sparkSession, silver_path, spec)
+    silver.recover()
 
     def net(counts: DataFrame) -> DataFrame:
         sums = counts.groupBy(*spec.group_keys).agg(F.sum(spec.count_name).alias(spec.count_name))
@@ -87,8 +91,9 @@ def update_gold(
 
     with Scratch(updates.sparkSession, "gold-update") as scratch:
         needed = dict.fromkeys([key, *spec.group_keys, "is_deleted"])
-        changes = scratch.keep(latest_changes(updates, spec, key).select(*needed))
-        removed = join_lookup(silver, changes.select(key), [key], "left_semi")
+        changes = _not_outdated(latest_changes(updates, spec, key), silver, key)
+        changes = scratch.keep(changes.select(*needed))
+        removed = join_lookup(silver.read(), changes.select(key), [key], "left_semi")
         added = changes.where(~F.col("is_deleted"))
         signed = removed.select(*spec.group_keys, F.lit(-1).alias(spec.count_name)).union(
             added.select(*spec.group_keys, F.lit(1))
@@ -96,7 +101,7 @@ def update_gold(
         deltas = scratch.keep(net(signed))
         touched = gold.partition_values(deltas)
         counts = net(gold.read_partitions(touched).unionByName(deltas))
-        gold.rewrite_partitions(counts, touched, batch_id)
+        gold.replace_partitions(counts, touched, batch_id)
     return gold
 
 
@@ -109,7 +114,25 @@ def apply_changes(
     key: str = LISTING_ID,
 ) -> None:
     """Bring both layers up to date. After a stop at any point, repeat the same call."""
-    silver = silver_table(updates.sparkSession, silver_path, spec)
-    silver.recover()
-    update_gold(updates, silver.read(), gold_path, batch_id, spec, key)
+    update_gold(updates, silver_path, gold_path, batch_id, spec, key)
     upsert_silver(updates, silver_path, batch_id, spec, key)
+
+
+def _version() -> Column:
+    return F.struct("changed_at", "update_id")
+
+
+def _versions(silver: Table) -> Table:
+    return Table(silver.spark, f"{silver.path}/_changes/versions")
+
+
+def _not_outdated(changes: DataFrame, silver: Table, key: str) -> DataFrame:
+    """The changes than which Silver has taken none newer. So a stopped merge can be repeated."""
+    versions = _versions(silver)
+    versions.recover()
+    if not versions.exists():
+        return changes
+    rivals = join_lookup(versions.read(), changes.select(key), [key], "left_semi")
+    newest = rivals.groupBy(key).agg(F.max(_version()).alias("_newest"))
+    is_current = F.col("_newest").isNull() | (_version() >= F.col("_newest"))
+    return changes.join(newest, key, "left").where(is_current).drop("_newest")

@@ -16,9 +16,11 @@ _FILES_PER_SHARD = 8
 
 
 def file_statistics(table: Table) -> DataFrame:
-    """Per partition, its `row_count`, `file_count` and `largest_file_rows`. Reads no column."""
-    files = table.read().groupBy(table.partition_column, "_metadata.file_path").count()
-    return files.groupBy(table.partition_column).agg(
+    """Per folder, its `row_count`, `file_count` and `largest_file_rows`. Reads no column."""
+    stored = table.read_with_buckets()
+    folder = table.folder_columns(stored)
+    files = stored.groupBy(*folder, "_metadata.file_path").count()
+    return files.groupBy(folder).agg(
         F.sum("count").alias("row_count"),
         F.count("*").alias("file_count"),
         F.max("count").alias("largest_file_rows"),
@@ -26,28 +28,28 @@ def file_statistics(table: Table) -> DataFrame:
 
 
 def compact(table: Table, max_file_rows: int) -> None:
-    """Rewrite the partitions that have oversized files, or more files than a rewrite would leave.
+    """Rewrite the folders that have oversized files, or more files than a rewrite would leave.
 
-    Each partition is cut into shards by its size, so a dominant one is written by many tasks and a
+    Each folder is cut into shards by its size, so a dominant one is written by many tasks and a
     small one by a single task. No row changes, and a stop midway loses none.
     """
     table.recover()
-    folder = table.partition_column
     files_needed = F.ceil(F.col("row_count") / max_file_rows)
     shard_count = F.ceil(files_needed / _FILES_PER_SHARD)
 
     def by_shard(staged: DataFrame) -> DataFrame:
+        folder = table.folder_columns(staged)
         sizes = staged.groupBy(folder).agg(F.count("*").alias("row_count"))
-        # One row per folder, so less than the listing of the table that Spark holds anyway.
-        shards = F.broadcast(sizes.select(folder, shard_count.alias("_shards")))
+        # One row per rewritten folder, and `folders_of` has checked how many those are.
+        shards = F.broadcast(sizes.select(*folder, shard_count.alias("_shards")))
         # A row's place in its file spreads equal rows too, and is the same when a task is retried.
         place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-        placed = join_lookup(staged.withColumn("_place", place), shards, [folder])
-        return placed.repartition(folder, F.pmod("_place", "_shards")).drop("_place", "_shards")
+        placed = join_lookup(staged.withColumn("_place", place), shards, folder)
+        return placed.repartition(*folder, F.pmod("_place", "_shards")).drop("_place", "_shards")
 
     too_many = F.col("file_count") >= files_needed + shard_count
     too_large = F.col("largest_file_rows") > max_file_rows
     sharded = replace(table, max_file_rows=max_file_rows, layout=by_shard)
     with packing_small_files(table.spark):
-        values = table.partition_values(file_statistics(table).where(too_many | too_large))
-        sharded.rewrite_partitions(table.read_partitions(values), values)
+        folders = table.folders_of(file_statistics(table).where(too_many | too_large))
+        sharded.replace_folders(table.read_folders(folders), folders)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.cleaning import to_silver
@@ -65,14 +65,26 @@ def merge_snapshot(
         F.min("valid_from").alias("valid_from"),
         F.when(~F.bool_or("today"), F.lit(day)).alias("valid_to"),
     )
-    history.rewrite_partitions(_flag_current(runs), [None, day])
+    history.replace_partitions(_flag_current(runs), [None, day])
     return history
 
 
 def as_of(history: DataFrame, day: dt.date) -> DataFrame:
     """The versions that were valid on `day`. Folders of versions that had ended are not read."""
-    still_valid = F.col("valid_to").isNull() | (F.col("valid_to") > day)
-    return history.where(still_valid & (F.col("valid_from") <= day))
+    return history.where(_lasts_past(day) & (F.col("valid_from") <= day))
+
+
+def as_of_days(history: DataFrame, days: Iterable[dt.date]) -> DataFrame:
+    """Each version once for every one of `days` on which it was valid, named in `as_of_date`.
+
+    The history is scanned once, without the folders of versions that ended before all the days.
+    """
+    days = sorted(set(days))
+    valid = F.filter(
+        F.lit(days).cast("array<date>"), lambda day: _lasts_past(day) & (F.col("valid_from") <= day)
+    )
+    lasting = history.where(_lasts_past(min(days, default=dt.date.max)))
+    return lasting.select(F.explode(valid).alias("as_of_date"), "*")
 
 
 def backfill_gold(
@@ -87,6 +99,7 @@ def backfill_gold(
     so a restart completes a stopped backfill.
     """
     dated_gold = Table(snapshots.sparkSession, path, DAY, sort_keys=spec.group_keys)
+    dated_gold.recover()
     silver = to_silver(snapshots, spec, keep=[DAY])
     counts = count_by(silver, [DAY, *spec.group_keys], spec.count_name)
     if days is not None:
@@ -97,5 +110,9 @@ def backfill_gold(
     return dated_gold
 
 
+def _lasts_past(day: dt.date | Column) -> Column:
+    return F.col("valid_to").isNull() | (F.col("valid_to") > day)
+
+
 def _flag_current(runs: DataFrame) -> DataFrame:
     return runs.withColumn("is_current", F.col("valid_to").isNull())

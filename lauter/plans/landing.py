@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.errors import FailedFeeds
@@ -17,14 +17,14 @@ from lauter.operators.joins import join_lookup
 from lauter.sources import filesystem, pages
 from lauter.sources.json_files import read_json_lines
 from lauter.sources.tables import Table
-from lauter.workspace import new_folder
+from lauter.workspace import Scratch, new_folder
 
 log = logging.getLogger(__name__)
 
 RECORD_KEY = "record"
+FEED_BUCKET = "feed_bucket"
 _ORIGIN = ("feed_id", "run_date", "page", "record_no")
 _LINE_SCHEMA = f"feed_id bigint, run_date date, page int, record_no int, {RECORD_KEY} string"
-_BUCKET = "feed_bucket"
 
 
 def land_feeds(
@@ -34,6 +34,8 @@ def land_feeds(
     report_path: str | None = None,
     strict: bool = False,
     buckets: int = 16,
+    max_attempts: int | None = None,
+    extend_report: bool = False,
 ) -> DataFrame:
     """Replace each feed's snapshot by its latest complete crawl in the log `responses`.
 
@@ -44,35 +46,55 @@ def land_feeds(
     `buckets` is fixed when Landing is first written. It does not limit parallelism, but a bucket is
     the unit of rewriting: choose more if a run usually lands only a few of many feeds.
 
-    Returns the `feed_report`, which is also stored under `report_path`.
+    Returns the `feed_report`, with the `error_text` of the page at which a crawl failed. It is also
+    stored under `report_path`; with `extend_report`, beside that report's rows for other feeds.
     """
     spark = responses.sparkSession
     stored_report = Table(spark, report_path or new_folder(spark, "feed-report"))
-    stored_report.overwrite(feed_report(pages.crawl_outcomes(pages.check_responses(responses))))
-    report = stored_report.read()
-    if not report.where(F.col("outcome") != "complete").isEmpty():
+    with Scratch(spark, "landing") as scratch:
+        outcomes = pages.crawl_outcomes(pages.check_responses(responses))
+        report = scratch.keep(feed_report(outcomes, max_attempts))
+        failures = report.where(F.col("outcome") != "complete")
+        any_failed = not failures.isEmpty()
+        if strict and any_failed:
+            nothing = F.lit(None).cast(report.schema["landed"].dataType)
+            report = report.withColumns({"landed": nothing, "fresh": F.lit(False)})
+        else:
+            crawls = report.where(F.col("landed").isNotNull()).select("feed_id", "landed.*")
+            records = pages.flatten_pages(pages.crawl_pages(responses, crawls))
+            _replace_snapshots(crawls.select("feed_id"), records, landing_path, buckets)
+
+        errors = pages.stop_pages(responses.where(F.lit(any_failed)), failures)
+        report = report.join(errors.selectExpr("feed_id", "body AS error_text"), "feed_id", "left")
+        if extend_report:
+            others = stored_report.read().join(report, "feed_id", "left_anti")
+            report = scratch.keep(report.union(others))
+        stored_report.overwrite(report)
+    if any_failed:
         message = f"the latest crawl of some feeds failed; see {stored_report.path}"
         if strict:
             raise FailedFeeds(message)
         log.warning(message)
+    return stored_report.read()
 
-    crawls = report.where(F.col("landed").isNotNull()).select("feed_id", "landed.*")
-    records = pages.flatten_pages(pages.crawl_pages(responses, crawls))
-    _replace_snapshots(crawls.select("feed_id"), records, landing_path, buckets)
-    return report
 
+def feed_report(outcomes: DataFrame, max_attempts: int | None = None) -> DataFrame:
+    """Per feed, how its latest crawl ended and which crawl is `landed` (null if none can be).
 
-def feed_report(outcomes: DataFrame) -> DataFrame:
-    """Per feed, how its latest crawl ended and which crawl is `landed` (null if none can be)."""
-    age = F.struct("run_date", "attempt")
+    That is the latest complete one, and it is `fresh` if it is from the feed's latest day. With
+    `max_attempts`, a day's crawls are retries: the first complete one of so many counts.
+    """
+    usable, attempt = F.col("outcome") == "complete", F.col("attempt")
+    if max_attempts:
+        usable, attempt = usable & attempt.between(1, max_attempts), -attempt
     latest = F.struct("run_date", "attempt", "outcome", "stop_page", "stop_status")
-    complete = F.when(
-        F.col("outcome") == "complete", F.struct("run_date", "attempt", "stop_page", "records")
-    )
+    crawl = F.struct("run_date", "attempt", "stop_page", "records")
+    landed = F.max_by(crawl, F.when(usable, F.struct("run_date", attempt)))
     return (
         outcomes.groupBy("feed_id")
-        .agg(F.max_by(latest, age).alias("latest"), F.max(complete).alias("landed"))
+        .agg(F.max(latest).alias("latest"), landed.alias("landed"))
         .select("feed_id", "latest.*", "landed")
+        .withColumn("fresh", F.col("landed.run_date").eqNullSafe(F.col("run_date")))
     )
 
 
@@ -82,16 +104,22 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     return read_json_lines(spark, landing_path, _LINE_SCHEMA).select(*_ORIGIN, RECORD_KEY)
 
 
+def feed_bucket(spark: SparkSession, landing_path: str) -> Column:
+    """The bucket that a row's `feed_id` has in this Landing."""
+    buckets = int(filesystem.read_marker(spark, f"{landing_path}/_buckets"))
+    return F.pmod("feed_id", buckets).alias(FEED_BUCKET)
+
+
 def _replace_snapshots(feeds: DataFrame, records: DataFrame, path: str, buckets: int) -> None:
     spark, marker = feeds.sparkSession, f"{path}/_buckets"
     if not filesystem.read_marker(spark, marker):
         filesystem.write_marker(spark, marker, str(buckets))
-    bucket = F.pmod("feed_id", int(filesystem.read_marker(spark, marker))).alias(_BUCKET)
+    bucket = feed_bucket(spark, path)
 
     opening = F.substring_index(F.to_json(F.struct(*_ORIGIN)), "}", 1)
     line = F.concat(opening, F.lit(f',"{RECORD_KEY}":'), "record", F.lit("}"))
     lines = records.select(line.alias("value"), bucket)
-    landing = Table(spark, path, _BUCKET, file_format="text")
+    landing = Table(spark, path, FEED_BUCKET, file_format="text")
     landing.recover()
     if not landing.exists():
         landing.overwrite_partitions(lines)
@@ -100,4 +128,4 @@ def _replace_snapshots(feeds: DataFrame, records: DataFrame, path: str, buckets:
     feed_of_line = F.regexp_extract("value", r'\A\{"feed_id":(-?\d+)', 1).cast("bigint")
     stored = landing.read_partitions(touched).withColumn("feed_id", feed_of_line)
     others = join_lookup(stored, feeds, ["feed_id"], "left_anti").drop("feed_id")
-    landing.rewrite_partitions(others.unionByName(lines), touched)
+    landing.replace_partitions(others.unionByName(lines), touched)

@@ -6,12 +6,13 @@ import datetime as dt
 import json
 import logging
 import uuid
-from dataclasses import dataclass
-from typing import Protocol
+from abc import ABC, abstractmethod
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.errors import NoRecords, UnfinishedTable
+from lauter.errors import NoRecords, NothingLanded, UnfinishedTable
+from lauter.operators.ordering import preview
 from lauter.plans.bronze import bronze_from_arrays, bronze_from_lines
 from lauter.plans.gold import build_gold
 from lauter.plans.landing import RECORD_KEY, land_feeds
@@ -27,6 +28,7 @@ from lauter.workspace import Scratch
 log = logging.getLogger(__name__)
 
 LAYERS = ("landing", "bronze", "silver", "gold")
+_FEED_REPORT = "reports/feeds"
 
 
 @dataclass(frozen=True)
@@ -51,17 +53,27 @@ class Lake:
         partition_column = None if layer == "bronze" else self.spec.partition_column
         return Table(self.spark, self.path(layer), partition_column).read()
 
-    def refresh(self, source: Source, run_id: str | None = None, until: str = "gold") -> list[str]:
+    def refresh(
+        self,
+        source: Source,
+        run_id: str | None = None,
+        until: str = "gold",
+        *,
+        refetch: bool = True,
+        show_bronze: bool = False,
+    ) -> list[str]:
         """Build the layers up to `until`, each from the stored one before it; return their names.
 
-        A failure leaves the later layers untouched. Calling again with the same `run_id` resumes:
-        layers which that run has finished are kept. Without a `run_id`, everything is rebuilt.
+        A failure leaves the later layers untouched. It is one if no feed lands, and if a mapped
+        field that the last run had is gone. Calling again with the same `run_id` resumes: layers
+        which that run has finished are kept, and with `refetch`, the feeds that it could not land
+        are fetched again. Without a `run_id`, everything is rebuilt. `show_bronze` prints 20 rows.
         """
-        bronze, silver, gold = (self.path(layer) for layer in LAYERS[1:])
+        silver, gold = self.path("silver"), self.path("gold")
         jobs = {
             "landing": lambda: source.write_landing(self),
             "bronze": lambda: source.write_bronze(self),
-            "silver": lambda: build_silver(self.spark, bronze, silver, self.spec),
+            "silver": self._build_silver,
             "gold": lambda: build_gold(self.spark, silver, gold, self.spec),
         }
         built = []
@@ -72,14 +84,47 @@ class Lake:
                 log.info("building %s", self.path(layer))
                 if layer == "landing" and receipt:
                     # Landing is changed in place. The others lose their receipt by the overwrite.
-                    filesystem.write_marker(self.spark, self._receipt_path(layer), "")
+                    self._write_receipt(layer, {})
                 jobs[layer]()
-                receipt = {"built_from": upstream, "version": uuid.uuid4().hex}
-                filesystem.write_marker(self.spark, self._receipt_path(layer), json.dumps(receipt))
                 built.append(layer)
+            elif layer == "landing" and refetch and self._complete_landing(source, receipt):
+                built.append(layer)
+            if layer in built:
+                receipt = {"built_from": upstream, "version": uuid.uuid4().hex}
+                self._write_receipt(layer, receipt)
+            if layer == "bronze" and show_bronze:
+                preview(self.read(layer)).show()
             upstream = receipt["version"]
         return built
 
+    def _complete_landing(self, source: Source, receipt: dict[str, str]) -> bool:
+        """Fetch the feeds that this run could not land before, and say whether any has now."""
+        if not isinstance(source, PagedFeeds):
+            return False
+        report = Table(self.spark, self.path(_FEED_REPORT))
+        fresh = report.read().where("fresh").count()
+        if fresh == report.read().count():
+            return False
+        # If this stops halfway, the new version keeps later layers from passing as up to date.
+        self._write_receipt("landing", {**receipt, "version": uuid.uuid4().hex})
+        if source.land(self.path("landing"), report, again=True).where("fresh").count() > fresh:
+            return True
+        self._write_receipt("landing", receipt)
+        return False
+
+    def _build_silver(self) -> None:
+        """A mapped field that has never arrived reads as null, but one that vanishes fails."""
+        bronze, marker = self.path("bronze"), self.path("reports/_mapped_fields.json")
+        earlier = json.loads(filesystem.read_marker(self.spark, marker) or "[]")
+        unseen = [name for name in self.spec.raw_fields if name not in earlier]
+        lenient = replace(self.spec, optional_fields=[*self.spec.optional_fields, *unseen])
+        build_silver(self.spark, bronze, self.path("silver"), lenient)
+        arrived = set(self.spec.raw_fields).intersection(self.read("bronze").columns)
+        filesystem.write_marker(self.spark, marker, json.dumps(sorted(arrived)))
+
+    def _write_receipt(self, layer: str, receipt: dict[str, str]) -> None:
+        filesystem.write_marker(self.spark, self._receipt_path(layer), json.dumps(receipt))
+
     def _receipt(self, layer: str) -> dict[str, str]:
         return json.loads(filesystem.read_marker(self.spark, self._receipt_path(layer)) or "{}")
 
@@ -87,16 +132,54 @@ class Lake:
         return f"{self.path(layer)}/_receipt.json"
 
 
-class Source(Protocol):
+class Source(ABC):
     """Where a refresh gets its records, and how it reads them back from Landing."""
 
+    @abstractmethod
     def write_landing(self, lake: Lake) -> None: ...
 
+    @abstractmethod
     def write_bronze(self, lake: Lake) -> None: ...
 
 
+class PagedFeeds(Source):
+    """Feeds that are read page by page. With `strict`, a single failed feed fails the run."""
+
+    strict: bool
+
+    @abstractmethod
+    def fetch(self, log_path: str, skipped: DataFrame) -> DataFrame:
+        """The responses of all feeds but those whose `feed_id` is `skipped`."""
+
+    def land(
+        self, landing_path: str, report: Table, again: bool, max_attempts: int | None = None
+    ) -> DataFrame:
+        """Fetch and land the feeds; `again` leaves out those that `report` has as fresh."""
+        none = report.spark.range(0).toDF("feed_id").limit(0)
+        with Scratch(report.spark, "responses") as scratch:
+            return land_feeds(
+                self.fetch(scratch.new_path(), report.read().where("fresh") if again else none),
+                landing_path,
+                report_path=report.path,
+                strict=self.strict,
+                max_attempts=max_attempts,
+                extend_report=again,
+            )
+
+    def write_landing(self, lake: Lake) -> None:
+        landing, report = lake.path("landing"), Table(lake.spark, lake.path(_FEED_REPORT))
+        # To a new lake, a crawl of an earlier day is news too.
+        news = "fresh" if Table(lake.spark, lake.path("gold")).exists() else "landed IS NOT NULL"
+        if self.land(landing, report, again=False).where(news).isEmpty():
+            raise NothingLanded(f"no feed could be read to its end; see {report.path}")
+
+    def write_bronze(self, lake: Lake) -> None:
+        landing, bronze = lake.path("landing"), lake.path("bronze")
+        bronze_from_lines(lake.spark, landing, bronze, lake.spec, within=RECORD_KEY)
+
+
 @dataclass(frozen=True)
-class LiveFeeds:
+class LiveFeeds(PagedFeeds):
     """Paged feeds that are fetched now; `feeds` has a `feed_id` and a `url_template` for each."""
 
     feeds: DataFrame
@@ -104,32 +187,24 @@ class LiveFeeds:
     settings: CrawlSettings | None = None
     strict: bool = False
 
-    def write_landing(self, lake: Lake) -> None:
-        with Scratch(lake.spark, "responses") as scratch:
-            responses = crawl_feeds(self.feeds, scratch.new_path(), self.run_date, self.settings)
-            LoggedPages(responses, self.strict).write_landing(lake)
-
-    def write_bronze(self, lake: Lake) -> None:
-        _bronze_from_feeds(lake)
+    def fetch(self, log_path: str, skipped: DataFrame) -> DataFrame:
+        feeds = self.feeds.join(skipped, "feed_id", "left_anti")
+        return crawl_feeds(feeds, log_path, self.run_date, self.settings)
 
 
 @dataclass(frozen=True)
-class LoggedPages:
+class LoggedPages(PagedFeeds):
     """Paged feeds whose responses are already in a log."""
 
     responses: DataFrame
     strict: bool = False
 
-    def write_landing(self, lake: Lake) -> None:
-        report = lake.path("reports/feeds")
-        land_feeds(self.responses, lake.path("landing"), report_path=report, strict=self.strict)
-
-    def write_bronze(self, lake: Lake) -> None:
-        _bronze_from_feeds(lake)
+    def fetch(self, log_path: str, skipped: DataFrame) -> DataFrame:
+        return self.responses.join(skipped, "feed_id", "left_anti")
 
 
 @dataclass(frozen=True)
-class Records:
+class Records(Source):
     """Typed records from any DataFrame."""
 
     rows: DataFrame
@@ -145,7 +220,7 @@ class Records:
 
 
 @dataclass(frozen=True)
-class DeliveredFiles:
+class DeliveredFiles(Source):
     """Files of one JSON array each, which another program has put into the Landing folder."""
 
     strict: bool = False
@@ -163,8 +238,3 @@ class DeliveredFiles:
             report_path=lake.path("reports/unreadable_files"),
             strict=self.strict,
         )
-
-
-def _bronze_from_feeds(lake: Lake) -> None:
-    landing, bronze = lake.path("landing"), lake.path("bronze")
-    bronze_from_lines(lake.spark, landing, bronze, lake.spec, within=RECORD_KEY)

@@ -6,23 +6,30 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.operators.cleaning import to_silver
+from lauter.operators.cleaning import add_absent, to_silver
 from lauter.presets import LISTINGS
 from lauter.sources.filesystem import require_apart
-from lauter.sources.tables import Table
+from lauter.sources.tables import Buckets, Table
 from lauter.spec import TableSpec
 
 
-def silver_table(spark: SparkSession, path: str, spec: TableSpec = LISTINGS) -> Table:
-    return Table(spark, path, spec.partition_column)
+def silver_table(
+    spark: SparkSession, path: str, spec: TableSpec = LISTINGS, buckets: Buckets | None = None
+) -> Table:
+    """Give a Silver table that takes merges `buckets` of its id when you first write it."""
+    return Table(spark, path, spec.partition_column, buckets=buckets)
 
 
 def build_silver(
     spark: SparkSession, bronze_path: str, silver_path: str, spec: TableSpec = LISTINGS
 ) -> Table:
-    """Replace Silver by the cleaned Bronze table. Fails first if a mapped column is missing."""
+    """Replace Silver by the cleaned Bronze table.
+
+    Fails first if a mapped column is missing, unless the specification calls it optional.
+    """
     require_apart(spark, bronze_path, silver_path)
-    return publish_silver(Table(spark, bronze_path).read(), silver_path, spec)
+    raw = add_absent(Table(spark, bronze_path).read(), spec.optional_fields, spec)
+    return publish_silver(raw, silver_path, spec)
 
 
 def publish_silver(

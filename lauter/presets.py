@@ -35,7 +35,6 @@ LISTINGS = TableSpec(
     partition_column="country_value",
     number_fills=dict.fromkeys(COORDINATES, 0.0),
     tidied=("country",),
-    raw_types=dict.fromkeys(TEXT_FIELDS, "string"),
 )
 
 EVENTS = TableSpec(

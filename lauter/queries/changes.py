@@ -7,17 +7,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.functions.time import is_on_utc_date, utc_date
 from lauter.operators.counting import count_by, to_gold
-from lauter.operators.versions import DAY, snapshot_days
-from lauter.plans.changes import update_gold, upsert_silver
-from lauter.plans.gold import gold_table
+from lauter.operators.versions import DAY, distinct_days, snapshot_days
+from lauter.plans.changes import apply_changes, update_gold, upsert_silver
+from lauter.plans.compaction import compact
+from lauter.plans.gold import build_gold, gold_table
 from lauter.plans.silver import publish_silver, reload_partitions
-from lauter.presets import LISTINGS
+from lauter.presets import LISTING_ID, LISTINGS, RAW_LISTING_SCHEMA
 from lauter.queries import sql
-from lauter.queries.inputs import read_input, store_silver_listings
+from lauter.queries.inputs import input_path, read_input, store_silver_listings, stream_input
 from lauter.reports.updates import update_lateness
+from lauter.sources.tables import Buckets, Table
+from lauter.streaming.layers import append_to_silver
+from lauter.streaming.running import drain
 from lauter.workspace import checkpoint, new_folder
 
+_ROWS_PER_BUCKET = 1_000_000
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 1024
+_SIZES_SCHEMA = (
+    "batch_date date, country string, brewery_type string, silver_rows bigint, gold_rows bigint"
+)
+
 _MERGED_SILVER = f"""
     {sql.WINNING_CHANGES},
     merged AS (
@@ -29,7 +40,7 @@ MERGED_SILVER_SQL = f"WITH {_MERGED_SILVER} SELECT *, {sql.COUNTRY_VALUE} FROM m
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, then merge the changed, new and deleted listings into it."""
-    silver = store_silver_listings(spark, data_dir, new_folder(spark, "upsert"))
+    silver = _store_for_merges(spark, data_dir, new_folder(spark, "upsert"))
     return upsert_silver(read_input(spark, data_dir, "listing_updates"), silver.path).read()
 
 
@@ -49,10 +60,47 @@ def gold_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
     keys, total = list(LISTINGS.group_keys), LISTINGS.count_name
     before = checkpoint(gold.read().select(*keys, F.col(total).alias("previous_total")))
     updates = read_input(spark, data_dir, "listing_updates")
-    update_gold(updates, silver, gold.path, batch_id="listing_updates")
+    update_gold(updates, input_path(data_dir, "silver_listings"), gold.path, "listing_updates")
     return before.join(gold.read().select(*keys, total), keys, "full").fillna(0)
 
 
+_BATCH_DATE = "CAST(make_timestamp(epoch_us(logged_at)) AS DATE)"
+DAILY_TABLE_SIZES_SQL = f"""
+    WITH batches AS (SELECT DISTINCT {_BATCH_DATE} AS batch_date FROM listing_updates),
+    loaded AS (SELECT * FROM silver_listings UNION ALL {sql.silver_of("bronze_listings")}),
+    winners AS (
+        SELECT batch_date, {sql.CLEANED_COLUMNS}, is_deleted
+        FROM listing_updates JOIN batches ON {_BATCH_DATE} <= batch_date WHERE id <> ''
+        QUALIFY row_number() OVER (
+            PARTITION BY batch_date, id ORDER BY changed_at DESC NULLS LAST, update_id DESC) = 1),
+    stored AS (
+        SELECT * FROM (FROM batches, loaded) ANTI JOIN winners USING (batch_date, id_brewery)
+        UNION ALL BY NAME SELECT * EXCLUDE (is_deleted) FROM winners WHERE NOT is_deleted)
+    SELECT batch_date, country, brewery_type, count(*) AS silver_rows,
+           count(DISTINCT (state_province, city)) AS gold_rows
+    FROM stored GROUP BY ALL"""
+
+
+def silver_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, stream into, compact and merge into one Silver table; size it and Gold every day."""
+    root = new_folder(spark, "upkeep")
+    silver = _store_for_merges(spark, data_dir, f"{root}/silver")
+    arriving = stream_input(spark, data_dir, "bronze_listings", RAW_LISTING_SCHEMA)
+    drain(append_to_silver(arriving, silver.path), f"{root}/checkpoint")
+    compact(silver, _ROWS_PER_BUCKET)
+    gold, figures = build_gold(spark, silver.path, f"{root}/gold"), Table(spark, f"{root}/figures")
+
+    updates, keys = read_input(spark, data_dir, "listing_updates"), ["country", "brewery_type"]
+    for day in distinct_days(updates, utc_date("logged_at")):
+        batch = updates.where(is_on_utc_date("logged_at", day))
+        apply_changes(batch, silver.path, gold.path, str(day))
+        sizes = count_by(silver.read(), keys, "silver_rows").join(
+            count_by(gold.read(), keys, "gold_rows"), keys, "full"
+        )
+        figures.append(sizes.select(F.lit(day).alias("batch_date"), "*"))
+    return figures.read() if figures.exists() else spark.createDataFrame([], _SIZES_SCHEMA)
+
+
 UPDATE_LATENESS_SQL = """
     SELECT CAST(make_timestamp(epoch_us(logged_at)) AS DATE) AS logged_date,
            count(DISTINCT update_id) AS changes, count(*) - changes AS extra_deliveries,
@@ -109,5 +157,12 @@ def silver_country_reload(
     return silver.read().select(*LISTINGS.silver_columns, LISTINGS.partition_column, DAY)
 
 
+def _store_for_merges(spark: SparkSession, data_dir: str, path: str) -> Table:
+    """Store Silver in buckets of ids, so that a change rewrites only a part of its country."""
+    wanted = read_input(spark, data_dir, "silver_listings").count() // _ROWS_PER_BUCKET
+    buckets = Buckets(LISTING_ID, min(max(wanted, _MIN_BUCKETS), _MAX_BUCKETS))
+    return store_silver_listings(spark, data_dir, path, buckets)
+
+
 def _of_days(snapshots: DataFrame, days: list[dt.date]) -> DataFrame:
     return snapshots.where(F.col(DAY).isin(days))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lauter.queries import sql
 from lauter.queries.inputs import read_documents
-from lauter.reports.feeds import daily_runs, page_shifts
+from lauter.reports.feeds import daily_runs, failed_requests, page_shifts
 from lauter.sources.pages import check_responses, crawl_outcomes
 
 CRAWL_OUTCOMES_SQL = f"WITH {sql.CRAWLS} SELECT * EXCLUDE (completed_at) FROM crawls"
@@ -37,6 +37,27 @@ def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_runs(read_documents(spark, data_dir, "api_pages"))
 
 
+FAILED_REQUESTS_SQL = rf"""
+    WITH judged AS (
+        SELECT DISTINCT *, coalesce(status = 200 AND (
+            ({sql.objects_of("body")}) IS NOT NULL
+            OR regexp_full_match(body, '\s*(\{{\s*\}}|null)\s*')), false) AS good
+        FROM api_pages)
+    SELECT request_id, feed_id, run_date, attempt, page, status,
+           CASE WHEN status IS NULL THEN 'no_response' WHEN status <> 200 THEN 'bad_status'
+                WHEN json_valid(body) THEN 'not_records' ELSE 'not_json' END AS cause,
+           body AS error_text,
+           (SELECT min(requested_at) FROM judged later
+            WHERE later.good AND later.request_id > bad.request_id AND later.page = bad.page
+              AND later.feed_id = bad.feed_id AND later.run_date = bad.run_date) AS recovered_at
+    FROM judged bad WHERE NOT good"""
+
+
+def fetch_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each failed request failed, in the service's own words, and when a retry got the page."""
+    return failed_requests(read_documents(spark, data_dir, "api_pages"))
+
+
 PAGE_SHIFTS_SQL = f"""
     WITH {sql.CRAWLS}
     SELECT feed_id, run_date, attempt, record ->> 'id' AS id, min(page) AS first_page,

@@ -9,7 +9,7 @@ from lauter.operators.cleaning import add_partition_column
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTINGS
 from lauter.sources import filesystem
-from lauter.sources.tables import Table
+from lauter.sources.tables import Buckets, Table
 from lauter.streaming.running import parquet_stream
 
 
@@ -41,8 +41,10 @@ def stream_input(
     return parquet_stream(spark, input_path(data_dir, f"{{{name}}}"), schema)
 
 
-def store_silver_listings(spark: SparkSession, data_dir: str, path: str) -> Table:
+def store_silver_listings(
+    spark: SparkSession, data_dir: str, path: str, buckets: Buckets | None = None
+) -> Table:
     """Store `silver_listings` by country, the way that the Silver job leaves its table."""
-    silver = silver_table(spark, path)
+    silver = silver_table(spark, path, buckets=buckets)
     silver.overwrite(add_partition_column(read_input(spark, data_dir, "silver_listings"), LISTINGS))
     return silver

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lauter.errors import NoRecords
-from lauter.operators.cleaning import to_silver
-from lauter.operators.counting import to_gold
-from lauter.operators.ordering import preview, sort_rows
-from lauter.plans.bronze import with_mapped_fields
+from lauter.errors import FailedFeeds, NoRecords
+from lauter.operators.cleaning import add_absent, to_silver
+from lauter.operators.counting import count_by, to_gold
+from lauter.operators.ordering import preview
+from lauter.operators.versions import distinct_days
+from lauter.plans.feed_lake import FeedLake
 from lauter.plans.gold import build_gold, export_numbered_counts
 from lauter.plans.landing import land_feeds, read_landing
 from lauter.plans.refresh import Lake, LoggedPages, Records, Source
@@ -33,7 +35,7 @@ BREWERIES_BY_LOCATION_SQL = sql.gold_of(f"({sql.silver_of('bronze_listings')})")
 def breweries_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many breweries of each type each place has, straight from Bronze, storing nothing."""
     silver = to_silver(read_input(spark, data_dir, "bronze_listings"), LISTINGS)
-    return sort_rows(to_gold(silver, LISTINGS), LISTINGS.group_keys)
+    return to_gold(silver, LISTINGS).orderBy(*LISTINGS.group_keys)
 
 
 LANDED_RECORDS_SQL = f"""
@@ -89,11 +91,52 @@ def refreshed_gold(lake: Lake, source: Source, run_id: str | None = None) -> Dat
         lake.refresh(source, run_id)
     except NoRecords as reason:
         log.warning("%s", reason)
-        no_records = with_mapped_fields(lake.spark.range(0).drop("id"), lake.spec)
+        no_records = add_absent(lake.spark.range(0).drop("id"), lake.spec.raw_fields, lake.spec)
         return to_gold(to_silver(no_records, lake.spec), lake.spec)
     return lake.read("gold")
 
 
+_HAS_ALL_FIELDS = " AND ".join(f"bool_or(json_exists(record, '{name}'))" for name in LISTING_FIELDS)
+GUARDED_RUNS_SQL = f"""
+    WITH {sql.CRAWLS},
+    runs AS (
+        SELECT feed_id, run_date,
+               min(attempt) FILTER (outcome = 'complete' AND attempt BETWEEN 1 AND 6) AS attempt
+        FROM crawls GROUP BY feed_id, run_date),
+    records AS (
+        SELECT feed_id, run_date, unnest(objects) AS record
+        FROM leading_pages JOIN runs USING (feed_id, run_date, attempt)),
+    days AS (
+        SELECT feed_id, run_date, count(*) AS records, {_HAS_ALL_FIELDS} AS sound,
+               count(DISTINCT ({sql.RAW_COLUMNS})) AS listings
+        FROM (SELECT *, {sql.RECORD_COLUMNS} FROM records) GROUP BY feed_id, run_date)
+    SELECT feed_id, run_date,
+           CASE WHEN records IS NULL THEN 'landing'
+                WHEN NOT sound THEN 'silver' END AS failed_layer,
+           coalesce(last(records IGNORE NULLS) OVER so_far, 0) AS bronze_rows,
+           coalesce(last(if(sound, listings, NULL) IGNORE NULLS) OVER so_far, 0) AS gold_total
+    FROM runs LEFT JOIN days USING (feed_id, run_date)
+    WINDOW so_far AS (PARTITION BY feed_id ORDER BY run_date)"""
+
+
+def guarded_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh each feed's layers day after day, and tell what each run left in Bronze and Gold."""
+    responses = read_documents(spark, data_dir, "api_pages")
+    lake = FeedLake(spark, new_folder(spark, "feeds"))
+    figures = Table(spark, f"{lake.root}/reports/figures")
+    for day in distinct_days(responses, "run_date") or [dt.date.max]:
+        try:
+            lake.refresh(LoggedPages(responses.where(F.col("run_date") == day)), day)
+        except FailedFeeds as failure:
+            log.warning("%s", failure)
+        bronze = count_by(lake.table("bronze").read(), ["feed_id"], "bronze_rows")
+        gold = lake.table("gold").read().groupBy("feed_id")
+        gold = gold.agg(F.sum(LISTINGS.count_name).alias("gold_total"))
+        runs = lake.runs(day).read().select("feed_id", "run_date", "failed_layer")
+        figures.append(runs.join(bronze, "feed_id", "left").join(gold, "feed_id", "left").fillna(0))
+    return figures.read()
+
+
 EVENT_COUNTS_SQL = f"""
     SELECT kind, user_id, count(*) AS total_events, nullif(kind, '') AS kind_value
     FROM (SELECT {sql.tidied("event_type")} AS kind, user_id

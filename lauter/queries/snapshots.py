@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.operators.versions import DAY, snapshot_days
-from lauter.plans.history import backfill_gold, build_history, merge_snapshot
+from lauter.plans.history import as_of_days, backfill_gold, build_history, merge_snapshot
 from lauter.presets import LISTING_FIELDS, LISTING_ID, LISTINGS
 from lauter.queries import sql
 from lauter.queries.inputs import read_input
@@ -67,6 +67,24 @@ def listing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.read().select(*LISTINGS.silver_columns, "valid_from", "valid_to", "is_current")
 
 
+REPORTED_DAYS = ("2025-02-23", "2025-02-27", "2025-03-02", "2025-03-31")
+VALID_LISTINGS_SQL = f"""
+    SELECT * EXCLUDE (is_current)
+    FROM (SELECT CAST(unnest({list(REPORTED_DAYS)}) AS DATE) AS as_of_date)
+    JOIN ({LISTING_HISTORY_SQL})
+      ON valid_from <= as_of_date AND (valid_to IS NULL OR valid_to > as_of_date)"""
+
+
+def listings_as_of(
+    spark: SparkSession, data_dir: str, days: tuple[str, ...] = REPORTED_DAYS
+) -> DataFrame:
+    """The listings that were valid on each of the chosen days, read from the stored history."""
+    snapshots, path = read_input(spark, data_dir, "listing_snapshots"), new_folder(spark, "history")
+    history = build_history(snapshots, path).read()
+    versions = history.select(*LISTINGS.silver_columns, "valid_from", "valid_to")
+    return as_of_days(versions, map(dt.date.fromisoformat, days))
+
+
 DATED_COUNTS_SQL = f"""
     SELECT snapshot_date, {sql.GOLD_KEYS}, count(*) AS total_breweries
     FROM ({sql.silver_of("listing_snapshots", "snapshot_date,")}) GROUP BY ALL"""

@@ -10,6 +10,7 @@ from lauter.plans.silver import silver_table
 from lauter.queries import sql
 from lauter.queries.inputs import stream_input
 from lauter.sources.pages import CRAWL, RESPONSE_SCHEMA
+from lauter.sources.tables import Table
 from lauter.streaming import feeds, layers
 from lauter.streaming.running import drain
 from lauter.workspace import new_folder
@@ -56,7 +57,7 @@ def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     files = stream_input(spark, data_dir, "landing_files", presets.LANDING_FILE_SCHEMA)
     job = layers.append_to_bronze(files, f"{root}/bronze", f"{root}/quarantine")
     drain(job, f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/bronze").drop("batch_id")
+    return Table(spark, f"{root}/bronze").read()
 
 
 SILVER_ROWS_SQL = f"SELECT *, {sql.COUNTRY_VALUE} FROM ({sql.silver_of('bronze_listings')})"
@@ -90,4 +91,4 @@ def stream_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_folder(spark, "stream")
     updates = stream_input(spark, data_dir, "listing_updates", presets.LISTING_UPDATE_SCHEMA)
     drain(layers.maintain_current_rows(updates, f"{root}/current"), f"{root}/checkpoint")
-    return silver_table(spark, f"{root}/current").read().drop(presets.LISTINGS.partition_column)
+    return layers.current_rows(spark, f"{root}/current").drop(presets.LISTINGS.partition_column)

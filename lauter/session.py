@@ -11,6 +11,11 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Stream state grows with the number of keys, so it belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python line of every column expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -53,6 +58,13 @@ def using_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.set(name, value)
 
 
+def case_sensitive(spark: SparkSession) -> SparkSession:
+    """A copy of the session in which names that differ only in case are different columns."""
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set("spark.sql.caseSensitive", "true")
+    return copy
+
+
 def packing_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     """A block whose scans fill tasks by bytes. Spark would make a task of every 32 small files."""
     return using_settings(spark, {"spark.sql.files.openCostInBytes": "128k"})

@@ -1,9 +1,9 @@
-"""Small marker files, on whichever Hadoop file system a path belongs to."""
+"""Small marker files, listings and moves, on whichever Hadoop file system a path belongs to."""
 
 from __future__ import annotations
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -30,6 +30,32 @@ def holds_data(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The `path` of every file in the listing that Spark holds for a scan, zero-length ones too."""
+    spark, java = scan.sparkSession, scan.sparkSession._jvm
+    paths = java.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(paths, java.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("path")
+
+
+def move_data(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files under `source` to the same places under `target`, replacing none."""
+    (store, origin), (_, destination) = resolve(spark, source), resolve(spark, target)
+    child = spark._jvm.org.apache.hadoop.fs.Path
+
+    def move(folder: JavaObject, into: JavaObject) -> None:
+        for entry in store.listStatus(folder):
+            path = entry.getPath()
+            if not (name := path.getName()).startswith(("_", ".")) or "=" in name:
+                moved = child(into, name)
+                if entry.isDirectory() and store.exists(moved):
+                    move(path, moved)
+                elif not store.rename(path, moved):
+                    raise OSError(f"cannot move {path} to {moved}")
+
+    move(origin, destination)
+
+
 def address(spark: SparkSession, path: str) -> str:
     """The path as a full URI."""
     store, location = resolve(spark, path)

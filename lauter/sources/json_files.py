@@ -6,18 +6,24 @@ gives its first record only.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Collection, Mapping
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType, VariantType
 
-from lauter.functions.json import EXACT_TIMES, count_objects
-from lauter.session import packing_small_files
+from lauter.functions.json import EXACT_TIMES, comparable_text, count_objects
+from lauter.functions.text import field
+from lauter.session import case_sensitive, packing_small_files
 from lauter.sources import filesystem
 
+# The fields that a job relies on, each with its declared type or None.
+Wanted = Mapping[str, str | None]
+
+_BYTE_ORDER_MARK = "\ufeff"
+
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace `path` by UTF-8 JSON Lines. Null fields are kept, so that no column goes missing."""
@@ -31,45 +37,57 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType | str) ->
 
 
 def infer_json_lines(
-    spark: SparkSession, path: str, types: Mapping[str, str], within: str | None = None
+    spark: SparkSession,
+    path: str,
+    wanted: Wanted,
+    within: str | None = None,
+    numbers_by_value: bool = False,
 ) -> DataFrame | None:
     """Read JSON Lines with a schema inferred from all of them; None if there are no files.
 
-    `types` overrides the inferred type of the fields that it names. `within` names the key that
-    holds the record, if lines wrap their records. Of a repeated key, the last value counts. Keys
-    that differ only in case cannot all be column names, so all but one get trailing underscores.
+    Inference overlooks '', which a column of another type than text then holds as null. So that no
+    `wanted` field loses a '', one makes it text. Numbers in a text column keep their spelling,
+    except in wanted fields with `numbers_by_value`, where 10 and 10.0 both become '10'.
+
+    `within` names the key that holds the record, if lines wrap their records. Of a repeated key,
+    the last value counts. Keys that differ only in case cannot all be column names, so all but one
+    get trailing underscores.
     """
     if not filesystem.holds_data(spark, path):
         return None
-    try:
-        inferred = spark.read.json(path, mode="FAILFAST", recursiveFileLookup=True).schema
-    except AnalysisException as error:
-        if error.getCondition() != "COLUMN_ALREADY_EXISTS":
-            raise
-        lines = _read_clashing_keys(spark, path, types, within)
-    else:
-        # Inference overlooks '', so a field of any type may hold one. This mode reads it as null.
-        schema = _override(inferred, types, within)
-        lines = spark.read.json(path, schema=schema, mode="PERMISSIVE", recursiveFileLookup=True)
-    return lines.select(f"{within}.*") if within else lines
+    session = case_sensitive(spark)
+    kinds = _kinds(_infer(session.read.text(path, recursiveFileLookup=True), wanted))
+    kinds = _kinds(kinds.get(within, StructType())) if within else kinds
+    kinds |= {name: DataType.fromDDL(wanted[name]) for name in kinds if wanted.get(name)}
+    respelled = [name for name in wanted if numbers_by_value and kinds.get(name) == StringType()]
+    record = _struct(kinds | dict.fromkeys(respelled, VariantType()))
+
+    schema = _struct({within: record}) if within else record
+    lines = session.read.json(path, schema=schema, mode="PERMISSIVE", recursiveFileLookup=True)
+    records = lines.select(f"{within}.*") if within else lines
+    records = records.withColumns({name: comparable_text(field(name)) for name in respelled})
+    renamed = zip(records.columns, _case_proof(records.schema, wanted))
+    return records.select(*(field(old).cast(new.dataType).alias(new.name) for old, new in renamed))
 
 
 def scan_json_arrays(
-    spark: SparkSession, folder: str, staging: str, types: Mapping[str, str]
+    spark: SparkSession, folder: str, staging: str, wanted: Wanted
 ) -> tuple[DataFrame | None, DataFrame]:
     """Read a folder of files that each ought to be one JSON array of objects.
 
     Returns the records of the well-formed files (None if there are none) and the `path` of every
-    other file. A broken file gives no record at all and has no say in the inferred schema.
+    other file. A broken file gives no record at all and has no say in the inferred schema. A byte
+    order mark at the start of a file is ignored.
 
     Each file is opened once. The good ones are copied to `staging` as one line each, so inference
     and conversion run on few splittable files, with every value spelled as it was.
     """
     files = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
-    text = F.col("content").cast("string")
-    checked = files.withColumns({"path": F.input_file_name(), "records": count_objects(text)})
+    unmarked = F.ltrim(F.col("content").cast("string"), F.lit(_BYTE_ORDER_MARK))
+    texts = files.select(F.input_file_name().alias("path"), unmarked.alias("text"))
+    checked = texts.withColumn("records", count_objects("text"))
     # Line breaks cannot occur inside a JSON string, so dropping them changes no value.
-    one_line = F.when(F.col("records") > 0, F.replace(F.replace(text, F.lit("\n")), F.lit("\r")))
+    one_line = F.when(F.col("records") > 0, F.replace(F.replace("text", F.lit("\n")), F.lit("\r")))
     readable_path = F.when(F.col("records").isNotNull(), F.col("path"))
     outputs = F.create_map(F.lit("records"), one_line, F.lit("readable"), readable_path)
     staged = checked.select(F.explode(outputs).alias("part", "value")).dropna()
@@ -77,29 +95,23 @@ def scan_json_arrays(
         staged.write.partitionBy("part").text(staging)
 
     # A scan skips zero-length files, so the unreadable ones are found by way of Spark's listing.
-    listing = pa.table({"path": pa.array(files.inputFiles(), pa.string())})
-    unreadable = spark.createDataFrame(listing)
+    unreadable = filesystem.listed_files(files)
     if filesystem.holds_data(spark, staging):
         readable = spark.read.text(f"{staging}/part=readable").toDF("path")
         unreadable = unreadable.join(readable, "path", "left_anti")
-    return infer_json_lines(spark, f"{staging}/part=records", types), unreadable
+    return infer_json_lines(spark, f"{staging}/part=records", wanted), unreadable
 
 
-def _override(schema: StructType, types: Mapping[str, str], within: str | None) -> StructType:
-    kinds = {found.name: found.dataType for found in schema}
-    if within:
-        return _struct({within: _override(kinds.get(within, StructType()), types, None)})
-    return _struct(kinds | {name: DataType.fromDDL(types[name]) for name in kinds if name in types})
-
-
-def _read_clashing_keys(
-    spark: SparkSession, path: str, types: Mapping[str, str], within: str | None
-) -> DataFrame:
-    """The slower way, for keys that Spark's file reader rejects as duplicate column names."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    inferred = spark.read.json(lines.rdd.map(lambda line: line.value), mode="FAILFAST").schema
-    schema = ArrayType(_override(_without_repeats(inferred), types, within))
-    return lines.select(F.inline(F.from_json("value", schema).cast(_case_proof(schema, types))))
+def _infer(lines: DataFrame, wanted: Wanted) -> StructType:
+    """Spark's inference, run in the JVM on a column of text. On files it refuses repeated keys."""
+    spark = lines.sparkSession
+    if wanted:
+        spellings = {*map(json.dumps, wanted), *(f'"{name}"' for name in wanted)}
+        keys = "|".join(re.escape(spelling[1:]) for spelling in sorted(spellings))
+        lines = lines.select(F.regexp_replace("value", rf'("(?:{keys})\s*:\s*)""', '$1"text"'))
+    texts = getattr(lines._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    inferred = spark._jsparkSession.read().option("mode", "FAILFAST").json(texts)
+    return _without_repeats(DataFrame(inferred, spark).schema)
 
 
 def _without_repeats(kind: DataType) -> DataType:
@@ -130,5 +142,9 @@ def _case_proof(kind: DataType, preferred: Collection[str]) -> DataType:
     return _struct({names[found.name]: _case_proof(found.dataType, preferred) for found in kind})
 
 
+def _kinds(schema: StructType) -> dict[str, DataType]:
+    return {found.name: found.dataType for found in schema}
+
+
 def _struct(kinds: Mapping[str, DataType]) -> StructType:
     return StructType([StructField(name, kind) for name, kind in kinds.items()])

@@ -101,6 +101,12 @@ def crawl_pages(responses: DataFrame, crawls: DataFrame) -> DataFrame:
     return latest_per_page(wanted.where(F.col("page").between(1, F.col("stop_page") - 1)), "body")
 
 
+def stop_pages(responses: DataFrame, crawls: DataFrame) -> DataFrame:
+    """The `body` of the page at which each of the given crawls stopped, if it was requested."""
+    wanted = crawls.select(*CRAWL, F.col("stop_page").alias("page"))
+    return latest_per_page(join_lookup(responses, wanted, wanted.columns, "left_semi"), "body")
+
+
 def flatten_pages(pages: DataFrame) -> DataFrame:
     """Replace each checked `body` by its records: `record_no` from 1, and `record` as JSON text."""
     records = pages.select("*", F.posexplode(object_texts("body")).alias("record_no", "record"))

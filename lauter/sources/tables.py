@@ -1,31 +1,52 @@
 """Tables of files addressed by path, optionally with one folder per value of a column.
 
-Old data is only ever replaced by Spark's own overwrite modes. A table has one writer at a time.
+Batch jobs and streams change a table in the same way, so they can take turns at it. A change is
+staged within the table's folder and announced there before any file is touched; after a stop, the
+next change finishes it first. Old data is only ever replaced by Spark's own overwrite modes. A
+table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from lauter.errors import UnfinishedTable
+from lauter.errors import LauterError, SpecError, UnfinishedTable
 from lauter.operators.joins import join_lookup
 from lauter.sources import filesystem
 from lauter.workspace import Scratch
 
 Layout = Callable[[DataFrame], DataFrame]
 
+# A partition's value as text, and after it a bucket's number if only that bucket is meant.
+Folder = tuple
+
+BUCKET = "key_bucket"
+
+_MAX_FOLDERS = 200_000
 _SCHEMA_FILE = "_schema.json"
+_BUCKETS_FILE = "_buckets.json"
 _PENDING_FILE = "_pending.json"
 _APPLIED_FOLDER = "_applied"
 
 
+class Buckets(NamedTuple):
+    """Divides each partition into `count` folders by the hash of the column `key`."""
+
+    key: str
+    count: int
+
+    def assign(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(BUCKET, F.pmod(F.hash(F.col(self.key).cast("string")), self.count))
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table.
@@ -37,6 +58,8 @@ class Table:
         max_file_rows: Most rows in one data file, or 0 for no limit.
         layout: Spreads rows over the writing tasks, instead of the default arrangement.
         file_format: The name of one of Spark's file sources.
+        buckets: Lets a merge rewrite single buckets instead of whole partitions. It takes effect
+            when the table is first written or overwritten, and the table then remembers it.
     """
 
     spark: SparkSession
@@ -46,6 +69,7 @@ class Table:
     max_file_rows: int = 0
     layout: Layout | None = None
     file_format: str = "parquet"
+    buckets: Buckets | None = None
 
     def exists(self) -> bool:
         return bool(self._marker(_SCHEMA_FILE)) or filesystem.holds_data(self.spark, self.path)
@@ -56,66 +80,92 @@ class Table:
             raise UnfinishedTable(f"{self.path} is partly written; run its job again")
 
     def read(self) -> DataFrame:
+        return self.read_with_buckets().drop(BUCKET)
+
+    def read_with_buckets(self) -> DataFrame:
+        """Like `read`, with each row's bucket if the table has buckets."""
         self.require_finished()
         return self._scan()
 
+    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
+        """Scan these folders and no others."""
+        return self._within(self.read_with_buckets(), folders).drop(BUCKET)
+
     def read_partitions(self, values: Iterable) -> DataFrame:
-        """Scan the folders of `values` and no others."""
-        return self.read().where(self._is_among(values))
+        return self.read_folders(_whole_partitions(values))
+
+    def folder_columns(self, rows: DataFrame) -> list[str]:
+        """Those columns of `rows` that are kept in folder names."""
+        return [name for name in (self.partition_column, BUCKET) if name in rows.columns]
+
+    def folders_of(self, rows: DataFrame) -> list[Folder]:
+        """The folders that `rows` fall into: buckets if their columns tell, else partitions."""
+        located = self._locate(rows)
+        value = F.nullif(F.col(self.partition_column).cast("string"), F.lit(""))
+        folders = located.select(value, *self.folder_columns(located)[1:]).distinct()
+        found = folders.coalesce(1).take(_MAX_FOLDERS + 1)
+        if len(found) > _MAX_FOLDERS:
+            raise SpecError(f"{self.partition_column} has too many values to partition a table by")
+        return list(map(tuple, found))
 
     def partition_values(self, rows: DataFrame) -> list[str | None]:
         """The partitions that `rows` fall into: one value per folder, as text."""
-        folder = F.nullif(F.col(self.partition_column).cast("string"), F.lit(""))
-        return [row[0] for row in rows.select(folder).distinct().collect()]
-
-    def declare(self, schema: StructType) -> None:
-        """Record the schema, so that '007' stays text and a table without rows has columns."""
-        self._set_marker(_SCHEMA_FILE, schema.json())
+        return [value for value, *_ in self.folders_of(rows.select(self.partition_column))]
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table, so that partitions without new rows disappear."""
-        self._write(rows, "static")
+        buckets = self.buckets or self._buckets()
+        self._save(rows, self.path, buckets, "static")
+        self._declare(rows.schema, buckets)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that `rows` fall into. The rows must come from elsewhere."""
-        self._write(rows, "dynamic")
+        """Replace the folders that `rows` fall into. The rows must come from elsewhere."""
+        buckets = self._buckets()
+        self._save(rows, self.path, buckets, "dynamic")
+        self._declare(rows.schema, buckets)
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable) -> None:
-        """Make the partitions of `values` hold `rows`, which must come from elsewhere.
-
-        A listed partition without new rows disappears. Rows of other partitions are ignored.
-        """
-        values = {_folder_value(value) for value in values}
-        rows = rows.where(self._is_among(values))
-        self.overwrite_partitions(rows)
-        emptied = values - set(self.partition_values(rows))
-        if emptied:
-            self._empty_partitions(emptied)
-
-    def rewrite_partitions(
-        self, rows: DataFrame, values: Iterable, change_id: str | None = None
+    def append(self, rows: DataFrame, writer: str | None = None, batch: int = 0) -> bool:
+        """Add all of `rows` or none. Gives False if a named `writer` repeats its last `batch`."""
+        self.recover()
+        if writer and self._marker(_applied_file(writer)) == str(batch):
+            return False
+        if not self.exists():
+            self._declare(rows.schema, self.buckets)
+        elif differing := set(self._scan().drop(BUCKET).dtypes) ^ set(rows.dtypes):
+            raise SpecError(f"{self.path} and the rows to add differ in {sorted(differing)}")
+        with self._staging() as scratch:
+            files = scratch.new_path()
+            self._save(rows, files, self._buckets(), "static")
+            self._commit({"files": files, "change_id": writer, "batch": str(batch)})
+        return True
+
+    def replace_folders(
+        self, rows: DataFrame, folders: Collection[Folder], change_id: str | None = None
     ) -> None:
-        """Like `replace_partitions`, for rows that are computed from this very table.
+        """Make these folders hold `rows`, which may be computed from this very table.
 
-        The new rows are staged and announced in the table's folder before any old file is touched.
-        If the job stops after that, `recover` finishes it, so no row is lost. `change_id` is
-        remembered together with the rewrite; see `has_applied`.
+        A listed folder without new rows disappears. Rows of other folders are ignored. `change_id`
+        is remembered together with the change; see `has_applied`.
         """
-        values = [_folder_value(value) for value in values]
-        if not values:
+        if not folders:
             self._remember(change_id)
             return
-        with Scratch(self.spark, "rewrite") as scratch:
-            pending = {"staged": scratch.store(rows), "values": values, "change_id": change_id}
-            self._set_marker(_PENDING_FILE, json.dumps(pending))
-            self._apply(pending, rows.schema)
+        rows = self._within(self._locate(rows), folders).drop(BUCKET)
+        with self._staging() as scratch:
+            change = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
+            self._commit({**change, "staged": scratch.store(rows), "change_id": change_id})
+
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable, change_id: str | None = None
+    ) -> None:
+        self.replace_folders(rows, _whole_partitions(values), change_id)
 
     def merge(self, keys: DataFrame, rows: DataFrame, change_id: str | None = None) -> None:
         """Remove the stored rows that match one of `keys`, and add `rows`.
 
-        Only partitions that lose or gain a row are rewritten. If `keys` includes the partition
-        column, the others are not even read. Merging the same rows twice changes nothing, provided
-        that `keys` covers them.
+        Only folders that lose or gain a row are rewritten. If `keys` includes the partition column,
+        the others are not even read. Merging the same rows twice changes nothing, provided that
+        `keys` covers them.
         """
         self.recover()
         if not self.exists():
@@ -123,43 +173,72 @@ class Table:
             self._remember(change_id)
             return
         if self.partition_column in keys.columns:
-            losing = keys
+            losing = self._locate(keys)
         else:
-            losing = join_lookup(self.read(), keys, keys.columns, "left_semi")
-        touched = losing.select(self.partition_column).union(rows.select(self.partition_column))
-        values = self.partition_values(touched)
-        kept = join_lookup(self.read_partitions(values), keys, keys.columns, "left_anti")
-        self.rewrite_partitions(kept.unionByName(rows), values, change_id)
+            losing = join_lookup(self.read_with_buckets(), keys, keys.columns, "left_semi")
+        levels = self.folder_columns(losing)
+        folders = self.folders_of(losing.select(levels).union(self._locate(rows).select(levels)))
+        kept = join_lookup(self.read_folders(folders), keys, keys.columns, "left_anti")
+        self.replace_folders(kept.unionByName(rows), folders, change_id)
 
     def recover(self) -> None:
-        """Finish a rewrite that stopped halfway, if there is one."""
-        pending = self._marker(_PENDING_FILE)
-        if pending:
-            change = json.loads(pending)
-            self._apply(change, self.spark.read.parquet(change["staged"]).schema)
+        """Make the table ready for a change, by finishing any that stopped halfway."""
+        if filesystem.exists(self.spark, f"{self.path}/_spark_metadata"):
+            raise LauterError(f"{self.path} belongs to Spark's file sink; copy it to change it")
+        if pending := self._marker(_PENDING_FILE):
+            self._apply(json.loads(pending))
 
     def has_applied(self, change_id: str) -> bool:
         """Whether a change with this id was made since the table was last overwritten."""
         return bool(self._marker(_applied_file(change_id)))
 
-    def _apply(self, pending: dict, schema: StructType) -> None:
-        staged = self.spark.read.schema(schema).parquet(pending["staged"])
-        self.replace_partitions(staged, pending["values"])
-        self._remember(pending["change_id"])
+    def _staging(self) -> Scratch:
+        return Scratch(self.spark, "change", parent=f"{self.path}/_staging")
+
+    def _commit(self, change: dict) -> None:
+        self._set_marker(_PENDING_FILE, json.dumps(change))
+        self._apply(change)
+
+    def _apply(self, change: dict) -> None:
+        if "files" in change:
+            filesystem.move_data(self.spark, change["files"], self.path)
+        else:
+            schema = StructType.fromJson(change["schema"])
+            staged = self.spark.read.schema(schema).parquet(change["staged"])
+            self.overwrite_partitions(staged)
+            self._empty(set(map(tuple, change["folders"])), set(self.folders_of(staged)))
+        self._remember(change["change_id"], change.get("batch", "applied"))
         self._set_marker(_PENDING_FILE, "")
 
-    def _remember(self, change_id: str | None) -> None:
+    def _remember(self, change_id: str | None, note: str = "applied") -> None:
         if change_id is not None:
-            self._set_marker(_applied_file(change_id), "applied")
+            self._set_marker(_applied_file(change_id), note)
+
+    def _declare(self, schema: StructType, buckets: Buckets | None) -> None:
+        """Record the schema, so that '007' stays text and a table without rows has columns."""
+        if buckets:
+            self._set_marker(_BUCKETS_FILE, json.dumps(buckets))
+            schema = StructType(list(schema)).add(BUCKET, "integer")
+        self._set_marker(_SCHEMA_FILE, schema.json())
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _buckets(self) -> Buckets | None:
+        if stored := self._marker(_BUCKETS_FILE):
+            return Buckets(*json.loads(stored))
+        return self.buckets if self.buckets and not self.exists() else None
+
+    def _locate(self, rows: DataFrame) -> DataFrame:
+        buckets = self._buckets()
+        lacking = buckets and buckets.key in rows.columns and BUCKET not in rows.columns
+        return buckets.assign(rows) if lacking else rows
+
+    def _save(self, rows: DataFrame, path: str, buckets: Buckets | None, mode: str) -> None:
+        rows = buckets.assign(rows) if buckets else rows
         writer = self._arrange(rows).write.format(self.file_format).mode("overwrite")
         if self.partition_column:
-            writer = writer.partitionBy(self.partition_column)
+            writer = writer.partitionBy(self.partition_column, *([BUCKET] if buckets else []))
         if self.max_file_rows:
             writer = writer.option("maxRecordsPerFile", self.max_file_rows)
-        writer.option("partitionOverwriteMode", overwrite_mode).save(self.path)
-        self.declare(rows.schema)
+        writer.option("partitionOverwriteMode", mode).save(path)
 
     def _arrange(self, rows: DataFrame) -> DataFrame:
         """Give each folder few files without sending a dominant value to a single task.
@@ -167,22 +246,28 @@ class Table:
         A range sort cuts a large folder at key boundaries. Rebalancing cuts it by size, along with
         any small folder that happens to share its shuffle partition.
         """
-        folders = [self.partition_column] if self.partition_column else []
+        folders = self.folder_columns(rows)
         if self.layout:
             return self.layout(rows)
         if self.sort_keys:
             return rows.orderBy(*folders, *self.sort_keys)
         return rows.hint("rebalance", *folders) if folders else rows
 
-    def _empty_partitions(self, values: set[str | None]) -> None:
-        """Overwrite partitions with nothing, which a dynamic overwrite cannot express."""
+    def _empty(self, replaced: set[Folder], filled: set[Folder]) -> None:
+        """Overwrite the folders that got no rows with nothing, as a dynamic overwrite cannot."""
+        if not (partitions := {folder[:1] for folder in replaced - filled}):
+            return
         stored = self._scan()
-        nothing = self.spark.createDataFrame([], stored.drop(self.partition_column).schema).limit(0)
-        for value in self.partition_values(stored.where(self._is_among(values))):
+        present = set(self.folders_of(self._within(stored, partitions)))
+        stale = {folder for folder in present - filled if {folder, folder[:1]} & replaced}
+        lasting = {folder[:1] for folder in present - stale}
+        for folder in {folder if folder[:1] in lasting else folder[:1] for folder in stale}:
+            levels = self.folder_columns(stored)[: len(folder)]
+            nothing = self.spark.createDataFrame([], stored.drop(*levels).schema).limit(0)
+            place = ", ".join(f"`{name}` = :level{depth}" for depth, name in enumerate(levels))
             self.spark.sql(
-                f"INSERT OVERWRITE {{stored}} PARTITION (`{self.partition_column}` = :value) "
-                "SELECT * FROM {nothing}",
-                args={"value": value},
+                f"INSERT OVERWRITE {{stored}} PARTITION ({place}) SELECT * FROM {{nothing}}",
+                args={f"level{depth}": value for depth, value in enumerate(folder)},
                 stored=stored,
                 nothing=nothing,
             )
@@ -200,19 +285,28 @@ class Table:
         schema = StructType([*fields, StructField(self.partition_column, StringType())])
         return reader.schema(schema).load(self.path)
 
-    def _is_among(self, values: Iterable) -> Column:
-        folder = F.coalesce(F.col(self.partition_column).cast("string"), F.lit(""))
-        return folder.isin([_folder_value(value) or "" for value in values])
+    def _within(self, rows: DataFrame, folders: Collection[Folder]) -> DataFrame:
+        """The rows of these folders. Values take the column's type, so scans can use the filter."""
+        column, kind = F.col(self.partition_column), rows.schema[self.partition_column].dataType
+        values = {value for value, *_ in folders}
+        wanted = column.isin([F.lit(value).cast(kind) for value in sorted(values - {None})])
+        if None in values:
+            wanted |= column.isNull() | (column == "" if kind == StringType() else False)
+        if places := [f"{folder[1]}/{folder[0] or ''}" for folder in folders if len(folder) > 1]:
+            place = F.concat_ws("/", BUCKET, F.coalesce(column.cast("string"), F.lit("")))
+            wanted &= place.isin(places)
+        return rows.where(wanted)
 
     def _marker(self, name: str) -> str:
         return filesystem.read_marker(self.spark, f"{self.path}/{name}")
 
     def _set_marker(self, name: str, text: str) -> None:
-        filesystem.write_marker(self.spark, f"{self.path}/{name}", text)
+        if self._marker(name) != text:
+            filesystem.write_marker(self.spark, f"{self.path}/{name}", text)
 
 
-def _folder_value(value: object) -> str | None:
-    return None if value is None or value == "" else str(value)
+def _whole_partitions(values: Iterable) -> set[Folder]:
+    return {(None if value is None or value == "" else str(value),) for value in values}
 
 
 def _applied_file(change_id: str) -> str:

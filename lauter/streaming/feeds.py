@@ -10,8 +10,8 @@ from lauter.functions.time import utc_date
 from lauter.operators.joins import join_lookup
 from lauter.reports.feeds import fetch_health
 from lauter.sources.pages import CRAWL, check_responses, crawl_outcomes
-from lauter.sources.tables import Table
-from lauter.streaming.running import for_each_update
+from lauter.sources.tables import Buckets, Table
+from lauter.streaming.running import for_each_update, stream_id
 from lauter.workspace import Scratch
 
 
@@ -24,26 +24,24 @@ def health_table(spark: SparkSession, path: str) -> Table:
 
 
 def maintain_complete_crawls(
-    responses: DataFrame, crawls_path: str, verdicts_path: str
+    responses: DataFrame, crawls_path: str, verdicts_path: str, buckets: int = 16
 ) -> DataStreamWriter:
     """Keep a table of the crawls that are complete and ready to land.
 
-    Each body is parsed once, and its narrow verdict appended to `verdicts_path`, where copies from
-    a repeated batch do no harm. The crawls that a batch touches are then walked afresh from their
-    day's verdicts, so a late response can complete, change or withdraw a row.
+    Each body is parsed once, and its narrow verdict appended to `verdicts_path`, by day and by one
+    of so many `buckets` of feeds. The crawls that a batch touches are then walked afresh from their
+    own folders, so a late response can complete, change or withdraw a row.
     """
     spark = responses.sparkSession
     crawls = complete_crawls_table(spark, crawls_path)
+    verdicts = Table(spark, verdicts_path, "run_date", buckets=Buckets("feed_id", buckets))
 
-    def update(batch: DataFrame, _batch_id: int) -> None:
+    def update(batch: DataFrame, batch_id: int) -> None:
         with Scratch(spark, "crawls") as scratch:
             arrived = scratch.keep(check_responses(batch))
-            by_day = arrived.hint("rebalance", "run_date").write.partitionBy("run_date")
-            by_day.parquet(verdicts_path, mode="append")
-            touched = arrived.select(*CRAWL).distinct()
-            verdicts = spark.read.schema(arrived.schema).parquet(verdicts_path)
-            same_days = verdicts.where(F.col("run_date").isin(crawls.partition_values(arrived)))
-            same_crawls = join_lookup(same_days, touched, CRAWL, "left_semi")
+            verdicts.append(arrived, stream_id(batch), batch_id)
+            nearby = verdicts.read_folders(verdicts.folders_of(arrived))
+            same_crawls = join_lookup(nearby, arrived.select(*CRAWL).distinct(), CRAWL, "left_semi")
             outcomes = scratch.keep(crawl_outcomes(same_crawls))
             complete = outcomes.where(F.col("outcome") == "complete").select(
                 *CRAWL, (F.col("stop_page") - 1).alias("page_count"), "records", "completed_at"

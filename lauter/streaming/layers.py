@@ -1,8 +1,14 @@
-"""Bronze, Silver and Gold, kept current as their input arrives."""
+"""Bronze, Silver and Gold, kept current as their input arrives.
+
+The streams write through `Table`, so they keep the rows that a table has already, and batch jobs
+can compact it or merge into it while they are paused.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -15,13 +21,15 @@ from lauter.operators.cleaning import (
     select_rename,
 )
 from lauter.operators.counting import to_gold
-from lauter.plans.changes import latest_changes
+from lauter.plans.changes import latest_changes, latest_per_id
 from lauter.plans.declared import coerce_records, unreadable_files
 from lauter.plans.gold import gold_table
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTING_ID, LISTINGS, RAW_LISTING_SCHEMA
+from lauter.sources.tables import Table
 from lauter.spec import TableSpec
-from lauter.streaming.running import for_each_update
+from lauter.streaming.running import for_each_update, stream_id
+from lauter.workspace import Scratch
 
 
 def append_to_bronze(
@@ -32,14 +40,14 @@ def append_to_bronze(
 ) -> DataStreamWriter:
     """Append the records of arriving Landing files to Bronze, and set unreadable files aside.
 
-    Each batch owns one folder of both tables and overwrites it when it is repeated, so every file
-    is loaded exactly once.
+    Both tables know the stream's last batch, so every file is loaded exactly once.
     """
+    spark = files.sparkSession
+    bronze, quarantine = Table(spark, bronze_path), Table(spark, quarantine_path)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch_id={batch_id}"
-        unreadable_files(batch).write.parquet(f"{quarantine_path}/{folder}", mode="overwrite")
-        coerce_records(batch, schema).write.parquet(f"{bronze_path}/{folder}", mode="overwrite")
+        quarantine.append(unreadable_files(batch), stream_id(batch), batch_id)
+        bronze.append(coerce_records(batch, schema), stream_id(batch), batch_id)
 
     return files.writeStream.foreachBatch(load)
 
@@ -49,19 +57,24 @@ def append_to_silver(
 ) -> DataStreamWriter:
     """Append each raw row to Silver the first time that it is seen, cleaned as in the batch job.
 
-    Spark's state store remembers a digest of each row, and its file sink commits each batch exactly
-    once. A batch adds at most `files_per_folder` files to a partition.
+    Spark's state store remembers a digest of each row, and Silver the stream's last batch. A batch
+    adds at most `files_per_folder` files to a folder.
     """
     spark = bronze.sparkSession
     mapped = select_rename(bronze, spec.columns)
     unseen = drop_repeated_keys(mapped.withColumn("_digest", row_digest(mapped.schema)), "_digest")
-    rows = add_partition_column(clean_values(unseen, spec), spec)
+    rows = add_partition_column(clean_values(unseen.drop("_digest"), spec), spec)
     if int(spark.conf.get("spark.sql.shuffle.partitions")) > files_per_folder:
-        rows = rows.repartition(spec.partition_column, F.pmod(F.hash("_digest"), files_per_folder))
-    rows = rows.drop("_digest")
-    silver_table(spark, silver_path, spec).declare(rows.schema)
-    writer = rows.writeStream.format("parquet").option("path", silver_path)
-    return writer.partitionBy(spec.partition_column)
+        file = F.pmod(F.hash(*rows.columns), files_per_folder)
+        rows = rows.repartition(spec.partition_column, file)
+    silver = replace(silver_table(spark, silver_path, spec), layout=lambda batch: batch)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        if not silver.append(batch, stream_id(batch), batch_id):
+            # The state store learns of a batch only if its rows are computed.
+            batch.write.format("noop").mode("append").save()
+
+    return rows.writeStream.foreachBatch(append)
 
 
 def maintain_gold(
@@ -79,16 +92,35 @@ def maintain_gold(
 
 
 def maintain_current_rows(
-    updates: DataFrame, path: str, spec: TableSpec = LISTINGS, key: str = LISTING_ID
+    updates: DataFrame,
+    path: str,
+    spec: TableSpec = LISTINGS,
+    key: str = LISTING_ID,
+    batches_per_sweep: int = 100,
 ) -> DataStreamWriter:
     """Keep one cleaned row per id from changes that come late, twice and out of order.
 
-    The state store holds each id's winning change, deletions included, so an older change can
-    never bring a deleted row back.
+    A batch only appends its winning changes, so it costs what it brings, and `current_rows` picks
+    among them. Every so many batches, a sweep drops the superseded ones. Deletions stay on record,
+    so an older change can never bring a row back.
     """
-    current = silver_table(updates.sparkSession, path, spec)
-
-    def apply(winners: DataFrame) -> None:
-        current.merge(winners.select(key), winners.where(~F.col("is_deleted")).drop("is_deleted"))
-
-    return for_each_update(latest_changes(updates, spec, key), apply)
+    spark = updates.sparkSession
+    changes = silver_table(spark, path, spec)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with Scratch(spark, "batch") as scratch:
+            winners = scratch.keep(latest_changes(batch, spec, key))
+            changes.append(winners, stream_id(batch), batch_id)
+        if (batch_id + 1) % batches_per_sweep == 0:
+            stored = changes.read()
+            changes.replace_partitions(latest_per_id(stored, key), changes.partition_values(stored))
+
+    return updates.writeStream.foreachBatch(apply)
+
+
+def current_rows(
+    spark: SparkSession, path: str, spec: TableSpec = LISTINGS, key: str = LISTING_ID
+) -> DataFrame:
+    """The rows of a table that `maintain_current_rows` keeps."""
+    winners = latest_per_id(silver_table(spark, path, spec).read(), key)
+    return winners.where(~F.col("is_deleted")).drop("is_deleted")

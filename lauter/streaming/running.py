@@ -27,6 +27,11 @@ def drain(job: DataStreamWriter, checkpoint_path: str) -> None:
     writer.start().awaitTermination()
 
 
+def stream_id(batch: DataFrame) -> str:
+    """Within `foreachBatch`, the id that the stream has for as long as it keeps its checkpoint."""
+    return "stream-" + batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 def for_each_update(results: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
     """Hand the rows that each batch changed in a streaming aggregate to `apply`.
 

@@ -38,9 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/lauter-{label}-{uuid.uuid4().hex}"
+def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> str:
+    """A path that nothing has used before, in `parent` or else in the shared folder."""
+    return f"{parent or shared_folder(spark)}/lauter-{label}-{uuid.uuid4().hex}"
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -71,10 +71,16 @@ class Scratch:
     result leaves the folder in place, since the result still reads from it.
     """
 
-    def __init__(self, spark: SparkSession, label: str, compression: str = "snappy") -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        label: str,
+        compression: str = "snappy",
+        parent: str | None = None,
+    ) -> None:
         self._spark = spark
         self._compression = compression
-        self._folder = new_folder(spark, label)
+        self._folder = new_folder(spark, label, parent)
         self._paths_given = 0
 
     def new_path(self) -> str:

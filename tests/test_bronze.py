@@ -8,7 +8,7 @@ import pytest
 
 from lauter.errors import NoRecords, UnreadableFiles
 from lauter.plans.bronze import bronze_from_arrays, bronze_from_lines
-from lauter.plans.declared import conform, load_declared
+from lauter.plans.declared import coerce_records, conform, load_declared
 from lauter.presets import LANDING_FILE_SCHEMA
 from lauter.sources.tables import Table
 from tests.helpers import data_files, frame, rows_of
@@ -42,12 +42,32 @@ def test_every_field_is_kept_with_its_inferred_type(load, bronze):
         ("tags", "array<string>"),
         ("licence", "decimal(22,0)"),
         ("a.b", "string"),
-        ("street", "string"),
-    } <= set(bronze.read().dtypes)
+        ("id", "string"),
+    } == set(bronze.read().dtypes)
     found = rows_of(bronze.read(), "id", "taps", "rating", "origin.verified", "licence")
     assert found == {("a", 3, 1.0, True, None): 2, (None, None, 2.5, None, Decimal(10**21)): 1}
 
 
+def test_mapped_fields_are_inferred_like_any_other_and_never_invented(load, bronze):
+    load(one=[{"id": "a", "phone": 5550100, "longitude": 1.5, "latitude": 2}, {"latitude": ""}])
+    types = {"id": "string", "latitude": "string", "longitude": "double", "phone": "bigint"}
+    assert bronze.read().dtypes == list(types.items())
+
+
+def test_a_byte_order_mark_is_ignored_and_records_without_fields_count(load, bronze):
+    assert load(marked="\ufeff[{}, {}]") == set()
+    assert bronze.read().count() == 2
+
+
+def test_batch_and_stream_agree_on_the_spelling_of_numbers(spark, load, bronze):
+    numbers = ["5551234567.0", "1.50", "1e400", "-0", "12", "[1.10,2]"]
+    content = "[" + ", ".join(f'{{"phone": {value}}}' for value in [*numbers, '"text"']) + "]"
+    load(one=content)
+    streamed = coerce_records(frame(spark, [{"content": content}], LANDING_FILE_SCHEMA))
+    expected = {(value,): 1 for value in [*numbers, "text"]}
+    assert rows_of(streamed, "phone") == rows_of(bronze.read(), "phone") == expected
+
+
 def test_values_keep_their_spelling(load, bronze):
     load(one='[{"phone": 5550100, "longitude": 1.50}, {"phone": "", "longitude": "far"}]')
     assert set(rows_of(bronze.read(), "phone", "longitude")) == {("5550100", "1.50"), ("", "far")}

@@ -1,10 +1,14 @@
+import random
+
 import pytest
 
+from lauter.operators.cleaning import to_silver
 from lauter.operators.counting import to_gold
 from lauter.plans.changes import apply_changes, latest_changes, update_gold, upsert_silver
 from lauter.plans.gold import build_gold
-from lauter.plans.silver import publish_silver
+from lauter.plans.silver import publish_silver, silver_table
 from lauter.presets import LISTING_UPDATE_SCHEMA, LISTINGS
+from lauter.sources.tables import Buckets
 from tests.helpers import change, data_files, folders, frame, raw_frame, rows_of
 
 MERGED = {("mover", "New"): 1, ("stays", "Shared"): 1, ("", "Quiet"): 1, ("added", "Shared"): 1}
@@ -57,9 +61,9 @@ def test_upsert_can_be_repeated_after_a_stop(silver, updates, stop_mid_rewrite):
 
 def test_a_retried_gold_update_counts_once(silver, gold, updates, stop_mid_rewrite):
     with stop_mid_rewrite():
-        update_gold(updates, silver.read(), gold.path, "2025/03/01")
+        update_gold(updates, silver.path, gold.path, "2025/03/01")
     for _ in range(2):
-        update_gold(updates, silver.read(), gold.path, "2025/03/01")
+        update_gold(updates, silver.path, gold.path, "2025/03/01")
     recount = to_gold(upsert_silver(updates, silver.path).read(), LISTINGS)
     assert rows_of(gold.read()) == rows_of(recount)
     assert folders(gold.path) == folders(silver.path)
@@ -79,3 +83,40 @@ def test_an_old_batch_that_comes_again_undoes_nothing(spark, silver, gold, updat
         apply_changes(batch, silver.path, gold.path, batch_id)
     assert ("mover", "Newer") in rows_of(silver.read(), "id_brewery", "country")
     assert rows_of(gold.read()) == rows_of(to_gold(silver.read(), LISTINGS))
+
+
+def test_a_late_change_does_not_revive_a_deleted_listing(spark, silver):
+    for late in (change(2, "stays", 9, is_deleted=True), change(3, "stays", 5, country="shared")):
+        upsert_silver(frame(spark, [late], LISTING_UPDATE_SCHEMA), silver.path)
+    assert ("stays",) not in rows_of(silver.read(), "id_brewery")
+
+
+def test_any_cut_into_batches_gives_the_tables_of_one_batch(spark, tmp_path):
+    chance = random.Random(8)
+    raw = raw_frame(spark, *({"id": str(n % 12), "country": "xyz"[n % 3]} for n in range(20)))
+    changes = [
+        change(n, str(n % 15), chance.choice([None, 1, 2]), n % 4 == 0, country="wxy"[n // 2 % 3])
+        for n in range(50)
+    ]
+    whole = publish_silver(raw, str(tmp_path / "whole"))
+    upsert_silver(frame(spark, changes, LISTING_UPDATE_SCHEMA), whole.path)
+
+    silver = silver_table(spark, str(tmp_path / "silver"), buckets=Buckets("id_brewery", 2))
+    silver.overwrite(to_silver(raw, LISTINGS))
+    gold = build_gold(spark, silver.path, str(tmp_path / "gold"))
+    shuffled = chance.sample(changes + changes[:10], 60)
+    for batch in range(3):
+        rows = frame(spark, shuffled[batch::3], LISTING_UPDATE_SCHEMA)
+        apply_changes(rows, silver.path, gold.path, str(batch))
+    assert rows_of(silver.read()) == rows_of(whole.read())
+    assert rows_of(gold.read()) == rows_of(to_gold(whole.read(), LISTINGS))
+
+
+def test_one_change_rewrites_one_bucket_of_a_large_country(spark, tmp_path):
+    raw = raw_frame(spark, *({"id": str(n), "country": "large"} for n in range(500)))
+    silver = silver_table(spark, str(tmp_path), buckets=Buckets("id_brewery", 16))
+    silver.overwrite(to_silver(raw, LISTINGS))
+    before = data_files(tmp_path / "country_value=Large")
+    renamed = frame(spark, [change(1, "7", country="large", name="New")], LISTING_UPDATE_SCHEMA)
+    assert rows_of(upsert_silver(renamed, silver.path).read(), "name") == {("",): 499, ("New",): 1}
+    assert len(before.items() & data_files(tmp_path / "country_value=Large").items()) == 15

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from lauter.operators.joins import join_lookup
 from lauter.operators.ordering import sort_rows
+from lauter.plans.history import backfill_gold
 from lauter.queries import counts, estimates, feeds, landing_files, layers, steps
 from lauter.queries.inputs import read_input
 from lauter.reports.landing_files import validate_files
 from lauter.sources.pages import check_responses, crawl_outcomes
 from lauter.sources.tables import Table
-from tests.helpers import data_files, executed_plan
+from lauter.workspace import Scratch
+from tests.helpers import data_files, day, executed_plan
 
 # Thresholds scaled down, so that a small table behaves like a large one.
 AS_IF_LARGE = {
@@ -71,6 +73,19 @@ def test_a_country_scan_prunes_folders(spark, sample_dir):
     assert re.search(r"DataFilters: \[\].*PartitionFilters: \[[^\]]*country_value", plan)
 
 
+def test_redoing_one_day_pushes_its_filter_into_the_scan(spark, sample_dir, tmp_path, monkeypatch):
+    plans, store = [], Scratch.store
+
+    def note_plan(scratch, rows):
+        plans.append(executed_plan(rows))
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "store", note_plan)
+    backfill_gold(read_input(spark, sample_dir, "listing_snapshots"), str(tmp_path), days=[day(2)])
+    [plan] = plans
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(snapshot_date,2025-03-02", plan)
+
+
 @pytest.mark.parametrize("query", [counts.top_cities_per_country, estimates.country_review_sample])
 def test_limits_per_group_apply_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .*Partial", executed_plan(query(spark, sample_dir)))

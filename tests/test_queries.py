@@ -27,6 +27,7 @@ STATEMENTS = {
     layers.silver_layer: layers.SILVER_ROWS_SQL,
     layers.gold_layer: layers.GOLD_COUNTS_SQL,
     layers.full_refresh: layers.GOLD_FROM_PAGES_SQL,
+    layers.guarded_daily_refresh: layers.GUARDED_RUNS_SQL,
     layers.events_feed_refresh: layers.EVENT_COUNTS_SQL,
     layers.object_store_layers: layers.BREWERIES_BY_LOCATION_SQL,
     layers.json_snapshot_export: layers.BRONZE_ROWS_SQL,
@@ -49,6 +50,7 @@ STATEMENTS = {
     steps.title_case: steps.TITLE_CASE_COUNTRY_SQL,
     feeds.paged_source: feeds.CRAWL_OUTCOMES_SQL,
     feeds.daily_run_outcomes: feeds.DAILY_RUNS_SQL,
+    feeds.fetch_failure_report: feeds.FAILED_REQUESTS_SQL,
     feeds.page_shift_audit: feeds.PAGE_SHIFTS_SQL,
     landing_files.landing_file_validation: landing_files.FILE_VERDICTS_SQL,
     landing_files.bronze_schema_inference: landing_files.INFERRED_SCHEMA_SQL,
@@ -63,11 +65,13 @@ STATEMENTS = {
     quality.silver_one_row_per_id: quality.BEST_ROWS_SQL,
     changes.silver_upsert: changes.MERGED_SILVER_SQL,
     changes.gold_incremental_update: changes.UPDATED_COUNTS_SQL,
+    changes.silver_table_upkeep: changes.DAILY_TABLE_SIZES_SQL,
     changes.update_lateness_report: changes.UPDATE_LATENESS_SQL,
     changes.silver_snapshot_overwrite: changes.OVERWRITE_COUNTS_SQL,
     changes.silver_country_reload: changes.RELOADED_SILVER_SQL,
     snapshots.snapshot_diff: snapshots.DAILY_CHANGES_SQL,
     snapshots.listing_history: snapshots.LISTING_HISTORY_SQL,
+    snapshots.listings_as_of: snapshots.VALID_LISTINGS_SQL,
     snapshots.gold_daily_backfill: snapshots.DATED_COUNTS_SQL,
     snapshots.snapshot_volume_gate: snapshots.COUNTRY_VOLUMES_SQL,
     snapshots.type_transitions: snapshots.TYPE_CHANGES_SQL,

@@ -2,13 +2,23 @@ from dataclasses import replace
 
 import pytest
 
-from lauter.errors import NoRecords, SnapshotCutShort, SpecError, UnfinishedTable
+from lauter.errors import FailedFeeds, NoRecords, SnapshotCutShort, SpecError, UnfinishedTable
 from lauter.plans import refresh
 from lauter.plans.gates import require_volume
 from lauter.plans.refresh import LAYERS, DeliveredFiles, Lake, LoggedPages, Records
 from lauter.plans.silver import publish_silver
 from lauter.presets import EVENTS
-from tests.helpers import crawl, data_files, folders, frame, log_frame, page_of, raw_frame, rows_of
+from tests.helpers import (
+    crawl,
+    data_files,
+    day,
+    folders,
+    frame,
+    log_frame,
+    page_of,
+    raw_frame,
+    rows_of,
+)
 
 
 @pytest.fixture
@@ -72,6 +82,55 @@ def test_a_failed_layer_stops_the_run(spark, lake, tmp_path):
     assert not any((tmp_path / layer).exists() for layer in LAYERS[1:])
 
 
+def test_a_dead_feed_fails_the_day_and_its_repeat_fetches_again(spark, lake):
+    monday = crawl(page_of("a", country="old"), "[]")
+    lake.refresh(LoggedPages(log_frame(spark, monday)), "monday")
+    with pytest.raises(FailedFeeds):
+        log = monday + crawl(("down", 500), run_date=day(2))
+        lake.refresh(LoggedPages(log_frame(spark, log)), "tuesday")
+    assert counts(lake) == {"Old": 1}
+    assert lake.refresh(pages(spark, "new"), "tuesday") == list(LAYERS)
+    assert counts(lake) == {"New": 2}
+
+
+def test_repeating_a_run_lands_only_the_feeds_that_had_failed(spark, lake):
+    def feeds(*first_pages):
+        log = [row for n, page in enumerate(first_pages) for row in crawl(page, "[]", feed_id=n)]
+        return LoggedPages(log_frame(spark, log))
+
+    lake.refresh(feeds(page_of("a", country="x"), ("down", 503)), "monday")
+    assert lake.refresh(feeds(page_of("a", country="unasked"), ("down", 503)), "monday") == []
+    healed = feeds(page_of("a", country="unasked"), page_of("b", country="y"))
+    assert lake.refresh(healed, "monday", refetch=False) == []
+    assert lake.refresh(healed, "monday") == list(LAYERS)
+    assert counts(lake) == {"X": 1, "Y": 1}
+
+
+def test_a_vanished_field_leaves_silver_and_gold_alone_unless_it_is_optional(spark, lake):
+    lake.refresh(pages(spark, "old"))
+    earlier = [data_files(lake.path(layer)) for layer in ("silver", "gold")]
+    renamed = LoggedPages(log_frame(spark, crawl(page_of("a", nation="new"), "[]")))
+    for _ in range(2):
+        with pytest.raises(SpecError, match="country"):
+            lake.refresh(renamed)
+    assert earlier == [data_files(lake.path(layer)) for layer in ("silver", "gold")]
+    assert counts(lake) == {"Old": 2}
+    replace(lake, spec=replace(lake.spec, optional_fields=["country"])).refresh(renamed)
+    assert counts(lake) == {"": 1}
+
+
+def test_numbers_compare_by_value_whatever_other_records_hold(spark, lake, capsys):
+    body = """[
+        {"country": "a", "longitude": 10}, {"country": "a", "longitude": 10.0},
+        {"country": "b", "longitude": "3.5"}, {"country": "b", "longitude": "3.50"},
+        {"country": "c", "phone": 12}, {"country": "c", "phone": 12.0},
+        {"country": "c", "phone": 1.2e1}, {"country": "d", "phone": "x", "latitude": 1},
+        {"country": "e", "latitude": null}, {"country": "e", "latitude": ""}]"""
+    lake.refresh(LoggedPages(log_frame(spark, crawl(body, "[]"))), show_bronze=True)
+    assert counts(lake) == {"A": 1, "B": 2, "C": 1, "D": 1, "E": 2}
+    assert "3.50" in capsys.readouterr().out
+
+
 def test_an_empty_feed_leaves_landing_alone(spark, lake):
     lake.refresh(Records(raw_frame(spark, {"id": "a"})), until="landing")
     earlier = data_files(lake.path("landing"))

@@ -7,8 +7,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from lauter import presets
+from lauter.plans.changes import upsert_silver
+from lauter.plans.compaction import compact
 from lauter.plans.gold import gold_table
-from lauter.plans.silver import silver_table
+from lauter.plans.silver import publish_silver, silver_table
 from lauter.queries import streams
 from lauter.sources.pages import CRAWL, RESPONSE_SCHEMA
 from lauter.streaming import feeds, layers
@@ -18,7 +20,9 @@ from tests.helpers import (
     assert_matches_sql,
     change,
     data_files,
+    frame,
     page_of,
+    raw_frame,
     response,
     rows_of,
 )
@@ -45,11 +49,14 @@ class Inbox:
         order = random.Random(5).sample(range(table.num_rows), table.num_rows)
         self.deliver(table.take(order[0::3]))
         self.deliver(table.take(order[1::3]))
-        # Without its commit, the second batch looks as if the job had stopped right after writing.
-        for commit in (self.checkpoint / "commits").glob("*1*"):
-            commit.unlink()
+        self.forget_commit(1)
         self.deliver(table.take(order[2::3]))
 
+    def forget_commit(self, batch_id):
+        """Make a batch look as if the job had stopped right after writing it."""
+        for commit in (self.checkpoint / "commits").glob(f"*{batch_id}*"):
+            commit.unlink()
+
 
 @pytest.fixture
 def out(tmp_path):
@@ -67,7 +74,7 @@ def inbox(spark, tmp_path, out):
 def test_bronze_gets_each_file_once(spark, inbox, out, odd_dir):
     files = inbox(presets.LANDING_FILE_SCHEMA, layers.append_to_bronze, f"{out}-quarantine")
     files.deliver_shuffled(odd_dir, "landing_files")
-    assert_matches_sql(spark.read.parquet(out).drop("batch_id"), odd_dir, streams.FILE_RECORDS_SQL)
+    assert_matches_sql(spark.read.parquet(out), odd_dir, streams.FILE_RECORDS_SQL)
     quarantined = rows_of(spark.read.parquet(f"{out}-quarantine"), "file_id")
     assert quarantined == {(file_id,): 1 for file_id in range(7, 19)}
 
@@ -84,6 +91,26 @@ def test_a_silver_batch_adds_few_files_to_a_folder(inbox, out):
     assert 1 <= len(data_files(out)) <= 2
 
 
+def test_a_stream_and_batch_jobs_take_turns_at_one_silver_table(spark, inbox, out):
+    silver = publish_silver(raw_frame(spark, {"id": "built", "country": "x"}), out)
+    bronze = inbox(presets.RAW_LISTING_SCHEMA, layers.append_to_silver)
+    bronze.deliver([{"id": "kept", "country": "x"}, {"id": "gone", "country": "x"}])
+    compact(silver, max_file_rows=100)
+    deletion = frame(spark, [change(1, "gone", is_deleted=True)], presets.LISTING_UPDATE_SCHEMA)
+    upsert_silver(deletion, out)
+    bronze.forget_commit(0)
+    bronze.deliver([{"id": "gone", "country": "x"}, {"id": "later", "country": "y"}])
+    assert rows_of(silver.read(), "id_brewery") == {("built",): 1, ("kept",): 1, ("later",): 1}
+
+
+def test_a_stream_with_a_new_checkpoint_keeps_the_earlier_bronze(spark, tmp_path_factory, out):
+    job = partial(layers.append_to_bronze, bronze_path=out, quarantine_path=f"{out}-quarantine")
+    for name in ("old", "new"):
+        files = Inbox(spark, tmp_path_factory.mktemp(name), presets.LANDING_FILE_SCHEMA, job)
+        files.deliver([{"file_id": 1, "content": page_of(name)}])
+    assert rows_of(spark.read.parquet(out), "id") == {("old",): 1, ("new",): 1}
+
+
 def test_gold_counts_each_row_once(spark, inbox, out, odd_dir):
     silver = inbox(presets.SILVER_LISTING_SCHEMA, layers.maintain_gold)
     silver.deliver_shuffled(odd_dir, "silver_listings")
@@ -93,7 +120,7 @@ def test_gold_counts_each_row_once(spark, inbox, out, odd_dir):
 def test_current_rows_do_not_depend_on_arrival(spark, inbox, out, odd_dir):
     updates = inbox(presets.LISTING_UPDATE_SCHEMA, layers.maintain_current_rows)
     updates.deliver_shuffled(odd_dir, "listing_updates")
-    current = silver_table(spark, out).read().drop("country_value")
+    current = layers.current_rows(spark, out).drop("country_value")
     assert_matches_sql(current, odd_dir, streams.CURRENT_LISTINGS_SQL)
 
 
@@ -126,12 +153,14 @@ def test_a_late_response_completes_changes_and_withdraws_a_crawl(spark, inbox, o
 
 
 def test_a_deletion_outlasts_a_stop_and_an_older_change(spark, inbox, out, stop_mid_rewrite):
-    updates = inbox(presets.LISTING_UPDATE_SCHEMA, layers.maintain_current_rows)
+    job = partial(layers.maintain_current_rows, batches_per_sweep=2)
+    updates = inbox(presets.LISTING_UPDATE_SCHEMA, job)
     updates.deliver([change(1, "a", 1), change(2, "b", 1), change(3, "c", 1)])
     with stop_mid_rewrite():
         updates.deliver([change(4, "a", 9, is_deleted=True)])
     updates.deliver([change(5, "a", 5)])
-    assert rows_of(silver_table(spark, out).read(), "id_brewery") == {("b",): 1, ("c",): 1}
+    assert rows_of(layers.current_rows(spark, out), "id_brewery") == {("b",): 1, ("c",): 1}
+    assert set(rows_of(silver_table(spark, out).read(), "update_id")) == {(2,), (3,), (4,), (5,)}
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):

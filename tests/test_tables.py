@@ -2,9 +2,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lauter.errors import UnfinishedTable
+from lauter.errors import LauterError, SpecError, UnfinishedTable
 from lauter.plans.compaction import compact, file_statistics
-from lauter.sources.tables import Table
+from lauter.sources import filesystem
+from lauter.sources.tables import Buckets, Table
 from tests.helpers import data_files, folders, frame, rows_of
 
 
@@ -83,6 +84,42 @@ def test_a_table_with_an_uncommitted_write_is_not_read(spark, table, tmp_path):
         table.read()
 
 
+def test_an_append_that_stops_halfway_adds_its_rows_once(spark, table, monkeypatch):
+    def move_some_and_stop(spark, source, target):
+        monkeypatch.undo()
+        filesystem.move_data(spark, f"{source}/place=X", f"{target}/place=X")
+        raise RuntimeError("stopped for the test")
+
+    table.overwrite(items(spark, a="X"))
+    monkeypatch.setattr(filesystem, "move_data", move_some_and_stop)
+    with pytest.raises(RuntimeError):
+        table.append(items(spark, b="X", c="a:b/%"), "writer", 0)
+    with pytest.raises(UnfinishedTable):
+        table.read()
+    table.append(items(spark, b="X", c="a:b/%"), "writer", 0)
+    assert rows_of(table.read()) == {("a", "X"): 1, ("b", "X"): 1, ("c", "a:b/%"): 1}
+    with pytest.raises(SpecError, match="other"):
+        table.append(items(spark, d="X").withColumnRenamed("id", "other"))
+
+
+def test_a_table_of_sparks_file_sink_is_not_changed(spark, table, tmp_path):
+    table.overwrite(items(spark, a="X"))
+    (tmp_path / "table" / "_spark_metadata").mkdir()
+    with pytest.raises(LauterError, match="file sink"):
+        compact(table, max_file_rows=100)
+
+
+def test_a_table_keeps_its_buckets_and_empties_them_with_their_partition(spark, table):
+    rows = items(spark, **{f"x{n}": "X" for n in range(40)}, i="", j="Y")
+    Table(spark, table.path, "place", buckets=Buckets("id", 3)).overwrite(rows)
+    table.overwrite(rows)
+    assert len(folders(f"{table.path}/place=X")) == 3
+    table.replace_partitions(items(spark, k="X"), ["X", ""])
+    assert rows_of(table.read()) == {("k", "X"): 1, ("j", "Y"): 1}
+    table.merge(items(spark, j="Y").select("id"), items(spark))
+    assert folders(table.path) == {"place=X"}
+
+
 def fragment(spark, table):
     """A dominant partition of identical rows and two small ones, in many files; and a tidy one."""
     place = F.when(F.col("id") < 2000, "big").when(F.col("id") < 2101, "mid")
