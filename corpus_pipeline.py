@@ -23,7 +23,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, short, repetitive or unlike trusted ones. Repeated rows fare alike."""
+    """Drop null, short and repetitive texts, and those unlike trusted ones. Copies fare alike."""
     docs = docs.select(DOCUMENT_COLUMNS)
     return QualityRules.fit(docs, trusted_ids(spark, sf_dir)).keep(docs)
 
