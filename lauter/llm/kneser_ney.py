@@ -16,14 +16,14 @@ from functools import partial, reduce
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.llm import parcels
 from lauter.llm.arrays import owners_of, row_sums, run_starts, slices
 from lauter.llm.corpus import text_bytes, texts
-from lauter.llm.hashing import bucket_of, mix
+from lauter.llm.hashing import bucket_of
 from lauter.llm.words import Words, ngram_keys
 from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
@@ -105,7 +105,9 @@ class KneserNeyModel:
         tasks = parcels.shard_count(spark, size, _TASK_TEXT_BYTES)
         lanes = min(size // (_LANE_BYTES_PER_NGRAM * (n_grams + 1)) + 1, tasks)
         shards = math.ceil(max(tasks / lanes, n_grams / _SHARD_NGRAMS))
-        model = rare.mapInArrow(partial(_deal_model, shards, lanes), parcels.PARCEL_SCHEMA)
+        model = rare.mapInArrow(partial(_deal_model, shards), parcels.PARCEL_SCHEMA)
+        in_every_lane = F.sequence("shard", F.lit(shards * lanes - 1), F.lit(shards))
+        model = model.repartition(lanes).withColumn("shard", F.explode(in_every_lane))
         lookups = corpus.mapInArrow(
             partial(_deal_ngrams, self.order, local, shards, lanes), parcels.PARCEL_SCHEMA
         )
@@ -197,14 +199,10 @@ def _may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return (words.take((keys >> 18) & (len(words) - 1)) & bits) == bits
 
 
-def _deal_model(
-    shards: int, lanes: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _deal_model(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keys, weights = batch["key"].to_numpy(), batch["weight"].to_numpy()
-        dealt = parcels.address(bucket_of(keys, shards), [keys, weights], _MODEL)
-        for lane in range(lanes):
-            yield dealt.set_column(0, "shard", pa.array(dealt["shard"].to_numpy() + lane * shards))
+        yield parcels.address(bucket_of(keys, shards), [keys, weights], _MODEL)
 
 
 def _deal_ngrams(
@@ -212,19 +210,20 @@ def _deal_ngrams(
 ) -> Iterator[pa.RecordBatch]:
     common, weights, bloom = local.value
     common, weights = pd.Index(common), np.append(weights, 0)
+    turn, lane = divmod(TaskContext.get().partitionId(), lanes)
     for batch in slices(batches):
         doc_ids = batch["doc_id"].to_numpy()
         tokens, bounds = Words(batch["text"]).framed()
         keys = np.concatenate(ngram_keys(tokens, bounds, order))
         places = common.get_indexer(keys)
         sums = row_sums(weights[places].reshape(order, -1).sum(axis=0), bounds)
-        homes = bucket_of(mix(doc_ids), shards * lanes)
-        yield parcels.address(homes, [doc_ids, np.diff(bounds) - 1, sums], _SUMS)
+        anywhere = np.full(len(doc_ids), lane * shards + turn % shards)
+        yield parcels.address(anywhere, [doc_ids, np.diff(bounds) - 1, sums], _SUMS)
 
         asked = np.flatnonzero(places < 0)
         asked = asked[_may_hold(bloom, keys[asked])]
         owners = owners_of(np.diff(bounds))[asked % len(tokens)]
-        targets = (homes // shards * shards)[owners] + bucket_of(keys[asked], shards)
+        targets = lane * shards + bucket_of(keys[asked], shards)
         yield parcels.address(targets, [keys[asked], doc_ids[owners]], _LOOKUPS)
 
 

@@ -2,9 +2,9 @@
 
 The corpus is stored as blocks of hashed tokens. For each size of n-gram, every block sends its
 distinct n-grams, with their counts in its training texts, to the shards that own them. A shard adds
-these up and answers each block with the totals, in the order asked. Thus counting and looking up
-are one shuffle, only counts travel back, and the commonest word costs one record per block.
-N-grams are told apart by 64-bit hashes.
+these up and answers each block with the totals. Thus counting and looking up are one shuffle, no
+n-gram travels back, and the commonest word costs one record per block. N-grams are told apart by
+64-bit hashes.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,12 @@ from lauter.llm import parcels
 from lauter.llm.arrays import bounds_of, owners_of, slices
 from lauter.llm.corpus import text_bytes, texts
 from lauter.llm.hashing import bucket_of
+from lauter.llm.parcels import Route
 from lauter.llm.words import Words, ngram_keys
 from lauter.workspace import Scratch
 
+_COUNT, _ANSWER = 0, 1
+
 
 @dataclass(frozen=True)
 class Block:
@@ -56,23 +60,29 @@ class CountedCorpus:
         spark = documents.sparkSession
         corpus = texts(documents, F.coalesce(training, F.lit(False)).alias("training"))
         scratch = Scratch(spark, "ngram-counts", compression="none")
-        blocks = corpus.mapInArrow(
-            partial(_make_blocks, shard_bytes // 2),
-            "texts binary, words binary, tokens binary, train_tokens long",
+        blocks = scratch.keep(
+            corpus.mapInArrow(
+                partial(_make_blocks, shard_bytes // 2),
+                "task long, turn long, texts binary, words binary, tokens binary, trained long",
+            )
         )
-        self._blocks = scratch.keep(blocks.withColumn("block", F.monotonically_increasing_id()))
-        self._order = order
+        totals = blocks.agg(F.max("task") + 1, F.max("turn") + 1, F.sum("trained")).first()
+        tasks, turns, self.train_tokens = (total or 0 for total in totals)
+        # Every block is a shard of its own on the way back.
+        self._blocks = blocks.withColumn("shard", F.expr(f"int(task * {turns} + turn)"))
+        self._order, self._back = order, Route.to(tasks * turns or 1)
 
-        shards = parcels.shard_count(spark, text_bytes(corpus), shard_bytes)
+        out = Route.to(parcels.shard_count(spark, text_bytes(corpus), shard_bytes))
         answers = []
         for size in range(order, 0, -1):
-            asked = self._blocks.mapInArrow(partial(_ask, size, shards), parcels.PARCEL_SCHEMA)
-            totals = parcels.deliver(asked, shards).mapInArrow(
-                _answer, "block long, shard int, payload binary, seen long"
+            asked = self._blocks.mapInArrow(partial(_ask, size, out), parcels.PARCEL_SCHEMA)
+            # A shard reads its parcels twice, to count and to answer, so it need not hold them.
+            twice = out.deliver(asked).withColumn("tag", F.explode(F.lit([_COUNT, _ANSWER])))
+            answered = twice.sortWithinPartitions("tag").mapInArrow(
+                partial(_answer, size, self._back), f"{parcels.PARCEL_SCHEMA}, seen long"
             )
-            answers.append(scratch.keep(totals).withColumn("size", F.lit(size)))
+            answers.append(scratch.keep(answered))
         self._answers = reduce(DataFrame.union, answers).drop("seen")
-        self.train_tokens = self._blocks.agg(F.sum("train_tokens")).first()[0] or 0
         # The start token is counted too, as a context, but is no word of the vocabulary.
         self.vocabulary = (answers[-1].agg(F.sum("seen")).first()[0] or 1) - 1
 
@@ -82,28 +92,32 @@ class CountedCorpus:
         def apply(stored: pa.Table, answers: pa.Table) -> pa.Table:
             doc_ids, training, bounds, keys = _open_block(stored.to_pylist()[0], order)
             grams = [np.unique(key, return_inverse=True)[1].astype(np.int32) for key in keys]
-            # Shards own ranges of keys, so their answers line up with the block's sorted n-grams.
-            answers = answers.sort_by([("size", "ascending"), ("shard", "ascending")])
-            totals = np.hstack([parcels.unpack(part) for part in answers["payload"].to_pylist()])[0]
-            firsts = bounds_of([gram.max() + 1 for gram in grams])
-            counts = [totals[first:].take(gram) for first, gram in zip(firsts, grams)]
+            counts = []
+            for size, gram in enumerate(grams, 1):
+                totals = np.zeros(gram.max() + 1, np.int64)
+                for places, found in parcels.opened(answers, size):
+                    totals[places] = found
+                counts.append(totals.take(gram))
             return function(Block(doc_ids, training, bounds, grams, counts))
 
-        paired = self._blocks.groupBy("block").cogroup(self._answers.groupBy("block"))
-        return paired.applyInArrow(apply, schema)
+        blocks = parcels.deliver(self._blocks, self._back.shards).groupBy("shard")
+        answers = self._back.deliver(self._answers).groupBy("shard")
+        return blocks.cogroup(answers).applyInArrow(apply, schema)
 
 
 def _make_blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, block_bytes):
+    for turn, batch in enumerate(slices(batches, block_bytes)):
         tokens, bounds = Words(batch["text"], lower=True).framed()
         words, numbers = np.unique(tokens, return_inverse=True)
         training, sizes = np.asarray(batch["training"]), np.diff(bounds)
         yield pa.record_batch(
             {
+                "task": [TaskContext.get().partitionId()],
+                "turn": [turn],
                 "texts": [parcels.pack([batch["doc_id"].to_numpy(), training, sizes])],
                 "words": [parcels.pack([words])],
                 "tokens": [parcels.pack([numbers])],
-                "train_tokens": [(sizes - 1)[training].sum()],
+                "trained": [(sizes - 1)[training].sum()],
             }
         )
 
@@ -117,29 +131,32 @@ def _open_block(
     return doc_ids, training.astype(bool), bounds, ngram_keys(tokens, bounds, order)
 
 
-def _ask(size: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _ask(size: int, out: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of an n-gram's key, its count in the block, and the block and place to answer to."""
     for batch in batches:
         for row in range(len(batch)):
             stored = batch.slice(row, 1).to_pylist()[0]
             _, training, bounds, keys = _open_block(stored, size)
             distinct, grams = np.unique(keys[-1], return_inverse=True)
             counts = np.bincount(grams[training[owners_of(np.diff(bounds))]], None, len(distinct))
-            yield parcels.address(bucket_of(distinct, shards), [distinct, counts], stored["block"])
-
-
-def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each parcel. The first also tells how many n-grams were `seen` in training."""
-    if not (received := list(batches)):
-        return
-    asked = pa.Table.from_batches(received)
-    questions = list(parcels.opened(asked))
-    bounds = bounds_of([question.shape[1] for question in questions])
-    keys, counts = np.hstack(questions)
-    questions.clear()
-    grams = np.unique(keys, return_inverse=True)[1]
-    totals = np.bincount(grams, counts).astype(np.int64)
-    seen = np.zeros(len(asked), np.int64)
-    seen[0] = np.count_nonzero(totals)
-    payloads = [parcels.pack([part]) for part in np.split(totals.take(grams), bounds[1:-1])]
-    answers = {"block": asked["tag"], "shard": asked["shard"], "payload": payloads, "seen": seen}
-    yield from pa.table(answers).to_batches()
+            senders = stored["shard"] << 32 | np.arange(len(distinct))
+            yield out.address(bucket_of(distinct, out.shards), [distinct, counts, senders])
+
+
+def _answer(size: int, back: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records of place and total. The first parcel also tells how many n-grams were `seen`."""
+    keys, totals = np.zeros((2, 0), np.int64)
+    untold = 0
+    for batch in batches:
+        if counted := [records[:2] for records in parcels.opened(batch, _COUNT)]:
+            keys, totals = np.hstack([[keys, totals], *counted])
+            keys, grams = np.unique(keys, return_inverse=True)
+            totals = np.bincount(grams, totals).astype(np.int64)
+            untold = np.count_nonzero(totals)
+        if questions := list(parcels.opened(batch, _ANSWER)):
+            asked, _, senders = np.hstack(questions)
+            found = totals.take(np.searchsorted(keys, asked))
+            answers = back.address(senders >> 32, [senders & 0xFFFFFFFF, found], size)
+            seen = np.zeros(len(answers), np.int64)
+            seen[0], untold = untold, 0
+            yield answers.append_column("seen", seen)

@@ -10,21 +10,56 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from lauter.llm.arrays import run_starts
 
-# The `tag` tells the receiver what kind of records a parcel holds, or who sent it.
+# The `tag` tells the receiver what kind of records a parcel holds.
 PARCEL_SCHEMA = "shard int, tag long, payload binary"
 
 # The text whose words make one shard. A task then needs about 20 times as much memory.
 SHARD_BYTES = 8 << 20
 
+# Dealt to more shards than this, the words of a few megabytes would make too small parcels.
+_FAN_OUT = 8192
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way for records to their shards, such that parcels stay large however many there are.
+
+    With a `span` above 1, a parcel holds the records of that many neighbouring shards. It goes to
+    one of them, which pools it with those of other senders and passes the records on.
+    """
+
+    shards: int
+    span: int
+
+    @classmethod
+    def to(cls, shards: int) -> Route:
+        return cls(shards, 1 if shards <= _FAN_OUT else math.isqrt(shards))
+
+    def address(
+        self, shards: np.ndarray, records: np.ndarray | Sequence[np.ndarray], tag: int = 0
+    ) -> pa.RecordBatch:
+        if self.span == 1:
+            return address(shards, records, tag)
+        # A task that is run again must choose the same relays.
+        relays = shards - shards % self.span + TaskContext.get().partitionId() % self.span
+        return address(relays, [*records, shards], tag)
+
+    def deliver(self, parcels: DataFrame) -> DataFrame:
+        if self.span > 1:
+            parcels = deliver(parcels, self.shards).mapInArrow(_relay, PARCEL_SCHEMA)
+        return deliver(parcels, self.shards)
+
 
 def shard_count(spark: SparkSession, size: int, shard_size: int) -> int:
     """Enough shards to keep each below `shard_size`, and to use all shuffle partitions."""
@@ -73,3 +108,10 @@ def opened(parcels: pa.RecordBatch | pa.Table, tag: int | None = None) -> Iterat
     for found, payload in zip(parcels["tag"].to_pylist(), parcels["payload"]):
         if tag in (None, found):
             yield unpack(payload.as_py())
+
+
+def _relay(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for tag in batch["tag"].unique().to_pylist():
+            records = np.hstack(list(opened(batch, tag)))
+            yield address(records[-1], records[:-1], tag)

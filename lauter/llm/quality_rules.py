@@ -13,6 +13,7 @@ Fitting and judging are one scan each. Only bucket counts are shuffled, never te
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -67,7 +68,7 @@ class QualityRules:
         """
         spark, corpus = documents.sparkSession, texts(documents)
         sample = sample_ids(corpus, trusted, max_trusted).withColumn("trusted", F.lit(True))
-        shards = min(spark.sparkContext.defaultParallelism, buckets)
+        shards = min(spark.sparkContext.defaultParallelism, math.isqrt(buckets))
         counted = corpus.join(F.broadcast(sample), "doc_id", "left").mapInArrow(
             partial(_count_ngrams, buckets, shards), parcels.PARCEL_SCHEMA
         )

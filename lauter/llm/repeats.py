@@ -18,7 +18,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +36,7 @@ from lauter.llm.arrays import (
 )
 from lauter.llm.corpus import identified, text_bytes, texts, whole_text
 from lauter.llm.hashing import OTHER_BASE, bucket_of, hash_runs, mix
+from lauter.llm.parcels import Route
 from lauter.llm.words import Words
 from lauter.workspace import Scratch
 
@@ -56,15 +56,15 @@ def repeated_spans(
     repeated row is not a repeat of itself.
     """
     spark, corpus = documents.sparkSession, texts(documents)
-    shards = parcels.shard_count(spark, text_bytes(corpus), shard_bytes)
+    route = Route.to(parcels.shard_count(spark, text_bytes(corpus), shard_bytes))
     # With its rows in a fixed order, a task that is run again settles the same windows itself.
     windows = corpus.sortWithinPartitions("doc_id", "text").mapInArrow(
-        partial(_hash_windows, window, shards, shard_bytes // 2), parcels.PARCEL_SCHEMA
+        partial(_hash_windows, window, route, shard_bytes // 2), parcels.PARCEL_SCHEMA
     )
-    repeats = parcels.deliver(windows, shards).mapInArrow(
-        partial(_find_repeats, shards), parcels.PARCEL_SCHEMA
+    repeats = route.deliver(windows).mapInArrow(
+        partial(_find_repeats, route), parcels.PARCEL_SCHEMA
     )
-    spans = parcels.deliver(repeats, shards).mapInArrow(partial(_merge, window), _SPANS_SCHEMA)
+    spans = route.deliver(repeats).mapInArrow(partial(_merge, window), _SPANS_SCHEMA)
     return Scratch(spark, "repeats").keep(spans)
 
 
@@ -94,13 +94,13 @@ def remove_repeats(
 
 
 def _hash_windows(
-    window: int, shards: int, slice_bytes: int, batches: Iterator[pa.RecordBatch]
+    window: int, route: Route, slice_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, slice_bytes):
-        records = np.hstack([_window_records(part, window, shards) for part in slices([batch])])
-        earliest, later = _split_earliest(records)
-        yield parcels.address(earliest[3], earliest[:3], _UNDECIDED)
-        yield _address_repeats(later, shards)
+        records = [_window_records(part, window, route.shards) for part in slices([batch])]
+        earliest, later = _split_earliest(np.hstack(records))
+        yield route.address(earliest[3], earliest[:3], _UNDECIDED)
+        yield _address_repeats(later[1:3], route)
 
 
 def _window_records(batch: pa.RecordBatch, window: int, shards: int) -> np.ndarray:
@@ -118,13 +118,12 @@ def _window_records(batch: pa.RecordBatch, window: int, shards: int) -> np.ndarr
     )
 
 
-def _find_repeats(shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _find_repeats(route: Route, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Between batches a shard holds one record for each distinct window, however often it came."""
     earliest = np.zeros((3, 0), np.int64)
     for batch in batches:
-        yield batch.filter(pc.equal(batch["tag"], _REPEATED))
         earliest, later = _split_earliest(np.hstack([earliest, *parcels.opened(batch, _UNDECIDED)]))
-        yield _address_repeats(later, shards)
+        yield _address_repeats(np.hstack([later[1:], *parcels.opened(batch, _REPEATED)]), route)
 
 
 def _split_earliest(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -138,8 +137,8 @@ def _split_earliest(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return records.compress(~contested, axis=1), records.take(later, axis=1)
 
 
-def _address_repeats(records: np.ndarray, shards: int) -> pa.RecordBatch:
-    return parcels.address(bucket_of(mix(records[1]), shards), records[1:3], _REPEATED)
+def _address_repeats(records: np.ndarray, route: Route) -> pa.RecordBatch:
+    return route.address(bucket_of(mix(records[0]), route.shards), records, _REPEATED)
 
 
 def _merge(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -131,7 +131,7 @@ def _count_ids(encoded: DataFrame, id_type: np.dtype, id_count: int) -> np.ndarr
 def _plan_shards(encoded: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """The `doc_id`s after which a new shard begins, and the number of tokens before each shard."""
     shares = F.from_json(F.lit(str([(n + 1) / shards for n in range(shards)])), "array<double>")
-    quantiles = encoded.agg(F.percentile_approx("doc_id", shares, 100 * shards)).first()[0]
+    quantiles = encoded.agg(F.percentile_approx("doc_id", shares, 10 * shards)).first()[0]
     cuts = np.unique(np.array(quantiles or [], np.int64)[:-1])
 
     @F.arrow_udf("long")

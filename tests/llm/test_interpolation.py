@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lauter.llm import parcels
 from lauter.llm.interpolation import learn_weights, maximise_likelihood, score_documents
 from lauter.llm.ngram_counts import CountedCorpus
 from tests.helpers import rows_of
@@ -71,7 +72,10 @@ def test_weights_are_those_of_deleting_each_text_in_turn(weights, counts, vocabu
         assert weights[bucket, : len(unrounded)] == pytest.approx(unrounded, abs=0.1)
 
 
-def test_scores_equal_the_plain_version_and_beat_unigrams(spark, weights, counts, vocabulary):
+def test_scores_equal_the_plain_version_and_beat_unigrams(
+    spark, monkeypatch, weights, counts, vocabulary
+):
+    monkeypatch.setattr(parcels, "_FAN_OUT", 4)
     table = documents(spark, [*ROWS, (None, "no id")])
     scored = score_documents(table, F.col("doc_id") % 3 > 0, shard_bytes=6000)
     found, total = by_id(scored), counts[None,]

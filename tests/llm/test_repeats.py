@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from lauter.llm import parcels
 from lauter.llm.repeats import remove_repeats, repeated_spans
 from tests.helpers import rows_of
 from tests.llm.helpers import ODD_TEXTS, by_id, documents, prose, words_of
@@ -21,7 +22,9 @@ def plain_removal(rows, window):
 
 
 @pytest.mark.parametrize("window, shard_bytes", [(1, 1 << 20), (6, 20_000), (20, 60_000)])
-def test_removal_equals_the_plain_version(spark, window, shard_bytes):
+def test_removal_equals_the_plain_version(spark, monkeypatch, window, shard_bytes):
+    # The smallest shards are more than this, so their records go by way of relays.
+    monkeypatch.setattr(parcels, "_FAN_OUT", 8)
     chance, passage = random.Random(window), prose(0, 55)
     texts = [*ODD_TEXTS, "again " * 300, prose(1, 30_000) + " " + prose(1, 700), passage.upper()]
     texts += [f"{prose(n, n % 30)}\n{passage}\t{prose(-n, n % 7)}" for n in range(2, 150)]
