@@ -11,7 +11,15 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DoubleType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 # Options for writing JSON. By default Spark cuts timestamps to milliseconds.
 EXACT_TIMES = {
@@ -80,6 +88,17 @@ def spelled_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{_NUMBER}\z"), text.cast("double"))
 
 
+def as_text(value: Column, kind: DataType) -> Column:
+    """A value of an inferred type as text again: a string as it is, anything else as JSON."""
+    if isinstance(kind, (ArrayType, MapType, StructType)):
+        return F.to_json(value)
+    if not isinstance(kind, DoubleType):
+        return value.cast("string")
+    # Spark writes an exponent from ten million on, which would disfigure a phone number.
+    plain = F.regexp_replace(value.cast("decimal(27,10)").cast("string"), r"(?<!\.)0+\z", "")
+    return F.when(F.abs(value).between(1e7, 1e16), plain).otherwise(value.cast("string"))
+
+
 def comparable_text(value: Column) -> Column:
     """A variant as text: strings as they are, and numbers in one spelling for each value."""
     text = value.cast("string")

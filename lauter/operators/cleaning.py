@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from lauter.functions.json import as_text
 from lauter.functions.text import field, tidy
 from lauter.spec import TableSpec, require_columns
 
@@ -18,14 +19,18 @@ def select_rename(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return rows.select(*(field(source).alias(target) for source, target in columns.items()))
 
 
-def add_absent(raw: DataFrame, fields: Iterable[str], spec: TableSpec) -> DataFrame:
-    """Add a null column for each of these raw fields that is absent, as some feeds omit nulls."""
+def align_fields(raw: DataFrame, spec: TableSpec, optional: Iterable[str]) -> DataFrame:
+    """Make the text fields text, and add a null column for each `optional` field that is absent."""
 
     def nothing(name: str) -> Column:
         usual = "double" if spec.columns[name] in spec.number_fills else "string"
         return F.lit(None).cast(spec.raw_types.get(name, usual))
 
-    return raw.withColumns({name: nothing(name) for name in fields if name not in raw.columns})
+    texts = (column for column in raw.schema if column.name in spec.text_fields)
+    return raw.withColumns(
+        {column.name: as_text(field(column.name), column.dataType) for column in texts}
+        | {name: nothing(name) for name in optional if name not in raw.columns}
+    )
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,14 @@ def nearest_other_site(
     `nearest_id` and `distance_km` are null if nothing lies within `max_km`. `cell_capacity` is the
     size above which a cell is cut; it affects the speed only.
     """
-    scratch = Scratch(sites.sparkSession, "nearest")
+    with Scratch(sites.sparkSession, "nearest-cells") as scratch:
+        found = _search(sites, id_column, max_km, cell_capacity, scratch)
+        return Scratch(sites.sparkSession, "nearest").keep(found)
+
+
+def _search(
+    sites: DataFrame, id_column: str, max_km: float, cell_capacity: int, scratch: Scratch
+) -> DataFrame:
     reach = 2 * math.sin(min(max_km / EARTH_RADIUS_KM, math.pi) / 2) + 2 * _TIE
     distinct = sites.select(F.col(id_column).alias("id"), "longitude", "latitude").distinct()
     guessed = scratch.keep(_with_first_guess(distinct, reach))

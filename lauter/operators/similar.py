@@ -24,7 +24,14 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
     `edits`. A block is split while its members would average more than `comparisons_per_text`
     comparisons. That affects the speed only.
     """
-    scratch = Scratch(texts.sparkSession, "similar")
+    with Scratch(texts.sparkSession, "similar-blocks") as scratch:
+        members = _small_blocks(texts, max_edits, comparisons_per_text, scratch)
+        return Scratch(texts.sparkSession, "similar").keep(_compare(members, max_edits))
+
+
+def _small_blocks(
+    texts: DataFrame, max_edits: int, comparisons_per_text: int, scratch: Scratch
+) -> DataFrame:
     signed = scratch.keep(texts.withColumn("bigrams", _bigram_bits("text")))
     members = _by_length(signed, max_edits)
     settled = []
@@ -35,7 +42,7 @@ def similar_texts(texts: DataFrame, max_edits: int, comparisons_per_text: int =
         settled.append(join_lookup(members, crowded, ["block"], "left_anti"))
         ends = scratch.keep(_common_ends(join_lookup(members, crowded, ["block"], "left_semi")))
         members = scratch.keep(_by_segment(_trim(members, ends), max_edits))
-    return _compare(reduce(DataFrame.union, settled, members), max_edits)
+    return reduce(DataFrame.union, settled, members)
 
 
 def _bigram_bits(text: str) -> Column:

@@ -99,8 +99,8 @@ def coerce_records(files: DataFrame, schema: StructType = RAW_LISTING_SCHEMA) ->
 
 def conform(bronze: DataFrame, schema: StructType = RAW_LISTING_SCHEMA) -> DataFrame:
     """The declared fields of a table with inferred types, by the rules of `coerce_records`."""
-    stored = {name: field(name) for name in bronze.columns}
-    texts = (stored.get(name, F.lit(None)).cast("string") for name in schema.names)
+    stored = {each.name: json.as_text(field(each.name), each.dataType) for each in bronze.schema}
+    texts = (stored.get(name, F.lit(None).cast("string")) for name in schema.names)
     return bronze.select(*map(_coerce, texts, schema))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lauter.errors import LayerMismatch, SnapshotCutShort
 from lauter.functions.geo import is_possible
 from lauter.functions.text import is_blank, names_where
-from lauter.operators.cleaning import add_partition_column
+from lauter.operators.cleaning import add_partition_column, align_fields
 from lauter.operators.versions import DAY
 from lauter.plans.gold import gold_table
 from lauter.plans.silver import silver_table
@@ -58,7 +58,7 @@ def require_volume(
     if not silver.exists():
         return
     today = F.current_date().alias(DAY)
-    arrived = Table(spark, bronze_path).read().select(today, "country", "id")
+    arrived = _read_bronze(spark, bronze_path, LISTINGS).select(today, "country", "id")
     stored = silver.read().select(today - 1, "country", LISTING_ID)
     short = country_volumes(arrived.union(stored), min_listings, min_share).where("alert").first()
     if short:
@@ -77,7 +77,7 @@ def reconcile_layers(
     """Return the `row_accounts` of the stored layers, or fail if Gold and Silver disagree."""
     accounts = checkpoint(
         row_accounts(
-            Table(spark, bronze_path).read(),
+            _read_bronze(spark, bronze_path, spec),
             silver_table(spark, silver_path, spec).read(),
             gold_table(spark, gold_path, spec).read(),
             spec,
@@ -90,3 +90,7 @@ def reconcile_layers(
             f"but Silver holds {wrong.silver_rows}"
         )
     return accounts
+
+
+def _read_bronze(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    return align_fields(Table(spark, path).read(), spec, spec.raw_fields)

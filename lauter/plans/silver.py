@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lauter.operators.cleaning import add_absent, to_silver
+from lauter.operators.cleaning import align_fields, to_silver
 from lauter.presets import LISTINGS
 from lauter.sources.filesystem import require_apart
 from lauter.sources.tables import Buckets, Table
@@ -28,7 +28,7 @@ def build_silver(
     Fails first if a mapped column is missing, unless the specification calls it optional.
     """
     require_apart(spark, bronze_path, silver_path)
-    raw = add_absent(Table(spark, bronze_path).read(), spec.optional_fields, spec)
+    raw = align_fields(Table(spark, bronze_path).read(), spec, spec.optional_fields)
     return publish_silver(raw, silver_path, spec)
 
 

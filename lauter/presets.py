@@ -35,6 +35,7 @@ LISTINGS = TableSpec(
     partition_column="country_value",
     number_fills=dict.fromkeys(COORDINATES, 0.0),
     tidied=("country",),
+    text_fields=TEXT_FIELDS,
 )
 
 EVENTS = TableSpec(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.errors import FailedFeeds, NoRecords
-from lauter.operators.cleaning import add_absent, to_silver
+from lauter.operators.cleaning import align_fields, to_silver
 from lauter.operators.counting import count_by, to_gold
 from lauter.operators.ordering import preview
 from lauter.operators.versions import distinct_days
@@ -91,7 +91,7 @@ def refreshed_gold(lake: Lake, source: Source, run_id: str | None = None) -> Dat
         lake.refresh(source, run_id)
     except NoRecords as reason:
         log.warning("%s", reason)
-        no_records = add_absent(lake.spark.range(0).drop("id"), lake.spec.raw_fields, lake.spec)
+        no_records = align_fields(lake.spark.range(0).drop("id"), lake.spec, lake.spec.raw_fields)
         return to_gold(to_silver(no_records, lake.spec), lake.spec)
     return lake.read("gold")
 

@@ -24,6 +24,7 @@ class TableSpec:
         number_fills: Replacement for null and NaN, per numeric Silver column.
         tidied: Silver columns that are trimmed and title-cased.
         raw_types: Spark SQL types of raw fields that Bronze must not leave to inference.
+        text_fields: Raw fields that are text in Silver, whichever type Bronze has inferred.
         optional_fields: Raw fields that read as null if no record has them, instead of failing.
     """
 
@@ -36,6 +37,7 @@ class TableSpec:
     number_fills: Mapping[str, float] = field(default_factory=dict)
     tidied: Sequence[str] = ()
     raw_types: Mapping[str, str] = field(default_factory=dict)
+    text_fields: Sequence[str] = ()
     optional_fields: Sequence[str] = ()
 
     def __post_init__(self) -> None:
@@ -47,7 +49,8 @@ class TableSpec:
             raise SpecError(f"column names are used twice: {', '.join(repeated)}")
         used = [*self.group_keys, *self.number_fills, *self.tidied]
         require_columns(used, self.silver_columns, "the column map")
-        require_columns([*self.raw_types, *self.optional_fields], self.raw_fields, "the column map")
+        described = [*self.raw_types, *self.text_fields, *self.optional_fields]
+        require_columns(described, self.raw_fields, "the column map")
         require_columns([self.partition_source], self.group_keys, "the list of group keys")
 
     @property

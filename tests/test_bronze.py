@@ -54,6 +54,12 @@ def test_mapped_fields_are_inferred_like_any_other_and_never_invented(load, bron
     assert bronze.read().dtypes == list(types.items())
 
 
+def test_text_fields_of_other_inferred_types_read_back_as_json(load, bronze):
+    load(one=[{"phone": 5551234567.0, "name": {"en": "x"}, "city": ["y"], "id": 1.5, "street": 7}])
+    found = rows_of(conform(bronze.read()), "phone", "name", "city", "id", "street")
+    assert found == {("5551234567.0", '{"en":"x"}', '["y"]', "1.5", "7"): 1}
+
+
 def test_a_byte_order_mark_is_ignored_and_records_without_fields_count(load, bronze):
     assert load(marked="\ufeff[{}, {}]") == set()
     assert bronze.read().count() == 2

@@ -131,6 +131,12 @@ def test_numbers_compare_by_value_whatever_other_records_hold(spark, lake, capsy
     assert "3.50" in capsys.readouterr().out
 
 
+def test_a_text_field_that_bronze_infers_as_a_number_is_text_in_gold(spark, lake):
+    lake.refresh(LoggedPages(log_frame(spark, crawl('[{"city": 7}, {"city": null}]', "[]"))))
+    assert lake.read("bronze").dtypes == [("city", "bigint")]
+    assert rows_of(lake.read("gold"), "city") == {("7",): 1, ("",): 1}
+
+
 def test_an_empty_feed_leaves_landing_alone(spark, lake):
     lake.refresh(Records(raw_frame(spark, {"id": "a"})), until="landing")
     earlier = data_files(lake.path("landing"))
