@@ -261,10 +261,14 @@ class Table:
         present = set(self.folders_of(self._within(stored, partitions)))
         stale = {folder for folder in present - filled if {folder, folder[:1]} & replaced}
         lasting = {folder[:1] for folder in present - stale}
+        levels = self.folder_columns(stored)
         for folder in {folder if folder[:1] in lasting else folder[:1] for folder in stale}:
-            levels = self.folder_columns(stored)[: len(folder)]
-            nothing = self.spark.createDataFrame([], stored.drop(*levels).schema).limit(0)
-            place = ", ".join(f"`{name}` = :level{depth}" for depth, name in enumerate(levels))
+            fixed = levels[: len(folder)]
+            nothing = self.spark.createDataFrame([], stored.drop(*fixed).schema).limit(0)
+            place = ", ".join(
+                f"`{name}` = :level{depth}" if name in fixed else name
+                for depth, name in enumerate(levels)
+            )
             self.spark.sql(
                 f"INSERT OVERWRITE {{stored}} PARTITION ({place}) SELECT * FROM {{nothing}}",
                 args={f"level{depth}": value for depth, value in enumerate(folder)},
