@@ -5,7 +5,8 @@ all N(g)**2 becomes smallest. That keeps a stock of many different gaps, so most
 one that they fill exactly.
 
 Pieces are dealt by hash into shards of bounded size. Each shard has the corpus's mix of lengths and
-is packed by a task of its own, from the lengths alone.
+is packed by a task of its own, from the lengths alone. The task applies the rule twice and keeps the
+tighter result: to the pieces as they come, and longest first without opening a sequence needlessly.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from lauter.llm.parcels import deliver
 from lauter.llm.tokenizing import TOKENIZING_BYTES, Tokenizer
 from lauter.workspace import Scratch, ship_package
 
+_MORE_THAN_ANY_GAIN = 1e15
+
 
 def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int) -> DataFrame:
     """Encode documents into pieces: `doc_id`, `piece`, `start`, `length` and `ids`.
@@ -56,9 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 1 << 15) -
     )
 
     def place(rows: pa.Table) -> pa.Table:
-        order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
-        rows = rows.sort_by([*order, ("row", "ascending")])
-        sequences, offsets = sum_of_squares(rows["length"].to_numpy(), capacity)
+        rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "row")])
+        sequences, offsets = _tighter_packing(rows["length"].to_numpy(), capacity)
         sequences += rows["shard"][0].as_py() << 32
         return pa.table({"row": rows["row"], "sequence_id": sequences, "offset": offsets})
 
@@ -85,10 +87,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def sum_of_squares(
+    lengths: np.ndarray, capacity: int, fill_first: bool = False
+) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each length, placed in the order given.
 
-    A sequence is opened only for a piece that fits no open one. Ties go to the tightest gap.
+    A new sequence is one of the choices; with `fill_first`, only if no open one has room. Ties go
+    to the tightest gap.
     """
     if not np.all((lengths >= 1) & (lengths <= capacity)):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
@@ -96,6 +101,7 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     # What the sum of squares gains if a sequence leaves, or enters, the count of each gap.
     leaving, entering = np.full(capacity + 1, np.inf), np.ones(capacity + 1)
     entering[0] = 0
+    leaving[capacity] = _MORE_THAN_ANY_GAIN if fill_first else 0
     sequences, offsets, opened = [], [], 0
 
     def recount(gap: int) -> None:
@@ -104,8 +110,8 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
 
     for length in lengths.tolist():
         gap = length + int((leaving[length:] + entering[:-length]).argmin())
-        if leaving[gap] == np.inf:
-            sequence, gap, opened = opened, capacity, opened + 1
+        if gap == capacity:
+            sequence, opened = opened, opened + 1
         else:
             sequence = with_gap[gap].pop()
             recount(gap)
@@ -117,6 +123,13 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return np.array(sequences, np.int64), np.array(offsets, np.int64)
 
 
+def _tighter_packing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(-lengths, kind="stable")
+    sequences, offsets = sum_of_squares(lengths[order], capacity, fill_first=True)
+    longest_first = sequences[np.argsort(order)], offsets[np.argsort(order)]
+    return min(sum_of_squares(lengths, capacity), longest_first, key=lambda found: found[0].max())
+
+
 def _cut(
     tokenizer: Tokenizer, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

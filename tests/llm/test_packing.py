@@ -18,23 +18,23 @@ def tokenizer():
     return Tokenizer.from_file(model_file("byte_bpe_50k.json"), end_id=0)
 
 
-@pytest.mark.parametrize("seed", range(5))
-def test_each_piece_goes_where_the_sum_of_squares_is_least(seed):
-    lengths = random.Random(seed).choices(range(1, 21), k=300)
-    gaps = []
-    for length, sequence, offset in zip(lengths, *sum_of_squares(np.array(lengths), 20)):
+@pytest.mark.parametrize("seed", range(3))
+@pytest.mark.parametrize("fill_first", [False, True])
+def test_each_piece_goes_where_the_sum_of_squares_is_least(seed, fill_first):
+    lengths = np.array(random.Random(seed).choices(range(1, 21), k=300))
+    gaps = [20]
+    for length, sequence, offset in zip(lengths, *sum_of_squares(lengths, 20, fill_first)):
 
         def squares(chosen):
-            left = (gap - length * (number == chosen) for number, gap in enumerate(gaps))
-            return sum(count**2 for gap, count in Counter(left).items() if gap), gaps[chosen]
-
-        if fitting := [number for number, gap in enumerate(gaps) if gap >= length]:
-            assert squares(sequence) == min(map(squares, fitting))
-        else:
-            assert sequence == len(gaps)
-            gaps.append(20)
-        assert offset == 20 - gaps[sequence] and gaps[sequence] >= length
+            left = Counter(gap - length * (number == chosen) for number, gap in enumerate(gaps))
+            total = sum(count**2 for gap, count in left.items() if 0 < gap < 20)
+            return fill_first and gaps[chosen] == 20, total, gaps[chosen]
+
+        fitting = [number for number, gap in enumerate(gaps) if gap >= length]
+        assert squares(sequence) == min(map(squares, fitting))
+        assert sequence in fitting and offset == 20 - gaps[sequence]
         gaps[sequence] -= length
+        gaps += [20] * int(offset == 0)
 
 
 @pytest.mark.parametrize("length", [0, 21, np.nan])
