@@ -41,6 +41,9 @@ def score_documents(
     All unknown words share one entry of the vocabulary. Gives `doc_id`, `held_out`, `n_tokens`,
     `n_known` (tokens seen in training), `train_tokens`, and two log10 probabilities: `base_score`
     under unigram counts plus a half, and `score` under the model. Without training text both are 0.
+
+    Texts count whole, and a repeated row is counted and scored each time. Rows without an id and
+    other columns are ignored, and an empty table gives an empty result.
     """
     if not 1 <= order <= _MAX_ORDER:
         raise ValueError(f"order must lie from 1 to {_MAX_ORDER}")

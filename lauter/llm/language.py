@@ -25,8 +25,8 @@ from lauter.workspace import ship_package
 
 _MAX_LANGUAGES = 2000
 
-# At most 1,024 texts: their number and three letters of any alphabet then fit one long.
-_SLICE_BYTES = 1 << 18
+# At most 512 texts: their number and three letters of any alphabet then fit one long.
+_SLICE_BYTES = 1 << 17
 _CODE_POINT_BITS = 21
 
 
@@ -66,7 +66,8 @@ class LanguageProfiles:
 
         The score is 1 less the distance as a share of the greatest possible one. Ties go to the
         first language by name. A null text, one without letters, and any text if no language was
-        learned, is `und` with score 0.
+        learned, is `und` with score 0. Texts count whole, and repeated rows each get a result. Rows
+        without an id and other columns are ignored, and an empty table gives an empty result.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
 

@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     A text that is null or has no word has no shingles and is linked with nothing. Rows that share
     an id are one document, with the links of all its texts and the size of its largest set. A pair
-    exactly at the threshold is linked. `block_size` only divides the work.
+    exactly at the threshold is linked. Texts count whole; `block_size` only divides the work. Rows
+    without an id and other columns are ignored, and an empty table gives an empty result.
     """
     spark, corpus = documents.sparkSession, texts(documents)
     with Scratch(spark, "near-duplicate-links") as scratch:

@@ -40,7 +40,7 @@ def nearest_neighbours(
 
     Rows with a null id, and embeddings that are null, zero or hold a null or non-finite value, take
     no part. Of rows that share an id, the greatest embedding counts. A query meets only vectors of
-    its own length; without any, it has no rows.
+    its own length; without any, as with an empty table, it has no rows. Other columns are ignored.
     """
     if relaxation < 1:
         raise ValueError("relaxation must be at least 1")

@@ -34,7 +34,8 @@ def cut_pieces(documents: DataFrame, tokenizer: Tokenizer, capacity: int) -> Dat
 
     Only a document longer than `capacity` is cut, into full pieces after a first one that takes the
     remainder. `ids` is binary, of little-endian unsigned 32-bit integers. A null or empty text is
-    one piece that holds the end id.
+    one piece that holds the end id. Repeated rows each give their pieces. Rows without an id and
+    other columns are ignored, and an empty table gives an empty result.
     """
     return texts(documents).mapInArrow(
         partial(_cut, tokenizer, capacity),
@@ -46,8 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 1 << 15) -
     """Give each row of `doc_id`, `piece` and `length` a `sequence_id` and its `offset` there.
 
     Other columns are kept, apart from any with those two names. Repeated rows each get a place.
-    Pieces of one length are placed in order of `doc_id` and `piece`, so the packing depends on
-    neither row order nor partitioning. A length outside 1 to `capacity` is an error.
+    Ties between pieces go by `doc_id` and `piece`, so the packing depends on neither row order nor
+    partitioning. A length that is null or outside 1 to `capacity` is an error.
     """
     spark = pieces.sparkSession
     ship_package(spark)

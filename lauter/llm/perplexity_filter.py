@@ -30,7 +30,8 @@ def judge_perplexity(
 
     A null `lang` is a language of its own. A perplexity equal to the threshold is kept. Rows that
     share an id are scored together, under their least `lang`. A null or empty text is scored as its
-    end token. Without trusted documents, all have perplexity 1 and are kept.
+    end token, and a long one whole. Without trusted documents, all have perplexity 1 and are kept.
+    Rows without an id and other columns are ignored, and an empty table gives an empty result.
     """
     corpus, scratch = texts(documents, "lang"), Scratch(documents.sparkSession, "perplexity")
     trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()

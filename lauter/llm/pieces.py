@@ -42,6 +42,9 @@ def encode_pieces(documents: DataFrame, model_path: str | Path) -> DataFrame:
     A null or empty text has no pieces. An unknown character becomes its bytes if the model has byte
     pieces, and the unknown id otherwise. A text that holds the space mark (U+2581) itself is not
     lossless, since that decodes as a space. Only the caller needs to see the model file.
+
+    Texts are encoded whole, with ties broken as the library breaks them, and repeated rows each get
+    a result. Rows without an id and other columns are ignored; an empty table gives no rows.
     """
     model = Path(model_path).read_bytes()
 

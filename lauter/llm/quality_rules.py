@@ -84,7 +84,11 @@ class QualityRules:
         The figures are `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a word that
         equal an earlier line) and `n_repeat_words` (words in any three-word run that occurs twice).
         A document fails the base rules if it is too short or too repetitive. Otherwise it is kept
-        if its ratio reaches `min_log_ratio`. A text without words has all figures 0 and fails.
+        if its ratio is at least `min_log_ratio`.
+
+        A text that is null or has no word has all figures 0 and fails. Texts count whole, and
+        repeated rows each get a result. Rows without an id and other columns are ignored, and an
+        empty table gives an empty result.
         """
         judged = texts(documents).select("doc_id", self._verdict().alias("verdict"))
         return judged.select("doc_id", "verdict.*")

@@ -76,7 +76,8 @@ def remove_repeats(
     Adds, or replaces, `spans`, `n_words` (before the cut) and `n_removed`; other columns are kept.
     A span goes with the white space after it, and everything else stays byte for byte. A null text
     stays null, and one of fewer than `window` words is never changed. Rows that share a `doc_id`
-    all lose that document's spans, as far as their words reach.
+    all lose that document's spans, as far as their words reach. Texts are searched whole. Rows
+    without an id are left out, and an empty table gives an empty result.
     """
     spans = repeated_spans(documents, window, shard_bytes)
     marked = identified(documents).drop("spans").join(spans, "doc_id", "left")

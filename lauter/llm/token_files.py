@@ -44,6 +44,8 @@ def write_token_files(
 
     Returns the number of files. A null or empty text is stored as the end id alone. Rows that share
     a `doc_id` are all stored, side by side. An empty table gives a finished folder without files.
+    A very long text stays whole, in one file. Rows without an id and other columns are ignored.
+
     A file appears whole or not at all, and a repeated task writes the same files again.
     """
     spark = documents.sparkSession
