@@ -5,7 +5,7 @@ all N(g)**2 becomes smallest. That keeps a stock of many different gaps, so most
 one that they fill exactly.
 
 Pieces are dealt by hash into shards of bounded size. Each shard has the corpus's mix of lengths and
-is packed by a task of its own, from the lengths alone. The task applies the rule twice and keeps the
+is packed by a task of its own, from the lengths alone. It applies the rule twice and keeps the
 tighter result: to the pieces as they come, and longest first without opening a sequence needlessly.
 """
 
