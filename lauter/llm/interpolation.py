@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lauter.llm.arrays import owners_of, row_sums, slice_bounds
 from lauter.llm.ngram_counts import Block, CountedCorpus
 from lauter.llm.parcels import SHARD_BYTES
+from lauter.workspace import Scratch
 
 # Held-out tokens are tallied by their estimates, each rounded to one byte on a log scale. The tally
 # has a bounded size, so the iterations need no further pass over the corpus.
@@ -74,8 +75,10 @@ def learn_weights(corpus: CountedCorpus, order: int) -> np.ndarray:
     tally = tally.groupBy("cell").agg(F.sum("n").alias("n"))
     buckets = tally.withColumn("bucket", F.shiftright("cell", 8 * order)).groupBy("bucket")
     fitted = buckets.applyInArrow(fit, "bucket long, mixture array<double>")
-    for bucket, mixture in fitted.collect():
-        weights[bucket, : len(mixture)] = mixture
+    # Storing the result frees the shuffled blocks before scoring shuffles them again.
+    with Scratch(fitted.sparkSession, "mixtures") as scratch:
+        for bucket, mixture in scratch.keep(fitted).collect():
+            weights[bucket, : len(mixture)] = mixture
     return weights
 
 
