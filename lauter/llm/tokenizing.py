@@ -1,15 +1,18 @@
 """Token ids of whole texts, encoding each distinct word only once per Python worker.
 
 Subword tokenizers never join tokens across the end of a word, and most words are repeats. Texts are
-therefore cut into chunks, each a word with the white space before it, and only chunks that the
-worker has not met reach the tokenizer.
+therefore cut into chunks, each a word with the white space before it or the punctuation after a
+word, and only chunks that the worker has not met reach the tokenizer.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import string
+import unicodedata
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +21,6 @@ import pyarrow.compute as pc
 import tokenizers
 
 from lauter.llm.arrays import binary_rows, bounds_of, flat_bytes, ranges, slice_bounds
-from lauter.llm.words import is_space
 
 # Larger slices repeat more of their words.
 TOKENIZING_BYTES = 4 << 20
@@ -26,13 +28,30 @@ TOKENIZING_BYTES = 4 << 20
 _REMEMBERED_BYTES = 48 << 20
 _ENCODING_BYTES = 64 << 10
 
-# Characters that some tokenizer takes for white space, marked by their last two bytes in UTF-8.
-_ENDS_SPACE = np.zeros((256, 256), bool)
-_ENDS_SPACE[:, :33] = True
-for _space in [*filter(str.isspace, map(chr, range(128, 0x3001))), "\u180e"]:
-    _ENDS_SPACE[tuple(_space.encode()[-2:])] = True
 
-_PROBE = "It's  a probe:\n\n12 3456 (naïve).\r\n\tThe end \u00a0 of it!\n"
+def _endings(chars: Iterable[str]) -> np.ndarray:
+    """Marks the pairs of bytes that a text can end with if it ends with one of `chars`."""
+    marks = np.zeros((256, 256), bool)
+    for *rest, last in map(str.encode, chars):
+        marks[rest[-1] if rest else slice(None), last] = True
+    return marks.ravel()
+
+
+def _stays_letter(char: str) -> bool:
+    """Some letters end in another sign once a tokenizer has normalised them, as İ does in a dot."""
+    return char.isalpha() and unicodedata.normalize("NFKC", char).lower().isalpha()
+
+
+# Text is cut before white space unless after more of it, and before punctuation after a letter.
+_SPACE, _PUNCTUATION = 1, 2
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[list(string.whitespace.encode())] = _SPACE
+_KINDS[list(string.punctuation.encode())] = _PUNCTUATION
+_ENDS_SPACE = _endings([*filter(str.isspace, map(chr, range(0x3001))), chr(0x180E)])
+_ENDS_LETTER = _endings(filter(_stays_letter, map(chr, range(0x500))))
+
+_PROBE = "It's  a probe:\n\n12 3456 (café).\r\n\tThe end \u00a0 of it!\n"
+_PROBE += "a".join(string.punctuation)
 
 
 class ChunkMemo:
@@ -44,9 +63,6 @@ class ChunkMemo:
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
         self._encode = encode
-        self._forget()
-
-    def _forget(self) -> None:
         self._known = pa.array([], pa.binary()), np.zeros(0, np.int32), np.zeros(1, np.int64)
 
     def ids(
@@ -64,9 +80,11 @@ class ChunkMemo:
 
     def _look_up(self, chunks: pa.Array) -> np.ndarray:
         """Where each of the distinct `chunks` is remembered, after learning the new ones."""
-        if sum(part.nbytes for part in self._known) > _REMEMBERED_BYTES:
-            self._forget()
         known, ids, bounds = self._known
+        if sum(part.nbytes for part in self._known) > _REMEMBERED_BYTES:
+            # The chunks that came first are the likeliest to come again.
+            half = len(known) // 2
+            known, ids, bounds = known[:half], ids[: bounds[half]], bounds[: half + 1]
         wanted = pc.index_in(known, chunks).fill_null(-1).to_numpy()
         places = np.full(len(chunks), -1)
         places[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
@@ -76,8 +94,8 @@ class ChunkMemo:
         places[new] = len(known) + np.arange(len(new))
         learned, all_ids, all_sizes = chunks.take(new), [ids], [np.diff(bounds)]
         for first, end in slice_bounds(pc.binary_length(learned).to_numpy(), _ENCODING_BYTES):
-            batch = [chunk.decode(errors="replace") for chunk in learned[first:end].to_pylist()]
-            more_ids, more_sizes = self._encode(batch)
+            batch = learned[first:end].to_numpy(zero_copy_only=False)
+            more_ids, more_sizes = self._encode([chunk.decode(errors="replace") for chunk in batch])
             all_ids.append(more_ids)
             all_sizes.append(more_sizes)
         self._known = (
@@ -122,15 +140,19 @@ class _Encoder:
         self.id_count = max(self._library.get_vocab().values()) + 1
         self._memo = ChunkMemo(self._encode_chunks)
         # A tokenizer that does look across words gets its texts uncut.
-        self._by_word = True
-        whole = self._library.encode(_PROBE, add_special_tokens=False).ids
-        self._by_word = self.encode(pa.array([_PROBE]))[0].tolist() == whole
+        probe = _PROBE.encode()
+        edges = pairwise([0, *_word_ends(np.frombuffer(probe, np.uint8)), len(probe)])
+        apart = [part for a, b in edges for part in self._pre_tokens(probe[a:b].decode())]
+        self._by_word = apart == self._pre_tokens(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, text_bounds = flat_bytes(texts)
-        spaces = np.flatnonzero(is_space(data[2:]) & self._by_word) + 2
-        cuts = spaces[~_ENDS_SPACE[data[spaces - 2], data[spaces - 1]]]
-        return self._memo.ids(data, text_bounds, cuts)
+        return self._memo.ids(data, text_bounds, _word_ends(data) if self._by_word else text_bounds)
+
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._library.normalizer, self._library.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        return [text] if splitter is None else [part for part, _ in splitter.pre_tokenize_str(text)]
 
     def _encode_chunks(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         found = self._library.encode(chunks, is_pretokenized=True, add_special_tokens=False)
@@ -138,6 +160,13 @@ class _Encoder:
         return np.array(found.ids, np.int32), sizes
 
 
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    kinds = _KINDS.take(data[2:])
+    places = np.flatnonzero(kinds)
+    before = data[places].astype(np.int64) << 8 | data[places + 1]
+    return 2 + places[np.where(kinds[places] == _SPACE, ~_ENDS_SPACE[before], _ENDS_LETTER[before])]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One for each Python worker, so that what it remembers outlives a task."""

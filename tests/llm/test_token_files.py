@@ -37,11 +37,13 @@ def tokenizer():
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, monkeypatch):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     tokenizer, chance = Tokenizer.from_file(model_file(name), end_id=0), random.Random(1)
-    signs = [*"aAs'1.é😀Σ́", *"    \n\n\t\r\x0b\x1c\x85  ᠎  　", "ll"]
+    signs = [*"aAs'1.,_<×жé😀Σ́", *"    \n\n\t\r\x0b\x1c\x85  ᠎  　", "ll"]
     for _ in range(8):
         texts = ["".join(chance.choices(signs, k=chance.randrange(25))) for _ in range(400)]
         texts += ODD_TEXTS[1:]
         assert own_ids(tokenizer, texts) == plain_ids(tokenizer, texts)
+    texts = [f"a{char}. {char} {char}\n" for char in map(chr, range(0x3100))]
+    assert own_ids(tokenizer, texts) == plain_ids(tokenizer, texts)
 
 
 def test_a_tokenizer_that_joins_words_gets_whole_texts():
