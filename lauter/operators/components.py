@@ -3,13 +3,15 @@
 In each pass Spark partitions the edges by node, and every task merges what is connected within a
 bounded chunk of its edges under one leader. Leaders that share a node are the next, smaller graph.
 Leaders are chosen by a hash that changes with each pass, so even a long chain at least about halves
-each time, and the number of passes is logarithmic.
+each time, and the number of passes is logarithmic. Once a pass leaves only a few edges, one task
+finishes them.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -27,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Arrow batches that a task holds at once: a million edges at Spark's default batch size.
 _BATCHES_PER_CHUNK = 100
+_FEW_EDGES = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,7 +40,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _merge_in_passes(edges: DataFrame, scratch: Scratch) -> DataFrame:
     passes = []
-    while not passes or not edges.isEmpty():
+    while not passes or (left := edges.count()) > _FEW_EDGES:
         seed = len(passes)
         followers = scratch.keep(_elect_leaders(edges, seed))
         chosen = followers.groupBy("node").agg(
@@ -49,7 +52,7 @@ def _merge_in_passes(edges: DataFrame, scratch: Scratch) -> DataFrame:
         links = shared.select(F.col("leader").alias("source"), F.col("component").alias("target"))
         edges = scratch.keep(links.where(F.col("source") != F.col("target")).distinct())
 
-    components = passes.pop()
+    components = _merge(edges.coalesce(1), 0, None) if left else passes.pop()
     while passes:
         roots = scratch.keep(components.toDF("component", "root"))
         merged = join_lookup(passes.pop(), roots, ["component"], "left")
@@ -63,14 +66,17 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
         F.stack(F.lit(2), "source", "target", "target", "source").alias("source", "target")
     )
     # Rebalancing brings a node's edges together, but splits those of a hub over several tasks.
-    ranked = both_ways.hint("rebalance", "source").withColumns(
-        {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
-    )
-    return ranked.mapInArrow(_merge_chunks, both_ways.toDF("node", "leader").schema)
+    return _merge(both_ways.hint("rebalance", "source"), seed, _BATCHES_PER_CHUNK)
+
+
+def _merge(edges: DataFrame, seed: int, batches_per_chunk: int | None) -> DataFrame:
+    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")}
+    merge = partial(_merge_chunks, batches_per_chunk)
+    return edges.withColumns(ranks).mapInArrow(merge, edges.toDF("node", "leader").schema)
 
 
-def _merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+def _merge_chunks(size: int | None, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    while chunk := list(islice(batches, size)):
         edges = pa.Table.from_batches(chunk)
         ends = pa.concat_tables(
             pa.table({"node": edges[end], "rank": edges[f"{end}_rank"]})

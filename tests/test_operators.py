@@ -44,7 +44,8 @@ def test_medians_of_groups_that_span_tasks(spark, many_tasks):
     }
 
 
-def test_components_of_a_long_chain_a_hub_and_small_pieces(spark, many_tasks):
+def test_components_of_a_long_chain_a_hub_and_small_pieces(spark, many_tasks, monkeypatch):
+    monkeypatch.setattr("lauter.operators.components._FEW_EDGES", 20)
     groups = [range(0, 3000), range(3000, 5000), range(5000, 5002), range(5002, 5003)]
     edges = [(node, node + 1) for node in groups[0][:-1]] + [(4000, node) for node in groups[1]]
     edges += [(5000, 5001), (5001, 5000), (5000, 5001), (5002, 5002)]
