@@ -56,9 +56,9 @@ def near_duplicate_groups(
         )
         worded = signed.where(F.col("n_shingles") > 0)
         firsts = worded.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-        copies = join_lookup(worded, firsts, ["fingerprint"])
+        copies = scratch.keep(join_lookup(worded, firsts, ["fingerprint"]))
         is_first = F.col("doc_id") == F.col("first")
-        same_set = scratch.keep(copies.where(~is_first).select("doc_id", "first"))
+        same_set = copies.where(~is_first).select("doc_id", "first")
 
         prefixes = _prefixes(copies.where(is_first), minhash, scratch)
         members = scratch.keep(_with_sets(corpus.join(prefixes, "doc_id").distinct(), minhash))
@@ -68,21 +68,19 @@ def near_duplicate_groups(
                 "weight": 1 + F.floor(F.col("n_shingles") / _SHINGLES_PER_WEIGHT),
             }
         )
-        near = scratch.keep(_link(_own_blocks(members, block_size), minhash))
+        sizes = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
+        split = scratch.keep(sizes.where(F.col("blocks") > 1))
+        near = scratch.keep(_link(_own_blocks(members, split), minhash))
         components = scratch.keep(_least_linked(near.union(same_set)))
-        unsettled = _block_pairs(members, components, block_size, scratch)
+        crowded = join_lookup(members, split, ["leader"], "left_semi")
+        unsettled = _block_pairs(crowded, components, block_size, scratch)
         missed = scratch.keep(_link(unsettled, minhash))
-        if not missed.isEmpty():
-            components = _least_linked(components.union(missed))
 
-        sizes = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-        component = F.coalesce("component", "doc_id")
-        groups = sizes.join(components, "doc_id", "left").select(
-            "doc_id",
-            "n_shingles",
-            component.alias("component_id"),
-            (component == F.col("doc_id")).alias("kept"),
-        )
+        groups = signed.groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
+        groups = _renamed(groups.withColumn("component_id", F.col("doc_id")), components)
+        if not missed.isEmpty():
+            groups = _renamed(groups, scratch.keep(_least_linked(missed)))
+        groups = groups.withColumn("kept", F.col("component_id") == F.col("doc_id"))
         return Scratch(spark, "near-duplicates").keep(groups)
 
 
@@ -159,14 +157,12 @@ def _block_of(blocks: Column | str, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64("leader", "doc_id", F.lit(seed)), blocks)
 
 
-def _own_blocks(members: DataFrame, block_size: int) -> DataFrame:
-    """Deal each neighbourhood into blocks, each of which is to be compared with itself."""
-    blocks = members.groupBy("leader").agg(F.ceil(F.sum("weight") / block_size).alias("blocks"))
+def _own_blocks(members: DataFrame, split: DataFrame) -> DataFrame:
+    """Deal neighbourhoods into blocks, one unless they are `split`, to be compared within."""
     own = _block_of("blocks")
     visited = F.when(_block_of(F.lit(_VISITOR_RATE), 1) == 0, _block_of("blocks", 2)).otherwise(own)
-    dealt = join_lookup(members, blocks, ["leader"]).withColumn(
-        "block", F.explode(F.array_distinct(F.array(own, visited)))
-    )
+    dealt = join_lookup(members, split, ["leader"], "left").fillna({"blocks": 1})
+    dealt = dealt.withColumn("block", F.explode(F.array_distinct(F.array(own, visited))))
     return dealt.withColumns({"other_block": F.col("block"), "component": F.col("doc_id")})
 
 
@@ -228,3 +224,9 @@ def _least_linked(links: DataFrame) -> DataFrame:
     least = found.groupBy("component").agg(F.min("node").alias("least"))
     named = join_lookup(found, least, ["component"])
     return named.select(F.col("node").alias("doc_id"), F.col("least").alias("component"))
+
+
+def _renamed(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """Move each `component_id` on to the component that it has become part of, if any."""
+    merged = join_lookup(groups, components.toDF("component_id", "into"), ["component_id"], "left")
+    return merged.withColumn("component_id", F.coalesce("into", "component_id")).drop("into")
