@@ -30,6 +30,8 @@ def slices(
         sizes = pc.binary_length(batch[column]).to_numpy() + ROW_BYTES
         for first, end in slice_bounds(sizes, limit):
             yield batch.slice(first, end - first)
+    # Arrow would keep what it has freed, beside all that NumPy needs in this worker's next task.
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
