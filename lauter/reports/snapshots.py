@@ -23,15 +23,37 @@ def daily_changes(
     gathered: each distinct value is checked in a group of its own, and only for ids that changed.
     """
     calendar = calendar_of(snapshots)
-    comparable_days = calendar.where(F.col("previous_date").isNotNull())
     versions = version_days(identified_rows(snapshots, spec, key), calendar)
-    change_days = (
-        versions.select(key, F.explode(F.concat("starts", "ends")).alias(DAY))
-        .join(comparable_days, DAY)
-        .groupBy(key)
-        .agg(F.collect_set(F.struct(DAY, "previous_date")).alias("days"))
-    )
+    changes = _change_kinds(versions, calendar, key)
+    is_changed = F.col("change_kind") == "changed"
     fields = [name for name in spec.silver_columns if name != key]
+    came_or_went = changes.where(~is_changed).withColumn("changed_fields", F.lit(""))
+    changed = _changed_fields(versions, changes.where(is_changed), fields, key)
+    return came_or_went.unionByName(changed.withColumn("change_kind", F.lit("changed")))
+
+
+def _change_kinds(versions: DataFrame, calendar: DataFrame, key: str) -> DataFrame:
+    """The days on which versions of an id start or end, judged by how many it has by then."""
+    edges = versions.select(key, "starts", F.posexplode(F.concat("starts", "ends")).alias("n", DAY))
+    step = F.when(F.col("n") < F.size("starts"), 1).otherwise(-1)
+    daily = edges.groupBy(key, DAY).agg(F.sum(step).alias("gained"))
+    # An id has at most one row per day here, however many versions it has.
+    held = F.sum("gained").over(Window.partitionBy(key).orderBy(DAY))
+    kind = F.when(held == F.col("gained"), "added").when(held == 0, "removed").otherwise("changed")
+    return (
+        daily.withColumn("change_kind", kind)
+        .join(calendar.where(F.col("previous_date").isNotNull()), DAY)
+        .select(DAY, key, "previous_date", "change_kind")
+    )
+
+
+def _changed_fields(
+    versions: DataFrame, changes: DataFrame, fields: list[str], key: str
+) -> DataFrame:
+    """For each change, the `changed_fields` whose sets of values differ from the day before."""
+    change_days = changes.groupBy(key).agg(
+        F.collect_set(F.struct(DAY, "previous_date")).alias("days")
+    )
     change = [DAY, key, "previous_date"]
     # Rows multiply after this join, so the versions of one id are first spread out again.
     values = (
@@ -53,18 +75,8 @@ def daily_changes(
     differing = names_where(
         {name: F.bool_or(one_sided & (F.col("pos") == index)) for index, name in enumerate(fields)}
     )
-    changes = (
-        values.groupBy(*change, "pos", "col")
-        .agg(*presence)
-        .groupBy(*change)
-        .agg(differing.alias("differing"), *presence)
-    )
-    kind = F.when(~F.col("before"), "added").when(~F.col("now"), "removed").otherwise("changed")
-    return changes.select(
-        *change,
-        kind.alias("change_kind"),
-        F.when(kind == "changed", F.col("differing")).otherwise("").alias("changed_fields"),
-    )
+    by_value = values.groupBy(*change, "pos", "col").agg(*presence)
+    return by_value.groupBy(*change).agg(differing.alias("changed_fields"))
 
 
 def country_volumes(

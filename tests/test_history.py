@@ -56,6 +56,17 @@ def test_rows_that_swap_values_change_without_a_changed_field(spark):
     assert rows_of(changes) == {(day(4), "a", day(1), "changed", ""): 1}
 
 
+def test_an_id_with_several_rows_can_shrink_leave_and_return(spark):
+    x, y, other = {"id": "a", "name": "x"}, {"id": "a", "name": "y"}, {"id": "b"}
+    days = {1: [x, y, y, other], 2: [x, other], 3: [other], 5: [x, y, other], 6: [other]}
+    assert rows_of(daily_changes(snapshots_of(spark, days))) == {
+        (day(2), "a", day(1), "changed", "name"): 1,
+        (day(3), "a", day(2), "removed", ""): 1,
+        (day(5), "a", day(3), "added", ""): 1,
+        (day(6), "a", day(5), "removed", ""): 1,
+    }
+
+
 def test_backfill_completes_missing_days_and_replaces_chosen_ones(spark, tmp_path):
     one, two = [{"id": "a"}], [{"id": "a"}, {"id": "b"}]
     backfill_gold(snapshots_of(spark, {1: one, 2: one}), str(tmp_path))
