@@ -1,27 +1,109 @@
-"""Nearest neighbours by inner product, over vantage-point trees that are built shard by shard.
+"""Nearest neighbours by inner product, over a stored vantage-point tree for each shard.
 
-Vectors are dealt by the hash of their id into shards of bounded size, and queries into blocks. A
-task builds one shard's tree and walks it with one block. Neither side is broadcast, and copies of
-one vector spread like any others. Spark then merges the shards' answers for each query.
+Vectors are dealt by the hash of their id into shards of bounded size, so copies of one vector
+spread like any others. Each shard's tree is built once and stored as a row of a Parquet table.
+
+Queries are dealt into blocks in the same way. A task holds one block and lets several trees stream
+past it, each pruned by what the earlier ones gave; Spark then merges the tasks' answers. Every
+block needs its own copy of the trees, so only a few blocks are searched at once, and their shuffle
+files are freed before the next. Nothing is broadcast or collected.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.vantage_tree import Search, VantageTree
 from lauter.operators.ordering import first_per_group
-from lauter.workspace import ship_package
+from lauter.workspace import Scratch, new_folder, ship_package
 
 _MIN_SHARDS = 8
 _QUERIES_AT_ONCE = 512
 
-_FINDS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+# The numbers in one shard or block, however long the embeddings are: 32 MB as doubles.
+_MAX_VALUES = 1 << 22
+
+_TREES_SCHEMA = "shard int, tree binary"
+_FINDS_SCHEMA = "query_id long, vec_id long, score double"
+_NEIGHBOURS_SCHEMA = "query_id long, rank int, vec_id long, score double"
+
+
+@dataclass(frozen=True)
+class VectorIndex:
+    """The trees stored at `path`, which any later session can search.
+
+    Vectors and queries have a `vec_id` and an `embedding`; other columns are ignored. Rows with a
+    null id, and embeddings that are null, zero or hold a null or non-finite value, take no part. Of
+    rows that share an id, the greatest embedding counts.
+    """
+
+    spark: SparkSession
+    path: str
+
+    @classmethod
+    def build(
+        cls, vectors: DataFrame, path: str, shard_rows: int = 1 << 16, leaf_size: int = 256
+    ) -> VectorIndex:
+        """Index every vector. `path` must not exist yet. An empty table gives an empty index."""
+        ship_package(vectors.sparkSession)
+        shards = max(_part_count(vectors, shard_rows), _MIN_SHARDS)
+        dealt = _usable(vectors).withColumn("shard", _part_of(shards))
+        by_shard = dealt.repartitionById(shards, "shard").groupBy("shard")
+
+        def grow(rows: pa.Table) -> pa.Table:
+            trees = [VantageTree.build(*part, leaf_size) for part in _matrices(rows).values()]
+            stored = [tree.to_bytes() for tree in trees]
+            return pa.table({"shard": rows["shard"][: len(stored)], "tree": stored})
+
+        by_shard.applyInArrow(grow, _TREES_SCHEMA).write.parquet(path)
+        return cls(vectors.sparkSession, path)
+
+    def search(
+        self,
+        queries: DataFrame,
+        k: int,
+        relaxation: float = 2.0,
+        block_rows: int = 1 << 16,
+        trees_per_task: int = 16,
+        blocks_at_once: int = 2,
+    ) -> DataFrame:
+        """Each query's `k` best vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
+
+        The score is the inner product in double precision. A `relaxation` of 1 gives the exact
+        answer; higher values prune more and may miss some (see `recall`). Ties go to the smaller
+        `vec_id`, and a query never finds its own id. A query meets only vectors of its own length;
+        without any, as with an empty index, it has no rows.
+
+        The other settings divide the work. Executors need disk for `blocks_at_once` copies of the
+        index; more of them, or fewer `trees_per_task`, keep more cores busy.
+        """
+        if relaxation < 1 or k < 1:
+            raise ValueError("k and relaxation must be at least 1")
+        ship_package(self.spark)
+        trees = self.spark.read.schema(_TREES_SCHEMA).parquet(self.path)
+        lanes = max(math.ceil(trees.count() / trees_per_task), _MIN_SHARDS)
+        answers, paths = Scratch(self.spark, "neighbours"), []
+        with Scratch(self.spark, "neighbour-queries") as scratch:
+            asking = scratch.keep(_usable(queries))
+            blocks = _part_count(asking, block_rows)
+            for first in range(0, blocks, blocks_at_once):
+                count = min(blocks_at_once, blocks - first)
+                numbered = asking.withColumn("block", _part_of(blocks) - first)
+                chosen = numbered.where(F.col("block").between(0, count - 1))
+                finds = _tiles(trees, chosen, lanes, count).mapInArrow(
+                    partial(_search_tile, k, relaxation), _FINDS_SCHEMA
+                )
+                best = first_per_group(finds, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+                paths.append(answers.store(best))
+        return self.spark.read.schema(_NEIGHBOURS_SCHEMA).parquet(*paths)
 
 
 def nearest_neighbours(
@@ -32,47 +114,10 @@ def nearest_neighbours(
     shard_rows: int = 1 << 16,
     leaf_size: int = 256,
 ) -> DataFrame:
-    """Each query's `k` best vectors found: `query_id`, `rank` from 1, `vec_id` and `score`.
-
-    Both tables have a `vec_id` and an `embedding`. The score is the inner product in double
-    precision. A `relaxation` of 1 gives the exact answer; higher values prune more and may miss
-    some (see `recall`). Ties go to the smaller `vec_id`, and a query never finds its own id.
-
-    Rows with a null id, and embeddings that are null, zero or hold a null or non-finite value, take
-    no part. Of rows that share an id, the greatest embedding counts. A query meets only vectors of
-    its own length; without any, as with an empty table, it has no rows. Other columns are ignored.
-    """
-    if relaxation < 1:
-        raise ValueError("relaxation must be at least 1")
-    ship_package(vectors.sparkSession)
-    shards = max(math.ceil(vectors.count() / shard_rows), _MIN_SHARDS)
-    blocks = math.ceil(queries.count() / shard_rows) or 1
-
-    def dealt(rows: DataFrame, tile: Column, copies: int) -> DataFrame:
-        numbers = F.sequence(F.lit(0), F.lit(copies - 1))
-        copied = _usable(rows).withColumn("copy", F.explode(numbers))
-        tiled = copied.select(tile.cast("int").alias("tile"), "vec_id", "embedding")
-        return tiled.repartitionById(shards * blocks, "tile")
-
-    def search(indexed: pa.Table, asking: pa.Table) -> pa.Table:
-        finds, candidates = [], _matrices(indexed)
-        for length, (ids, matrix) in _matrices(asking).items():
-            if length in candidates:
-                tree = VantageTree(*candidates[length], leaf_size)
-                for first in range(0, len(ids), _QUERIES_AT_ONCE):
-                    part = slice(first, first + _QUERIES_AT_ONCE)
-                    best = Search(tree, ids[part], matrix[part], k, relaxation)
-                    filled = np.nonzero(best.scores > -np.inf)
-                    columns = [ids[part][filled[0]], best.ids[filled], best.scores[filled]]
-                    finds.append(pa.record_batch(columns, _FINDS))
-        return pa.Table.from_batches(finds, _FINDS)
-
-    hashed, copy = F.xxhash64("vec_id"), F.col("copy")
-    indexed = dealt(vectors, copy * shards + F.pmod(hashed, shards), blocks).groupBy("tile")
-    asking = dealt(queries, F.pmod(hashed, blocks) * shards + copy, shards).groupBy("tile")
-    finds = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = first_per_group(finds, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    """Build a `VectorIndex` of `vectors` in the shared folder, and search it once."""
+    path = new_folder(vectors.sparkSession, "vector-index")
+    index = VectorIndex.build(vectors, path, shard_rows, leaf_size)
+    return index.search(queries, k, relaxation, block_rows=shard_rows)
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -92,8 +137,56 @@ def _usable(rows: DataFrame) -> DataFrame:
     )
 
 
+def _part_count(vectors: DataFrame, part_rows: int) -> int:
+    rows, values = vectors.agg(F.count("*"), F.sum(F.array_size("embedding"))).first()
+    return math.ceil(max(rows / part_rows, (values or 0) / _MAX_VALUES, 1))
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), parts).cast("int")
+
+
+def _tiles(trees: DataFrame, queries: DataFrame, lanes: int, blocks: int) -> DataFrame:
+    """A partition for each block and lane: the block's queries first, then the lane's trees."""
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    trees = trees.withColumn("lane", F.col("shard") % lanes).withColumn("block", each_of(blocks))
+    both = queries.withColumn("lane", each_of(lanes)).unionByName(trees, allowMissingColumns=True)
+    tile = F.col("block") * lanes + F.col("lane")
+    return both.repartitionById(lanes * blocks, tile).sortWithinPartitions("shard")
+
+
+def _search_tile(
+    k: int, relaxation: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    queries, searches = [], None
+    for batch in batches:
+        queries.append(batch.select(["vec_id", "embedding"]).drop_null())
+        for stored in batch["tree"].drop_null():
+            if searches is None:
+                searches = list(_searches(pa.Table.from_batches(queries), k, relaxation))
+            tree = VantageTree.from_bytes(stored.as_py())
+            for length, search in searches:
+                if length == tree.vectors.shape[1]:
+                    search.visit(tree)
+    for _, search in searches or ():
+        filled = np.nonzero(search.scores > -np.inf)
+        columns = [search.query_ids[filled[0]], search.ids[filled], search.scores[filled]]
+        yield pa.record_batch(columns, ["query_id", "vec_id", "score"])
+
+
+def _searches(queries: pa.Table, k: int, relaxation: float) -> Iterator[tuple[int, Search]]:
+    """Small batches of queries, each with the length that its embeddings share."""
+    for length, (ids, matrix) in _matrices(queries).items():
+        for first in range(0, len(ids), _QUERIES_AT_ONCE):
+            part = slice(first, first + _QUERIES_AT_ONCE)
+            yield length, Search(ids[part], matrix[part], k, relaxation)
+
+
 def _matrices(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """By length of embedding: the ids in ascending order, and a row of doubles for each."""
+    """By length of embedding: the ids in ascending order, and a row of numbers for each."""
     ids, embeddings = rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks()
     order = np.argsort(ids)
     ids, firsts, counts = np.unique(ids[order], return_index=True, return_counts=True)
@@ -104,5 +197,5 @@ def _matrices(rows: pa.Table) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     lengths, matrices = embeddings.value_lengths().to_numpy()[chosen], {}
     for length in np.unique(lengths):
         values = embeddings.take(chosen[lengths == length]).flatten().to_numpy()
-        matrices[length] = ids[lengths == length], values.astype(np.float64).reshape(-1, length)
+        matrices[length] = ids[lengths == length], values.reshape(-1, length)
     return matrices

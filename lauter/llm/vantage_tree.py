@@ -7,10 +7,16 @@ nearest point is then the vector with the largest inner product.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import io
+import math
+from collections import defaultdict, deque
+from dataclasses import dataclass, fields
+from functools import cached_property
 
 import numpy as np
 
+from lauter.llm.arrays import bounds_of
+
 # Rounding errors of a cosine, and of a distance that is derived from one.
 _COSINE_SLACK, _DISTANCE_SLACK = 1e-12, 1e-5
 
@@ -19,94 +25,122 @@ _RINGS = (0, 0.25, np.inf)
 
 
 @dataclass(frozen=True)
-class _Fork:
-    """Points no farther than `radius` from `vantage` are inside, and no nearer ones outside."""
-
-    vantage: np.ndarray
-    radius: float
-    inside: _Fork | np.ndarray
-    outside: _Fork | np.ndarray
+class VantageTree:
+    """A complete binary tree in arrays. Forks are numbered level by level, and leaves after them.
 
+    Fork `n` has the points within `radii[n]` of `vantages[n]` below node `2n + 1`, and no nearer
+    ones below node `2n + 2`. `ids` and `vectors` lie leaf after leaf, within `leaf_bounds`.
+    """
 
-class VantageTree:
-    """Vectors must be finite and not zero. A leaf holds the row numbers of its vectors."""
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> None:
-        by_id = np.argsort(ids, kind="stable")
-        self.ids, self.vectors = ids[by_id], vectors[by_id]
-        scaled = self.vectors / abs(self.vectors).max()
-        squares = np.square(scaled).sum(axis=1)
-        lifted = np.column_stack([scaled, np.sqrt(squares.max() - squares)])
-        self.points = lifted / np.sqrt(squares.max())
-        self.root = self._build(np.arange(len(ids)), leaf_size)
-
-    def _build(self, rows: np.ndarray, leaf_size: int) -> _Fork | np.ndarray:
-        if len(rows) <= leaf_size:
-            return rows
-        points = self.points[rows]
-        # The point farthest from the centre sees the widest spread of distances.
-        vantage = points[np.argmin(points @ points.mean(axis=0))].copy()
-        distances = _distance(points @ vantage)
-        inside, outside = np.array_split(np.argsort(distances, kind="stable"), 2)
-        halves = (self._build(rows[half], leaf_size) for half in (inside, outside))
-        return _Fork(vantage, distances[outside[0]], *halves)
+    ids: np.ndarray
+    vectors: np.ndarray
+    vantages: np.ndarray
+    radii: np.ndarray
+    leaf_bounds: np.ndarray
+
+    @classmethod
+    def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> VantageTree:
+        """There must be a vector, and each must be finite and not zero."""
+        points, _ = _on_sphere(vectors)
+        depth = max(math.ceil(math.log2(len(ids) / leaf_size)), 0)
+        leaves, vantages, radii = deque([np.argsort(ids, kind="stable")]), [], []
+        for _ in range(2**depth - 1):
+            rows = leaves.popleft()
+            below = points[rows]
+            # The point farthest from the centre sees the widest spread of distances.
+            vantages.append(below[np.argmin(below @ below.mean(axis=0))].copy())
+            distances = _distance(below @ vantages[-1])
+            inside, outside = np.array_split(np.argsort(distances, kind="stable"), 2)
+            radii.append(distances[inside[-1]])
+            leaves.extend([rows[inside], rows[outside]])
+        order, bounds = np.concatenate(leaves), bounds_of(np.array(list(map(len, leaves))))
+        return cls(ids[order], vectors[order], np.array(vantages), np.array(radii), bounds)
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> VantageTree:
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def to_bytes(self) -> bytes:
+        """The arrays in NumPy's `.npz` format."""
+        stored = io.BytesIO()
+        np.savez(stored, **{field.name: getattr(self, field.name) for field in fields(self)})
+        return stored.getvalue()
+
+    @cached_property
+    def sphere(self) -> tuple[np.ndarray, float]:
+        """The vectors as points of the unit sphere, and the length of the longest vector."""
+        return _on_sphere(self.vectors)
 
 
 class Search:
-    """The `k` best vectors of a tree for a batch of queries, which walk it together.
+    """The `k` best vectors for a batch of queries, which walk one tree after another together.
 
     A branch is passed over if the triangle inequality, with its lower bound multiplied by
     `relaxation`, puts the branch beyond a query's k-th best distance. At 1 the search is exact.
-    After construction, `ids` and `scores` hold each query's finds, best first and then by id; an
-    unfilled place scores minus infinity. `compared` counts the pairs that were looked at.
+    `ids` and `scores` hold each query's finds so far, best first and then by id; an unfilled place
+    scores minus infinity. `compared` counts the pairs that were looked at.
     """
 
-    def __init__(
-        self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float
-    ) -> None:
-        self._tree, self._own_ids, self._queries = tree, ids, queries
+    def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> None:
+        self.query_ids, self._queries = ids, queries.astype(np.float64)
         self._k, self._relaxation = k, relaxation
-        scaled = queries / abs(queries).max(axis=1, keepdims=True)
-        directions = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        self._points = np.column_stack([directions, np.zeros(len(ids))])
+        self._lengths = np.hypot.reduce(abs(self._queries), axis=1, keepdims=True)
+        self._points = np.column_stack([self._queries / self._lengths, np.zeros(len(ids))])
         self.ids = np.zeros((len(ids), k), np.int64)
         self.scores, self._cosines = np.full((2, len(ids), k), -np.inf)
         self.compared = 0
-        # Each walk scans a wider ring of leaves, with the bounds that the nearer ones have given.
-        everyone, outer = np.arange(len(ids)), np.full(len(ids), -np.inf)
+
+    def visit(self, tree: VantageTree) -> Search:
+        """Add the tree's finds. Those of earlier trees prune it from the start.
+
+        Queries wait at a node with their `gaps`: a lower bound of the distance to any point below
+        it, negative on a query's own path. Each pass lets a wider ring of them in, judged by what
+        the nearer leaves gave. No query enters a node twice, so rounding cannot repeat a find.
+        """
+        self._cosines = self.scores / self._lengths / tree.sphere[1]
+        everyone = np.arange(len(self.query_ids))
+        waiting = defaultdict(list, {0: [(everyone, np.full(len(everyone), -1.0))]})
         for share in _RINGS:
-            inner, outer = outer, share * np.minimum(self._reach(everyone), 2)
-            self._walk(tree.root, everyone, np.full(len(ids), -1.0), (inner, outer))
+            edge = share * np.minimum(self._reach(everyone), 2)
+            for node in range(2 * len(tree.radii) + 1):
+                if node not in waiting:
+                    continue
+                queries, gaps = map(np.concatenate, zip(*waiting.pop(node)))
+                reached, in_ring = gaps <= self._reach(queries), gaps < edge[queries]
+                if (later := reached & ~in_ring).any():
+                    waiting[node].append((queries[later], gaps[later]))
+                if (now := reached & in_ring).any():
+                    self._enter(tree, node, queries[now], gaps[now], waiting)
+        return self
 
     def _reach(self, queries: np.ndarray) -> np.ndarray:
         return (_distance(self._cosines[queries, -1]) + _DISTANCE_SLACK) / self._relaxation
 
-    def _walk(
-        self, node: _Fork | np.ndarray, queries: np.ndarray, gaps: np.ndarray, ring: tuple
+    def _enter(
+        self, tree: VantageTree, node: int, queries: np.ndarray, gaps: np.ndarray, waiting: dict
     ) -> None:
-        """`gaps` bound the distance to any point below `node`; on a query's own path, negative."""
-        inner, outer = (edge[queries] for edge in ring)
-        going = (gaps < outer) & (gaps <= self._reach(queries))
-        if not isinstance(node, _Fork):
-            self._scan(node, queries[going & (gaps >= inner)])
-        elif going.any():
-            queries, gaps = queries[going], gaps[going]
-            beyond = _distance(self._points[queries] @ node.vantage) - node.radius
-            for child, away in ((node.inside, beyond >= 0), (node.outside, beyond < 0)):
-                crossed = np.where(away, np.maximum(gaps, abs(beyond)), gaps)
-                self._walk(child, queries, crossed, ring)
-
-    def _scan(self, rows: np.ndarray, queries: np.ndarray) -> None:
+        """Scan a leaf, or send the queries on to wait at both children of a fork."""
+        if (leaf := node - len(tree.radii)) >= 0:
+            self._scan(tree, slice(*tree.leaf_bounds[leaf : leaf + 2]), queries)
+            return
+        beyond = _distance(self._points[queries] @ tree.vantages[node]) - tree.radii[node]
+        for child, away in ((2 * node + 1, beyond > 0), (2 * node + 2, beyond <= 0)):
+            waiting[child].append((queries, np.where(away, np.maximum(gaps, abs(beyond)), gaps)))
+
+    def _scan(self, tree: VantageTree, rows: slice, queries: np.ndarray) -> None:
         """Find contenders by one matrix product, then rank them by their exact inner products."""
-        tree, k = self._tree, self._k
-        cosines = self._points[queries] @ tree.points[rows].T
-        cosines[self._own_ids[queries, None] == tree.ids[rows]] = -np.inf
+        ids, vectors, k = tree.ids[rows], tree.vectors[rows], self._k
+        cosines = self._points[queries] @ tree.sphere[0][rows].T
         self.compared += cosines.size
+        hopeful = cosines.max(axis=1, initial=-np.inf) >= self._cosines[queries, -1] - _COSINE_SLACK
+        queries, cosines = queries[hopeful], cosines[hopeful]
+        cosines[self.query_ids[queries, None] == ids] = -np.inf
         needed = np.partition(np.hstack([self._cosines[queries], cosines]), -k)[:, -k, None]
         askers, found = np.nonzero((cosines >= needed - _COSINE_SLACK) & (cosines > -np.inf))
         if not len(askers):
             return
-        scores = np.einsum("ij,ij->i", self._queries[queries[askers]], tree.vectors[rows[found]])
+        contenders = vectors[found].astype(np.float64)
+        scores = np.einsum("ij,ij->i", self._queries[queries[askers]], contenders)
         places = k + np.arange(len(askers)) - np.searchsorted(askers, askers)
 
         def beside(best: np.ndarray, new: np.ndarray, filling: float) -> np.ndarray:
@@ -115,7 +149,7 @@ class Search:
             return both
 
         merged = (
-            beside(self.ids, tree.ids[rows[found]], 0),
+            beside(self.ids, ids[found], 0),
             beside(self.scores, scores, -np.inf),
             beside(self._cosines, cosines[askers, found], -np.inf),
         )
@@ -124,5 +158,13 @@ class Search:
             best[queries] = np.take_along_axis(both, order, axis=1)
 
 
+def _on_sphere(vectors: np.ndarray) -> tuple[np.ndarray, float]:
+    peak = float(abs(vectors).max())
+    scaled = vectors.astype(np.float64) / peak
+    squares = np.square(scaled).sum(axis=1)
+    longest = math.sqrt(squares.max())
+    return np.column_stack([scaled, np.sqrt(squares.max() - squares)]) / longest, peak * longest
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from lauter.llm.neighbours import nearest_neighbours, recall
+from lauter.llm.neighbours import VectorIndex, nearest_neighbours, recall
 from lauter.llm.vantage_tree import Search, VantageTree
 from tests.helpers import rows_of
 
@@ -40,13 +40,61 @@ def test_a_factor_of_one_is_exact_despite_ties_copies_and_unequal_lengths(spark,
 def test_relaxing_prunes_more_and_keeps_most_neighbours():
     vectors, ids = np.random.default_rng(1).normal(size=(6000, 6)), np.arange(6000)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    tree = VantageTree(ids, vectors, leaf_size=16)
-    exact, relaxed = (Search(tree, ids[:200], vectors[:200], 10, factor) for factor in (1, 2))
+    tree = VantageTree.build(ids, vectors, leaf_size=16)
+    exact, relaxed = (Search(ids[:200], vectors[:200], 10, by).visit(tree) for by in (1, 2))
     assert np.array_equal(exact.ids, np.argsort(-vectors[:200] @ vectors.T)[:, 1:11])
     assert relaxed.compared < 0.6 * exact.compared < 0.2 * 200 * 6000
     assert np.mean([np.isin(a, b) for a, b in zip(exact.ids, relaxed.ids)]) >= 0.9
 
 
+def test_finds_in_earlier_trees_prune_the_later_ones():
+    vectors, ids = np.random.default_rng(2).normal(size=(8000, 5)), np.arange(8000)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    trees = [VantageTree.build(ids[n::8], vectors[n::8], leaf_size=8) for n in range(8)]
+    together, compared_apart = Search(ids[:100], vectors[:100], 10, 1), 0
+    for tree in trees:
+        together.visit(VantageTree.from_bytes(tree.to_bytes()))
+        compared_apart += Search(ids[:100], vectors[:100], 10, 1).visit(tree).compared
+    assert np.array_equal(together.ids, np.argsort(-vectors[:100] @ vectors.T)[:, 1:11])
+    assert together.compared < 0.8 * compared_apart
+
+
+@pytest.mark.parametrize("leaf_size", [1, 3, 100])
+@pytest.mark.parametrize("scales", [(1, 2**40, 2**-40), (2**-40, 1, 1), (2**40, 1, 2**40)])
+def test_trees_of_very_different_scales_are_searched_exactly(leaf_size, scales):
+    whole = np.random.default_rng(3).choice([-3.0, -1.0, 1.0, 2.0], (39, 3))
+    vectors, ids = whole * np.tile(scales, 13)[:, None], np.arange(39)
+    search = Search(ids, vectors, 20, 1)
+    for n in range(3):
+        search.visit(VantageTree.build(ids[n::3], vectors[n::3].astype(np.float32), leaf_size))
+    expected = [row[2:] for row in brute_force(dict(enumerate(vectors)), ids, 20)]
+    assert list(zip(search.ids.ravel(), search.scores.ravel())) == expected
+
+
+def test_queries_exactly_on_a_radius_find_each_copy_once():
+    vectors, ids = np.random.default_rng(24).integers(-9, 10, (700, 24)), np.arange(700)
+    vectors[::3] = 7
+    for seed in range(100):
+        held = np.sort(np.random.default_rng(seed).permutation(700)[: 50 + seed])
+        tree = VantageTree.build(held, vectors[held], leaf_size=4)
+        scores = np.where(ids[::5, None] == held, -np.inf, vectors[::5] @ vectors[held].T)
+        expected = held[np.argsort(-scores, kind="stable")[:, :7]]
+        assert np.array_equal(Search(ids[::5], vectors[::5], 7, 1).visit(tree).ids, expected)
+
+
+def test_a_stored_index_answers_queries_of_many_blocks(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    matrix = np.random.default_rng(4).integers(1, 10, (440, 4)) * [1.0, -1.0, 1.0, 1.0]
+    vectors, path = dict(enumerate(matrix.tolist())), str(tmp_path / "index")
+    rows = table(spark, vectors.items())
+    VectorIndex.build(rows, path, shard_rows=20, leaf_size=4)
+    found = VectorIndex(spark, path).search(rows.where("vec_id < 50"), 5, 1, block_rows=17)
+    assert rows_of(found) == dict.fromkeys(brute_force(vectors, range(50), 5), 1)
+    assert VectorIndex(spark, path).search(rows.limit(0), 5).collect() == []
+    with pytest.raises(Exception, match="already exists"):
+        VectorIndex.build(rows, path)
+
+
 def test_unusable_vectors_take_no_part(spark):
     unusable = [None, [], [0.0, -0.0], *([1.0, v] for v in (None, math.nan, math.inf, -math.inf))]
     usable = [(1, [1.0, 0.0]), *[(2, [2.0, 1.0])] * 2, (2, [1.0, 5.0]), (3, [1.0, 1.0, 1.0])]
