@@ -69,7 +69,8 @@ def decode_pieces(encoded: DataFrame, model_path: str | Path) -> DataFrame:
     """Per row of `doc_id` and `ids`: `doc_id` and `text`.
 
     Null `ids` give an empty text. Control ids give nothing, ids that are null or outside the
-    vocabulary give what the unknown id gives, and bytes that are no UTF-8 give U+FFFD.
+    vocabulary give what the unknown id gives, and each byte that is no UTF-8 gives U+FFFD. Repeated
+    rows each get a result. Rows without an id and other columns are ignored.
     """
     model = Path(model_path).read_bytes()
     ship_package(encoded.sparkSession)
@@ -110,8 +111,7 @@ class _Codec:
         # Text may be cut at a space or a line break unless some piece reaches across one.
         crossed = {char for piece in scores for char in re.findall(r"(?<=[^ ])[ \n]", piece)}
         self._cut_at = [ord(char) for char in " \n" if char not in crossed]
-        # BPE scores are negated ranks, and unigram scores are logarithms.
-        self._segmenter = Segmenter(scores, bpe=all(map(float.is_integer, scores.values())))
+        self._segmenter = Segmenter(scores, bpe=not _is_unigram(library))
         self._memo = ChunkMemo(self._encode_words)
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +132,7 @@ class _Codec:
         firsts = np.searchsorted(places, places[bounds[:-1]], "right") - 1
         marks = self._opens_word[np.append(ids, self._model.unk_id())[firsts]].tolist()
         raw = binary_rows(data, places[bounds]).to_pylist()
-        return pa.array([text[mark:].decode(errors="replace") for text, mark in zip(raw, marks)])
+        return pa.array([_as_text(text[mark:]) for text, mark in zip(raw, marks)])
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids, ends = [], []
@@ -146,6 +146,23 @@ class _Codec:
         return np.array(ids, np.int32), np.diff(ends, prepend=0)
 
 
+def _is_unigram(library: SentencePieceProcessor) -> bool:
+    """The library does not name a model's kind, but only a unigram model ranks several splits."""
+    try:
+        library.nbest_encode("a", nbest_size=2)
+    except RuntimeError:
+        return False
+    return True
+
+
+def _as_text(raw: bytes) -> str:
+    """Python's own replacement would give one U+FFFD for all bytes of a cut-off character."""
+    try:
+        return raw.decode()
+    except UnicodeDecodeError:
+        return re.sub(r"[\udc80-\udcff]", "�", raw.decode(errors="surrogateescape"))
+
+
 @lru_cache(maxsize=1)
 def _codec(model: bytes) -> _Codec:
     """One for each Python worker, so that what it remembers outlives a task."""

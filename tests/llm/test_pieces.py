@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding, against the library and against brute force."""
 
 import random
+import struct
 from itertools import combinations, pairwise, product
 
 import pytest
@@ -22,6 +23,18 @@ def splits_of(word):
             yield [word[a:b] for a, b in pairwise([0, *cuts, len(word)])]
 
 
+def unigram_model(scores):
+    """The protocol buffer of a model with an unknown piece and these made-up ones."""
+
+    def field(content):
+        return b"\x0a" + bytes([len(content)]) + content
+
+    def entry(piece, score, kind):
+        return field(field(piece.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    return b"".join([entry("<unk>", 0, 2), *(entry(*scored, 1) for scored in scores.items())])
+
+
 def test_a_unigram_model_gives_the_likeliest_split():
     chance = random.Random(4)
     words = sorted("".join(w) for size in range(1, 7) for w in product("abc", repeat=size))
@@ -67,6 +80,27 @@ def test_ids_equal_the_library_and_decode_to_the_text(spark, model):
         assert decoded[number].text == text.replace("▁", " ")
 
 
+@pytest.mark.parametrize("steps", [1, 64])
+def test_unigram_ids_equal_the_library_even_with_whole_scores(spark, tmp_path, steps):
+    chance, path = random.Random(6), tmp_path / "unigram.model"
+    stems = ["".join(letters) for size in range(4) for letters in product("abc", repeat=size)]
+    pieces = [mark + stem for stem in stems for mark in ("", "▁") if mark + stem]
+    path.write_bytes(unigram_model({p: -chance.randint(steps, 9 * steps) / steps for p in pieces}))
+    texts = ["".join(chance.choices("aabbcc ?", k=chance.randrange(30))) for _ in range(500)]
+    found = by_id(encode_pieces(documents(spark, enumerate(texts)), path))
+    expected = SentencePieceProcessor(model_file=str(path)).encode(texts)
+    assert [found[number].ids for number in range(len(texts))] == expected
+
+
+def test_ids_cut_off_within_a_character_decode_as_in_the_library(spark, model):
+    library = SentencePieceProcessor(model_file=model)
+    ids = library.encode("ale 𝔅𝔢𝔢𝔯 ᚠ")
+    rows = [ids[first:end] for first, end in combinations(range(len(ids) + 1), 2)]
+    table = spark.createDataFrame(list(enumerate(rows)), "doc_id long, ids array<int>")
+    found = [row.text for row in decode_pieces(table, model).orderBy("doc_id").collect()]
+    assert found == library.decode(rows)
+
+
 def test_decoding_ids_that_no_text_gives(spark, model):
     library = SentencePieceProcessor(model_file=model)
     word, lone_byte = library.encode("ale"), library.piece_to_id("<0xE2>")
