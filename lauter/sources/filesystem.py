@@ -72,11 +72,17 @@ def require_apart(spark: SparkSession, source: str, target: str) -> None:
 def read_marker(spark: SparkSession, path: str) -> str:
     """The text of a small file, or '' if there is no such file."""
     store, location = resolve(spark, path)
-    if not store.exists(location):
-        return ""
-    stream = store.open(location)
+    return _read_all(store.open(location)).decode("utf-8") if store.exists(location) else ""
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    store, location = resolve(spark, path)
+    return _read_all(store.open(location))
+
+
+def _read_all(stream: JavaObject) -> bytes:
     try:
-        return bytes(stream.readAllBytes()).decode("utf-8")
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
