@@ -13,13 +13,29 @@ scores 0 if that holds and minus infinity if not, and the same search gives exac
 from __future__ import annotations
 
 import math
+import sys
+from array import array
 from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 # How much less than the least likely piece an unknown character scores in a unigram model.
 _UNKNOWN_PENALTY = 10
 
+# Words share the work on so many characters. Each scores the rest of a longer word for itself.
+_TRIE_DEPTH = 1024
+
+
+class _Path(NamedTuple):
+    """By depth in the trie: the score and the last piece of the best split.
+
+    That is 16 bytes a character, which matters where megabytes of text have no space.
+    """
+
+    scores: array
+    lasts: list[str]
+
 
 class Segmenter:
     """`scores` has the vocabulary. A character that is not in it becomes a piece by itself."""
@@ -33,39 +49,47 @@ class Segmenter:
 
     def split(self, words: Iterable[str]) -> Iterator[list[str]]:
         """The pieces of each word. Any order of words is right, and sorted order is fastest."""
-        # By depth: the best path's score and last piece, and the endings that may grow to a piece.
-        path: list[tuple[float, str, list[str]]] = [(0.0, "", [])]
-        previous = ""
+        scores, lasts = path = _Path(array("d", [0]), [""])
+        # By depth, the endings that may grow to a piece. A later word resumes from one of these.
+        resumable: list[list[str]] = [[]]
+        previous, prefixes, step = "", self._prefixes, self._step
         for word in words:
             shared = 0
             for ours, theirs in zip(word, previous):
                 if ours != theirs:
                     break
                 shared += 1
-            del path[shared + 1 :]
+            del scores[shared + 1 :], lasts[shared + 1 :], resumable[shared + 1 :]
+            endings = resumable[-1]
             for char in word[shared:]:
-                endings = [ending + char for ending in path[-1][2] if ending in self._prefixes]
+                endings = [ending + char for ending in endings if ending in prefixes]
                 endings.append(char)
-                path.append((*self._step(path, endings), endings))
-            pieces, depth, previous = [], len(word), word
+                score, last = step(path, endings)
+                if len(resumable) <= _TRIE_DEPTH:
+                    resumable.append(endings)
+                else:
+                    last = sys.intern(last)
+                scores.append(score)
+                lasts.append(last)
+            pieces, depth, previous = [], len(word), word[:_TRIE_DEPTH]
             while depth:
-                pieces.append(path[depth][1])
+                pieces.append(lasts[depth])
                 depth -= len(pieces[-1])
             yield pieces[::-1]
 
-    def _likeliest_step(self, path: list[tuple], endings: list[str]) -> tuple[float, str]:
+    def _likeliest_step(self, path: _Path, endings: list[str]) -> tuple[float, str]:
         """Ties go to the longest last piece."""
         steps = (
-            (path[-len(piece)][0] + self._scores.get(piece, self._unknown), piece)
+            (path.scores[-len(piece)] + self._scores.get(piece, self._unknown), piece)
             for piece in endings
             if piece in self._scores or len(piece) == 1
         )
         return max(steps, key=lambda step: step[0])
 
-    def _merged_step(self, path: list[tuple], endings: list[str]) -> tuple[float, str]:
+    def _merged_step(self, path: _Path, endings: list[str]) -> tuple[float, str]:
         """Exactly one ending can follow its best path, so the last needs no test."""
         for piece in endings[:-1]:
-            if piece in self._scores and self._stay_apart(path[-len(piece)][1], piece):
+            if piece in self._scores and self._stay_apart(path.lasts[-len(piece)], piece):
                 return 0.0, piece
         return 0.0, endings[-1]
 

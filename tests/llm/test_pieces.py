@@ -2,6 +2,7 @@
 
 import random
 import struct
+import tracemalloc
 from itertools import combinations, pairwise, product
 
 import pytest
@@ -50,6 +51,18 @@ def test_ties_go_to_the_longest_last_piece_and_unknown_characters_stand_alone():
     assert list(segmenter.split(["", "a?a", "aaa"])) == [[], ["a", "?", "a"], ["a", "aa"]]
 
 
+@pytest.mark.parametrize("bpe", [False, True])
+def test_a_very_long_word_takes_a_few_bytes_a_character(bpe):
+    segmenter, word = Segmenter({"a": -2.0, "b": -2.0, "ab": -1.0}, bpe), "ab" * 20_000
+    tracemalloc.start()
+    try:
+        [pieces] = segmenter.split([word])
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert pieces == ["ab"] * 20_000 and peak < 40 * len(word)
+
+
 def test_a_shared_prefix_is_scored_once():
     class Counting(Segmenter):
         steps = 0
