@@ -4,9 +4,10 @@ With N(g) open sequences that have room for exactly g more tokens, each piece go
 all N(g)**2 becomes smallest. That keeps a stock of many different gaps, so most later pieces find
 one that they fill exactly.
 
-Pieces are dealt by hash into shards of bounded size. Each shard has the corpus's mix of lengths and
-is packed by a task of its own, from the lengths alone. It applies the rule twice and keeps the
-tighter result: to the pieces as they come, and longest first without opening a sequence needlessly.
+Pieces are sorted by length and dealt to shards in turn, like cards. So all shards have the same
+bounded size and the same mix of lengths, however often one id or one length occurs. Each is packed
+by a task of its own, from the lengths alone. It applies the rule twice and keeps the tighter
+result: to the pieces as they come, and longest first without opening a sequence needlessly.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from lauter.llm.arrays import binary_rows, bounds_of, owners_of, ranges, slices
 from lauter.llm.corpus import texts
 from lauter.llm.parcels import deliver
 from lauter.llm.tokenizing import TOKENIZING_BYTES, Tokenizer
+from lauter.operators.ordering import with_row_numbers
 from lauter.workspace import Scratch, ship_package
 
 _MORE_THAN_ANY_GAIN = 1e15
@@ -48,16 +50,17 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 1 << 15) -
 
     Other columns are kept, apart from any with those two names. Repeated rows each get a place.
     Ties between pieces go by `doc_id` and `piece`, so the packing depends on neither row order nor
-    partitioning. A length that is null or outside 1 to `capacity` is an error.
+    partitioning. A length that is null or outside 1 to `capacity` is an error. No task packs more
+    than `shard_pieces` rows.
     """
     spark = pieces.sparkSession
     ship_package(spark)
     given = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("given"))
     stored = Scratch(spark, "pieces").keep(given.withColumn("row", F.monotonically_increasing_id()))
     shards = math.ceil(stored.count() / shard_pieces) or 1
-    lengths = stored.select("row", "given.doc_id", "given.piece", "given.length").withColumn(
-        "shard", F.pmod(F.xxhash64("doc_id", "piece"), shards).cast("int")
-    )
+    lengths = stored.select("row", "given.doc_id", "given.piece", "given.length")
+    numbered = with_row_numbers(lengths, ["length", "doc_id", "piece", "row"], "turn")
+    dealt = numbered.select(*lengths.columns, (F.col("turn") % shards).cast("int").alias("shard"))
 
     def place(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in ("doc_id", "piece", "length", "row")])
@@ -66,7 +69,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 1 << 15) -
         return pa.table({"row": rows["row"], "sequence_id": sequences, "offset": offsets})
 
     places = (
-        deliver(lengths, shards)
+        deliver(dealt, shards)
         .groupBy("shard")
         .applyInArrow(place, "row long, sequence_id long, offset long")
     )

@@ -75,6 +75,16 @@ def test_packing_is_tight_and_independent_of_partitioning(spark):
     assert rows_of(packed) == rows_of(pack_pieces(pieces.repartition(5), 2048, shard_pieces=2000))
 
 
+def test_an_id_that_holds_a_third_of_the_rows_is_spread_over_all_shards(spark):
+    rows = [(7, 0, 30)] * 400 + [(n, 0, 1 + n % 60) for n in range(100, 900)]
+    pieces = spark.createDataFrame(rows, "doc_id long, piece int, length long")
+    packed = rows_of(pack_pieces(pieces, 64, shard_pieces=200))
+    shares = Counter((sequence >> 32, doc_id == 7) for doc_id, _, _, sequence, _ in packed)
+    assert shares == {(n, hot): pytest.approx(67 if hot else 133, abs=1) for n, hot in shares}
+    assert shares.total() == len(rows)
+    assert packed == rows_of(pack_pieces(pieces.repartition(5), 64, shard_pieces=200))
+
+
 def test_no_documents_give_no_sequences(spark, tokenizer):
     packed = pack_pieces(cut_pieces(documents(spark, []), tokenizer, 64), 64)
     assert assemble_sequences(packed).collect() == []
