@@ -17,13 +17,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm import parcels
 from lauter.llm.arrays import owners_of, row_sums, run_starts, slices
 from lauter.llm.corpus import text_bytes, texts
 from lauter.llm.hashing import bucket_of
+from lauter.llm.model_files import load_arrays, save_arrays
 from lauter.llm.words import Words, ngram_keys
 from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
@@ -81,6 +82,16 @@ class KneserNeyModel:
             )
             return cls(order, Scratch(spark, "kneser-ney").keep(weights), math.log10(unknown))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> KneserNeyModel:
+        settings = load_arrays(spark, f"{path}/settings.npz")
+        return cls(weights=spark.read.parquet(f"{path}/weights"), **settings)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new folder. Its settings come last, so half a model never loads."""
+        self.weights.write.parquet(f"{path}/weights")
+        save_arrays(spark, f"{path}/settings.npz", order=self.order, unknown=self.unknown)
+
     def score(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`: `n_tokens`, `log10_probability` and `perplexity`.
 

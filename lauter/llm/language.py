@@ -14,12 +14,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.errors import LauterError
 from lauter.llm.arrays import bounds_of, ranges, row_sums, run_starts, slices
 from lauter.llm.corpus import texts, whole_text
+from lauter.llm.model_files import load_arrays, save_arrays
 from lauter.operators.ordering import first_per_group
 from lauter.workspace import ship_package
 
@@ -61,6 +62,15 @@ class LanguageProfiles:
         ranks[rows, columns] = top["rank"].to_numpy() - 1
         return cls(languages.tolist(), grams, ranks, size)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageProfiles:
+        stored = load_arrays(spark, path)
+        return cls(stored.pop("languages").tolist(), **stored)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the profiles to a new file, for later jobs to `load`."""
+        save_arrays(spark, path, **vars(self))
+
     def predict(self, documents: DataFrame) -> DataFrame:
         """Per row, from its text alone: `doc_id`, `lang_pred` and a `score` from 0 to 1.
 

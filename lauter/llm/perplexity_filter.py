@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm.corpus import sample_ids, texts
@@ -11,52 +13,86 @@ from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
 
 
-def judge_perplexity(
-    documents: DataFrame,
-    trusted: DataFrame,
-    max_training: int = 4000,
-    order: int = 3,
-    quantile: float = 0.99,
-    margin: float = 1.5,
-    min_calibration: int = 20,
-) -> DataFrame:
-    """Per `doc_id`: `lang`, `n_tokens`, `perplexity`, its language's `threshold`, and `kept`.
-
-    The `trusted` ids are halved by hash. A Kneser-Ney model is trained on at most `max_training`
-    documents of one half, and scores every document. A language's threshold is `margin` times the
-    `quantile` of the perplexities of the other half, which the model has not seen. It is therefore
-    no quota: a clean corpus loses next to nothing. A language with fewer than `min_calibration`
-    such documents takes the quantile of all its documents instead.
-
-    A null `lang` is a language of its own. A perplexity equal to the threshold is kept. Rows that
-    share an id are scored together, under their least `lang`. A null or empty text is scored as its
-    end token, and a long one whole. Without trusted documents, all have perplexity 1 and are kept.
-    Rows without an id and other columns are ignored, and an empty table gives an empty result.
-    """
-    corpus, scratch = texts(documents, "lang"), Scratch(documents.sparkSession, "perplexity")
-    trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-    may_train = F.pmod(F.hash("doc_id"), 2) == 0
-    sample = sample_ids(corpus, trusted.where(may_train), max_training)
-    # Copies would distort the counts of counts from which the discounts come.
-    training = corpus.join(F.broadcast(sample), "doc_id", "left_semi").dropDuplicates(["text"])
-    scores = KneserNeyModel.fit(training, order).score(corpus)
-
-    languages = corpus.groupBy("doc_id").agg(F.min("lang").alias("lang"))
-    unseen = trusted.where(~may_train).withColumn("calibrates", F.lit(True))
-    scored = scratch.keep(scores.join(languages, "doc_id").join(unseen, "doc_id", "left"))
-
-    # An exact percentile holds a count for each distinct value, and rounding leaves few of those.
-    level = F.round(F.log10("perplexity"), 3)
-    usual = F.when(
-        F.count("calibrates") >= min_calibration,
-        F.percentile(F.when(F.col("calibrates"), level), quantile),
-    ).otherwise(F.percentile(level, quantile))
-    thresholds = scored.groupBy("lang").agg((margin * F.pow(10.0, usual)).alias("threshold"))
-    return join_lookup(scored, scratch.keep(thresholds), ["lang"]).select(
-        "doc_id",
-        "lang",
-        "n_tokens",
-        "perplexity",
-        "threshold",
-        (F.col("perplexity") <= F.col("threshold")).alias("kept"),
-    )
+@dataclass(frozen=True)
+class PerplexityFilter:
+    """A model of trusted text, and for each `lang` the `threshold` of perplexity that is kept."""
+
+    model: KneserNeyModel
+    thresholds: DataFrame
+
+    @classmethod
+    def fit_and_judge(
+        cls,
+        documents: DataFrame,
+        trusted: DataFrame,
+        max_training: int = 4000,
+        order: int = 3,
+        quantile: float = 0.99,
+        margin: float = 1.5,
+        min_calibration: int = 20,
+    ) -> tuple[PerplexityFilter, DataFrame]:
+        """The filter, and how it would `judge` the `documents`, which fitting has scored already.
+
+        The `trusted` ids are halved by hash. A Kneser-Ney model is trained on at most
+        `max_training` documents of one half, and scores every document. A language's threshold is
+        `margin` times the `quantile` of the perplexities of the other half, which the model has not
+        seen. It is therefore no quota: a clean corpus loses next to nothing. A language with fewer
+        than `min_calibration` such documents takes the quantile of all its documents instead.
+
+        Without trusted documents, all have perplexity 1 and are kept.
+        """
+        corpus, scratch = texts(documents), Scratch(documents.sparkSession, "perplexity")
+        trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
+        may_train = F.pmod(F.hash("doc_id"), 2) == 0
+        sample = sample_ids(corpus, trusted.where(may_train), max_training)
+        # Copies would distort the counts of counts from which the discounts come.
+        training = corpus.join(F.broadcast(sample), "doc_id", "left_semi").dropDuplicates(["text"])
+        model = KneserNeyModel.fit(training, order)
+
+        unseen = trusted.where(~may_train).withColumn("calibrates", F.lit(True))
+        scored = scratch.keep(_scored(documents, model).join(unseen, "doc_id", "left"))
+        # An exact percentile holds a count for each distinct value, and rounding leaves few.
+        level = F.round(F.log10("perplexity"), 3)
+        usual = F.when(
+            F.count("calibrates") >= min_calibration,
+            F.percentile(F.when(F.col("calibrates"), level), quantile),
+        ).otherwise(F.percentile(level, quantile))
+        thresholds = scored.groupBy("lang").agg((margin * F.pow(10.0, usual)).alias("threshold"))
+        fitted = cls(model, scratch.keep(thresholds))
+        return fitted, fitted._verdicts(scored)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> PerplexityFilter:
+        return cls(KneserNeyModel.load(spark, path), spark.read.parquet(f"{path}/thresholds"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the thresholds and the model to a new folder, for later jobs to `load`."""
+        self.thresholds.write.parquet(f"{path}/thresholds")
+        self.model.save(spark, path)
+
+    def judge(self, documents: DataFrame) -> DataFrame:
+        """Per `doc_id`: `lang`, `n_tokens`, `perplexity`, its language's `threshold`, and `kept`.
+
+        A null `lang` is a language of its own. One that fitting never met has a null threshold, and
+        its documents are kept. So is a perplexity equal to the threshold. Rows that share an id are
+        scored together, under their least `lang`. A null or empty text is scored as its end token,
+        and a long one whole. Rows without an id and other columns are ignored, and an empty table
+        gives an empty result.
+        """
+        return self._verdicts(_scored(documents, self.model))
+
+    def _verdicts(self, scored: DataFrame) -> DataFrame:
+        kept = F.col("threshold").isNull() | (F.col("perplexity") <= F.col("threshold"))
+        return join_lookup(scored, self.thresholds, ["lang"], "left").select(
+            "doc_id", "lang", "n_tokens", "perplexity", "threshold", kept.alias("kept")
+        )
+
+
+def judge_perplexity(documents: DataFrame, trusted: DataFrame, **settings: float) -> DataFrame:
+    """The verdicts of `PerplexityFilter.fit_and_judge`, for a filter that is needed only once."""
+    return PerplexityFilter.fit_and_judge(documents, trusted, **settings)[1]
+
+
+def _scored(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
+    languages = texts(documents, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"))
+    return model.score(documents).join(languages, "doc_id")

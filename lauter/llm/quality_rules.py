@@ -21,13 +21,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lauter.llm import parcels
 from lauter.llm.arrays import is_repeated, row_sums, slices
 from lauter.llm.corpus import identified, sample_ids, texts, whole_text
 from lauter.llm.hashing import OTHER_BASE, hash_runs, hash_spans
+from lauter.llm.model_files import load_arrays, save_arrays
 from lauter.llm.words import Words
 
 _SYMBOLS = b"#*$%&|<>"
@@ -78,6 +79,15 @@ class QualityRules:
         expected = raw * (target.sum() / max(raw.sum(), 1))
         return cls(spark.sparkContext.broadcast(np.log1p(target) - np.log1p(expected)), **limits)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> QualityRules:
+        stored = load_arrays(spark, path)
+        return cls(spark.sparkContext.broadcast(stored.pop("log_ratios")), **stored)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the ratios and limits to a new file, for later jobs to `load`."""
+        save_arrays(spark, path, **{**vars(self), "log_ratios": self.log_ratios.value})
+
     def judge(self, documents: DataFrame) -> DataFrame:
         """Per row: `doc_id`, its figures, `base_failed`, `kept` and `log_ratio`.
 
