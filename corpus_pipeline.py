@@ -4,19 +4,27 @@ Each stage takes (spark, docs, sf_dir), where `sf_dir` is the folder with the `d
 `labels` tables, and works on everything that the stage before it kept. All but the last return the
 columns of `documents`; other columns are dropped. Rows without a `doc_id` go at any stage, nulls in
 `lang`, `source` and `n_chars` pass through, and an empty table stays empty.
+
+`run` tells where every piece of text would go. `build`, which is also this file's command, stores
+the cleaned texts and the token sequences themselves, and resumes after a stop.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lauter.errors import LauterError
 from lauter.llm.near_duplicates import drop_near_duplicates
 from lauter.llm.perplexity_filter import judge_perplexity
 from lauter.llm.quality_rules import QualityRules
-from lauter.llm.queries import packing_plan, trusted_ids
+from lauter.llm.queries import packed_sequences, packing_plan, trusted_ids
 from lauter.llm.repeats import remove_repeats
 from lauter.queries.inputs import read_documents
+from lauter.session import build_session
+from lauter.sources import filesystem
 from lauter.workspace import Scratch
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -66,3 +74,50 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = scratch.keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def build(spark: SparkSession, sf_dir: str, output: str) -> dict[str, str]:
+    """Store every stage's result under `output`, and give the path of each by its name.
+
+    The last is "sequences": `sequence_id`, its token `ids` as little-endian unsigned 32-bit
+    integers, and the `doc_ids` and `offsets` within it.
+
+    A stage writes to a new folder, which it names in a receipt once it is whole. Repeating the call
+    skips the stages with receipts, so a stop costs one stage at most and nothing is overwritten.
+    The input must not change meanwhile, and an `output` begun from another input is refused.
+    """
+    docs, paths = read_documents(spark, sf_dir, "documents"), {}
+    _claim(spark, output, filesystem.address(spark, sf_dir))
+    for name, stage in [*STAGES[:-1], ("sequences", _assemble_sequences)]:
+        receipt = f"{output}/_receipts/{name}"
+        if not filesystem.read_marker(spark, receipt):
+            stored = Scratch(spark, name, parent=output).store(stage(spark, docs, sf_dir))
+            filesystem.write_marker(spark, receipt, stored.removeprefix(f"{output}/"))
+        paths[name] = f"{output}/{filesystem.read_marker(spark, receipt)}"
+        docs = spark.read.parquet(paths[name])
+    return paths
+
+
+def _assemble_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    return packed_sequences(docs)
+
+
+def _claim(spark: SparkSession, output: str, source: str) -> None:
+    marker = f"{output}/_receipts/source"
+    if not (earlier := filesystem.read_marker(spark, marker)):
+        filesystem.write_marker(spark, marker, source)
+    elif earlier != source:
+        raise LauterError(f"{output} was begun from {earlier}; choose a new folder")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack a corpus.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the results; give it again to resume")
+    arguments, spark = parser.parse_args(), build_session()
+    for name, path in build(spark, arguments.tables, arguments.output).items():
+        print(f"{name}\t{spark.read.parquet(path).count()} rows\t{path}")
+
+
+if __name__ == "__main__":
+    main()

@@ -18,7 +18,7 @@ from lauter.llm.interpolation import score_documents
 from lauter.llm.language import LanguageProfiles
 from lauter.llm.near_duplicates import near_duplicate_groups
 from lauter.llm.neighbours import nearest_neighbours
-from lauter.llm.packing import cut_pieces, pack_pieces
+from lauter.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from lauter.llm.perplexity_filter import judge_perplexity
 from lauter.llm.pieces import encode_pieces
 from lauter.llm.quality_rules import QualityRules
@@ -155,11 +155,20 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of `documents`, each with a checksum in place of its ids."""
-    tokenizer = Tokenizer.from_file(_model_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
-    pieces = cut_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+    pieces = _pieces(documents, tokenizer_dir)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_sequences(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The sequences that `packing_plan` describes, with their token ids."""
+    return assemble_sequences(pack_pieces(_pieces(documents, tokenizer_dir), SEQUENCE_TOKENS))
+
+
+def _pieces(documents: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    tokenizer = Tokenizer.from_file(_model_file(tokenizer_dir, "byte_bpe_50k.json"), end_id=0)
+    return cut_pieces(documents, tokenizer, SEQUENCE_TOKENS)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir, "documents")
 

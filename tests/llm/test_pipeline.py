@@ -1,10 +1,14 @@
 """The pipeline, on a small corpus with one case for each stage."""
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from lauter.errors import LauterError
+from lauter.llm.tokenizing import Tokenizer
 from lauter.workspace import Scratch
-from tests.llm.helpers import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.helpers import ODD_TEXTS, by_id, documents, edited, model_file, prose
+from tests.llm.test_token_files import plain_ids
 
 CLEAN = {n: prose(n, 150) for n in range(200)}
 PASSAGE = " ".join(CLEAN[5].split()[:60])
@@ -65,3 +69,28 @@ def test_each_stage_takes_awkward_rows(spark, tmp_path, stage, expected):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, data_folder(spark, tmp_path, {})).collect() == []
+
+
+def test_a_stopped_build_resumes_and_stores_every_cleaned_token(spark, tmp_path, monkeypatch):
+    folder, output = data_folder(spark, tmp_path / "in", CLEAN | PLANTED), str(tmp_path / "out")
+    stages = corpus_pipeline.STAGES
+
+    def stop(spark, docs, sf_dir):
+        return docs.selectExpr("*", "string(raise_error('stopped for the test')) AS failure")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stages[0], (stages[1][0], stop), *stages[2:]])
+    with pytest.raises(Exception, match="stopped for the test"):
+        corpus_pipeline.build(spark, folder, output)
+    # The finished first stage would now fail if it ran again.
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(stages[0][0], stop), *stages[1:]])
+    paths = corpus_pipeline.build(spark, folder, output)
+
+    cleaned = CLEAN | {1040: f"{prose(500, 80)} {prose(501, 80)}"}
+    stored = []
+    for row in spark.read.parquet(paths["sequences"]).collect():
+        parts = np.split(np.frombuffer(row.ids, "<u4"), row.offsets[1:])
+        stored += zip(row.doc_ids, (part.tolist() for part in parts))
+    tokenizer = Tokenizer.from_file(model_file("byte_bpe_50k.json"), end_id=0)
+    assert sorted(stored) == list(zip(cleaned, plain_ids(tokenizer, cleaned.values())))
+    with pytest.raises(LauterError, match="was begun from"):
+        corpus_pipeline.build(spark, data_folder(spark, tmp_path / "other", {}), output)
