@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from lauter.llm.kneser_ney import KneserNeyModel
 from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
 
+# The fewest documents whose median no single odd one can set.
+_MIN_FOR_MEDIAN = 3
+
 
 @dataclass(frozen=True)
 class PerplexityFilter:
@@ -36,28 +40,28 @@ class PerplexityFilter:
         The `trusted` ids are halved by hash. A Kneser-Ney model is trained on at most
         `max_training` documents of one half, and scores every document. A language's threshold is
         `margin` times the `quantile` of the perplexities of the other half, which the model has not
-        seen. It is therefore no quota: a clean corpus loses next to nothing. A language with fewer
-        than `min_calibration` such documents takes the quantile of all its documents instead.
+        seen. It is therefore no quota: a clean corpus loses next to nothing.
+
+        Fewer than `min_calibration` such documents may understate the quantile, so that of the
+        language's ordinary documents counts if it is higher. Ordinary is a perplexity of at most
+        `margin` times the median, or at most the quantile of a language that has enough. The median
+        is that of the trusted documents, however much junk there is. With fewer than three it is
+        that of all unseen documents, copies counted once, and most of these must be clean.
 
         Without trusted documents, all have perplexity 1 and are kept.
         """
         corpus, scratch = texts(documents), Scratch(documents.sparkSession, "perplexity")
         trusted = trusted.select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
         may_train = F.pmod(F.hash("doc_id"), 2) == 0
-        sample = sample_ids(corpus, trusted.where(may_train), max_training)
+        sample = scratch.keep(sample_ids(corpus, trusted.where(may_train), max_training))
         # Copies would distort the counts of counts from which the discounts come.
         training = corpus.join(F.broadcast(sample), "doc_id", "left_semi").dropDuplicates(["text"])
         model = KneserNeyModel.fit(training, order)
 
         unseen = trusted.where(~may_train).withColumn("calibrates", F.lit(True))
         scored = scratch.keep(_scored(documents, model).join(unseen, "doc_id", "left"))
-        # An exact percentile holds a count for each distinct value, and rounding leaves few.
-        level = F.round(F.log10("perplexity"), 3)
-        usual = F.when(
-            F.count("calibrates") >= min_calibration,
-            F.percentile(F.when(F.col("calibrates"), level), quantile),
-        ).otherwise(F.percentile(level, quantile))
-        thresholds = scored.groupBy("lang").agg((margin * F.pow(10.0, usual)).alias("threshold"))
+        untrained = scored.join(F.broadcast(sample), "doc_id", "left_anti")
+        thresholds = _thresholds(untrained, quantile, margin, min_calibration, scratch)
         fitted = cls(model, scratch.keep(thresholds))
         return fitted, fitted._verdicts(scored)
 
@@ -73,11 +77,11 @@ class PerplexityFilter:
     def judge(self, documents: DataFrame) -> DataFrame:
         """Per `doc_id`: `lang`, `n_tokens`, `perplexity`, its language's `threshold`, and `kept`.
 
-        A null `lang` is a language of its own. One that fitting never met has a null threshold, and
-        its documents are kept. So is a perplexity equal to the threshold. Rows that share an id are
-        scored together, under their least `lang`. A null or empty text is scored as its end token,
-        and a long one whole. Rows without an id and other columns are ignored, and an empty table
-        gives an empty result.
+        A null `lang` is a language of its own. One that fitting never met, or only in the training
+        text, has a null threshold, and its documents are kept. So is a perplexity equal to the
+        threshold. Rows that share an id are scored together, under their least `lang`. A null or
+        empty text is scored as its end token, and a long one whole. Rows without an id and other
+        columns are ignored, and an empty table gives an empty result.
         """
         return self._verdicts(_scored(documents, self.model))
 
@@ -96,3 +100,28 @@ def judge_perplexity(documents: DataFrame, trusted: DataFrame, **settings: float
 def _scored(documents: DataFrame, model: KneserNeyModel) -> DataFrame:
     languages = texts(documents, "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     return model.score(documents).join(languages, "doc_id")
+
+
+def _thresholds(
+    scored: DataFrame, quantile: float, margin: float, min_calibration: int, scratch: Scratch
+) -> DataFrame:
+    """Each `lang` with its `threshold`, from the scores of documents the model has not seen."""
+    # An exact percentile holds a count for each distinct value, and rounding leaves few.
+    level = F.round(F.log10("perplexity"), 3)
+    trusted, count = F.when(F.col("calibrates"), level), F.count("calibrates")
+    languages = scored.groupBy("lang").agg(
+        (count < min_calibration).alias("rare"), F.percentile(trusted, quantile).alias("usual")
+    )
+    languages = scratch.keep(languages)
+    highest = languages.where(~F.col("rare")).agg(F.max("usual")).first()[0]
+
+    rare = join_lookup(scored, languages.where("rare"), ["lang"])
+    rare = rare.select("lang", "perplexity", "calibrates").distinct()
+    median = F.when(count >= _MIN_FOR_MEDIAN, F.median(trusted)).otherwise(F.median(level))
+    limit = F.greatest(median + math.log10(margin), F.lit(highest))
+    limits = scratch.keep(rare.groupBy("lang").agg(limit.alias("limit")))
+    ordinary = join_lookup(rare, limits, ["lang"]).where(level <= F.col("limit"))
+    estimates = ordinary.groupBy("lang").agg(F.percentile(level, quantile).alias("estimate"))
+
+    threshold = (margin * F.pow(10.0, F.greatest("usual", "estimate"))).alias("threshold")
+    return join_lookup(languages, estimates, ["lang"], "left").select("lang", threshold)

@@ -74,6 +74,30 @@ def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     assert len({row.threshold for row in found.values()}) == 4
 
 
+@pytest.mark.parametrize("held_out, n_junk", [(20, 90), (19, 90), (3, 90), (0, 10)])
+def test_junk_goes_however_few_trusted_documents_a_language_has(spark, held_out, n_junk):
+    halves = spark.range(400).selectExpr("id", "pmod(hash(id), 2) AS half").collect()
+    training, unseen = ([row.id for row in halves if row.half == half] for half in (0, 1))
+    trusted = [(n, prose(n, 120), "aa") for n in training[:100] + unseen[:held_out]]
+    good = [(n, prose(n, 120), lang) for n, lang in enumerate(["aa", None] * 30, 1000)]
+    # The corrupted texts are made up for the test.
+    langs = enumerate(["aa"] * n_junk + [None] * 10, 2000)
+    junk = [(n, prose(n, n - 1900).replace(" ", "### "), lang) for n, lang in langs]
+    junk += [(n, junk[-1][1], None) for n in range(3000, 3100)]
+    found = judge_perplexity(documents(spark, trusted + good + junk), documents(spark, trusted))
+    assert set(by_id(found.where("NOT kept"))) == {row[0] for row in junk}
+
+
+def test_unlabelled_text_of_several_languages_loses_only_its_junk(spark):
+    trusted = [(n, prose(n, 400), "aa") for n in range(300)]
+    trusted += [(n, prose(n, 60, "bb"), "bb") for n in range(300, 360)]
+    good = [(n, prose(n, 120, lang)) for n, lang in enumerate(["aa"] * 40 + ["bb"] * 5, 1000)]
+    # The corrupted texts are made up for the test.
+    junk = [(n, prose(n, 120).replace(" ", "### ")) for n in range(2000, 2010)]
+    found = judge_perplexity(documents(spark, trusted + good + junk), documents(spark, trusted))
+    assert set(by_id(found.where("NOT kept"))) == {row[0] for row in junk}
+
+
 def test_without_trusted_text_everything_is_kept(spark):
     nobody = documents(spark, [])
     found = judge_perplexity(documents(spark, enumerate(ODD_TEXTS)), nobody)
