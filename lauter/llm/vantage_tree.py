@@ -71,19 +71,28 @@ class VantageTree:
         """The vectors as points of the unit sphere, and the length of the longest vector."""
         return _on_sphere(self.vectors)
 
+    @cached_property
+    def lift(self) -> float:
+        """The distance of the shortest vector's point from a query of the very same direction."""
+        points = self.sphere[0]
+        return float(_distance(np.linalg.norm(points[points[:, -1].argmax(), :-1])))
+
 
 class Search:
     """The `k` best vectors for a batch of queries, which walk one tree after another together.
 
-    A branch is passed over if the triangle inequality, with its lower bound multiplied by
-    `relaxation`, puts the branch beyond a query's k-th best distance. At 1 the search is exact.
+    A branch is passed over if the triangle inequality puts it beyond a query's reach: the k-th best
+    distance, with the part that is due to direction divided by `relaxation`. At 1 the search is
+    exact. The part that unequal lengths can account for, the tree's `lift`, is never divided: one
+    long vector moves all other points far from every query, the best ones included.
+
     `ids` and `scores` hold each query's finds so far, best first and then by id; an unfilled place
     scores minus infinity. `compared` counts the pairs that were looked at.
     """
 
     def __init__(self, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> None:
         self.query_ids, self._queries = ids, queries.astype(np.float64)
-        self._k, self._relaxation = k, relaxation
+        self._k, self._relaxation, self._lift = k, relaxation, 0.0
         self._lengths = np.hypot.reduce(abs(self._queries), axis=1, keepdims=True)
         self._points = np.column_stack([self._queries / self._lengths, np.zeros(len(ids))])
         self.ids = np.zeros((len(ids), k), np.int64)
@@ -97,7 +106,7 @@ class Search:
         it, negative on a query's own path. Each pass lets a wider ring of them in, judged by what
         the nearer leaves gave. No query enters a node twice, so rounding cannot repeat a find.
         """
-        self._cosines = self.scores / self._lengths / tree.sphere[1]
+        self._cosines, self._lift = self.scores / self._lengths / tree.sphere[1], tree.lift
         everyone = np.arange(len(self.query_ids))
         waiting = defaultdict(list, {0: [(everyone, np.full(len(everyone), -1.0))]})
         for share in _RINGS:
@@ -114,7 +123,9 @@ class Search:
         return self
 
     def _reach(self, queries: np.ndarray) -> np.ndarray:
-        return (_distance(self._cosines[queries, -1]) + _DISTANCE_SLACK) / self._relaxation
+        squares = np.square(_distance(self._cosines[queries, -1]) + _DISTANCE_SLACK)
+        of_length = np.minimum(squares, self._lift**2)
+        return np.sqrt(of_length + (squares - of_length) / self._relaxation**2)
 
     def _enter(
         self, tree: VantageTree, node: int, queries: np.ndarray, gaps: np.ndarray, waiting: dict

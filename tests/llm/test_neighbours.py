@@ -47,6 +47,19 @@ def test_relaxing_prunes_more_and_keeps_most_neighbours():
     assert np.mean([np.isin(a, b) for a, b in zip(exact.ids, relaxed.ids)]) >= 0.9
 
 
+@pytest.mark.parametrize("dimensions", [3, 64])
+@pytest.mark.parametrize("length", [2, 3, 100])
+def test_a_few_long_vectors_cost_a_relaxed_search_no_neighbours(dimensions, length):
+    vectors, ids = np.random.default_rng(5).normal(size=(16_000, dimensions)), np.arange(16_000)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[-4:] *= length
+    search = Search(ids[:60], vectors[:60], 20, 2)
+    for n in range(4):
+        search.visit(VantageTree.build(ids[n::4], vectors[n::4], leaf_size=256))
+    scores = np.where(ids[:60, None] == ids, -np.inf, vectors[:60] @ vectors.T)
+    assert np.mean([np.isin(a, b) for a, b in zip(np.argsort(-scores)[:, :20], search.ids)]) >= 0.99
+
+
 def test_finds_in_earlier_trees_prune_the_later_ones():
     vectors, ids = np.random.default_rng(2).normal(size=(8000, 5)), np.arange(8000)
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
