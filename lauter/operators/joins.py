@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The bitmap of `mark_candidates` has at most this many words of 64 bits: 16 MB in all.
+_BITMAP_WORDS = 2**21
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +24,24 @@ def join_lookup(
     aliases = {key: f"_lookup_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def mark_candidates(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add a flag that holds for each row that equals one of `keys` as text, and for a few others.
+
+    The keys are broadcast as a bitmap of bounded size, so `rows` is never shuffled. Each million
+    keys flags under 1% of the other rows.
+    """
+    digest = F.xxhash64(*(F.col(key).cast("string") for key in keys.columns))
+    word, bit = F.pmod(F.shiftright(digest, 6), _BITMAP_WORDS), F.pmod(digest, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    marked = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    return marked.withColumn(name, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
+
+
+def matching_rows(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of `keys`. With keys of text, hardly any other row is shuffled."""
+    if {kind for _, kind in keys.dtypes + rows.select(keys.columns).dtypes} == {"string"}:
+        rows = mark_candidates(rows, keys, "_candidate").where("_candidate").drop("_candidate")
+    return join_lookup(rows, keys, keys.columns, "left_semi")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lauter.operators.cleaning import add_partition_column, clean_values, select_rename
-from lauter.operators.joins import join_lookup
+from lauter.operators.joins import join_lookup, matching_rows
 from lauter.plans.gold import gold_table
 from lauter.plans.silver import silver_table
 from lauter.presets import LISTING_ID, LISTINGS
@@ -93,7 +93,7 @@ def update_gold(
         needed = dict.fromkeys([key, *spec.group_keys, "is_deleted"])
         changes = _not_outdated(latest_changes(updates, spec, key), silver, key)
         changes = scratch.keep(changes.select(*needed))
-        removed = join_lookup(silver.read(), changes.select(key), [key], "left_semi")
+        removed = matching_rows(silver.read(), changes.select(key))
         added = changes.where(~F.col("is_deleted"))
         signed = removed.select(*spec.group_keys, F.lit(-1).alias(spec.count_name)).union(
             added.select(*spec.group_keys, F.lit(1))

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lauter.operators.joins import join_lookup
+from lauter.operators.joins import join_lookup, mark_candidates
 from lauter.session import packing_small_files
-from lauter.sources.tables import Table
+from lauter.sources.tables import BUCKET, Table
 
 # A task fills up to this many files, and only its last one can be short.
 _FILES_PER_SHARD = 8
@@ -27,11 +27,15 @@ def file_statistics(table: Table) -> DataFrame:
     )
 
 
-def compact(table: Table, max_file_rows: int) -> None:
+def compact(table: Table, max_file_rows: int, changing: DataFrame | None = None) -> None:
     """Rewrite the folders that have oversized files, or more files than a rewrite would leave.
 
     Each folder is cut into shards by its size, so a dominant one is written by many tasks and a
     small one by a single task. No row changes, and a stop midway loses none.
+
+    `changing` holds the keys of changes that wait to be merged. A table with buckets gathers their
+    rows in buckets of their own and settles all others. Scattered changes would otherwise touch
+    every bucket, so that each batch rewrote the whole table. Other keys can still be merged.
     """
     table.recover()
     files_needed = F.ceil(F.col("row_count") / max_file_rows)
@@ -51,5 +55,19 @@ def compact(table: Table, max_file_rows: int) -> None:
     too_large = F.col("largest_file_rows") > max_file_rows
     sharded = replace(table, max_file_rows=max_file_rows, layout=by_shard)
     with packing_small_files(table.spark):
-        folders = table.folders_of(file_statistics(table).where(too_many | too_large))
-        sharded.replace_folders(table.read_folders(folders), folders)
+        folders = set(table.folders_of(file_statistics(table).where(too_many | too_large)))
+        stored = table.read_with_buckets()
+        if changing is not None and BUCKET in stored.columns:
+            placed = _relocate(table, stored.withColumn("_former", F.col(BUCKET)), changing)
+            ends = F.explode(F.array("_former", BUCKET)).alias(BUCKET)
+            moves = placed.where(F.col("_former") != F.col(BUCKET))
+            folders.update(table.folders_of(moves.select(table.partition_column, ends)))
+            rows = _relocate(table, table.read_folders(folders), changing)
+        else:
+            rows = table.read_folders(folders)
+        sharded.replace_folders(rows, folders)
+
+
+def _relocate(table: Table, rows: DataFrame, changing: DataFrame) -> DataFrame:
+    marked = mark_candidates(rows.drop(BUCKET), changing, "_changing")
+    return table.locate(marked, F.col("_changing")).drop("_changing")

@@ -87,10 +87,11 @@ def silver_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
     silver = _store_for_merges(spark, data_dir, f"{root}/silver")
     arriving = stream_input(spark, data_dir, "bronze_listings", RAW_LISTING_SCHEMA)
     drain(append_to_silver(arriving, silver.path), f"{root}/checkpoint")
-    compact(silver, _ROWS_PER_BUCKET)
+    updates, keys = read_input(spark, data_dir, "listing_updates"), ["country", "brewery_type"]
+    waiting = updates.where(F.col("id") != "").select(F.col("id").alias(LISTING_ID))
+    compact(silver, _ROWS_PER_BUCKET, changing=waiting)
     gold, figures = build_gold(spark, silver.path, f"{root}/gold"), Table(spark, f"{root}/figures")
 
-    updates, keys = read_input(spark, data_dir, "listing_updates"), ["country", "brewery_type"]
     for day in distinct_days(updates, utc_date("logged_at")):
         batch = updates.where(is_on_utc_date("logged_at", day))
         apply_changes(batch, silver.path, gold.path, str(day))

@@ -14,12 +14,12 @@ from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from lauter.errors import LauterError, SpecError, UnfinishedTable
-from lauter.operators.joins import join_lookup
+from lauter.operators.joins import join_lookup, matching_rows
 from lauter.sources import filesystem
 from lauter.workspace import Scratch
 
@@ -31,6 +31,8 @@ Folder = tuple
 BUCKET = "key_bucket"
 
 _MAX_FOLDERS = 200_000
+# For rows that are written again and again.
+_DENSE_CODEC = "zstd"
 _SCHEMA_FILE = "_schema.json"
 _BUCKETS_FILE = "_buckets.json"
 _PENDING_FILE = "_pending.json"
@@ -38,13 +40,18 @@ _APPLIED_FOLDER = "_applied"
 
 
 class Buckets(NamedTuple):
-    """Divides each partition into `count` folders by the hash of the column `key`."""
+    """Divides each partition into `count` folders by the hash of the column `key`.
+
+    Changing rows have `count` further folders: the rows that merges wrote, and those that a
+    compaction was told to expect changes for. A change to one of them rewrites no settled row.
+    """
 
     key: str
     count: int
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(BUCKET, F.pmod(F.hash(F.col(self.key).cast("string")), self.count))
+    def assign(self, rows: DataFrame, changing: Column | bool = False) -> DataFrame:
+        bucket = F.pmod(F.hash(F.col(self.key).cast("string")), self.count)
+        return rows.withColumn(BUCKET, bucket + F.lit(changing).cast("int") * self.count)
 
 
 @dataclass(frozen=True)
@@ -88,11 +95,17 @@ class Table:
         return self._scan()
 
     def read_folders(self, folders: Collection[Folder]) -> DataFrame:
-        """Scan these folders and no others."""
-        return self._within(self.read_with_buckets(), folders).drop(BUCKET)
+        """Scan these folders and no others, with each row's bucket if the table has buckets."""
+        return self._within(self.read_with_buckets(), folders)
 
     def read_partitions(self, values: Iterable) -> DataFrame:
-        return self.read_folders(_whole_partitions(values))
+        return self.read_folders(_whole_partitions(values)).drop(BUCKET)
+
+    def locate(self, rows: DataFrame, changing: Column | bool = False) -> DataFrame:
+        """Give `rows` their bucket, if the table has buckets and they have its key but none yet."""
+        buckets = self._buckets()
+        lacking = buckets and buckets.key in rows.columns and BUCKET not in rows.columns
+        return buckets.assign(rows, changing) if lacking else rows
 
     def folder_columns(self, rows: DataFrame) -> list[str]:
         """Those columns of `rows` that are kept in folder names."""
@@ -100,7 +113,7 @@ class Table:
 
     def folders_of(self, rows: DataFrame) -> list[Folder]:
         """The folders that `rows` fall into: buckets if their columns tell, else partitions."""
-        located = self._locate(rows)
+        located = self.locate(rows)
         value = F.nullif(F.col(self.partition_column).cast("string"), F.lit(""))
         folders = located.select(value, *self.folder_columns(located)[1:]).distinct()
         found = folders.coalesce(1).take(_MAX_FOLDERS + 1)
@@ -150,7 +163,7 @@ class Table:
         if not folders:
             self._remember(change_id)
             return
-        rows = self._within(self._locate(rows), folders).drop(BUCKET)
+        rows = self._within(self.locate(rows), folders)
         with self._staging() as scratch:
             change = {"schema": rows.schema.jsonValue(), "folders": list(folders)}
             self._commit({**change, "staged": scratch.store(rows), "change_id": change_id})
@@ -173,11 +186,13 @@ class Table:
             self._remember(change_id)
             return
         if self.partition_column in keys.columns:
-            losing = self._locate(keys)
+            losing = self.locate(keys)
+            if BUCKET in losing.columns:
+                losing = losing.union(self.locate(keys, changing=True))
         else:
-            losing = join_lookup(self.read_with_buckets(), keys, keys.columns, "left_semi")
-        levels = self.folder_columns(losing)
-        folders = self.folders_of(losing.select(levels).union(self._locate(rows).select(levels)))
+            losing = matching_rows(self.read_with_buckets(), keys)
+        rows, levels = self.locate(rows, changing=True), self.folder_columns(losing)
+        folders = self.folders_of(losing.select(levels).union(rows.select(levels)))
         kept = join_lookup(self.read_folders(folders), keys, keys.columns, "left_anti")
         self.replace_folders(kept.unionByName(rows), folders, change_id)
 
@@ -193,7 +208,7 @@ class Table:
         return bool(self._marker(_applied_file(change_id)))
 
     def _staging(self) -> Scratch:
-        return Scratch(self.spark, "change", parent=f"{self.path}/_staging")
+        return Scratch(self.spark, "change", _DENSE_CODEC, parent=f"{self.path}/_staging")
 
     def _commit(self, change: dict) -> None:
         self._set_marker(_PENDING_FILE, json.dumps(change))
@@ -218,7 +233,8 @@ class Table:
         """Record the schema, so that '007' stays text and a table without rows has columns."""
         if buckets:
             self._set_marker(_BUCKETS_FILE, json.dumps(buckets))
-            schema = StructType(list(schema)).add(BUCKET, "integer")
+            fields = [field for field in schema if field.name != BUCKET]
+            schema = StructType(fields).add(BUCKET, "integer")
         self._set_marker(_SCHEMA_FILE, schema.json())
 
     def _buckets(self) -> Buckets | None:
@@ -226,14 +242,11 @@ class Table:
             return Buckets(*json.loads(stored))
         return self.buckets if self.buckets and not self.exists() else None
 
-    def _locate(self, rows: DataFrame) -> DataFrame:
-        buckets = self._buckets()
-        lacking = buckets and buckets.key in rows.columns and BUCKET not in rows.columns
-        return buckets.assign(rows) if lacking else rows
-
     def _save(self, rows: DataFrame, path: str, buckets: Buckets | None, mode: str) -> None:
-        rows = buckets.assign(rows) if buckets else rows
+        rows = buckets.assign(rows) if buckets and BUCKET not in rows.columns else rows
         writer = self._arrange(rows).write.format(self.file_format).mode("overwrite")
+        if buckets and self.file_format == "parquet":
+            writer = writer.option("compression", _DENSE_CODEC)
         if self.partition_column:
             writer = writer.partitionBy(self.partition_column, *([BUCKET] if buckets else []))
         if self.max_file_rows:

@@ -104,6 +104,17 @@ def folders(path):
     return {entry.name for entry in Path(path).iterdir() if "=" in entry.name}
 
 
+def stage_metrics(spark, job):
+    """Runs `job` and returns Spark's totals for each of its stages."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    first = context.dagScheduler().numTotalJobs()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, range(first, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
 def executed_plan(result):
     """Run the query and return its final physical plan as text."""
     result.collect()

@@ -1,15 +1,31 @@
+import datetime as dt
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from lauter.operators.cleaning import to_silver
 from lauter.operators.counting import to_gold
 from lauter.plans.changes import apply_changes, latest_changes, update_gold, upsert_silver
+from lauter.plans.compaction import compact
 from lauter.plans.gold import build_gold
 from lauter.plans.silver import publish_silver, silver_table
 from lauter.presets import LISTING_UPDATE_SCHEMA, LISTINGS
+from lauter.queries.changes import DAILY_TABLE_SIZES_SQL, silver_table_upkeep
 from lauter.sources.tables import Buckets
-from tests.helpers import change, data_files, folders, frame, raw_frame, rows_of
+from tests.helpers import (
+    NOON,
+    assert_matches_sql,
+    change,
+    data_files,
+    folders,
+    frame,
+    listing,
+    raw_frame,
+    rows_of,
+    silver_frame,
+    stage_metrics,
+)
 
 MERGED = {("mover", "New"): 1, ("stays", "Shared"): 1, ("", "Quiet"): 1, ("added", "Shared"): 1}
 
@@ -120,3 +136,47 @@ def test_one_change_rewrites_one_bucket_of_a_large_country(spark, tmp_path):
     renamed = frame(spark, [change(1, "7", country="large", name="New")], LISTING_UPDATE_SCHEMA)
     assert rows_of(upsert_silver(renamed, silver.path).read(), "name") == {("",): 499, ("New",): 1}
     assert len(before.items() & data_files(tmp_path / "country_value=Large").items()) == 15
+
+
+def test_daily_batches_of_scattered_changes_do_not_each_rewrite_the_table(spark, tmp_path):
+    updates = [
+        {**change(n, str(n * 50), country="y"), "logged_at": NOON + dt.timedelta(days=n % 3)}
+        for n in range(60)
+    ]
+    streamed = ({"id": str(n), "country": "x"} for n in range(1500, 3000))
+    tables = {
+        "silver_listings": silver_frame(spark, [listing(str(n), country="X") for n in range(1500)]),
+        "bronze_listings": raw_frame(spark, *streamed),
+        "listing_updates": frame(spark, updates, LISTING_UPDATE_SCHEMA),
+    }
+    for name, rows in tables.items():
+        pq.write_table(rows.toArrow(), tmp_path / f"{name}.parquet")
+
+    def keep_up():
+        sizes = silver_table_upkeep(spark, str(tmp_path))
+        assert_matches_sql(sizes, str(tmp_path), DAILY_TABLE_SIZES_SQL)
+
+    # A row is written on arrival and twice by the compaction. All merges cost less than once more.
+    assert 3000 <= sum(stage.outputRecords() for stage in stage_metrics(spark, keep_up)) < 4 * 3000
+
+
+def test_expected_and_unexpected_changes_both_leave_plain_parquet(spark, tmp_path):
+    raw = raw_frame(spark, *({"id": str(n), "country": "large"} for n in range(100)))
+    silver = silver_table(spark, str(tmp_path), buckets=Buckets("id_brewery", 1))
+    silver.overwrite(to_silver(raw, LISTINGS))
+    before, ids = rows_of(silver.read()), spark.range(10).selectExpr("string(id) AS id_brewery")
+    compact(silver, 1000, changing=ids)
+    assert rows_of(silver.read()) == before
+
+    settled = tmp_path / "country_value=Large" / "key_bucket=0"
+    files = data_files(settled)
+    for id, is_expected in [("7", True), ("new", True), ("70", False)]:
+        renamed = frame(spark, [change(1, id, country="large", name="New")], LISTING_UPDATE_SCHEMA)
+        upsert_silver(renamed, silver.path)
+        assert (data_files(settled) == files) == is_expected
+    gone = to_silver(raw.where("id IN ('8', '80')"), LISTINGS)
+    silver.merge(gone.select("id_brewery", "country_value"), gone.limit(0))
+    assert rows_of(spark.read.parquet(silver.path), "name") == {("",): 96, ("New",): 3}
+
+    compact(silver, 1000, changing=ids.limit(0))
+    assert rows_of(silver.read_with_buckets(), "name", "key_bucket") == {("", 0): 96, ("New", 0): 3}
