@@ -1,3 +1,4 @@
+import random
 from collections import Counter
 from statistics import mean
 
@@ -12,10 +13,10 @@ from lauter.models.holdout import is_held_out
 from lauter.models.labels import predict_countries, predict_types
 from lauter.models.regions import learn_regions
 from lauter.operators.kmeans import k_means
-from lauter.operators.voting import learn_votes
+from lauter.operators.voting import elect_labels, learn_votes
 from lauter.queries import models
 from lauter.queries.inputs import read_input
-from tests.helpers import PAIR_SCHEMA, frame, listing, rows_of, silver_frame
+from tests.helpers import PAIR_SCHEMA, frame, listing, rows_of, silver_frame, stage_metrics
 
 
 @pytest.fixture(scope="module")
@@ -95,6 +96,41 @@ def test_every_row_of_an_id_and_every_small_share_has_a_say(spark):
     assert rows_of(votes.where("vote > 0"), "label") == {("rare",): 1, ("usual",): 1}
 
 
+def test_the_highest_sum_of_votes_wins_and_then_the_smallest_label(spark):
+    chance = random.Random(3)
+    ballots = [
+        {label: chance.choice([0.0, 0.25, 0.5, 0.75, 3.0]) for label in chance.sample("abcd", size)}
+        for size in [1, 2, 3, 4] * 10
+    ]
+    items = [chance.sample(range(len(ballots)), chance.randint(1, 5)) for _ in range(1000)]
+    traits = [(item, feature) for item, features in enumerate(items) for feature in features]
+    votes = [(feature, *vote) for feature, ballot in enumerate(ballots) for vote in ballot.items()]
+
+    def winner(features):
+        tally = Counter()
+        for feature in features:
+            tally.update(ballots[feature])
+        return min(tally, key=lambda label: (-tally[label], label))
+
+    elected = elect_labels(
+        spark.createDataFrame([*traits, (-1, -1)], "item int, feature int"),
+        spark.createDataFrame(votes, "feature int, label string, vote double"),
+    )
+    assert sorted(elected.collect()) == list(enumerate(map(winner, items)))
+
+
+def test_stray_votes_for_many_labels_do_not_multiply_the_shuffled_rows(spark):
+    traits = spark.range(6000).selectExpr("id DIV 3 AS item", "id % 3 AS feature")
+    votes = spark.range(300).selectExpr(
+        "id % 3 AS feature", "id DIV 3 AS label", "if(id DIV 3 = 7, 1d, 0.001d) AS vote"
+    )
+
+    def elect():
+        assert rows_of(elect_labels(traits, votes), "prediction") == {(7,): 2000}
+
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, elect)) < 4 * 6000
+
+
 def test_k_means_never_returns_unsettled_centres(spark):
     points = spark.range(2000).selectExpr("pow(id / 2000, 3) AS x")
     with pytest.raises(NotConverged):
