@@ -17,6 +17,8 @@ from lauter.operators.counting import count_by, heaviest
 from lauter.operators.joins import join_lookup
 from lauter.workspace import Scratch
 
+_ROWS_PER_TASK = 500_000
+
 
 def learn_votes(examples: DataFrame, traits: DataFrame) -> DataFrame:
     """The `vote` of each feature and label.
@@ -45,8 +47,7 @@ def elect_labels(traits: DataFrame, votes: DataFrame) -> DataFrame:
     ballot = F.sort_array(F.collect_list(entry), asc=False).alias("ballot")
     ballots = scratch.keep(votes.groupBy("feature").agg(ballot))
     leaders = scratch.keep(_count_favourites(traits, ballots))
-    contested = leaders.where(~F.col("is_certain")).select("item")
-    recounted = _count_all(join_lookup(traits, contested, ["item"], "left_semi"), ballots)
+    recounted = _count_all(leaders.where(~F.col("is_certain")), traits, ballots)
     return leaders.where("is_certain").select("item", "prediction").union(recounted)
 
 
@@ -62,27 +63,40 @@ def _count_favourites(traits: DataFrame, ballots: DataFrame) -> DataFrame:
         best["label"].alias("label"),
         best["points"].alias("points"),
         (best["points"] - F.coalesce(second["points"], F.lit(0))).alias("margin"),
+        F.size("ballot").alias("votes"),
     )
     return (
-        join_lookup(traits, favourites, ["feature"])
+        _spread_items(join_lookup(traits, favourites, ["feature"]), traits.count())
         .groupBy("item", "label")
-        .agg(F.sum("points").alias("points"), (F.sum("points") + F.sum("margin")).alias("claim"))
+        .agg(*(F.sum(name).alias(name) for name in ("points", "margin", "votes")))
+        .withColumn("claim", F.col("points") + F.col("margin"))
         .groupBy("item")
         .agg(
             heaviest("label", "claim").alias("prediction"),
             (F.max("claim") > F.sum("points")).alias("is_certain"),
+            F.sum("votes").alias("votes"),
         )
     )
 
 
-def _count_all(traits: DataFrame, ballots: DataFrame) -> DataFrame:
+def _count_all(items: DataFrame, traits: DataFrame, ballots: DataFrame) -> DataFrame:
     """Each item's winner. Ballots are opened after the shuffle, which so has one row per trait."""
+    vote_count = items.agg(F.sum("votes")).first()[0] or 0
+    wanted = join_lookup(traits, items.select("item"), ["item"], "left_semi")
     return (
-        join_lookup(traits, ballots, ["feature"])
-        .repartition("item")
+        _spread_items(join_lookup(wanted, ballots, ["feature"]), vote_count)
         .select("item", F.inline("ballot"))
         .groupBy("item", "label")
         .agg(F.sum("points").alias("tally"))
         .groupBy("item")
         .agg(heaviest("label", "tally").alias("prediction"))
     )
+
+
+def _spread_items(rows: DataFrame, row_count: int) -> DataFrame:
+    """Partition by `item`, so finely that a task can group its share of `row_count` rows in memory.
+
+    Spark sizes tasks by compressed bytes, which say little about rows that are yet to be unpacked.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, row_count // _ROWS_PER_TASK + 1), "item")

@@ -12,6 +12,7 @@ from lauter.models.duplicates import resolve_duplicates, score_pairs
 from lauter.models.holdout import is_held_out
 from lauter.models.labels import predict_countries, predict_types
 from lauter.models.regions import learn_regions
+from lauter.operators import voting
 from lauter.operators.kmeans import k_means
 from lauter.operators.voting import elect_labels, learn_votes
 from lauter.queries import models
@@ -131,6 +132,17 @@ def test_stray_votes_for_many_labels_do_not_multiply_the_shuffled_rows(spark):
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, elect)) < 4 * 6000
 
 
+def test_more_votes_to_count_make_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(voting, "_ROWS_PER_TASK", 5000, raising=False)
+    votes = spark.range(50).selectExpr("0 AS feature", "id AS label", "1d AS vote")
+    for items in (1000, 4000):
+        elected = elect_labels(spark.range(items).selectExpr("id AS item", "0 AS feature"), votes)
+        tasks = rows_of(elected.select("prediction", F.spark_partition_id()))
+        assert {prediction for prediction, _ in tasks} == {0}
+        assert sum(tasks.values()) == items
+        assert max(tasks.values()) * 50 <= 2 * 5000
+
+
 def test_k_means_never_returns_unsettled_centres(spark):
     points = spark.range(2000).selectExpr("pow(id / 2000, 3) AS x")
     with pytest.raises(NotConverged):
